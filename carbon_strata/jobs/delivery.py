@@ -20,7 +20,7 @@ def panel_table(spark: SparkSession, path: str) -> KeyedTable:
 def load_base(table: KeyedTable, panel: DataFrame) -> None:
     """Fill the table from a panel whose keys may repeat; a repeated key gives the largest of each measure."""
     base = nan_to_null(keyed_rows(panel)).groupBy(*PANEL_KEY).agg(*[F.max(name).alias(name) for name in MEASURES])
-    table.upsert(base.withColumns({"outcome": F.lit("kept"), "previous_co2": F.lit(None).cast("double")}))
+    table.upsert(base.withColumns({"outcome": F.lit("kept"), "previous_co2": F.col("co2")}))
 
 
 def merge_delivery(spark: SparkSession, table: KeyedTable, input_path: str, quarantine_path: str) -> None:
