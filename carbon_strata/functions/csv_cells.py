@@ -1,13 +1,15 @@
 """Cells of a CSV line and their values.
 
-Spark's CSV reader cannot tell a short line, which is a record, from one with surplus cells or an
-unclosed quote, which is not, and it knows only one missing marker. These expressions can.
+Spark splits the cells. On its own it cannot tell a short line, which is a record, from one with
+surplus cells or an unclosed quote, which is not, and it knows only one missing marker.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
 
+from carbon_strata.functions.missing import null_if_nan
+
 # Cell texts that mean "no value": those that pandas treats as missing by default.
 MISSING_MARKERS = (
     "",
@@ -42,19 +44,22 @@ _NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf
 
 def is_well_formed(line: Column, width: int) -> Column:
     """Whether a line has at most ``width`` cells and closes every quoted one."""
-    return line.rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{max(width - 1, 0)}}}+\z")
+    by_pattern = line.rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{max(width - 1, 0)}}}+\z")
+    return F.when(line.contains('"'), by_pattern).otherwise(F.substring_index(line, ",", width) == line)
+
 
+def cell_name(position: int) -> str:
+    """The name that :func:`split_cells` gives the cell at a position, counted from 0."""
+    return f"cell_{position}"
 
-def split_cells(line: Column, needed: int | None = None) -> Column:
-    """The cells of a well-formed line, still in their quotes. Only the first ``needed`` are sure to be split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", needed + 1 if needed else -1))
 
+def split_cells(line: Column, count: int) -> Column:
+    """A generator of the texts of a line's first ``count`` cells as columns; null where empty or absent.
 
-def unquote(cell: Column) -> Column:
-    """The text of a cell, without its outer quotes and with inner ones undoubled."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+    Filters cannot be pushed through a generator, so later ones do not split the line again.
+    """
+    schema = ", ".join(f"{cell_name(position)} string" for position in range(count))
+    return F.inline(F.array(F.from_csv(line, schema, {"escape": '"'})))
 
 
 def is_present(text: Column) -> Column:
@@ -71,6 +76,14 @@ def read_as(text: Column, data_type: DataType) -> Column:
     return F.when(is_present(text), text)
 
 
+def read_as_inferred(text: Column, inferred_type: str) -> Column:
+    """Like :func:`read_as`, but quicker, for a column whose present cells are known to be of the type."""
+    if inferred_type == "string":
+        return F.when(is_present(text), text)
+    value = text.try_cast(inferred_type)
+    return null_if_nan(value) if inferred_type == "double" else value
+
+
 def narrowest_type(text: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the first type that holds a cell; null if it is missing."""
     is_long = F.when(text.rlike(_INTEGER), text.try_cast("bigint")).isNotNull()

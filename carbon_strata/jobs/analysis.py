@@ -158,7 +158,7 @@ class BatchAnalysis:
         return list(outcomes.values())
 
     def _silhouettes(self, tiers: DataFrame) -> dict[int, float]:
-        scores = silhouette_score(tiers, ["batch_id"], self.settings.features)
+        scores = silhouette_score(tiers, ["batch_id"], self.settings.features, few_groups=True)
         return dict(scores.select("batch_id", "silhouette").collect())
 
     def _skip_reason(self, batch: BatchStatus) -> str | None:

@@ -5,8 +5,7 @@ from pyspark.sql import SparkSession
 from carbon_strata.jobs.analysis import DEFAULT_ANALYSIS, AnalysisSettings
 from carbon_strata.jobs.extract import extract_panel
 from carbon_strata.jobs.publish import publish_csv
-from carbon_strata.operators.history import register_views
-from carbon_strata.sources.results import COUNTRIES, ResultHistory
+from carbon_strata.sources.results import ResultHistory
 from carbon_strata.sources.stores import FolderStore, Store
 from carbon_strata.sources.topics import FolderTopic
 from carbon_strata.streaming.consumer import start_consumer
@@ -19,7 +18,7 @@ def run_application(
     store: Store | None = None,
     settings: AnalysisSettings = DEFAULT_ANALYSIS,
 ) -> ResultHistory:
-    """Take a wide CSV delivery through every stage and register the two views over the results.
+    """Take a wide CSV delivery through every stage and register the SQL views over the results.
 
     The extract, the topic and the checkpoint lie under ``work_path``, as do the results unless a
     ``store`` is given. One publication arrives at one moment, so the delivery is one batch.
@@ -30,5 +29,5 @@ def run_application(
     publish_csv(spark, extraction.output.path, topic, f"{work_path}/unpublished")
     start_consumer(topic, store, f"{work_path}/checkpoint", settings).finish()
     history = ResultHistory(store)
-    register_views(history.read(COUNTRIES.stored))
+    history.register_views()
     return history

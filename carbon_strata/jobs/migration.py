@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.periods import timestamp_literal
-from carbon_strata.operators.groups import join_summary
-from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS, WRITE_KEY
+from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS
 from carbon_strata.sources.stores import AppendReceipt, Store, TableSpec, append_with_receipt
 from carbon_strata.sources.tables import BatchTable, KeyedTable
 
@@ -36,8 +35,8 @@ def copy_history(history: DataFrame, store: Store, table: TableSpec, appends: in
 def load_by_batch(history: DataFrame, table: BatchTable) -> None:
     """Load the first write of every batch, then apply its retries and rewrites on top."""
     firsts = history.groupBy("batch_id").agg(F.min("processing_time").alias("processing_time"))
-    table.apply(join_summary(history, firsts, WRITE_KEY, "left_semi"))
-    table.apply(join_summary(history, firsts, WRITE_KEY, "left_anti"))
+    table.apply(history, firsts)
+    table.apply(history)
 
 
 def current_tier_table(spark: SparkSession, path: str) -> KeyedTable:

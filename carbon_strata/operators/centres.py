@@ -1,13 +1,15 @@
 """Cluster centres as a model: placing rows at the nearest one, and moving them towards their rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import steady_mean
 from carbon_strata.operators.features import FEATURES, Scale, measure_scale
+from carbon_strata.session import small_frame
 
 
 @dataclass(frozen=True)
@@ -29,18 +31,10 @@ class TierModel:
     def nearest(self, columns: Sequence[str] | None = None) -> Column:
         """A struct with the ``cluster`` of a row's nearest centre and the ``squared`` distance to it.
 
-        ``columns`` stand in for the model's own features. The sums are spelled out rather than
-        looped over with array functions, so that Spark compiles them into the scan's stage.
+        ``columns`` stand in for the model's own features.
         """
-        columns = columns or self.scale.features
-        candidates = [
-            f"named_struct('squared', {self._squared_distance(columns, centre)}, "
-            f"'listed', {listed}, 'cluster', {centre.cluster})"
-            for listed, centre in enumerate(self.centres)
-        ]
-        if not candidates:
-            return F.lit(None).cast("struct<squared: double, listed: int, cluster: int>")
-        return F.expr(f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0])
+        centres = [(str(centre.cluster), [f"({at!r}D)" for at in centre.position]) for centre in self.centres]
+        return _nearest(columns or self.scale.features, [f"{factor!r}D" for factor in self.scale.factors], centres)
 
     def assign(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add each row's ``cluster`` and Euclidean ``distance``. A model without centres returns no rows."""
@@ -50,26 +44,45 @@ class TierModel:
         """This model if it has that many centres, else one without any."""
         return self if len(self.centres) >= clusters else replace(self, centres=())
 
-    def _squared_distance(self, columns: Sequence[str], centre: Centre) -> str:
-        axes = zip(columns, centre.position, self.scale.factors, strict=True)
-        gaps = [f"((CAST(`{name}` AS DOUBLE) - ({at!r}D)) * {factor!r}D)" for name, at, factor in axes]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+def _nearest(columns: Sequence[str], factors: Sequence[str], centres: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    """The nearest of the centres, whose numbers and coordinates are given as SQL terms like the factors.
+
+    The sums are spelled out because Spark compiles plain arithmetic but only interprets array functions.
+    """
+    candidates = []
+    for listed, (cluster, position) in enumerate(centres):
+        axes = zip(columns, position, factors, strict=True)
+        squared = " + ".join(f"power((CAST(`{name}` AS DOUBLE) - {at}) * {factor}, 2)" for name, at, factor in axes)
+        candidates.append(f"struct({squared} AS squared, {listed} AS listed, {cluster} AS cluster)")
+    if not candidates:
+        return F.lit(None).cast("struct<squared: double, listed: int, cluster: int>")
+    return F.expr(f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0])
 
 
 def _with_nearest(rows: DataFrame, nearest: Column) -> DataFrame:
-    placed = rows.withColumn("_nearest", nearest)
-    return placed.withColumns({"cluster": F.col("_nearest.cluster"), "distance": F.sqrt("_nearest.squared")}).drop(
-        "_nearest"
-    )
+    unpacked = {"cluster": F.col("_nearest.cluster"), "distance": F.sqrt("_nearest.squared")}
+    return rows.withColumn("_nearest", nearest).withColumns(unpacked).drop("_nearest")
 
 
 def assign_by_group(rows: DataFrame, group: str, models: Mapping[int, TierModel]) -> DataFrame:
-    """Place each row with the model of its group, in one pass. Groups without centres return no rows."""
+    """Place each row with the model of its group, in one pass. Groups without centres return no rows.
+
+    The models, which share their features, travel as a broadcast table of one row each.
+    """
     usable = {key: model for key, model in models.items() if model.centres}
-    nearest = F.when(F.lit(False), TierModel(Scale((), (), 0), ()).nearest())
-    for key, model in usable.items():
-        nearest = nearest.when(F.col(group) == key, model.nearest())
-    return _with_nearest(rows.where(F.col(group).isin(list(usable))), nearest)
+    features = next((model.scale.features for model in usable.values()), ())
+    most = max((len(model.centres) for model in usable.values()), default=0)
+    # A model with fewer centres repeats them; a repeat never wins, since ties go to the one listed first.
+    padded = {key: [asdict(centre) for centre in islice(cycle(model.centres), most)] for key, model in usable.items()}
+    listed = [{"_key": key, "_factors": model.scale.factors, "_centres": padded[key]} for key, model in usable.items()]
+    schema = "_key bigint, _factors array<double>, _centres array<struct<cluster: int, position: array<double>>>"
+    joined = rows.join(F.broadcast(small_frame(rows.sparkSession, listed, schema)), F.col(group) == F.col("_key"))
+
+    axes = range(len(features))
+    centres = [(f"_centres[{n}].cluster", [f"_centres[{n}].position[{axis}]" for axis in axes]) for n in range(most)]
+    nearest = _nearest(features, [f"_factors[{axis}]" for axis in axes], centres)
+    return _with_nearest(joined, nearest).drop("_key", "_factors", "_centres")
 
 
 def cluster_centres(rows: DataFrame, columns: Sequence[str]) -> tuple[Centre, ...]:

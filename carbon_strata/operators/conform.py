@@ -21,9 +21,8 @@ def _stored_numbers(rows: DataFrame, schema: StructType) -> dict[str, Column]:
 def reject_reason(rows: DataFrame, schema: StructType) -> Column:
     """The first reason why a row cannot be stored under the schema; null if it can. Null values fit."""
     lost = [F.col(name).isNotNull() & stored.isNull() for name, stored in _stored_numbers(rows, schema).items()]
-    too_long = [
-        F.when(F.length(name) > STORED_TEXT_LENGTHS[name], reason) for name, reason in _TOO_LONG.items() if name in rows.columns
-    ]
+    texts = [name for name in _TOO_LONG if name in rows.columns]
+    too_long = [F.when(F.length(name) > STORED_TEXT_LENGTHS[name], _TOO_LONG[name]) for name in texts]
     return F.coalesce(*too_long, F.when(reduce(or_, lost), "number_out_of_range"))
 
 

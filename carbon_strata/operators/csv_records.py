@@ -1,5 +1,6 @@
 """From numbered CSV lines to typed records, with an account of every line left out."""
 
+import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from carbon_strata.functions import csv_cells
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -35,12 +38,11 @@ class CsvLines:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvLines":
         """Take the names from the first line of the files, which must agree."""
-        names = F.transform(csv_cells.split_cells(F.col("line_text")), csv_cells.unquote)
-        headers = lines.where(F.col("line_no") == 1).select(names.alias("names"))
-        lowest, highest = headers.agg(F.min("names"), F.max("names")).first()
+        header = F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))
+        lowest, highest = lines.where(F.col("line_no") == 1).agg(F.min(header), F.max(header)).first()
         if lowest != highest:
-            raise ValueError(f"the CSV files have different headers: {lowest} and {highest}")
-        return cls(lines, tuple(lowest or ()))
+            raise ValueError(f"the CSV files have different headers: {lowest!r} and {highest!r}")
+        return cls(lines, tuple(next(csv.reader([lowest or ""]))))
 
     def fault(self) -> Column:
         """Why a line is no record: header, empty_line or malformed. Null for a record."""
@@ -64,15 +66,16 @@ class CsvLines:
 
     def infer_columns(self) -> list[InferredColumn]:
         """The narrowest type that holds all present cells of each column; double if it has none."""
-        cells = self._record_lines().select(F.posexplode(csv_cells.split_cells(F.col("line_text"))))
-        # Every record has a first cell, so keeping those even when empty also counts the records.
-        filled = cells.where((F.col("col") != "") | (F.col("pos") == 0))
-        texts = filled.select("pos", csv_cells.unquote(F.col("col")).alias("text"))
-        kinds = texts.select("pos", csv_cells.narrowest_type(F.col("text")).alias("kind"))
-        per_column = kinds.groupBy("pos").agg(F.max("kind"), F.count("kind"), F.count("*")).collect()
-
-        found = {position: (csv_cells.INFERRED_TYPES[kind], present) for position, kind, present, _ in per_column if present}
-        records = sum(count for position, _, _, count in per_column if position == 0)
+        if not self.columns:
+            return []
+        cells = self._record_cells().select(F.posexplode(F.array("*")).alias("position", "text"))
+        # Keeping every record's first cell, even when it is empty, counts the records in the same pass.
+        filled = cells.where(F.col("text").isNotNull() | (F.col("position") == 0))
+        kinds = filled.select("position", csv_cells.narrowest_type(F.col("text")).alias("kind"))
+        seen = kinds.groupBy("position").agg(F.max("kind"), F.count("kind"), F.count("*")).collect()
+
+        found = {position: (csv_cells.INFERRED_TYPES[kind], present) for position, kind, present, _ in seen if present}
+        records = sum(count for position, _, _, count in seen if position == 0)
         return [
             InferredColumn(position + 1, name, *found.get(position, ("double", 0)), records)
             for position, name in enumerate(self.columns)
@@ -80,30 +83,29 @@ class CsvLines:
 
     def inferred_records(self, inferred: Sequence[InferredColumn]) -> DataFrame:
         """All records in the types from :meth:`infer_columns`. A repeated name gets its column number added."""
-
-        def present_text(cell: Column) -> Column:
-            text = csv_cells.unquote(cell)
-            return F.when((cell != "") & csv_cells.is_present(text), text)
-
-        cells = F.transform(csv_cells.split_cells(F.col("line_text")), present_text)
-        typed = [f"CAST(get(cells, {column.column_no - 1}) AS {column.inferred_type})" for column in inferred]
-        records = self._record_lines().select(cells.alias("cells")).selectExpr(*typed)
-        return records.toDF(*_distinct_names(self.columns))
+        typed = [
+            csv_cells.read_as_inferred(F.col(csv_cells.cell_name(position)), column.inferred_type)
+            for position, column in enumerate(inferred)
+        ]
+        return self._record_cells().select(*typed).toDF(*_distinct_names(self.columns))
 
     def _record_lines(self) -> DataFrame:
         return self.lines.where(self.fault().isNull())
 
+    def _record_cells(self) -> DataFrame:
+        return self._record_lines().select(csv_cells.split_cells(F.col("line_text"), max(len(self.columns), 1)))
+
     def _read(self, lines: DataFrame, keep: Sequence[str], schema: StructType) -> DataFrame:
         header = self.columns or tuple(schema.names)
         absent = [name for name in schema.names if name not in header]
         if absent:
             raise ValueError(f"the CSV header lacks the columns {', '.join(absent)}")
-        positions = {name: header.index(name) for name in schema.names}
-        cells = csv_cells.split_cells(F.col("line_text"), max(positions.values()) + 1)
-        # Filters cannot be pushed through a generator, so later ones do not split the line again.
-        split = lines.select(*keep, F.explode(F.array(cells)).alias("cells"))
-        texts = split.select(*keep, *[csv_cells.unquote(F.get("cells", at)).alias(name) for name, at in positions.items()])
-        return texts.withColumns({field.name: csv_cells.read_as(F.col(field.name), field.dataType) for field in schema})
+        positions = [header.index(name) for name in schema.names]
+        values = [
+            csv_cells.read_as(F.col(csv_cells.cell_name(position)), field.dataType).alias(field.name)
+            for position, field in zip(positions, schema)
+        ]
+        return lines.select(*keep, csv_cells.split_cells(F.col("line_text"), max(positions) + 1)).select(*keep, *values)
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

@@ -96,5 +96,7 @@ def co2_from_gdp_model(panel: DataFrame, test_from: int = 2010) -> DataFrame:
     intercept, per_gdp, per_population = plane or (0.0, 0.0, 0.0)
     expected = F.exp(intercept + per_gdp * F.ln("gdp") + per_population * F.ln("population"))
     held_out = years.where((F.col("year") >= test_from) & F.lit(plane is not None))
-    scored = held_out.select(*PANEL_KEY, "co2", expected.alias("expected_co2"), F.try_divide("co2", expected).alias("ratio"))
+    scored = held_out.select(
+        *PANEL_KEY, "co2", expected.alias("expected_co2"), F.try_divide("co2", expected).alias("ratio")
+    )
     return join_summary(scored, scored.agg(F.sqrt(F.avg(F.pow(F.ln("ratio"), 2))).alias("test_rmse")), [])

@@ -1,13 +1,14 @@
 """Who is in a panel, and where its names, codes and keys repeat or conflict. Text compares exactly."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbon_strata.functions.missing import column_named, null_if_nan, present_value
+from carbon_strata.functions.missing import column_named, null_if_nan
 from carbon_strata.operators.cleaning import nan_to_null, require_keys
-from carbon_strata.operators.groups import join_summary, top_rows
+from carbon_strata.operators.groups import join_summary, salted_join, top_rows
 from carbon_strata.schemas import COUNTRY_KEY, PANEL_COLUMNS
 from carbon_strata.session import materialize
 
@@ -39,9 +40,12 @@ def top_countries_by_mean(panel: DataFrame, count: int = 10) -> DataFrame:
 
 def duplicate_row_count(table: DataFrame) -> DataFrame:
     """How many rows there are, how many differ, and how many repeat another. Null and NaN are equal."""
-    cells = [present_value(field).alias(f"cell_{number}") for number, field in enumerate(table.schema)]
-    versions = table.groupBy(*cells).agg(F.count("*").alias("copies"))
-    rows = F.coalesce(F.sum("copies"), F.lit(0))
+    numeric = [name for name, kind in table.dtypes if kind in ("double", "float")]
+    others = [column_named(name) for name in table.columns if name not in numeric]
+    # As one array, the numbers keep the generated grouping code short enough for the JVM to compile it.
+    numbers = F.array(*[F.coalesce(column_named(name), F.lit(math.nan)) for name in numeric])
+    versions = table.groupBy(*others, numbers).agg(F.count("*").alias("_copies"))
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
     return versions.agg(
         rows.alias("row_count"), F.count("*").alias("distinct_rows"), (rows - F.count("*")).alias("duplicate_rows")
     )
@@ -70,7 +74,8 @@ def name_code_conflicts(panel: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("row_count"), "country"))["country"].alias("main_name"),
     )
     names = pairs.groupBy("country").agg(F.count("*").alias("codes_for_name"))
-    described = join_summary(join_summary(pairs, codes, ["iso_code"]), names, ["country"])
+    with_code = salted_join(pairs, codes, ["iso_code"], spread_by=["country"])
+    described = salted_join(with_code, names, ["country"], spread_by=["iso_code"])
     return described.where((F.col("names_for_code") > 1) | (F.col("codes_for_name") > 1)).select(
         *COUNTRY_KEY, "names_for_code", "codes_for_name", "row_count", "first_year", "last_year", "main_name"
     )

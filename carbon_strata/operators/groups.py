@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from carbon_strata.session import materialize
 
+ROWS_PER_SLICE = 50_000
+MAX_HOT_GROUPS = 1_000
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a frame of narrow rows and mark it for broadcast if counting them shows it to be small.
+
+    Left alone, Spark learns the size of an aggregate only after it has shuffled the other side too.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give every row the columns of its group's one ``summary`` row. Null keys match each other.
@@ -23,6 +36,36 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.select("*", group).join(summary.select(group, *values), "_group", how).drop("_group")
 
 
+def salted_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """:func:`join_summary` for summaries that may be too large to broadcast, with hot groups cut into slices.
+
+    One narrow pass finds the largest groups, and only that bounded list is broadcast. Their summary
+    rows are repeated for each slice. Any other group holds under a thousandth of the rows.
+
+    ``spread_by`` names columns that tell a group's rows apart. Without such columns rows are spread
+    by the task that read them, which keeps later filters from being pushed below the join.
+    """
+    fingerprint = F.xxhash64(*keys).alias("_fingerprint")
+    sizes = rows.groupBy(fingerprint).agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
+    hot = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), "_fingerprint").limit(MAX_HOT_GROUPS)
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", fingerprint).join(F.broadcast(hot), "_fingerprint", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), slices))
+    repeated = salted(summary, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_summary(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` of each key, null being smallest.
 
@@ -48,27 +91,36 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add every row's ``place`` in its group, from 1, and the ``group_size``, for groups of any size."""
+    place = F.col("_before") + F.col("_position") - F.col("_first_position") + 1
+    ranged = _in_ranges(rows, groups, order, F.lit(1))
+    return ranged.select(*rows.columns, place.alias("place"), F.col("_group_total").alias("group_size"))
+
+
 def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add the ``running_total`` of a column within each group, this row included, and the ``group_total``.
+    """Add the ``running_total`` of a column, this row included, within groups of any size."""
+    in_range = F.sum(weight).over(Window.partitionBy(*groups, "_range").orderBy("_position"))
+    ranged = _in_ranges(rows, groups, order, F.col(weight))
+    return ranged.select(*rows.columns, (F.col("_before") + in_range).alias("running_total"))
+
+
+def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """Sort the rows into ranges of similar size, and tell each the weight of its group in earlier ranges.
 
-    A plain window would sort each group in one task. Here the rows are first cut into ranges of
-    similar size; a row's total is that within its range plus the group's earlier ranges. The ranges
-    are materialized because their sampled boundaries would differ if they were computed again.
+    A plain window would sort a whole group in one task. The ranges are materialized because their
+    sampled boundaries would differ if they were computed again.
     """
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*groups, "_range"]
-    group = Window.partitionBy(*groups)
-    offsets = ranged.groupBy(*piece).agg(F.sum(weight).alias("total")).select(
+    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranged = materialize(
+        in_order.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    )
+    piece, group = [*groups, "_range"], Window.partitionBy(*groups)
+    pieces = ranged.groupBy(*piece).agg(F.sum(weight).alias("total"), F.min("_position").alias("_first_position"))
+    offsets = pieces.select(
         *piece,
+        "_first_position",
         (F.sum("total").over(group.orderBy("_range")) - F.col("total")).alias("_before"),
-        F.sum("total").over(group).alias("group_total"),
+        F.sum("total").over(group).alias("_group_total"),
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.col("_before") + F.sum(weight).over(so_far)
-    return join_summary(ranged, offsets, piece).select(*rows.columns, total.alias("running_total"), "group_total")
-
-
-def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add every row's ``place`` in its group, from 1, and the ``group_size``, for groups of any size."""
-    counted = running_total(rows.withColumn("_one", F.lit(1)), groups, order, "_one").drop("_one")
-    return counted.withColumnsRenamed({"running_total": "place", "group_total": "group_size"})
+    return join_summary(ranged, broadcast_if_small(offsets), piece)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.labels import tier_label
 from carbon_strata.functions.numeric import exact_mean_order, mean_to_two_places
-from carbon_strata.operators.groups import join_summary, latest_per_key, top_per_group
+from carbon_strata.operators.groups import latest_per_key, salted_join, top_per_group
 from carbon_strata.operators.profiles import MEASURE_MEANS, PROFILE_COLUMNS
 from carbon_strata.schemas import COUNTRY_KEY, WRITE_KEY
 
@@ -24,10 +24,14 @@ def current_tiers(history: DataFrame) -> DataFrame:
     return latest_per_key(history, COUNTRY_KEY, ["processing_time", "id"])
 
 
+def last_write_times(history: DataFrame) -> DataFrame:
+    """The greatest ``processing_time`` of every batch id."""
+    return history.groupBy("batch_id").agg(F.max("processing_time").alias("processing_time"))
+
+
 def latest_writes(history: DataFrame) -> DataFrame:
     """The rows of the last write of every batch id."""
-    last = history.groupBy("batch_id").agg(F.max("processing_time").alias("processing_time"))
-    return join_summary(history, last, WRITE_KEY, "left_semi")
+    return salted_join(history, last_write_times(history), WRITE_KEY, "left_semi", spread_by=["id"])
 
 
 def cluster_stats(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +106,7 @@ def relabel_clusters(history: DataFrame) -> DataFrame:
     levels = rows.groupBy(*stored).agg(exact_mean_order("avg_co2").alias("level"), F.min("country").alias("first_name"))
     ascending = Window.partitionBy(*WRITE_KEY).orderBy(F.asc_nulls_last("level"), "first_name", "old_cluster")
     numbers = levels.select(*stored, (F.row_number().over(ascending) - 1).alias("cluster"))
-    return join_summary(rows, numbers, stored).withColumn("label", tier_label(F.col("cluster")))
+    return salted_join(rows, numbers, stored, spread_by=["id"]).withColumn("label", tier_label(F.col("cluster")))
 
 
 def merge_partial_profiles(history: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import varies
 from carbon_strata.operators.centres import Centre, TierModel, settle
-from carbon_strata.operators.features import Scale, assemble_features
+from carbon_strata.operators.features import Scale, assemble_features, scale_features
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.session import run_concurrently
 
@@ -50,8 +50,8 @@ def fit_tiers(points: DataFrame, scale: Scale, settings: KMeansSettings = DEFAUL
 
     ranked = sorted(clusters, key=lambda row: (row.level, row.first_name, row.cluster))
     renumbered = {row.cluster: {"cluster": tier, "weight": row.members} for tier, row in enumerate(ranked)}
-    centres = [replace(centre, **renumbered[centre.cluster]) for centre in model.centres if centre.cluster in renumbered]
-    return TierModel(scale, tuple(centres))
+    occupied = [centre for centre in model.centres if centre.cluster in renumbered]
+    return TierModel(scale, tuple(replace(centre, **renumbered[centre.cluster]) for centre in occupied))
 
 
 def fit_tiers_by_group(
@@ -75,7 +75,8 @@ def _mllib_centres(points: DataFrame, scale: Scale, settings: KMeansSettings) ->
     # data alone. The square root lets both the number and the size of tasks grow with the input.
     partitions = math.ceil(math.sqrt(scale.points / 1000))
     laid_out = points.repartition(partitions, *COUNTRY_KEY).sortWithinPartitions(*COUNTRY_KEY)
-    vectors = laid_out.select(array_to_vector(F.array(*scale.scaled())).alias("features"))
+    assembler = VectorAssembler(inputCols=list(scale.features), outputCol="features")
+    vectors = assembler.transform(scale_features(laid_out, scale).select(*scale.features))
     fitted = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations).fit(vectors)
     return tuple(
         Centre(cluster, tuple(float(at) / factor if factor else 0.0 for at, factor in zip(centre, scale.factors)))

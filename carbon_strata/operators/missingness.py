@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from carbon_strata.functions.missing import present_value
 from carbon_strata.functions.numeric import half_even_pct, share_pct
 from carbon_strata.functions.periods import bin_floor
-from carbon_strata.operators.groups import join_summary
 
 
 @dataclass(frozen=True)
@@ -75,8 +74,8 @@ def missing_counts(table: DataFrame, stages: Sequence[Stage]) -> DataFrame:
 
 def missing_summary(table: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """Count and percentage, to two places, of the missing cells of every column of every stage."""
-    percentage = half_even_pct(F.col("missing_count"), F.col("row_count"))
-    return missing_counts(table, stages).select("stage", "column_name", "missing_count", percentage.alias("missing_pct"))
+    percentage = half_even_pct(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
+    return missing_counts(table, stages).select("stage", "column_name", "missing_count", percentage)
 
 
 def missing_ranking(table: DataFrame, stages: Sequence[Stage]) -> DataFrame:

@@ -54,7 +54,8 @@ def tier_transitions(history: DataFrame) -> DataFrame:
     counts = made.groupBy("from_cluster", "to_cluster").agg(
         F.sum("steps").alias("step_count"), F.count_distinct(*COUNTRY_KEY).alias("countries")
     )
-    return counts.withColumn("share", F.col("step_count") / F.sum("step_count").over(Window.partitionBy("from_cluster")))
+    leaving = F.sum("step_count").over(Window.partitionBy("from_cluster"))
+    return counts.withColumn("share", F.col("step_count") / leaving)
 
 
 def tier_stability(history: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def daily_tier_snapshot(history: DataFrame) -> DataFrame:
     events = F.array(
         F.struct("day", F.lit(1).alias("sign")), F.struct(F.col("replaced_on").alias("day"), F.lit(-1).alias("sign"))
     )
-    changes = states.select("cluster", "avg_co2", F.inline(events)).dropna(subset=["day"]).groupBy("cluster", "day").agg(
+    moves = states.select("cluster", "avg_co2", F.inline(events)).dropna(subset=["day"])
+    changes = moves.groupBy("cluster", "day").agg(
         F.sum("sign").alias("countries"),
         F.sum(F.when(F.col("avg_co2").isNotNull(), F.col("sign"))).alias("known"),
         F.sum(F.col("avg_co2") * F.col("sign")).alias("co2"),

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbon_strata.operators.groups import join_summary, running_total
+from carbon_strata.operators.groups import broadcast_if_small, join_summary, running_total
 
 _BUCKETS_PER_DOUBLING = 64
 _BELOW_ANY_EXPONENT = -1100
@@ -39,7 +39,8 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], column: str, levels:
     neighbours = F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)])
     holds_one = F.exists(neighbours, lambda at: (at >= F.col("before")) & (at < F.col("before") + F.col("size")))
 
-    candidates = join_summary(values, histogram.where(holds_one).drop("size"), [*groups, "bucket"])
+    wanted = broadcast_if_small(histogram.where(holds_one).drop("size"))
+    candidates = join_summary(values, wanted, [*groups, "bucket"])
     counted = candidates.groupBy(*groups, "bucket", "before", "n", "value").agg(F.count("*").alias("copies"))
     ranked = running_total(counted, [*groups, "bucket"], ["value"], "copies")
     end = F.col("before") + F.col("running_total")

@@ -6,57 +6,69 @@ plus the cluster's variance. So one pass gathers these moments and a second scor
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import steady_mean, varies
 from carbon_strata.operators.features import FEATURES
-from carbon_strata.operators.groups import join_summary
+from carbon_strata.operators.groups import salted_join
 
 
-def silhouette_score(rows: DataFrame, groups: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
+def silhouette_score(
+    rows: DataFrame, groups: Sequence[str] = (), features: Sequence[str] = FEATURES, few_groups: bool = False
+) -> DataFrame:
     """Per group: its ``points``, its ``clusters`` and their mean ``silhouette``, null for one cluster.
 
     Points are the rows that have all features, each scaled to unit deviation within the group. A
     point alone in its cluster scores 0, as does one at distance 0 from its own and another cluster.
+    A caller that holds the fitted model of every group knows that there are ``few_groups``; their
+    moments are then broadcast.
     """
-    as_doubles = [F.col(name).cast("double") for name in features]
-    points = rows.dropna(subset=list(features)).select(*groups, "cluster", *as_doubles)
+    axes = [f"x{number}" for number in range(len(features))]
+    coordinates = [F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
+    points = rows.dropna(subset=list(features)).select(*groups, "cluster", *coordinates)
+    cluster, moments = [*groups, "cluster"], _cluster_moments(points, groups, axes)
+    placed = points.join(F.broadcast(moments), cluster) if few_groups else salted_join(points, moments, cluster)
 
     def mean_distance(to: Column) -> Column:
-        gaps = [F.col(name) - to["mean"][axis] for axis, name in enumerate(features)]
-        return sum(F.col("weights")[axis] * (gap * gap + to["variance"][axis]) for axis, gap in enumerate(gaps))
+        gaps = [F.pow((F.col(axis) - to[axis]) * F.col(f"{axis}_factor"), 2) for axis in axes]
+        return sum(gaps, to["spread"])
 
-    measured = join_summary(points, _cluster_moments(points, groups, features), groups).select(
+    sides = placed.select(
         *groups,
-        "cluster",
-        F.transform("moments", lambda to: F.struct(to["cluster"].alias("cluster"), to["size"].alias("size"), mean_distance(to).alias("distance"))).alias("to"),
+        (F.size("others") + 1).alias("clusters"),
+        F.try_divide(mean_distance(F.col("own")) * F.col("size"), F.col("size") - 1).alias("within"),
+        F.array_min(F.transform("others", mean_distance)).alias("between"),
     )
-    sides = measured.select(
-        *groups,
-        F.size("to").alias("clusters"),
-        F.get(F.filter("to", lambda to: to["cluster"] == F.col("cluster")), 0).alias("own"),
-        F.array_min(F.filter("to", lambda to: to["cluster"] != F.col("cluster"))["distance"]).alias("between"),
-    )
-    within = F.try_divide(F.col("own.distance") * F.col("own.size"), F.col("own.size") - 1)
-    score = F.coalesce(F.try_divide(F.col("between") - within, F.greatest(within, "between")), F.lit(0.0))
+    score = F.try_divide(F.col("between") - F.col("within"), F.greatest("within", "between"))
     return sides.groupBy(*groups).agg(
         F.count("*").alias("points"),
         F.max("clusters").alias("clusters"),
-        F.when(F.max("clusters") > 1, F.avg(score)).alias("silhouette"),
+        F.when(F.max("clusters") > 1, F.avg(F.coalesce(score, F.lit(0.0)))).alias("silhouette"),
     )
 
 
-def _cluster_moments(points: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per group: the size, mean and variance of each cluster, and one over each feature's overall variance."""
-    levels = points.groupingSets([[*groups, "cluster"], list(groups)], *groups, "cluster").agg(
+def _cluster_moments(points: DataFrame, groups: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Per cluster: its size, its group's scale, and mean and scaled spread of its ``own`` and the ``others``."""
+    clusters = points.groupBy(*groups, "cluster").agg(
         F.count("*").alias("size"),
-        F.array(*[steady_mean(name) for name in features]).alias("mean"),
-        F.array(*[F.when(varies(name), F.var_pop(name)).otherwise(0.0) for name in features]).alias("variance"),
-    )
-    is_cluster = F.col("cluster").isNotNull()
-    overall_variance = F.any_value(F.when(~is_cluster, F.col("variance")), True)
-    return levels.groupBy(*groups).agg(
-        F.collect_list(F.when(is_cluster, F.struct("cluster", "size", "mean", "variance"))).alias("moments"),
-        F.transform(overall_variance, lambda variance: F.when(variance > 0, 1 / variance).otherwise(0.0)).alias("weights"),
+        *[steady_mean(axis).alias(axis) for axis in axes],
+        *[F.when(varies(axis), F.var_pop(axis)).otherwise(0.0).alias(f"{axis}_variance") for axis in axes],
     )
+    group = Window.partitionBy(*groups)
+
+    def over_points(value: Column) -> Column:
+        return F.sum(value * F.col("size")).over(group) / F.sum("size").over(group)
+
+    def factor(axis: str) -> Column:
+        # Measured from the lowest cluster mean, a constant feature has a variance of exactly 0.
+        offset = F.col(axis) - F.min(axis).over(group)
+        variance = over_points(F.col(f"{axis}_variance") + F.pow(offset - over_points(offset), 2))
+        return F.coalesce(F.try_divide(F.lit(1.0), F.sqrt(variance)), F.lit(0.0))
+
+    scaled = clusters.withColumns({f"{axis}_factor": factor(axis) for axis in axes})
+    spread = sum(F.col(f"{axis}_variance") * F.pow(f"{axis}_factor", 2) for axis in axes)
+    described = scaled.withColumn("own", F.struct("cluster", *axes, spread.alias("spread")))
+    others = F.filter(F.collect_list("own").over(group), lambda other: other["cluster"] != F.col("cluster"))
+    factors = [f"{axis}_factor" for axis in axes]
+    return described.select(*groups, "cluster", "size", *factors, "own", others.alias("others"))

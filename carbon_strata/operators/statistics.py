@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from carbon_strata.functions.missing import column_named, finite_or_null, is_finite
-from carbon_strata.functions.numeric import deviation, pearson, share_pct, varies
+from carbon_strata.functions.missing import column_named, is_finite
+from carbon_strata.functions.numeric import deviation, pearson, share_pct
 from carbon_strata.operators.groups import join_summary
 from carbon_strata.operators.quantiles import exact_quantiles
 from carbon_strata.session import small_frame
@@ -64,20 +64,21 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str], accuracy: int = 5
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of every ordered pair of columns, over the rows where both are finite."""
-    finite = table.select(*[finite_or_null(column_named(name).cast("double")).alias(name) for name in columns])
-
-    def pair(a: str, b: str) -> Column:
-        x = F.when(column_named(b).isNotNull(), column_named(a))
-        y = F.when(column_named(a).isNotNull(), column_named(b))
-        correlation = F.when(varies(x), 1.0) if a == b else pearson(x, y)
-        orders = F.array_distinct(F.lit([[a, b], [b, a]]))
-        return F.struct(orders.alias("orders"), F.count(x).alias("pair_count"), correlation.alias("correlation"))
-
-    pairs = finite.agg(F.array(*[pair(a, b) for a, b in combinations_with_replacement(columns, 2)]).alias("pairs"))
-    mirrored = pairs.select(F.inline("pairs")).withColumn("names", F.explode("orders"))
-    return mirrored.select(
-        F.col("names")[0].alias("column_a"), F.col("names")[1].alias("column_b"), "pair_count", "correlation"
-    )
+    pairs = list(combinations_with_replacement(columns, 2))
+    values = F.array(*[F.array(column_named(a), column_named(b)).cast("array<double>") for a, b in pairs])
+    x, y = F.col("values")[0], F.col("values")[1]
+    paired = table.select(F.posexplode(values).alias("pair", "values")).where(is_finite(x) & is_finite(y))
+    figures = paired.groupBy("pair").agg(F.count("*").alias("pair_count"), pearson(x, y).alias("correlation"))
+
+    cells = [
+        {"pair": number, "column_a": a, "column_b": b}
+        for number, pair in enumerate(pairs)
+        for a, b in sorted({pair, pair[::-1]})
+    ]
+    matrix = small_frame(table.sparkSession, cells, "pair int, column_a string, column_b string")
+    on_diagonal = (F.col("column_a") == F.col("column_b")) & F.col("correlation").isNotNull()
+    filled = matrix.join(figures, "pair", "left").drop("pair").fillna({"pair_count": 0})
+    return filled.withColumn("correlation", F.when(on_diagonal, 1.0).otherwise(F.col("correlation")))
 
 
 def correlation_screen(table: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def country_tiers(profiles: DataFrame, settings: KMeansSettings = DEFAULT_KMEANS
     """Every complete profile's features, tier and label, with the silhouette of the whole grouping."""
     tiers = kmeans_cluster(profiles.select(*COUNTRY_KEY, *FEATURES), settings=settings).drop("distance")
     labelled = tiers.withColumn("label", tier_label(F.col("cluster")))
-    return join_summary(labelled, silhouette_score(tiers).select("silhouette"), [])
+    return join_summary(labelled, silhouette_score(tiers, few_groups=True).select("silhouette"), [])
 
 
 def tiers_with_gdp(profiles: DataFrame, settings: KMeansSettings = DEFAULT_KMEANS) -> DataFrame:
@@ -57,7 +57,8 @@ def choose_cluster_count(
     scale = measure_scale(points)
     fitted = fit_variants(points, scale, {k: replace(settings, k=k) for k in counts})
     models = {k: model for k, model in fitted.items() if len(model.centres) == k}
-    scores = {row.k: row.silhouette for row in silhouette_score(_under_each(points, "k", models), ["k"]).collect()}
+    under_each = assign_by_group(points.withColumn("k", F.explode(F.lit(list(models)).cast("array<int>"))), "k", models)
+    scores = {row.k: row.silhouette for row in silhouette_score(under_each, ["k"], few_groups=True).collect()}
     best = min(scores, key=lambda k: (-scores[k], k), default=None)
 
     axes = [name.replace("avg_", "centre_") for name in FEATURES]
@@ -137,8 +138,3 @@ def trajectory_clusters(
     unscaled = Scale(shapes, (1.0,) * len(shapes), points.count())
     model = fit_tiers(points, unscaled, replace(settings, order_by=f"{shapes[-1]} - {shapes[0]}"))
     return model.at_least(settings.k).assign(points).drop("distance")
-
-
-def _under_each(points: DataFrame, name: str, models: dict[int, TierModel]) -> DataFrame:
-    """Every point once per model, placed by it, with the model's key in column ``name``."""
-    return assign_by_group(points.withColumn(name, F.explode(F.lit(list(models)).cast("array<int>"))), name, models)

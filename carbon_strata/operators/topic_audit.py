@@ -60,18 +60,17 @@ def approx_distinct_countries(messages: DataFrame, batches_per_task: int = 1024)
     """
     keys = {"countries": COUNTRY_KEY, "country_years": PANEL_KEY}
     sketches = [F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in keys.items()]
-    batches = with_batch_id(country_messages(messages)).groupBy("batch_id").agg(F.count("*").alias("messages"), *sketches)
-    batches = materialize(batches.withColumn("block", F.floor(F.col("batch_id") / batches_per_task)))
+    rows = with_batch_id(country_messages(messages))
+    block = F.floor(F.col("batch_id") / batches_per_task).alias("block")
+    batches = materialize(rows.groupBy("batch_id").agg(block, F.count("*").alias("messages"), *sketches))
+
+    def earlier(name: str) -> Column:
+        blocks_before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        union = F.when(F.count("*").over(blocks_before) > 0, F.hll_union_agg(name).over(blocks_before))
+        return union.alias(f"earlier_{name}")
 
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = batches.groupBy("block").agg(*[F.hll_union_agg(name).alias(name) for name in keys])
-    carried = blocks.select(
-        "block",
-        *[
-            F.when(F.count("*").over(earlier_blocks) > 0, F.hll_union_agg(name).over(earlier_blocks)).alias(f"earlier_{name}")
-            for name in keys
-        ],
-    )
+    carried = blocks.select("block", *map(earlier, keys))
 
     def so_far(name: str) -> Column:
         in_block = F.hll_union_agg(name).over(Window.partitionBy("block").orderBy("batch_id"))

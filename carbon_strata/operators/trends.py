@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import growth_pct, share_pct
 from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR, country_years, filter_year_range
-from carbon_strata.operators.groups import join_summary, rank_within, top_rows
+from carbon_strata.operators.groups import broadcast_if_small, join_summary, rank_within, top_rows
 from carbon_strata.schemas import COUNTRY_KEY, PANEL_KEY
 
 
@@ -103,11 +103,11 @@ def top_polluters_total(panel: DataFrame, count: int = 10) -> DataFrame:
 def top_polluters_per_capita(panel: DataFrame, count: int = 10) -> DataFrame:
     """Each year's highest per-capita emitters, with their place among all countries the year before."""
     ranked = rank_within(country_years(panel, ["co2_per_capita"]), ["year"], [F.desc("co2_per_capita"), *COUNTRY_KEY])
-    earlier = ranked.select(*COUNTRY_KEY, F.try_add("year", F.lit(1)).alias("year"), F.col("place").alias("previous_place"))
-    leaders = ranked.where(F.col("place") <= count).join(earlier, list(PANEL_KEY), "left")
-    return leaders.select(
-        "year", F.col("place").cast("int"), *COUNTRY_KEY, "co2_per_capita", F.col("previous_place").cast("int")
-    )
+    leaders = broadcast_if_small(ranked.where(F.col("place") <= count))
+    next_year = F.try_add("year", F.lit(1)).alias("year")
+    earlier = ranked.select(*COUNTRY_KEY, next_year, F.col("place").cast("int").alias("previous_place"))
+    placed = leaders.join(earlier.join(leaders, list(PANEL_KEY), "left_semi"), list(PANEL_KEY), "left")
+    return placed.select("year", F.col("place").cast("int"), *COUNTRY_KEY, "co2_per_capita", "previous_place")
 
 
 def improvers_and_worseners(panel: DataFrame, first: int = 2010, last: int = LAST_YEAR) -> DataFrame:

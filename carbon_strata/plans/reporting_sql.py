@@ -11,7 +11,8 @@ _SCALED_IN_WRITE = """CASE WHEN min({0}) OVER one_write < max({0}) OVER one_writ
         THEN {0} / stddev_samp({0}) OVER one_write ELSE 0 END"""
 
 _OBSERVATIONS = """observations AS (
-    SELECT country, iso_code, batch_id, processing_time, arg_max(cluster, id) AS cluster FROM stored_clusters GROUP BY ALL
+    SELECT country, iso_code, batch_id, processing_time, arg_max(cluster, id) AS cluster
+    FROM stored_clusters GROUP BY ALL
 ), steps AS (
     SELECT *, lag(cluster) OVER in_time AS previous, row_number() OVER in_time AS step
     FROM observations WINDOW in_time AS (PARTITION BY country, iso_code ORDER BY processing_time, batch_id)
@@ -115,7 +116,8 @@ FROM measured GROUP BY country, iso_code
 
 DAILY_TIER_SNAPSHOT = """
 WITH dated AS (SELECT *, CAST(processing_time AS DATE) AS written_on FROM stored_clusters), days AS (
-    SELECT CAST(unnest(generate_series(min(written_on), max(written_on), INTERVAL 1 DAY)) AS DATE) AS run_date FROM dated
+    SELECT CAST(unnest(generate_series(min(written_on), max(written_on), INTERVAL 1 DAY)) AS DATE) AS run_date
+    FROM dated
 ), states AS (
     SELECT * FROM days JOIN dated ON written_on <= run_date
     QUALIFY row_number() OVER (PARTITION BY run_date, country, iso_code ORDER BY processing_time DESC, id DESC) = 1
@@ -152,10 +154,12 @@ FROM writes GROUP BY batch_id HAVING count(*) > 1
 
 SILHOUETTE_TREND = """
 WITH writes AS (
-    SELECT batch_id, processing_time, CAST(max(silhouette_score) AS DOUBLE) AS score FROM stored_cluster_stats GROUP BY ALL
+    SELECT batch_id, processing_time, CAST(max(silhouette_score) AS DOUBLE) AS score
+    FROM stored_cluster_stats GROUP BY ALL
 )
 SELECT CAST(processing_time AS DATE) AS run_date, count(*) AS writes, count(score) AS scored_writes,
-    min(score) AS min_score, avg(score) AS mean_score, quantile_cont(score, 0.5) AS median_score, max(score) AS max_score
+    min(score) AS min_score, avg(score) AS mean_score, quantile_cont(score, 0.5) AS median_score,
+    max(score) AS max_score
 FROM writes GROUP BY ALL
 """
 

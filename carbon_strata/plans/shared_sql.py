@@ -57,7 +57,8 @@ def csv_records(table: str) -> str:
     cell = '("(?:[^"]|"")*"|[^",][^,]*|),'
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     numbers = ", ".join(
-        f"CASE WHEN regexp_full_match(cells[{at}], '{NUMBER_PATTERN}') THEN TRY_CAST(cells[{at}] AS DOUBLE) END AS {name}"
+        f"CASE WHEN regexp_full_match(cells[{at}], '{NUMBER_PATTERN}') "
+        f"THEN TRY_CAST(cells[{at}] AS DOUBLE) END AS {name}"
         for at, name in enumerate(MEASURES, start=4)
     )
     return f"""split_lines AS (

@@ -90,7 +90,8 @@ WITH {COUNTRY_YEARS}, known AS (
     FROM known GROUP BY country, iso_code
 )
 SELECT c.*,
-    CASE WHEN a.year = b.year THEN a.gdp ELSE a.gdp + (b.gdp - a.gdp) * (c.year - a.year) / (b.year - a.year) END AS gdp,
+    CASE WHEN a.year = b.year THEN a.gdp
+         ELSE a.gdp + (b.gdp - a.gdp) * (c.year - a.year) / (b.year - a.year) END AS gdp,
     a.year < b.year AS interpolated, greatest(b.year - a.year - 1, 0) AS gap_years
 FROM calendar c
 ASOF JOIN known a ON a.country = c.country AND a.iso_code = c.iso_code AND c.year >= a.year
@@ -140,7 +141,8 @@ WITH {COUNTRY_YEARS}, logs AS (
     FROM residuals HAVING count(*) > 0
 ), scored AS (
     SELECT country, iso_code, year, co2,
-        exp((SELECT intercept FROM plane) + (SELECT per_g FROM plane) * g + (SELECT per_p FROM plane) * p) AS expected_co2
+        exp((SELECT intercept FROM plane) + (SELECT per_g FROM plane) * g + (SELECT per_p FROM plane) * p)
+            AS expected_co2
     FROM logs WHERE year >= 2010
 )
 SELECT *, co2 / expected_co2 AS ratio, sqrt(avg(ln(co2 / expected_co2) ^ 2) OVER ()) AS test_rmse

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from carbon_strata.functions.missing import column_named, present_value
 from carbon_strata.operators.csv_records import CsvLines
-from carbon_strata.operators.groups import join_summary
+from carbon_strata.operators.groups import broadcast_if_small, join_summary
 from carbon_strata.session import materialize
 from carbon_strata.sources.folders import VersionedFolder
 
@@ -61,7 +61,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         shift(Window.orderBy("file_name", "block")).alias("id_shift"),
         shift(Window.partitionBy("file_name").orderBy("block")).alias("line_shift"),
     )
-    return join_summary(placed, shifts, ["file_name", "block"]).select(
+    return join_summary(placed, broadcast_if_small(shifts), ["file_name", "block"]).select(
         (F.col("place") + F.col("id_shift")).alias("line_id"),
         "file_name",
         (F.col("place") + F.col("line_shift")).alias("line_no"),

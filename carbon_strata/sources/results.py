@@ -11,11 +11,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from carbon_strata.functions.periods import timestamp_literal
 from carbon_strata.operators.conform import reject_reason
-from carbon_strata.operators.groups import join_summary, latest_per_key
+from carbon_strata.operators.groups import latest_per_key, salted_join
+from carbon_strata.operators.history import last_write_times, register_views
 from carbon_strata.schemas import (
     COUNTRY_KEY,
     STORED_CLUSTER_STATS,
@@ -30,12 +40,16 @@ from carbon_strata.sources.stores import Store, TableSpec
 FAILED = "failed"
 SAVED = "saved"
 
-_COUNTS = ("data_points", "num_countries")
+
+def _computed_type(stored: StructField) -> DataType:
+    if stored.name in ("data_points", "num_countries"):
+        return LongType()
+    return DoubleType() if isinstance(stored.dataType, DecimalType) else stored.dataType
 
 
 @dataclass(frozen=True)
 class ResultTables:
-    """Where one kind of result goes, and the columns that tell its rows apart within a batch.
+    """Where one kind of result goes.
 
     Rows that fit the stored types go to ``stored`` and the others, with their reason, to
     ``quarantine``. ``unrounded`` keeps all of them as they were computed.
@@ -44,19 +58,16 @@ class ResultTables:
     stored: TableSpec
     quarantine: TableSpec
     unrounded: TableSpec
-    key: tuple[str, ...]
 
     @classmethod
-    def named(cls, name: str, stored: StructType, key: Sequence[str]) -> "ResultTables":
+    def named(cls, name: str, stored: StructType, key: tuple[str, ...]) -> "ResultTables":
         """The three tables that go with a stored schema."""
-        computed = {c.name: DoubleType() if isinstance(c.dataType, DecimalType) else c.dataType for c in stored}
-        computed = {column: LongType() if column in _COUNTS else kind for column, kind in computed.items() if column != "id"}
+        computed = {column.name: _computed_type(column) for column in stored if column.name != "id"}
         lengths = {column: length for column, length in STORED_TEXT_LENGTHS.items() if column in stored.names}
         return cls(
-            TableSpec(name, stored, lengths),
-            TableSpec(f"{name}_quarantine", schema_of(**computed, reject_reason=StringType())),
-            TableSpec(f"{name}_unrounded", schema_of(**computed)),
-            tuple(key),
+            TableSpec(name, stored, key, lengths),
+            TableSpec(f"{name}_quarantine", schema_of(**computed, reject_reason=StringType()), key),
+            TableSpec(f"{name}_unrounded", schema_of(**computed), key),
         )
 
     @property
@@ -66,7 +77,7 @@ class ResultTables:
 
 
 COUNTRIES = ResultTables.named("co2_clusters", STORED_CLUSTERS, COUNTRY_KEY)
-STATISTICS = ResultTables.named("cluster_stats", STORED_CLUSTER_STATS, ["cluster"])
+STATISTICS = ResultTables.named("cluster_stats", STORED_CLUSTER_STATS, ("cluster",))
 PROFILES = ResultTables.named(
     "country_profiles", StructType([c for c in STORED_CLUSTERS if c.name != "cluster"]), COUNTRY_KEY
 )
@@ -89,7 +100,7 @@ STATUS = TableSpec(
         error=StringType(),
         processing_time=TimestampNTZType(),
     ),
-    {"status": 20},
+    text_lengths={"status": 20},
 )
 
 
@@ -119,7 +130,7 @@ def write_results(store: Store, tables: ResultTables, rows: DataFrame, processin
     write and key, since a serial number would need one place to hand them out.
     """
     stamped = rows.withColumn("processing_time", timestamp_literal(processing_time)).withColumns(
-        {"id": F.xxhash64(*WRITE_KEY, *tables.key), "reject_reason": reject_reason(rows, tables.stored.schema)}
+        {"id": F.xxhash64(*WRITE_KEY, *tables.stored.key), "reject_reason": reject_reason(rows, tables.stored.schema)}
     )
     fitting, rejected = stamped.where("reject_reason IS NULL"), stamped.where("reject_reason IS NOT NULL")
     appends = [partial(store.append, *pair) for pair in zip(tables.all, (fitting, rejected, stamped))]
@@ -157,5 +168,12 @@ class ResultHistory:
 
     def read(self, table: TableSpec) -> DataFrame:
         """The rows of a result table that belong to the write that counts for their batch."""
-        marks = self.store.read(STATUS).groupBy("batch_id").agg(F.max("processing_time").alias("processing_time"))
-        return join_summary(self.store.read(table), marks, WRITE_KEY, "left_semi")
+        marks = last_write_times(self.store.read(STATUS))
+        return salted_join(self.store.read(table), marks, WRITE_KEY, "left_semi", spread_by=table.key)
+
+    def register_views(self) -> None:
+        """Offer the tables as they stand now, and the two report views, to the session's SQL by name."""
+        for table in (COUNTRIES.stored, STATISTICS.stored):
+            self.read(table).createOrReplaceTempView(table.name)
+        self.status().createOrReplaceTempView(STATUS.name)
+        register_views(self.store.spark.table(COUNTRIES.stored.name))

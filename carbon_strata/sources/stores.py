@@ -8,7 +8,7 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name and types of a table, and the lengths of its bounded text columns."""
+    """A table's name and types, the columns that tell the rows of a batch apart, and its text lengths."""
 
     name: str
     schema: StructType
+    key: tuple[str, ...] = ()
     text_lengths: Mapping[str, int] = field(default_factory=dict)
 
     def typed(self, rows: DataFrame) -> DataFrame:
@@ -129,13 +130,12 @@ class AppendReceipt:
 
 
 def append_with_receipt(store: Store, table: TableSpec, rows: DataFrame) -> AppendReceipt:
-    """Append rows, counting them on the way, and report success or failure instead of raising."""
-    observation = Observation()
+    """Append rows and report their number, or report the failure instead of raising it."""
     try:
-        store.append(table, rows.observe(observation, F.count("*").alias("rows")))
+        count = rows.count()
+        store.append(table, rows)
     except (PySparkException, Py4JJavaError) as error:
         log.error("could not append to %s: %s", table.name, error)
         return AppendReceipt(table.name, None, error)
-    receipt = AppendReceipt(table.name, observation.get["rows"])
-    log.info("appended %d rows to %s", receipt.rows, table.name)
-    return receipt
+    log.info("appended %d rows to %s", count, table.name)
+    return AppendReceipt(table.name, count)

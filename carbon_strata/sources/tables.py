@@ -1,14 +1,15 @@
 """Parquet tables kept in versioned folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carbon_strata.operators.groups import join_summary, latest_per_key
-from carbon_strata.operators.history import latest_writes
-from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS
+from carbon_strata.functions.missing import column_named
+from carbon_strata.operators.groups import latest_per_key, salted_join
+from carbon_strata.operators.history import last_write_times, latest_writes
+from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS, WRITE_KEY
 from carbon_strata.session import small_frame
 from carbon_strata.sources.folders import VersionedFolder
 
@@ -31,11 +32,14 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. A stream passes its trigger number as ``version``, so that a repeat adds nothing."""
-        self.folder.add(rows.select(*self.schema.names).write.parquet, version)
+        self.folder.add(self._writer(rows), version)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self.folder.replace(rows.select(*self.schema.names).write.parquet)
+        self.folder.replace(self._writer(rows))
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.select(*map(column_named, self.schema.names)).write.parquet
 
 
 class KeyedTable:
@@ -87,12 +91,15 @@ class BatchTable:
         """The rows of the latest write of every batch."""
         return latest_writes(self._stored.read())
 
-    def apply(self, writes: DataFrame) -> None:
-        """Store the writes that are later than what is held for their batch; other batches are not touched.
+    def apply(self, rows: DataFrame, writes: DataFrame | None = None) -> None:
+        """Store those writes in ``rows`` that are later than what is held for their batch.
 
-        Within a write, a repeated country keeps the row with the greatest id.
+        ``writes`` narrows the choice to the batch ids and times that it lists. Within a write, a
+        repeated country keeps the row with the greatest id.
         """
-        held = self._stored.read().groupBy("batch_id").agg(F.max("processing_time").alias("held_time"))
-        offered = join_summary(latest_writes(writes), held, ["batch_id"], "left")
-        later = offered.where(F.col("held_time").isNull() | (F.col("processing_time") > F.col("held_time")))
-        self._stored.append(latest_per_key(later.drop("held_time"), ["batch_id", *COUNTRY_KEY], ["id"]))
+        offered = last_write_times(rows if writes is None else writes)
+        held = last_write_times(self._stored.read()).withColumnRenamed("processing_time", "held_time")
+        is_later = F.col("held_time").isNull() | (F.col("processing_time") > F.col("held_time"))
+        later = offered.join(held, "batch_id", "left").where(is_later).select(*WRITE_KEY)
+        accepted = salted_join(rows, later, WRITE_KEY, "left_semi", spread_by=["id"])
+        self._stored.append(latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.periods import instant_in_utc, timestamp_literal, utc_now
@@ -29,10 +29,13 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose log is a Parquet file or a folder of them. A publication appears whole or not at all."""
+    """A topic whose log is a Parquet file or a folder of them. A publication appears whole or not at all.
+
+    ``options`` are those of Spark's file stream source, such as ``maxBytesPerTrigger``.
+    """
 
     path: str
-    max_bytes_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, payloads: DataFrame, producer: str) -> None:
         """Add the payloads to the log, all with the same time and with ids above those held."""
@@ -50,9 +53,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the log's files, oldest first."""
-        reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if self.max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **self.options)
         if is_file(spark, self.path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = self.path.rpartition("/")
@@ -104,7 +105,7 @@ def to_kafka_records(payloads: DataFrame, producer: str) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The record's timestamp is its arrival; absent headers give null."""
 
-    def header(key: str):
+    def header(key: str) -> Column:
         return F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)["value"].cast("string")
 
     return records.select(

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from carbon_strata.jobs.analysis import JobStopped
-from carbon_strata.operators.groups import join_summary
+from carbon_strata.operators.groups import salted_join
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.sources.results import COUNTRIES, STATISTICS, STATUS, ResultHistory, ResultTables
 from carbon_strata.sources.stores import Store, TableSpec
@@ -63,4 +63,4 @@ def countries_with_stated_sizes(history: ResultHistory) -> DataFrame:
 
     countries = held(COUNTRIES, "batch_id", *COUNTRY_KEY, "data_points", "first_year", "last_year", "cluster")
     sizes = held(STATISTICS, "batch_id", "cluster", "num_countries")
-    return join_summary(countries, sizes, ["batch_id", "cluster"], "left")
+    return salted_join(countries, sizes, ["batch_id", "cluster"], "left", spread_by=COUNTRY_KEY)

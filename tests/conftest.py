@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from carbon_strata.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,19 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones built for the tests."""
+    return request.getfixturevalue(f"{request.param}_dir")
