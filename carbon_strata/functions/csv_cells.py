@@ -48,9 +48,9 @@ def is_well_formed(line: Column, width: int) -> Column:
     return F.when(line.contains('"'), by_pattern).otherwise(F.substring_index(line, ",", width) == line)
 
 
-def cell_name(position: int) -> str:
-    """The name that :func:`split_cells` gives the cell at a position, counted from 0."""
-    return f"cell_{position}"
+def cell_names(count: int) -> list[str]:
+    """The names that :func:`split_cells` gives the first ``count`` cells."""
+    return [f"cell_{position}" for position in range(count)]
 
 
 def split_cells(line: Column, count: int) -> Column:
@@ -58,8 +58,9 @@ def split_cells(line: Column, count: int) -> Column:
 
     Filters cannot be pushed through a generator, so later ones do not split the line again.
     """
-    schema = ", ".join(f"{cell_name(position)} string" for position in range(count))
-    return F.inline(F.array(F.from_csv(line, schema, {"escape": '"'})))
+    # Spark's parser may take U+FEFF at the very start for a byte order mark, so an empty cell goes first.
+    schema = ", ".join(f"{name} string" for name in ("_lead", *cell_names(count)))
+    return F.inline(F.array(F.from_csv(F.concat(F.lit(","), line), schema, {"escape": '"'})))
 
 
 def is_present(text: Column) -> Column:

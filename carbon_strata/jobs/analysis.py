@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.missing import is_country_code
 from carbon_strata.functions.periods import utc_now
-from carbon_strata.operators.centres import assign_by_group
+from carbon_strata.operators.centres import TierModel, assign_by_group
 from carbon_strata.operators.cleaning import nan_to_null
 from carbon_strata.operators.features import FEATURES, measure_scales
 from carbon_strata.operators.history import cluster_digest, cluster_stats
@@ -45,6 +45,10 @@ from carbon_strata.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 _TOTALS_GROUPS = ("batch_id", "has_keys")
+_CLUSTER_LINE = (
+    "batch %(batch_id)d, %(label)s emitters: %(countries)d countries, "
+    "mean CO2 %(avg_co2).2f Mt, led by %(top_countries)s"
+)
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,11 @@ def message_totals(messages: DataFrame, rules: ProfileRules = DEFAULT_RULES) ->
     return profile_totals(rows, _TOTALS_GROUPS, rules)
 
 
+def _log_clusters(tiers: DataFrame) -> None:
+    for cluster in cluster_digest(tiers).collect():
+        log.info(_CLUSTER_LINE, cluster.asDict())
+
+
 @dataclass(frozen=True)
 class BatchAnalysis:
     """Clusters each batch on its own. Batches handed over together share their scans and writes."""
@@ -124,42 +133,55 @@ class BatchAnalysis:
     def _cluster_and_store(
         self, points: DataFrame, batches: Sequence[BatchStatus], processing_time: datetime
     ) -> list[BatchStatus]:
-        candidates = points.where(F.col("batch_id").isin([b.batch_id for b in batches if not self._skip_reason(b)]))
-        scales = measure_scales(candidates, "batch_id", self.settings.features)
-        fitted = fit_tiers_by_group(points, "batch_id", scales, self.settings.kmeans)
-        models = {batch_id: model for batch_id, model in fitted.items() if len(model.centres) > 1}
-        outcomes = {b.batch_id: replace(b, status=self._skip_reason(b) or "one_cluster") for b in batches}
-        self.history.reopen(list(outcomes))
+        models = self._fit(points, [batch.batch_id for batch in batches if not self._skip_reason(batch)])
+        self.history.reopen([batch.batch_id for batch in batches])
+        skipped = [
+            replace(batch, status=self._skip_reason(batch) or "one_cluster")
+            for batch in batches
+            if batch.batch_id not in models
+        ]
         if not models:
-            return list(outcomes.values())
+            return skipped
+        clustered = [batch for batch in batches if batch.batch_id in models]
+        return skipped + self._store(assign_by_group(points, "batch_id", models), clustered, processing_time)
+
+    def _fit(self, points: DataFrame, batch_ids: list[int]) -> dict[int, TierModel]:
+        """The models of those of the batches whose profiles can be told apart."""
+        scales = measure_scales(points.where(F.col("batch_id").isin(batch_ids)), "batch_id", self.settings.features)
+        varied = {batch_id: scale for batch_id, scale in scales.items() if any(scale.factors)}
+        return fit_tiers_by_group(points, "batch_id", varied, self.settings.kmeans)
 
-        store, tiers = self.history.store, assign_by_group(points, "batch_id", models)
-        per_cluster = cluster_stats(tiers, ["batch_id"])
-        countries_saved, clusters, scores = run_concurrently(
+    def _store(self, tiers: DataFrame, batches: Sequence[BatchStatus], processing_time: datetime) -> list[BatchStatus]:
+        """Write the country rows while their clusters are being measured, and then the statistics."""
+        store = self.history.store
+
+        def silhouettes() -> dict[int, float]:
+            per_batch = silhouette_score(tiers, ["batch_id"], self.settings.features, few_groups=True)
+            return dict(per_batch.select("batch_id", "silhouette").collect())
+
+        countries_saved, clusters, scores, _ = run_concurrently(
             store.spark,
             [
                 lambda: write_results(store, COUNTRIES, tiers, processing_time),
-                per_cluster.collect,
-                lambda: self._silhouettes(tiers),
+                lambda: cluster_stats(tiers, ["batch_id"]).collect(),
+                silhouettes,
+                lambda: _log_clusters(tiers),
             ],
         )
-        scored = [{**row.asDict(), "silhouette_score": scores[row.batch_id]} for row in clusters]
+        scored = [{**cluster.asDict(), "silhouette_score": scores[cluster.batch_id]} for cluster in clusters]
         statistics = small_frame(store.spark, scored, STATISTICS.unrounded.schema).coalesce(1)
         stats_saved = write_results(store, STATISTICS, statistics, processing_time)
-        for batch_id in models:
-            outcomes[batch_id] = replace(
-                outcomes[batch_id],
+        return [
+            replace(
+                batch,
                 status=SAVED,
-                clustered=outcomes[batch_id].complete,
-                silhouette_score=scores[batch_id],
-                country_rows_saved=countries_saved.get(batch_id, 0),
-                stats_rows_saved=stats_saved.get(batch_id, 0),
+                clustered=batch.complete,
+                silhouette_score=scores[batch.batch_id],
+                country_rows_saved=countries_saved.get(batch.batch_id, 0),
+                stats_rows_saved=stats_saved.get(batch.batch_id, 0),
             )
-        return list(outcomes.values())
-
-    def _silhouettes(self, tiers: DataFrame) -> dict[int, float]:
-        scores = silhouette_score(tiers, ["batch_id"], self.settings.features, few_groups=True)
-        return dict(scores.select("batch_id", "silhouette").collect())
+            for batch in batches
+        ]
 
     def _skip_reason(self, batch: BatchStatus) -> str | None:
         k = self.settings.kmeans.k
@@ -182,16 +204,13 @@ class BatchAnalysis:
 def cluster_backlog(
     topic: Topic, store: Store, settings: AnalysisSettings = DEFAULT_ANALYSIS, batch_id: int = 0
 ) -> DataFrame:
-    """Analyse everything a topic holds as one batch, log its clusters, and return its unrounded country rows."""
+    """Analyse everything a topic holds as one batch, and return its unrounded country rows."""
     history = ResultHistory(store)
     messages = topic.backlog(store.spark).withColumn("batch_id", F.lit(batch_id).cast("long"))
     outcomes = BatchAnalysis(history, settings).run(message_totals(messages, settings.rules))
     if not outcomes:
         history.mark([BatchStatus(batch_id, status="no_data")], utc_now())
-    tiers = history.read(COUNTRIES.unrounded).where(F.col("batch_id") == batch_id).drop("processing_time")
-    for cluster in cluster_digest(tiers).collect():
-        log.info("%s emitters: %d countries, mean CO2 %.2f Mt, led by %s", *cluster[2:])
-    return tiers
+    return history.read(COUNTRIES.unrounded).where(F.col("batch_id") == batch_id).drop("processing_time")
 
 
 def store_profiles(topic: Topic, store: Store, rules: ProfileRules = DEFAULT_RULES, batch_id: int = 0) -> None:

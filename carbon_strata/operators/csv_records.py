@@ -83,17 +83,20 @@ class CsvLines:
 
     def inferred_records(self, inferred: Sequence[InferredColumn]) -> DataFrame:
         """All records in the types from :meth:`infer_columns`. A repeated name gets its column number added."""
+        cells = self._record_cells()
         typed = [
-            csv_cells.read_as_inferred(F.col(csv_cells.cell_name(position)), column.inferred_type)
-            for position, column in enumerate(inferred)
+            csv_cells.read_as_inferred(F.col(cell), column.inferred_type)
+            for cell, column in zip(cells.columns, inferred)
         ]
-        return self._record_cells().select(*typed).toDF(*_distinct_names(self.columns))
+        return cells.select(*typed).toDF(*_distinct_names(self.columns))
 
     def _record_lines(self) -> DataFrame:
         return self.lines.where(self.fault().isNull())
 
     def _record_cells(self) -> DataFrame:
-        return self._record_lines().select(csv_cells.split_cells(F.col("line_text"), max(len(self.columns), 1)))
+        width = len(self.columns)
+        split = self._record_lines().select(csv_cells.split_cells(F.col("line_text"), width))
+        return split.select(*csv_cells.cell_names(width))
 
     def _read(self, lines: DataFrame, keep: Sequence[str], schema: StructType) -> DataFrame:
         header = self.columns or tuple(schema.names)
@@ -101,11 +104,12 @@ class CsvLines:
         if absent:
             raise ValueError(f"the CSV header lacks the columns {', '.join(absent)}")
         positions = [header.index(name) for name in schema.names]
+        cells = csv_cells.cell_names(max(positions) + 1)
         values = [
-            csv_cells.read_as(F.col(csv_cells.cell_name(position)), field.dataType).alias(field.name)
+            csv_cells.read_as(F.col(cells[position]), field.dataType).alias(field.name)
             for position, field in zip(positions, schema)
         ]
-        return lines.select(*keep, csv_cells.split_cells(F.col("line_text"), max(positions) + 1)).select(*keep, *values)
+        return lines.select(*keep, csv_cells.split_cells(F.col("line_text"), len(cells))).select(*keep, *values)
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

@@ -1,5 +1,7 @@
 """Emissions against wealth. Every function takes an uncleaned panel and works on its country-years."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ KG_PER_MILLION_TONNES = 1e9
 # Two predictors count as collinear when one leaves less than this share of the other's variance unexplained.
 _COLLINEAR_BELOW = 1e-12
 
+_DECADE_COLUMNS = (*COUNTRY_KEY, "decade", "first_year", "last_year")
+
 
 def gdp_co2_regression(panel: DataFrame, min_countries: int = 3) -> DataFrame:
     """Per year: the least-squares line of log CO2 on log GDP across countries; its slope is an elasticity."""
@@ -50,21 +54,49 @@ def wealth_quintile_efficiency(panel: DataFrame) -> DataFrame:
     )
 
 
-def growth_decoupling(panel: DataFrame) -> DataFrame:
-    """Per country and decade: how GDP and CO2 changed, and whether growth came apart from emissions."""
-    years = positive_country_years(panel, ["gdp", "co2"])
+def _decade_ends(years: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The measures in the first and the last year of every decade in which a country has at least two."""
     decades = years.groupBy(*COUNTRY_KEY, decade_of(F.col("year")).alias("decade")).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        *[(F.max_by(name, "year") / F.min_by(name, "year")).alias(f"{name}_ratio") for name in ("gdp", "co2")],
+        *[F.min_by(name, "year").alias(f"first_{name}") for name in measures],
+        *[F.max_by(name, "year").alias(f"last_{name}") for name in measures],
     )
+    return decades.where(F.col("first_year") < F.col("last_year"))
+
+
+def growth_decoupling(panel: DataFrame) -> DataFrame:
+    """Per country and decade: how GDP and CO2 changed, and whether growth came apart from emissions."""
+    measures = ("gdp", "co2")
+    ratios = [(F.col(f"last_{name}") / F.col(f"first_{name}")).alias(f"{name}_ratio") for name in measures]
+    decades = _decade_ends(positive_country_years(panel, measures), measures).select(*_DECADE_COLUMNS, *ratios)
     verdict = (
         F.when(F.col("gdp_ratio") <= 1, "no_growth")
         .when(F.col("co2_ratio") < 1, "absolute")
         .when(F.col("co2_ratio") < F.col("gdp_ratio"), "relative")
         .otherwise("coupled")
     )
-    return decades.where(F.col("first_year") < F.col("last_year")).withColumn("verdict", verdict)
+    return decades.withColumn("verdict", verdict)
+
+
+def emission_change_causes(panel: DataFrame) -> DataFrame:
+    """Per country and decade: its change in CO2, split into the effects of people, wealth and intensity.
+
+    CO2 is population times GDP per head times CO2 per unit of GDP. Weighting each factor's log growth
+    by the logarithmic mean of first and last CO2 (the LMDI method) makes the effects add up to the change.
+    """
+    measures = ("population", "gdp", "co2")
+    decades = _decade_ends(positive_country_years(panel, measures), measures)
+    people, output, emissions = (F.ln(F.col(f"last_{name}") / F.col(f"first_{name}")) for name in measures)
+    change = F.col("last_co2") - F.col("first_co2")
+    weight = F.coalesce(F.try_divide(change, emissions), "first_co2")
+    return decades.select(
+        *_DECADE_COLUMNS,
+        change.alias("co2_change"),
+        (weight * people).alias("population_effect"),
+        (weight * (output - people)).alias("wealth_effect"),
+        (weight * (emissions - output)).alias("intensity_effect"),
+    )
 
 
 def _fit_log_plane(years: DataFrame) -> tuple[float, float, float] | None:

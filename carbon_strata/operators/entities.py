@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbon_strata.functions.missing import column_named, null_if_nan
+from carbon_strata.functions.missing import column_named, is_finite, null_if_nan
 from carbon_strata.operators.cleaning import nan_to_null, require_keys
 from carbon_strata.operators.groups import join_summary, salted_join, top_rows
 from carbon_strata.schemas import COUNTRY_KEY, PANEL_COLUMNS
 from carbon_strata.session import materialize
 
+TONNES_PER_MILLION_TONNES = 1e6
+
 
 def preview(table: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows by the given columns, ascending with nulls last."""
@@ -79,3 +83,20 @@ def name_code_conflicts(panel: DataFrame) -> DataFrame:
     return described.where((F.col("names_for_code") > 1) | (F.col("codes_for_name") > 1)).select(
         *COUNTRY_KEY, "names_for_code", "codes_for_name", "row_count", "first_year", "last_year", "main_name"
     )
+
+
+def per_capita_consistency(panel: DataFrame, tolerance_pct: float = 1.0, step: float = 0.001) -> DataFrame:
+    """Per year: how many rows state a per-capita CO2 that does not follow from their CO2 and population.
+
+    All three are clustering features, so such a row pulls its country two ways. Both CO2 figures are
+    published in multiples of ``step``; a gap that this explains does not count against the tolerance.
+    ``largest_gap`` is in tonnes per person.
+    """
+    has_figures = reduce(and_, map(is_finite, ("population", "co2", "co2_per_capita")), F.col("population") > 0)
+    tonnes_each = TONNES_PER_MILLION_TONNES / F.col("population")
+    implied = F.col("co2") * tonnes_each
+    gap = F.abs(F.col("co2_per_capita") - implied)
+    allowed = F.abs(implied) * tolerance_pct / 100 + step / 2 * (1 + tonnes_each)
+    return require_keys(panel).where(has_figures).groupBy("year").agg(
+        F.count("*").alias("checked"), F.count_if(gap > allowed).alias("mismatches"), F.max(gap).alias("largest_gap")
+    )

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbon_strata.functions.periods import BATCH_SECONDS, seconds_between
+from carbon_strata.functions.periods import BATCH_SECONDS, batch_of, seconds_between
+from carbon_strata.operators.groups import latest_per_key
+from carbon_strata.operators.history import cluster_stats
+from carbon_strata.operators.profiles import MEASURE_MEANS
 from carbon_strata.operators.quantiles import exact_quantiles
-from carbon_strata.schemas import WRITE_KEY
+from carbon_strata.operators.silhouette import silhouette_score
+from carbon_strata.schemas import COUNTRY_KEY, WRITE_KEY
+from carbon_strata.session import materialize
 
 
 def result_table_audit(clusters: DataFrame, stats: DataFrame) -> DataFrame:
@@ -24,17 +29,41 @@ def result_table_audit(clusters: DataFrame, stats: DataFrame) -> DataFrame:
     return both.withColumn("status", status)
 
 
+def rebuild_cluster_stats(history: DataFrame) -> DataFrame:
+    """The statistics that every write's country rows imply, to stand in for lost or torn ones.
+
+    Among doubled rows the greatest id counts. Figures are unrounded.
+    """
+    needed = history.select(*WRITE_KEY, *COUNTRY_KEY, "id", "cluster", *MEASURE_MEANS)
+    rows = materialize(latest_per_key(needed, [*WRITE_KEY, *COUNTRY_KEY], ["id"]).drop("id", *COUNTRY_KEY))
+    scores = silhouette_score(rows, WRITE_KEY).select(*WRITE_KEY, F.col("silhouette").alias("silhouette_score"))
+    return cluster_stats(rows, WRITE_KEY).join(scores, list(WRITE_KEY), "left")
+
+
 def reused_batch_ids(history: DataFrame, retry_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """The batch ids written more than once. A write soon after the one before is a retry, else a reuse."""
+    """The batch ids written more than once. A write soon after the one before is a retry, else a reuse.
+
+    Within a slot as long as that limit all writes but the first are retries, so only the slots of a
+    batch id are put in order, however many writes it has.
+    """
     writes = history.groupBy(*WRITE_KEY).agg(F.count("*").alias("rows"))
-    previous = F.lag("processing_time").over(Window.partitionBy("batch_id").orderBy("processing_time"))
-    batches = writes.withColumn("pause", seconds_between(previous, F.col("processing_time"))).groupBy("batch_id").agg(
+    slots = writes.groupBy("batch_id", batch_of(F.col("processing_time"), retry_seconds).alias("slot")).agg(
         F.count("*").alias("writes"),
-        F.count_if(F.col("pause") <= retry_seconds).alias("retries"),
-        F.count_if(F.col("pause") > retry_seconds).alias("reuses"),
+        F.sum("rows").alias("rows"),
+        F.max_by("rows", "processing_time").alias("last_rows"),
         F.min("processing_time").alias("first_time"),
         F.max("processing_time").alias("last_time"),
-        (F.sum("rows") - F.max_by("rows", "processing_time")).alias("superseded_rows"),
+    )
+    previous_write = F.lag("last_time").over(Window.partitionBy("batch_id").orderBy("slot"))
+    pause = seconds_between(previous_write, F.col("first_time"))
+    reuses = F.count_if(F.col("pause") > retry_seconds)
+    batches = slots.withColumn("pause", pause).groupBy("batch_id").agg(
+        F.sum("writes").alias("writes"),
+        (F.sum("writes") - 1 - reuses).alias("retries"),
+        reuses.alias("reuses"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        (F.sum("rows") - F.max_by("last_rows", "slot")).alias("superseded_rows"),
     )
     return batches.where(F.col("writes") > 1)
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import varies
@@ -35,23 +35,20 @@ DEFAULT_KMEANS = KMeansSettings()
 
 
 def fit_tiers(points: DataFrame, scale: Scale, settings: KMeansSettings = DEFAULT_KMEANS) -> TierModel:
-    """Fit K-means to countries with finite features. ``points`` is read twice, so materialize it first.
+    """Fit K-means to countries with finite features. ``points`` is read several times, so materialize it.
 
     The model has k non-empty clusters, or one per distinct point if there are fewer, and no centres
     at all for fewer than k rows. Ties in the numbering go by smallest member name.
     """
     if scale.points < settings.k:
         return TierModel(scale, ())
-    model = TierModel(scale, _mllib_centres(points, scale, settings))
-    clusters = _describe_clusters(model, points, settings)
-    while len(clusters) < settings.k and any(cluster.splittable for cluster in clusters):
-        _, model = settle(_with_farthest_point(model, clusters), points, settings.max_iterations)
-        clusters = _describe_clusters(model, points, settings)
-
-    ranked = sorted(clusters, key=lambda row: (row.level, row.first_name, row.cluster))
-    renumbered = {row.cluster: {"cluster": tier, "weight": row.members} for tier, row in enumerate(ranked)}
-    occupied = [centre for centre in model.centres if centre.cluster in renumbered]
-    return TierModel(scale, tuple(replace(centre, **renumbered[centre.cluster]) for centre in occupied))
+    model = _numbered(TierModel(scale, _mllib_centres(points, scale, settings)), points, settings)
+    # MLlib may start from fewer than k centres or let one run empty. Each refill lowers the cost, so this ends.
+    while len(model.centres) < settings.k and (outlier := _farthest_point(model, points)):
+        refilled = replace(model, centres=(*model.centres, Centre(len(model.centres), outlier)))
+        _, settled = settle(refilled, points, settings.max_iterations)
+        model = _numbered(settled, points, settings)
+    return model
 
 
 def fit_tiers_by_group(
@@ -84,22 +81,22 @@ def _mllib_centres(points: DataFrame, scale: Scale, settings: KMeansSettings) ->
     )
 
 
-def _describe_clusters(model: TierModel, points: DataFrame, settings: KMeansSettings) -> list[Row]:
-    """One row per non-empty cluster: what numbers it, and whether and where it could be split."""
-    members = assemble_features(model.assign(points), model.scale.features)
-    clusters = members.groupBy("cluster").agg(
-        F.count("*").alias("members"),
-        F.avg(F.expr(settings.order_by)).alias("level"),
-        F.min("country").alias("first_name"),
-        (varies(F.array(*model.scale.scaled())) & (F.max("distance") > 0)).alias("splittable"),
-        F.max(F.struct("distance", "features")).alias("farthest"),
+def _numbered(model: TierModel, points: DataFrame, settings: KMeansSettings) -> TierModel:
+    """The centres that have members, weighted by their number and renumbered from the lowest level up."""
+    levels = model.assign(points).groupBy("cluster").agg(
+        F.avg(F.expr(settings.order_by)).alias("level"), F.min("country").alias("name"), F.count("*").alias("members")
     )
-    return clusters.collect()
+    ranked = sorted(levels.collect(), key=lambda row: (row.level, row.name, row.cluster))
+    changes = {row.cluster: {"cluster": tier, "weight": row.members} for tier, row in enumerate(ranked)}
+    centres = [replace(centre, **changes[centre.cluster]) for centre in model.centres if centre.cluster in changes]
+    return replace(model, centres=tuple(centres))
 
 
-def _with_farthest_point(model: TierModel, clusters: list[Row]) -> TierModel:
-    """Drop the centres without members and start a new one at the point farthest from its own."""
-    occupied = {row.cluster for row in clusters}
-    farthest = max(row.farthest for row in clusters if row.splittable)
-    kept = [centre for centre in model.centres if centre.cluster in occupied]
-    return replace(model, centres=(*kept, Centre(max(occupied) + 1, tuple(farthest.features))))
+def _farthest_point(model: TierModel, points: DataFrame) -> tuple[float, ...] | None:
+    """The point farthest from its centre among the clusters that hold different points, if any does."""
+    members = assemble_features(model.assign(points), model.scale.features)
+    clusters = members.groupBy("cluster").agg(
+        varies("features").alias("is_mixed"), F.max(F.struct("distance", "features")).alias("farthest")
+    )
+    outliers = clusters.where(F.col("is_mixed") & (F.col("farthest.distance") > 0)).select("farthest.*").collect()
+    return tuple(max(outliers).features) if outliers else None

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import growth_pct, share_pct
-from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR, country_years, filter_year_range
+from carbon_strata.operators.cleaning import (
+    FIRST_YEAR,
+    LAST_YEAR,
+    country_years,
+    filter_year_range,
+    positive_country_years,
+)
 from carbon_strata.operators.groups import broadcast_if_small, join_summary, rank_within, top_rows
 from carbon_strata.schemas import COUNTRY_KEY, PANEL_KEY
 
@@ -110,6 +116,20 @@ def top_polluters_per_capita(panel: DataFrame, count: int = 10) -> DataFrame:
     return placed.select("year", F.col("place").cast("int"), *COUNTRY_KEY, "co2_per_capita", "previous_place")
 
 
+def emission_concentration(panel: DataFrame) -> DataFrame:
+    """Per year: how unevenly CO2 is spread over the countries that emit any.
+
+    ``gini`` is 0 if all emit alike and nears 1 if one emits everything. The top tenth is at least one country.
+    """
+    ranked = rank_within(positive_country_years(panel, ["co2"]), ["year"], [F.desc("co2"), *COUNTRY_KEY])
+    co2, place, countries = F.col("co2"), F.col("place"), F.col("group_size")
+    return ranked.groupBy("year").agg(
+        F.count("*").alias("countries"),
+        (F.sum(co2 * (countries + 1 - 2 * place) / countries) / F.sum(co2)).alias("gini"),
+        share_pct(F.sum(F.when(place <= F.ceil(countries / 10), co2)), F.sum(co2)).alias("top_tenth_pct"),
+    )
+
+
 def improvers_and_worseners(panel: DataFrame, first: int = 2010, last: int = LAST_YEAR) -> DataFrame:
     """Whether each country's per-capita CO2 fell or rose between its first and last known year of a period."""
     years = country_years(filter_year_range(panel, first, last), ["co2_per_capita"])

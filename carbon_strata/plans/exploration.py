@@ -132,3 +132,8 @@ def panel_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and codes that do not map one to one, and so split a country into several profiles."""
     return entities.name_code_conflicts(datasets.panel(spark, data_dir))
+
+
+def per_capita_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every year, the rows whose per-capita CO2 is more than a hundredth off CO2 over population."""
+    return entities.per_capita_consistency(datasets.panel(spark, data_dir))

@@ -180,3 +180,15 @@ SELECT country, iso_code,
     first_value(country) OVER (PARTITION BY iso_code ORDER BY row_count DESC, country) AS main_name
 FROM pairs QUALIFY names_for_code > 1 OR codes_for_name > 1
 """
+
+PER_CAPITA_CONSISTENCY = """
+WITH compared AS (
+    SELECT year, population, 1e6 * co2 / population AS implied, abs(co2_per_capita - implied) AS gap
+    FROM emissions_wide
+    WHERE country IS NOT NULL AND year IS NOT NULL
+      AND isfinite(population) AND isfinite(co2) AND isfinite(co2_per_capita) AND population > 0
+)
+SELECT year, count(*) AS checked,
+    count(*) FILTER (gap > abs(implied) / 100 + 0.0005 + 500 / population) AS mismatches, max(gap) AS largest_gap
+FROM compared GROUP BY year
+"""

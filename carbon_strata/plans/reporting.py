@@ -75,6 +75,11 @@ def result_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rebuild_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every write, recomputed from its country rows, to repair what the audit finds."""
+    return history_audit.rebuild_cluster_stats(datasets.stored_clusters(spark, data_dir))
+
+
 def reused_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch ids written more than once, by quick retries or by reuse after a restart."""
     return history_audit.reused_batch_ids(datasets.stored_clusters(spark, data_dir))

@@ -138,6 +138,17 @@ SELECT batch_id, cluster, count(*) - count(stated) AS country_rows, count(stated
 FROM both_tables GROUP BY batch_id, cluster
 """
 
+REBUILD_CLUSTER_STATS = f"""
+WITH undoubled AS (
+    SELECT * FROM stored_clusters QUALIFY id = max(id) OVER (PARTITION BY batch_id, processing_time, country, iso_code)
+), scores AS ({SILHOUETTE_SCORE.replace("stored_clusters", "undoubled")})
+SELECT batch_id, processing_time, cluster, count(*) AS num_countries, avg(avg_co2) AS avg_co2_cluster,
+    avg(avg_co2_per_capita) AS avg_co2_per_capita_cluster, avg(avg_gdp) AS avg_gdp_cluster,
+    silhouette AS silhouette_score
+FROM undoubled LEFT JOIN scores USING (batch_id, processing_time)
+GROUP BY ALL
+"""
+
 REUSED_BATCH_IDS = """
 WITH writes AS (
     SELECT batch_id, processing_time, count(*) AS written,

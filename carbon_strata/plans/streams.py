@@ -68,8 +68,11 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store holds after the consumer was stopped between the two writes of a batch and resumed."""
-    store, checkpoint = _new_store(spark)
-    recovery.stop_and_resume(datasets.topic(data_dir), store, checkpoint)
+    # A topic too short for a second write is stopped in its first instead.
+    for finished_writes in (1, 0):
+        store, checkpoint = _new_store(spark)
+        if recovery.stop_and_resume(datasets.topic(data_dir), store, checkpoint, finished_writes):
+            break
     return recovery.countries_with_stated_sizes(ResultHistory(store))
 
 

@@ -64,3 +64,13 @@ def growth_decoupling(spark: SparkSession, data_dir: str) -> DataFrame:
 def co2_from_gdp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 since 2010 against what a model of GDP and population, fitted on earlier years, expects."""
     return economy.co2_from_gdp_model(datasets.panel(spark, data_dir))
+
+
+def emission_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's change in CO2 within a decade is due to people, wealth and carbon intensity."""
+    return economy.emission_change_causes(datasets.panel(spark, data_dir))
+
+
+def emission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether emissions are gathering in fewer countries: each year's Gini coefficient and top tenth's share."""
+    return trends.emission_concentration(datasets.panel(spark, data_dir))

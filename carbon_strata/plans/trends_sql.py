@@ -148,3 +148,32 @@ WITH {COUNTRY_YEARS}, logs AS (
 SELECT *, co2 / expected_co2 AS ratio, sqrt(avg(ln(co2 / expected_co2) ^ 2) OVER ()) AS test_rmse
 FROM scored WHERE expected_co2 IS NOT NULL
 """
+
+EMISSION_CHANGE_CAUSES = f"""
+WITH {COUNTRY_YEARS}, factors AS (
+    SELECT *, CAST(floor(year / 10) * 10 AS INT) AS decade, gdp / population AS wealth, co2 / gdp AS intensity
+    FROM country_years WHERE gdp > 0 AND co2 > 0 AND population > 0
+), ends AS (
+    SELECT country, iso_code, decade, arg_min(factors, year) AS a, arg_max(factors, year) AS b
+    FROM factors GROUP BY ALL HAVING count(*) >= 2
+), weighted AS (
+    SELECT *, CASE WHEN a.co2 = b.co2 THEN a.co2 ELSE (b.co2 - a.co2) / ln(b.co2 / a.co2) END AS weight FROM ends
+)
+SELECT country, iso_code, decade, a.year AS first_year, b.year AS last_year, b.co2 - a.co2 AS co2_change,
+    weight * ln(b.population / a.population) AS population_effect, weight * ln(b.wealth / a.wealth) AS wealth_effect,
+    weight * ln(b.intensity / a.intensity) AS intensity_effect
+FROM weighted
+"""
+
+EMISSION_CONCENTRATION = f"""
+WITH {COUNTRY_YEARS}, lorenz AS (
+    SELECT year, co2, sum(co2) OVER smallest_first AS up_to_here,
+        10 * (count(*) OVER (PARTITION BY year) - row_number() OVER smallest_first) < count(*) OVER (PARTITION BY year)
+            AS in_top_tenth
+    FROM country_years WHERE co2 > 0
+    WINDOW smallest_first AS (PARTITION BY year ORDER BY co2, country, iso_code)
+)
+SELECT year, count(*) AS countries, 1 - avg(2 * up_to_here - co2) / sum(co2) AS gini,
+    100 * sum(co2) FILTER (in_top_tenth) / sum(co2) AS top_tenth_pct
+FROM lorenz GROUP BY year
+"""

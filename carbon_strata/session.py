@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

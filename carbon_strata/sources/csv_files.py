@@ -10,7 +10,7 @@ from carbon_strata.functions.missing import column_named, present_value
 from carbon_strata.operators.csv_records import CsvLines
 from carbon_strata.operators.groups import broadcast_if_small, join_summary
 from carbon_strata.session import materialize
-from carbon_strata.sources.folders import VersionedFolder
+from carbon_strata.sources.folders import VersionedFolder, spread_for_parsing
 
 ROWS_PER_FILE = 2_000_000
 
@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str) -> CsvLines:
     or, if it ends in ``.parquet``, a table of lines (line_id, file_name, line_no, line_text).
     """
     if path.rstrip("/").endswith(".parquet"):
-        return CsvLines.from_lines(spark.read.parquet(path))
+        return CsvLines.from_lines(spread_for_parsing(spark.read.parquet(path), path))
     text = spark.read.text(VersionedFolder(spark, path).current_paths() or path)
     csv = CsvLines.from_lines(_number_lines(text))
     if not csv.columns:

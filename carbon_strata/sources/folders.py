@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes to them."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_NAME = re.compile(r"\d{12}\.(full|delta)")
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_PARSING_TASK_BYTES = 256 * 1024
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +29,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out over idle cores if the files are too small for Spark to split.
+
+    A few compressed megabytes are one split but seconds of parsing. Larger input is left as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return rows
+    files, size, splits = file_system.listFiles(location, True), 0, 0
+    while splits < cores and files.hasNext():
+        length = files.next().getLen()
+        size, splits = size + length, splits + math.ceil(length / _SMALLEST_SPLIT_BYTES)
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)

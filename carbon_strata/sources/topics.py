@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.periods import instant_in_utc, timestamp_literal, utc_now
 from carbon_strata.schemas import MESSAGE
-from carbon_strata.sources.folders import VersionedFolder, exists, is_file
+from carbon_strata.sources.folders import VersionedFolder, exists, is_file, spread_for_parsing
 
 _OFFSET_BITS = 47
 
+# Unless told otherwise a trigger takes on a few minutes of work, so that a long backlog makes durable progress.
+TRIGGER_BYTES_PER_CORE = 1024**3
+TRIGGER_MESSAGES_PER_CORE = 20_000_000
+
 
 class Topic(Protocol):
     """Somewhere to publish payloads and to read them back in the ``MESSAGE`` shape."""
@@ -53,16 +57,17 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the log's files, oldest first."""
-        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **self.options)
-        if is_file(spark, self.path):
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            folder, slash, name = self.path.rpartition("/")
-            return reader.parquet(f"{folder}{slash}{{{name}}}")
-        return reader.parquet(self.path)
+        reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
+        if "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+        folder, slash, name = self.path.rpartition("/")
+        files = f"{folder}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
+        return spread_for_parsing(reader.options(**self.options).parquet(files), self.path)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """Read the whole log."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return spread_for_parsing(spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True), self.path)
 
 
 @dataclass(frozen=True)
@@ -80,14 +85,22 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its earliest offsets."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self._read_options()).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**self._read_options(spark)).load())
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """Read the topic from its earliest to its latest offsets."""
-        return from_kafka_records(spark.read.format("kafka").options(**self._read_options()).load())
-
-    def _read_options(self) -> dict[str, str]:
-        return self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+        return from_kafka_records(spark.read.format("kafka").options(**self._read_options(spark)).load())
+
+    def _read_options(self, spark: SparkSession) -> dict[str, str]:
+        # A topic with few partitions is still read, and so decoded, by a task per core.
+        cores = spark.sparkContext.defaultParallelism
+        return self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            includeHeaders="true",
+            minPartitions=str(cores),
+            maxOffsetsPerTrigger=str(TRIGGER_MESSAGES_PER_CORE * cores),
+        )
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}

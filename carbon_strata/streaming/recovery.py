@@ -44,14 +44,19 @@ class StoppingStore:
 def stop_and_resume(
     topic: Topic, store: Store, checkpoint: str, finished_writes: int = 1, batches_per_write: int = 8
 ) -> bool:
-    """Consume the topic with one stop after the country rows of a write. Returns whether it came to that stop."""
+    """Consume the topic, stopping once after the country rows of a write; then restart twice.
+
+    The first restart repairs that write and goes on, and the second must find nothing left to do.
+    Returns whether the topic was long enough for the stop to happen.
+    """
     stopping = StoppingStore(store, finished_writes)
     try:
         start_consumer(topic, stopping, checkpoint, batches_per_write=batches_per_write).finish()
     except StreamingQueryException:
         if not stopping.stopped:
             raise
-    start_consumer(topic, store, checkpoint).finish()
+    for _ in range(2):
+        start_consumer(topic, store, checkpoint).finish()
     return stopping.stopped
 
 

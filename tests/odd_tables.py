@@ -38,7 +38,7 @@ ODD_COUNTRIES = [
     ("Caf\u00e9", "CAF"),
     ("Cafe\u0301", "CAF"),
     ('Isle, "Free" State', "ISL"),
-    ('"', "QUO"),
+    ('\ufeff"', "QUO"),
     ("#1 \\ Back\\", "BCK"),
     ("\uff5e Wide", "WID"),
     ("\U0001f30d" * 100, "GLB"),
