@@ -45,6 +45,7 @@ from carbon_strata.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 _TOTALS_GROUPS = ("batch_id", "has_keys")
+_SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "InterruptedIOException", "ClosedByInterrupt")
 _CLUSTER_LINE = (
     "batch %(batch_id)d, %(label)s emitters: %(countries)d countries, "
     "mean CO2 %(avg_co2).2f Mt, led by %(top_countries)s"
@@ -68,6 +69,15 @@ class JobStopped(Exception):
     """Ends a job on the spot, as the loss of its process would: no failure is recorded or skipped."""
 
 
+def _is_stop(error: Exception) -> bool:
+    """Whether the job was told to stop. Skipping the batch for that would lose it for good."""
+    return isinstance(error, JobStopped) or any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
+
+
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def message_totals(messages: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
     """All that the analysis needs to know of messages with a ``batch_id``, in sums that can be added up.
 
@@ -117,14 +127,14 @@ class BatchAnalysis:
         processing_time = utc_now()
         try:
             outcomes = self._cluster_and_store(points, batches, processing_time)
-        except JobStopped:
-            raise
         except Exception as error:
+            if _is_stop(error):
+                raise
             if len(batches) > 1:
                 return [outcome for batch in batches for outcome in self._attempt(points, [batch], time.monotonic())]
             log.exception("batch %d failed", batches[0].batch_id)
             # A time of its own keeps whatever the failed attempt wrote from counting.
-            failed = self._mark([replace(batches[0], status=FAILED, error=repr(error))], utc_now(), started)
+            failed = self._mark([replace(batches[0], status=FAILED, error=_describe(error))], utc_now(), started)
             if self.settings.skip_failed_batches:
                 return failed
             raise
@@ -209,6 +219,7 @@ def cluster_backlog(
     messages = topic.backlog(store.spark).withColumn("batch_id", F.lit(batch_id).cast("long"))
     outcomes = BatchAnalysis(history, settings).run(message_totals(messages, settings.rules))
     if not outcomes:
+        history.reopen([batch_id])
         history.mark([BatchStatus(batch_id, status="no_data")], utc_now())
     return history.read(COUNTRIES.unrounded).where(F.col("batch_id") == batch_id).drop("processing_time")
 

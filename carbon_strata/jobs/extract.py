@@ -81,9 +81,7 @@ def audit_lines(
         .when(F.col("iso_code").isNull(), "roll_up")
         .otherwise("extracted")
     )
-    return lines.groupBy("file_name", outcome.alias("outcome")).agg(
-        F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
-    )
+    return csv.tally(lines.withColumn("outcome", outcome), "outcome")
 
 
 @dataclass(frozen=True)

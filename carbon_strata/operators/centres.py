@@ -33,8 +33,8 @@ class TierModel:
 
         ``columns`` stand in for the model's own features.
         """
-        centres = [(str(centre.cluster), [f"({at!r}D)" for at in centre.position]) for centre in self.centres]
-        return _nearest(columns or self.scale.features, [f"{factor!r}D" for factor in self.scale.factors], centres)
+        centres = [(str(centre.cluster), _literals(centre.position)) for centre in self.centres]
+        return _nearest(columns or self.scale.features, _literals(self.scale.factors), centres)
 
     def assign(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add each row's ``cluster`` and Euclidean ``distance``. A model without centres returns no rows."""
@@ -45,6 +45,10 @@ class TierModel:
         return self if len(self.centres) >= clusters else replace(self, centres=())
 
 
+def _literals(numbers: Sequence[float]) -> list[str]:
+    return [f"double('{number}')" for number in numbers]
+
+
 def _nearest(columns: Sequence[str], factors: Sequence[str], centres: Sequence[tuple[str, Sequence[str]]]) -> Column:
     """The nearest of the centres, whose numbers and coordinates are given as SQL terms like the factors.
 

@@ -13,6 +13,11 @@ from carbon_strata.functions import csv_cells
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def header_names(header: str) -> tuple[str, ...]:
+    """The column names in a header line."""
+    return tuple(next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])))
+
+
 @dataclass(frozen=True)
 class InferredColumn:
     """What all records together show about one CSV column."""
@@ -35,19 +40,22 @@ class CsvLines:
     lines: DataFrame
     columns: tuple[str, ...]
 
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvLines":
+    @staticmethod
+    def from_lines(lines: DataFrame) -> "CsvLines":
         """Take the names from the first line of the files, which must agree."""
-        header = F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))
-        lowest, highest = lines.where(F.col("line_no") == 1).agg(F.min(header), F.max(header)).first()
+        lowest, highest = lines.where(F.col("line_no") == 1).agg(F.min("line_text"), F.max("line_text")).first()
         if lowest != highest:
             raise ValueError(f"the CSV files have different headers: {lowest!r} and {highest!r}")
-        return cls(lines, tuple(next(csv.reader([lowest or ""]))))
+        return CsvLines(lines, header_names(lowest or ""))
+
+    def is_header(self) -> Column:
+        """Whether a line is the header of its file."""
+        return F.col("line_no") == 1
 
     def fault(self) -> Column:
         """Why a line is no record: header, empty_line or malformed. Null for a record."""
         return (
-            F.when(F.col("line_no") == 1, "header")
+            F.when(self.is_header(), "header")
             .when(F.col("line_text") == "", "empty_line")
             .when(~csv_cells.is_well_formed(F.col("line_text"), len(self.columns)), "malformed")
         )
@@ -56,13 +64,19 @@ class CsvLines:
         """File name, line number and text of the malformed lines."""
         return self.lines.where(self.fault() == "malformed").select("file_name", "line_no", "line_text")
 
+    def tally(self, lines: DataFrame, kind: str) -> DataFrame:
+        """Per file and value of the column ``kind``, added to all the lines: ``line_count`` and ``first_line_no``."""
+        return lines.groupBy("file_name", kind).agg(
+            F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
+        )
+
     def records(self, schema: StructType) -> DataFrame:
         """``line_id`` and the schema's columns, found by name, of every record."""
         return self._read(self._record_lines(), ["line_id"], schema)
 
     def read_every_line(self, schema: StructType) -> DataFrame:
-        """Place and ``fault`` of every line, with the schema's columns; these mean something only in records."""
-        return self._read(self.lines.withColumn("fault", self.fault()), ["file_name", "line_no", "fault"], schema)
+        """Every line with its ``fault`` and the schema's columns; these mean something only in records."""
+        return self._read(self.lines.withColumn("fault", self.fault()), [*self.lines.columns, "fault"], schema)
 
     def infer_columns(self) -> list[InferredColumn]:
         """The narrowest type that holds all present cells of each column; double if it has none."""

@@ -14,7 +14,7 @@ from carbon_strata.functions.numeric import varies
 from carbon_strata.operators.centres import Centre, TierModel, settle
 from carbon_strata.operators.features import Scale, assemble_features, scale_features
 from carbon_strata.schemas import COUNTRY_KEY
-from carbon_strata.session import run_concurrently
+from carbon_strata.session import materialize, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,9 @@ def _mllib_centres(points: DataFrame, scale: Scale, settings: KMeansSettings) ->
     partitions = math.ceil(math.sqrt(scale.points / 1000))
     laid_out = points.repartition(partitions, *COUNTRY_KEY).sortWithinPartitions(*COUNTRY_KEY)
     assembler = VectorAssembler(inputCols=list(scale.features), outputCol="features")
-    vectors = assembler.transform(scale_features(laid_out, scale).select(*scale.features))
-    fitted = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations).fit(vectors)
+    vectors = assembler.transform(materialize(scale_features(laid_out, scale).select(*scale.features)))
+    # Naming the solver saves the pass in which MLlib would choose one.
+    fitted = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, solver="row").fit(vectors)
     return tuple(
         Centre(cluster, tuple(float(at) / factor if factor else 0.0 for at, factor in zip(centre, scale.factors)))
         for cluster, centre in enumerate(fitted.clusterCenters())

@@ -77,10 +77,11 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_trigger_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer on its 15-second clock, stop it once it idles, and return its full status table."""
-    store, checkpoint = _new_store(spark)
-    service = start_consumer(datasets.topic(data_dir), store, checkpoint, interval=LIVE_INTERVAL)
-    return service.stop_after_trigger()
+    """Run the consumer on its 15-second clock until its status table accounts for every message of the topic."""
+    topic, (store, checkpoint) = datasets.topic(data_dir), _new_store(spark)
+    held = topic.backlog(spark).count()
+    service = start_consumer(topic, store, checkpoint, interval=LIVE_INTERVAL)
+    return service.stop_when(lambda status: (status.agg(F.sum("messages")).first()[0] or 0) >= held)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

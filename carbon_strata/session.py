@@ -35,7 +35,19 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("carbon-strata").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in machine_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, a shuffle partition per core instead of 200. A cluster is sized by its owner."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="carbon-strata-")
     if context.getCheckpointDir() is None:

@@ -1,14 +1,14 @@
 """Headered CSV, read from plain files or from a Parquet table of their lines, and written back."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from carbon_strata.functions.missing import column_named, present_value
-from carbon_strata.operators.csv_records import CsvLines
-from carbon_strata.operators.groups import broadcast_if_small, join_summary
+from carbon_strata.operators.csv_records import CsvLines, header_names
 from carbon_strata.session import materialize
 from carbon_strata.sources.folders import VersionedFolder, spread_for_parsing
 
@@ -33,40 +33,63 @@ def read_csv(spark: SparkSession, path: str) -> CsvLines:
     """
     if path.rstrip("/").endswith(".parquet"):
         return CsvLines.from_lines(spread_for_parsing(spark.read.parquet(path), path))
-    text = spark.read.text(VersionedFolder(spark, path).current_paths() or path)
-    csv = CsvLines.from_lines(_number_lines(text))
-    if not csv.columns:
-        raise FileNotFoundError(f"no CSV lines at {path}")
-    return csv
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file without sorting it: by place in a block plus the blocks before."""
-    placed = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
+    return _PlainFiles.open(spark, VersionedFolder(spark, path).current_paths() or [path])
+
+
+class _PlainFiles(CsvLines):
+    """CSV files read in parallel blocks, so that lines know their place in a block but not their number.
+
+    Numbers are worked out only for the few lines that a report names. A line that repeats the header,
+    as in files that were joined together, counts as a header.
+    """
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: list[str]) -> "_PlainFiles":
+        file_name, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        line_id = F.struct(file_name, block.alias("block"), F.monotonically_increasing_id().alias("place"))
+        lines = spark.read.text(paths).select(
+            line_id.alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line_text")
+        )
+        first = lines.where(F.col("line_id.block") == 0).first()
+        if first is None:
+            raise FileNotFoundError(f"no CSV lines at {', '.join(paths)}")
+        files = cls(lines.withColumn("is_header", F.col("line_text") == first.line_text), header_names(first.line_text))
+        starts = files._irregular_lines.where(F.col("line_no") == 1)
+        stranger = starts.where(~F.col("fault").eqNullSafe("header")).first()
+        if stranger:
+            raise ValueError(f"the CSV files {first.file_name} and {stranger.file_name} have different headers")
+        return files
+
+    def is_header(self) -> Column:
+        return F.col("is_header")
+
+    def malformed(self) -> DataFrame:
+        return self._irregular_lines.where(F.col("fault") == "malformed").drop("fault")
+
+    def tally(self, lines: DataFrame, kind: str) -> DataFrame:
+        # Places differ from scan to scan, so all that is needed of them comes from a single one.
+        pieces = materialize(
+            lines.groupBy("file_name", "line_id.block", kind).agg(
+                F.count("*").alias("line_count"), F.min("line_id.place").alias("place")
+            )
+        )
+        blocks = pieces.groupBy("file_name", "block").agg(
+            F.sum("line_count").alias("size"), F.min("place").alias("start")
+        )
+        lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+        shifts = blocks.select("file_name", "block", (lines_before - F.col("start") + 1).alias("shift"))
+        return pieces.join(shifts, ["file_name", "block"]).groupBy("file_name", kind).agg(
+            F.sum("line_count").alias("line_count"), F.min(F.col("place") + F.col("shift")).alias("first_line_no")
+        )
+
+    @cached_property
+    def _irregular_lines(self) -> DataFrame:
+        """Every header and malformed line with its number, and with a null ``fault`` each file's first other line."""
+        line = F.struct("line_id", "line_text", self.fault().alias("fault"))
+        marked = self.lines.withColumn("line", F.when(self.fault().isin("header", "malformed"), line))
+        return self.tally(marked, "line").select(
+            "file_name", F.col("first_line_no").alias("line_no"), "line.line_text", "line.fault"
         )
-    )
-    blocks = placed.groupBy("file_name", "block").agg(F.min("place").alias("start"), F.count("*").alias("lines"))
-
-    def shift(in_order: Window) -> Column:
-        return F.sum("lines").over(in_order) - F.col("lines") - F.col("start") + 1
-
-    shifts = blocks.select(
-        "file_name",
-        "block",
-        shift(Window.orderBy("file_name", "block")).alias("id_shift"),
-        shift(Window.partitionBy("file_name").orderBy("block")).alias("line_shift"),
-    )
-    return join_summary(placed, broadcast_if_small(shifts), ["file_name", "block"]).select(
-        (F.col("place") + F.col("id_shift")).alias("line_id"),
-        "file_name",
-        (F.col("place") + F.col("line_shift")).alias("line_no"),
-        "line_text",
-    )
 
 
 def quarantine_malformed(csv: CsvLines, path: str) -> str:

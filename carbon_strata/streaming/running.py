@@ -6,9 +6,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from carbon_strata.functions.missing import finite_or_null
 from carbon_strata.jobs.analysis import DEFAULT_ANALYSIS, AnalysisSettings
+from carbon_strata.operators.features import FEATURES
 from carbon_strata.operators.messages import country_messages
 from carbon_strata.operators.profiles import (
     DEFAULT_RULES,
+    PROFILE_MEANS,
     ProfileRules,
     complete_profiles,
     country_profiles,
@@ -33,7 +35,8 @@ def start_cumulative_clustering(
 ) -> StreamJob:
     """After every trigger, refit the tiers on the running profiles and replace the tier table."""
     profiles = country_profiles(country_messages(messages), rules=settings.rules)
-    points = complete_profiles(profiles, settings.rules).select(*COUNTRY_KEY, *settings.features, "data_points")
+    means = [name for name in PROFILE_MEANS if name in (*FEATURES, *settings.features)]
+    points = complete_profiles(profiles, settings.rules).select(*COUNTRY_KEY, *means, "data_points")
 
     def refit(current: DataFrame) -> DataFrame:
         return kmeans_cluster(current, settings.features, settings.kmeans)

@@ -4,6 +4,7 @@ A job keeps its checkpoint and its table together under one folder; starting it
 resumes it. With an ``interval`` it runs until stopped, and without one it ends once it has caught up.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from carbon_strata.session import default_settings
+from carbon_strata.session import default_settings, machine_defaults
 from carbon_strata.sources.tables import KeyedTable, ParquetTable
 
 STREAM_DEFAULTS = {
@@ -24,6 +25,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A stream copies the session's settings as it starts, so the defaults are lent to one start at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,19 +41,22 @@ class StreamJob:
         self.query.awaitTermination()
         return self.read()
 
-    def stop_after_trigger(self, poll_seconds: float = 0.1) -> DataFrame:
-        """Stop a service between two triggers, once it has had its first, and return its table."""
-        while self.query.lastProgress is None or self.query.status["isTriggerActive"]:
-            if self.query.awaitTermination(poll_seconds):
-                break
-        self.query.stop()
-        return self.finish()
+    def stop_when(self, is_done: Callable[[DataFrame], bool], poll_seconds: float = 0.1) -> DataFrame:
+        """Look at the table after every trigger, and stop the stream as soon as the table is as wanted."""
+        checked = None
+        while not self.query.awaitTermination(poll_seconds):
+            progress = self.query.lastProgress
+            if progress is not None and progress.timestamp != checked:
+                checked = progress.timestamp
+                if is_done(self.read()):
+                    self.query.stop()
+        return self.read()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a stream on a durable checkpoint."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(spark, STREAM_DEFAULTS):
+    with _starting, default_settings(spark, {**STREAM_DEFAULTS, **machine_defaults(spark)}):
         return triggered.option("checkpointLocation", checkpoint).start()
 
 

@@ -50,9 +50,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, decimal_slack: float = 0) -> None:
-    """The same column names, types and rows as the SQL gives."""
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, sql: str, decimal_slack: float = 0, rows: Sequence | None = None
+) -> None:
+    """The same column names, types and rows as the SQL gives. Pass the ``rows`` if they are collected already."""
     connection = connect(data_dir)
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-    assert_rows(result, connection.sql(sql).fetchall(), decimal_slack)
+    assert_rows(result if rows is None else rows, connection.sql(sql).fetchall(), decimal_slack)

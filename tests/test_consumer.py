@@ -1,5 +1,6 @@
 """The main streaming job: its results, and that neither triggers nor stops change them."""
 
+import threading
 import time
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carbon_strata.jobs.analysis import AnalysisSettings
 from carbon_strata.plans import backlog, extraction, steps, streams
 from carbon_strata.plans.shared_sql import BATCH_PROFILES, IS_COUNTRY, TOPIC_PROFILES, csv_records, profiles_of
 from carbon_strata.sources.results import COUNTRIES, STATISTICS, STATUS, ResultHistory
@@ -128,14 +130,31 @@ def test_a_live_consumer_picks_up_messages_until_it_is_stopped(store, tmp_path):
         assert tiers_in(store).isEmpty() and service.query.isActive
         write_log_file(tmp_path / "incoming", 1, THREE_BATCHES[1:])
         (tmp_path / "incoming" / "001.parquet").rename(tmp_path / "log" / "001.parquet")
-        time.sleep(1)
-        service.query.processAllAvailable()
+        service.stop_when(lambda status: status.where("status = 'saved'").count() == 3)
+        assert not service.query.isActive
     finally:
-        service.stop_after_trigger()
-    assert not service.query.isActive
+        service.query.stop()
     assert_rows(tiers_in(store), THREE_BATCHES_TIERS)
 
 
+def test_stopping_the_query_in_mid_batch_is_not_taken_for_a_failure_to_skip(spark, store, tmp_path):
+    topic, checkpoint = FolderTopic(str(tmp_path / "log")), str(tmp_path / "checkpoint")
+    write_log_file(tmp_path / "log", 0, numbered(map(message, SMALL_WORLD)))
+    waiting = threading.Event()
+
+    class SlowStore(FolderStore):
+        def retire_batches(self, tables, batch_ids):
+            waiting.set()
+            spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 60000L)").collect()
+
+    job = start_consumer(topic, SlowStore(spark, store.path), checkpoint, AnalysisSettings(skip_failed_batches=True))
+    assert waiting.wait(120)
+    time.sleep(2)
+    job.query.stop()
+    assert job.read().isEmpty()
+    assert_rows(start_consumer(topic, store, checkpoint).finish().select("status"), [("saved",)])
+
+
 def test_the_backlog_as_one_batch_is_settled_and_its_statistics_stamped(spark, data_dir):
     result = backlog.cluster_batch(spark, data_dir)
     assert_rows(result.drop("cluster"), sql_rows(data_dir, f"WITH {TOPIC_PROFILES} SELECT 0, * FROM complete"))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from carbon_strata.functions.csv_cells import MISSING_MARKERS
 from carbon_strata.jobs import delivery
@@ -109,16 +110,21 @@ def test_audit_gives_every_line_one_outcome(spark, tmp_path):
     )
 
 
-def test_lines_are_numbered_across_the_blocks_of_split_files(spark, tmp_path):
-    files = {name: ["file,line", *[f"{name},{number}" for number in range(2, 400)]] for name in "ab"}
-    for name, lines in files.items():
-        csv_file(tmp_path / f"{name}.csv", lines)
-    files["c"] = ["file,line", "c,2"]
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(files["c"]).encode()))
+def test_lines_keep_their_numbers_and_order_across_the_blocks_of_split_files(spark, tmp_path):
+    def lines_of(name: str) -> list[str]:
+        return ["file,line", *[f"{name},{number}{',surplus' * (number % 7 == 0)}" for number in range(2, 400)]]
+
+    csv_file(tmp_path / "a.csv", lines_of("a"))
+    csv_file(tmp_path / "b.csv", lines_of("b"))
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines_of("c")).encode()))
 
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_csv(spark, str(tmp_path)).lines.orderBy("line_id").select("line_no", "line_text").collect()
-    assert lines == [(number, text) for texts in files.values() for number, text in enumerate(texts, 1)]
+        csv = read_csv(spark, str(tmp_path))
+        malformed = [(number, f"{name},{number},surplus") for name in "abc" for number in range(7, 400, 7)]
+        assert_rows(csv.malformed().drop("file_name"), malformed)
+        records = csv.records(StructType.fromDDL("file string, line int")).collect()
+    expected = [(name, number) for name in "abc" for number in range(2, 400) if number % 7]
+    assert [record[1:] for record in sorted(records)] == expected
 
 
 def test_types_are_inferred_as_pandas_infers_them(spark, tmp_path):

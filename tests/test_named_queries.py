@@ -1,5 +1,7 @@
 """Every named query against its SQL, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carbon_strata.plans.catalog import equivalent_sql, named_queries
@@ -14,22 +16,43 @@ DECIMAL_SLACK = {"result_schema_conform": 0.00011}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def outcome_of(spark, request):
+    """Gives a query's frame and rows. The queries of the selected tests run ahead, several at a time."""
+    futures = {}
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark, folder)
+        return result, result.collect()
+
+    def outcome(test: pytest.Item, folder: str):
+        siblings = [item for item in request.session.items if item.originalname == test.originalname]
+        for name in (item.callspec.params["name"] for item in siblings):
+            if (name, folder) not in futures:
+                futures[name, folder] = pool.submit(run, name, folder)
+        return futures[test.callspec.params["name"], folder].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_does(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]), DECIMAL_SLACK.get(name, 0))
+def test_query_returns_what_its_sql_does(outcome_of, request, data_dir, name, capsys):
+    result, rows = outcome_of(request.node, data_dir)
+    assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]), DECIMAL_SLACK.get(name, 0), rows)
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_query_copes_with_empty_tables(outcome_of, request, empty_dir, name):
+    result, rows = outcome_of(request.node, empty_dir)
     if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, equivalent_sql(QUERIES[name]))
+        assert_matches_sql(result, empty_dir, equivalent_sql(QUERIES[name]), rows=rows)
     else:
-        assert len(result.collect()) == {"extract_summary": 1, "approx_quartiles_wide": 7}.get(name, 0)
+        assert len(rows) == {"extract_summary": 1, "approx_quartiles_wide": 7}.get(name, 0)
 
 
 def test_every_query_says_what_it_is_for():

@@ -130,7 +130,7 @@ def test_a_failed_batch_is_recorded_and_stops_the_job(spark, tmp_path):
     store = FullDiskStore(spark, str(tmp_path))
     with pytest.raises(OSError, match="disk full"):
         analyse(store, SMALL_WORLD, SMALL_WORLD, SMALL_WORLD)
-    assert statuses(ResultHistory(store), "status", "error") == [("saved", None), ("failed", "OSError('disk full')")]
+    assert statuses(ResultHistory(store), "status", "error") == [("saved", None), ("failed", "OSError: disk full")]
 
 
 def test_a_failed_batch_can_be_skipped_and_its_half_written_rows_do_not_count(spark, tmp_path):
