@@ -159,7 +159,8 @@ class BatchAnalysis:
         """The models of those of the batches whose profiles can be told apart."""
         scales = measure_scales(points.where(F.col("batch_id").isin(batch_ids)), "batch_id", self.settings.features)
         varied = {batch_id: scale for batch_id, scale in scales.items() if any(scale.factors)}
-        return fit_tiers_by_group(points, "batch_id", varied, self.settings.kmeans)
+        models = fit_tiers_by_group(points, "batch_id", varied, self.settings.kmeans)
+        return {batch_id: model for batch_id, model in models.items() if len(model.centres) > 1}
 
     def _store(self, tiers: DataFrame, batches: Sequence[BatchStatus], processing_time: datetime) -> list[BatchStatus]:
         """Write the country rows while their clusters are being measured, and then the statistics."""

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbon_strata.functions.numeric import deviation
-
 # Total emissions, intensity and size. GDP must be known for a country but is not a feature.
 FEATURES = ("avg_co2", "avg_co2_per_capita", "avg_population")
 
+# Means of one and the same figure differ in their last bits. Scaled up, that noise would decide the tiers.
+_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -33,9 +34,14 @@ class Scale:
         return Scale(tuple(features), tuple(factors[name] for name in features), self.points)
 
 
+def _factor(feature: str) -> Column:
+    value = F.col(feature).cast("double")
+    varies = F.max(value) - F.min(value) > _NOISE * F.abs(F.max(value))
+    return F.coalesce(F.when(varies, F.try_divide(F.lit(1.0), F.stddev_samp(value))), F.lit(0.0))
+
+
 def _scale_aggregates(features: Sequence[str]) -> list[Column]:
-    factors = [F.coalesce(F.try_divide(F.lit(1.0), deviation(name)), F.lit(0.0)) for name in features]
-    return [F.array(*factors).alias("factors"), F.count("*").alias("points")]
+    return [F.array(*map(_factor, features)).alias("factors"), F.count("*").alias("points")]
 
 
 def measure_scale(points: DataFrame, features: Sequence[str] = FEATURES) -> Scale:

@@ -43,8 +43,11 @@ def fit_tiers(points: DataFrame, scale: Scale, settings: KMeansSettings = DEFAUL
     if scale.points < settings.k:
         return TierModel(scale, ())
     model = _numbered(TierModel(scale, _mllib_centres(points, scale, settings)), points, settings)
-    # MLlib may start from fewer than k centres or let one run empty. Each refill lowers the cost, so this ends.
-    while len(model.centres) < settings.k and (outlier := _farthest_point(model, points)):
+    # MLlib may start from fewer than k centres or let one run empty, and a refill may empty another.
+    for _ in range(2 * settings.k):
+        outlier = _farthest_point(model, points) if len(model.centres) < settings.k else None
+        if outlier is None:
+            break
         refilled = replace(model, centres=(*model.centres, Centre(len(model.centres), outlier)))
         _, settled = settle(refilled, points, settings.max_iterations)
         model = _numbered(settled, points, settings)

@@ -7,8 +7,8 @@ _STORED = {name: f"TRY_CAST(e.{name} AS DECIMAL({digits}, 4))" for name, digits
 
 JSON_DECODE_ROWS = f"WITH {MESSAGES} SELECT message_id, {PANEL_COLUMNS} FROM decoded"
 
-# Sums of doubles depend on their order, so the last stored digit of a mean may differ from Spark's.
-RESULT_SCHEMA_CONFORM = f"""
+# Sums of doubles depend on their order, so this states the stored profiles only up to their last digits.
+PROFILES_IN_STORED_TYPES = f"""
 WITH {TOPIC_PROFILES}
 SELECT * REPLACE (
         CAST(data_points AS INT) AS data_points, {", ".join(f"{cast} AS {name}" for name, cast in _STORED.items())}

@@ -4,15 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from carbon_strata.plans.backlog_sql import PROFILES_IN_STORED_TYPES
 from carbon_strata.plans.catalog import equivalent_sql, named_queries
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
-# These decimals are cut from sums of doubles, so one that lies on a half may fall either way.
-DECIMAL_SLACK = {"result_schema_conform": 0.00011}
-
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -40,7 +38,7 @@ def outcome_of(spark, request):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_does(outcome_of, request, data_dir, name, capsys):
     result, rows = outcome_of(request.node, data_dir)
-    assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]), DECIMAL_SLACK.get(name, 0), rows)
+    assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]), rows=rows)
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
@@ -55,5 +53,10 @@ def test_query_copes_with_empty_tables(outcome_of, request, empty_dir, name):
         assert len(rows) == {"extract_summary": 1, "approx_quartiles_wide": 7}.get(name, 0)
 
 
+def test_stored_profiles_are_those_of_the_sql_up_to_their_last_digit(spark, data_dir):
+    result = QUERIES["result_schema_conform"](spark, data_dir)
+    assert_matches_sql(result, data_dir, PROFILES_IN_STORED_TYPES, decimal_slack=0.00011)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -86,6 +86,13 @@ def test_there_are_as_many_tiers_as_the_points_allow(spark, co2, clusters):
     assert [country.cluster for country in found.collect()] == clusters
 
 
+def test_a_feature_that_differs_only_by_summation_noise_counts_as_constant(spark):
+    rows = [fields for n in range(6) for fields in series(f"C{n}", range(2005 - n, 2011), co2_per_capita=0.1)]
+    points = complete_profiles(profile_panel(panel(spark, rows).coalesce(1)))
+    assert points.select("avg_co2_per_capita").distinct().count() > 1
+    assert measure_scale(points).factors == (0, 0, 0)
+
+
 def test_clusters_that_the_start_leaves_empty_are_refilled(spark, monkeypatch):
     unlucky = (Centre(0, (3.0, 1.0, 1e6)), Centre(1, (1e9, 1.0, 1e6)))
     monkeypatch.setattr(kmeans, "_mllib_centres", lambda *_: unlucky)
