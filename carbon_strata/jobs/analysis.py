@@ -152,8 +152,8 @@ class BatchAnalysis:
         ]
         if not models:
             return skipped
-        clustered = [batch for batch in batches if batch.batch_id in models]
-        return skipped + self._store(assign_by_group(points, "batch_id", models), clustered, processing_time)
+        tiers = materialize(assign_by_group(points, "batch_id", models))
+        return skipped + self._store(tiers, [batch for batch in batches if batch.batch_id in models], processing_time)
 
     def _fit(self, points: DataFrame, batch_ids: list[int]) -> dict[int, TierModel]:
         """The models of those of the batches whose profiles can be told apart."""

@@ -13,28 +13,33 @@ _MERGED_PANEL = StructType([*PANEL, *schema_of(outcome=StringType(), previous_co
 
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The panel keyed by country, code and year. ``outcome`` says what the last delivery of a row did to it."""
+    """The panel keyed by country, code and year, with what the last delivery did to each row and its CO2 before."""
     return KeyedTable(spark, path, _MERGED_PANEL, PANEL_KEY)
 
 
 def load_base(table: KeyedTable, panel: DataFrame) -> None:
     """Fill the table from a panel whose keys may repeat; a repeated key gives the largest of each measure."""
     base = nan_to_null(keyed_rows(panel)).groupBy(*PANEL_KEY).agg(*[F.max(name).alias(name) for name in MEASURES])
-    table.upsert(base.withColumns({"outcome": F.lit("kept"), "previous_co2": F.col("co2")}))
+    table.replace(base.withColumns({"outcome": F.lit("kept"), "previous_co2": F.col("co2")}))
 
 
 def merge_delivery(spark: SparkSession, table: KeyedTable, input_path: str, quarantine_path: str) -> None:
-    """Merge a CSV delivery. Its last record of a key replaces all four measures, even with nulls."""
+    """Merge a CSV delivery. Its last record of a key replaces all four measures, even with nulls.
+
+    Every row gets a new outcome, so the table is written anew from the one join that finds them.
+    """
     csv = read_csv(spark, input_path)
-    last_values = [F.max_by(name, "line_id").alias(name) for name in MEASURES]
-    delivered = keyed_rows(csv.records(PANEL)).groupBy(*PANEL_KEY).agg(*last_values)
+    last_values = F.struct(*[F.max_by(name, "line_id").alias(name) for name in MEASURES])
+    delivered = keyed_rows(csv.records(PANEL)).groupBy(*PANEL_KEY).agg(last_values.alias("new"))
     quarantine_malformed(csv, quarantine_path)
 
     held = table.read().select(*PANEL_KEY, F.struct(*MEASURES).alias("held"))
     outcome = (
         F.when(F.col("held").isNull(), "inserted")
-        .when(F.col("held") == F.struct(*MEASURES), "unchanged")
+        .when(F.col("new").isNull(), "kept")
+        .when(F.col("held") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    changes = delivered.join(held, list(PANEL_KEY), "left")
-    table.upsert(changes.withColumns({"outcome": outcome, "previous_co2": F.col("held.co2")}))
+    figures = {name: F.coalesce("new", "held")[name] for name in MEASURES}
+    both = held.join(delivered, list(PANEL_KEY), "full")
+    table.replace(both.withColumns({**figures, "outcome": outcome, "previous_co2": F.col("held.co2")}))

@@ -57,7 +57,8 @@ def choose_cluster_count(
     scale = measure_scale(points)
     fitted = fit_variants(points, scale, {k: replace(settings, k=k) for k in counts})
     models = {k: model for k, model in fitted.items() if len(model.centres) == k}
-    under_each = assign_by_group(points.withColumn("k", F.explode(F.lit(list(models)).cast("array<int>"))), "k", models)
+    once_per_k = points.select(*FEATURES, F.explode(F.lit(list(models)).cast("array<int>")).alias("k"))
+    under_each = materialize(assign_by_group(once_per_k, "k", models))
     scores = {row.k: row.silhouette for row in silhouette_score(under_each, ["k"], few_groups=True).collect()}
     best = min(scores, key=lambda k: (-scores[k], k), default=None)
 

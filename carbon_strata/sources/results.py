@@ -7,7 +7,6 @@ names that time, so readers see exactly one write per batch, and only once both
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,10 +131,23 @@ def write_results(store: Store, tables: ResultTables, rows: DataFrame, processin
     stamped = rows.withColumn("processing_time", timestamp_literal(processing_time)).withColumns(
         {"id": F.xxhash64(*WRITE_KEY, *tables.stored.key), "reject_reason": reject_reason(rows, tables.stored.schema)}
     )
-    fitting, rejected = stamped.where("reject_reason IS NULL"), stamped.where("reject_reason IS NOT NULL")
-    appends = [partial(store.append, *pair) for pair in zip(tables.all, (fitting, rejected, stamped))]
-    counts, *_ = run_concurrently(store.spark, [fitting.groupBy("batch_id").count().collect, *appends])
-    return dict(counts)
+    fits = F.col("reject_reason").isNull()
+
+    def count_and_quarantine() -> dict[int, int]:
+        counts = stamped.groupBy("batch_id").agg(F.count_if(fits), F.count_if(~fits)).collect()
+        if any(rejected for _, _, rejected in counts):
+            store.append(tables.quarantine, stamped.where(~fits))
+        return {batch_id: saved for batch_id, saved, _ in counts}
+
+    saved_per_batch, *_ = run_concurrently(
+        store.spark,
+        [
+            count_and_quarantine,
+            lambda: store.append(tables.stored, stamped.where(fits)),
+            lambda: store.append(tables.unrounded, stamped),
+        ],
+    )
+    return saved_per_batch
 
 
 @dataclass(frozen=True)

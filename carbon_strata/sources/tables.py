@@ -65,20 +65,26 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
-        return self._merged().drop("_version")
+        paths = self._stored.folder.current_paths()
+        rows = read_parquet(self._stored.folder.spark, paths, self._stored.schema)
+        if len(paths) > 1:
+            rows = latest_per_key(rows, self.keys, [*self.order, "_version"])
+        return rows.drop("_version")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update held ones. Without an ``order``, ``rows`` must not repeat a key."""
         if self.order:
             rows = latest_per_key(rows, self.keys, self.order)
-        self._stored.append(rows.withColumn("_version", F.lit(self._stored.folder.next_version()).cast("long")))
+        self._stored.append(self._versioned(rows))
         if len(self._stored.folder.current_paths()) > self.max_increments:
-            self._stored.replace(self._merged())
+            self.replace(self.read())
 
-    def _merged(self) -> DataFrame:
-        paths = self._stored.folder.current_paths()
-        rows = read_parquet(self._stored.folder.spark, paths, self._stored.schema)
-        return latest_per_key(rows, self.keys, [*self.order, "_version"]) if len(paths) > 1 else rows
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, one per key, the whole table."""
+        self._stored.replace(self._versioned(rows))
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_version", F.lit(self._stored.folder.next_version()).cast("long"))
 
 
 class BatchTable:
