@@ -1,9 +1,8 @@
 """The command line: one subcommand for each job."""
 
-import argparse
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -13,17 +12,21 @@ from carbon_strata.jobs import delivery, extract
 from carbon_strata.jobs.analysis import AnalysisSettings, cluster_backlog
 from carbon_strata.jobs.application import run_application
 from carbon_strata.jobs.publish import publish_csv
+from carbon_strata.jobs.scoring import score_profiles, train_model
+from carbon_strata.operators.centres import current_model
 from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR
 from carbon_strata.operators.features import FEATURES
 from carbon_strata.operators.history import cluster_digest
 from carbon_strata.operators.kmeans import DEFAULT_KMEANS, KMeansSettings
-from carbon_strata.operators.profiles import DEFAULT_RULES, PROFILE_MEANS, ProfileRules
+from carbon_strata.operators.profiles import DEFAULT_RULES, PROFILE_MEANS, ProfileRules, profile_panel
 from carbon_strata.plans.catalog import named_queries
-from carbon_strata.session import build_session
-from carbon_strata.sources.results import ResultHistory
+from carbon_strata.schemas import PANEL
+from carbon_strata.session import build_session, materialize
+from carbon_strata.sources.csv_files import read_csv
+from carbon_strata.sources.results import COUNTRIES, ResultHistory
 from carbon_strata.sources.stores import FolderStore, JdbcStore, Store
 from carbon_strata.sources.topics import FolderTopic, KafkaTopic, Topic
-from carbon_strata.streaming import ingest, monitoring, running
+from carbon_strata.streaming import ingest, monitoring, running, scoring
 from carbon_strata.streaming.consumer import LIVE_INTERVAL, start_consumer
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -40,7 +43,10 @@ TABLE_STREAMS = {
     "producer-sessions": monitoring.start_producer_sessions,
 }
 
+SCORING_STREAMS = {"fixed": scoring.start_assign_tiers, "drifting": scoring.start_incremental_centres}
+
 _PLACES = {
+    "model": "folder of a saved tier model",
     "input": "CSV file, folder or pattern, or a .parquet table of CSV lines",
     "output": "folder for the result",
     "quarantine": "folder for malformed lines",
@@ -123,6 +129,27 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return TABLE_STREAMS[args.table](_topic(args).subscribe(spark), args.output, args.interval).finish()
 
 
+def _score_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give arriving rows the tier of a store's current centres, or let those centres drift with the stream."""
+    model = current_model(ResultHistory(_store(spark, args)).read(COUNTRIES.stored))
+    return SCORING_STREAMS[args.centres](_topic(args).subscribe(spark), model, args.output, args.interval).finish()
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit tiers to the countries of CSV input and save the model."""
+    train_model(materialize(profile_panel(read_csv(spark, args.input).records(PANEL))), args.model)
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Place the countries of CSV input with a saved model."""
+    return score_profiles(profile_panel(read_csv(spark, args.input).records(PANEL)), args.model)
+
+
+def _publish_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write the summary and the ranking of a store's history into it as small tables, for dashboards."""
+    ResultHistory(_store(spark, args)).publish_reports()
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask SQL of a store's result tables and views."""
     ResultHistory(_store(spark, args)).register_views()
@@ -153,7 +180,7 @@ def build_parser() -> ArgumentParser:
 
     def add(name: str, command: Command, *places: str) -> ArgumentParser:
         subparser = subparsers.add_parser(
-            name, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawTextHelpFormatter
+            name, help=command.__doc__, description=command.__doc__, formatter_class=RawTextHelpFormatter
         )
         subparser.set_defaults(command=command)
         for place in places:
@@ -177,11 +204,16 @@ def build_parser() -> ArgumentParser:
     _add_analysis_options(add("run", _run, "input", "work", "store"))
     stream = add("stream", _stream, "topic", "output")
     stream.add_argument("--table", choices=TABLE_STREAMS, required=True)
-    for streaming in (consume, stream):
+    score_stream = add("score-stream", _score_stream, "topic", "store", "output")
+    score_stream.add_argument("--centres", choices=SCORING_STREAMS, default="fixed")
+    for streaming in (consume, stream, score_stream):
         streaming.add_argument(
             "--live", dest="interval", action="store_const", const=LIVE_INTERVAL, help="keep running until stopped"
         )
 
+    add("train", _train, "input", "model")
+    add("score", _score, "input", "model")
+    add("publish-reports", _publish_reports, "store")
     add("sql", _sql, "store").add_argument("statement")
     queries, query = named_queries(), add("query", _query)
     purposes = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import steady_mean
 from carbon_strata.operators.features import FEATURES, Scale, measure_scale
-from carbon_strata.session import small_frame
+from carbon_strata.operators.history import current_tiers
+from carbon_strata.schemas import COUNTRY_KEY
+from carbon_strata.session import materialize, small_frame
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,10 @@ def cluster_centres(rows: DataFrame, columns: Sequence[str]) -> tuple[Centre, ..
     return tuple(Centre(cluster, tuple(mean), members) for cluster, mean, members in sorted(means))
 
 
-def model_from_assignments(rows: DataFrame, features: Sequence[str] = FEATURES) -> TierModel:
-    """The model that already clustered rows imply, taken from those that have all features."""
-    points = rows.dropna(subset=list(features))
+def current_model(history: DataFrame, features: Sequence[str] = FEATURES) -> TierModel:
+    """The model that the latest stored row of every country implies, if that row has all features."""
+    needed = history.select(*COUNTRY_KEY, "processing_time", "id", "cluster", *features)
+    points = materialize(current_tiers(needed).dropna(subset=list(features)))
     return TierModel(measure_scale(points, features), cluster_centres(points, features))
 
 

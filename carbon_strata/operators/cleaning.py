@@ -54,9 +54,9 @@ def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str] | None = None)
     return rows.dropna(subset=None if columns is None else list(columns))
 
 
-def country_rows(rows: DataFrame) -> DataFrame:
+def country_rows(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The rows that describe a country in a year, with null for missing measures."""
-    return nan_to_null(drop_aggregate_entities(require_keys(rows)))
+    return nan_to_null(drop_aggregate_entities(require_keys(rows)), measures)
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:

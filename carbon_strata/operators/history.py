@@ -84,10 +84,15 @@ def top_emitters_by_cluster(history: DataFrame, count: int = 10) -> DataFrame:
     ).orderBy("cluster", "place")
 
 
+def standard_reports(history: DataFrame) -> dict[str, DataFrame]:
+    """The two reports that dashboards show, by name."""
+    return {"cluster_analysis": cluster_analysis(history), "top_emitters_by_cluster": top_emitters_by_cluster(history)}
+
+
 def register_views(history: DataFrame) -> None:
-    """Offer ``cluster_analysis`` and ``top_emitters_by_cluster`` over the history to the session's SQL."""
-    cluster_analysis(history).createOrReplaceTempView("cluster_analysis")
-    top_emitters_by_cluster(history).createOrReplaceTempView("top_emitters_by_cluster")
+    """Offer the :func:`standard_reports` to the session's SQL as named views."""
+    for name, report in standard_reports(history).items():
+        report.createOrReplaceTempView(name)
 
 
 def top_countries_per_cluster(history: DataFrame, count: int = 5) -> DataFrame:

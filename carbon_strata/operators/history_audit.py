@@ -71,7 +71,7 @@ def reused_batch_ids(history: DataFrame, retry_seconds: int = BATCH_SECONDS) ->
 def silhouette_trend(stats: DataFrame) -> DataFrame:
     """Per day: the writes, and the extremes, mean and exact median of their recorded silhouettes."""
     writes = stats.groupBy(*WRITE_KEY).agg(F.max("silhouette_score").cast("double").alias("score"))
-    scores = writes.select(F.col("processing_time").cast("date").alias("run_date"), "score")
+    scores = materialize(writes.select(F.col("processing_time").cast("date").alias("run_date"), "score"))
     days = scores.groupBy("run_date").agg(
         F.count("*").alias("writes"),
         F.count("score").alias("scored_writes"),

@@ -1,12 +1,15 @@
 """Panel rows to JSON payloads and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carbon_strata.functions.missing import is_country_code
 from carbon_strata.functions.periods import BATCH_SECONDS, batch_of
 from carbon_strata.operators.cleaning import country_rows, nan_to_null
-from carbon_strata.schemas import PANEL, PANEL_COLUMNS
+from carbon_strata.schemas import MEASURES, PANEL, PANEL_COLUMNS, PANEL_KEY
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
@@ -17,19 +20,20 @@ def json_encode_rows(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows).select(payload.alias("payload"))
 
 
-def json_decode_rows(messages: DataFrame) -> DataFrame:
-    """Add the seven panel fields of each ``payload``.
+def json_decode_rows(messages: DataFrame, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
+    """Add the panel fields of each ``payload``; asking for fewer makes the parsing quicker.
 
-    A field of the wrong type is null, and an unreadable payload gives seven nulls.
+    A field of the wrong type is null, and an unreadable payload gives only nulls.
     """
-    fields = F.from_json(F.col("payload").cast("string"), PANEL, _JSON_OPTIONS)
+    schema = StructType([field for field in PANEL if field.name in columns])
+    fields = F.from_json(F.col("payload").cast("string"), schema, _JSON_OPTIONS)
     # Through a generator the payload is parsed once; a projection would parse it again per filtered field.
     return messages.select("*", F.inline(F.array(fields)))
 
 
-def country_messages(messages: DataFrame) -> DataFrame:
+def country_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The decoded messages that describe a country in a year, with null for missing measures."""
-    return country_rows(json_decode_rows(messages))
+    return country_rows(json_decode_rows(messages, [*PANEL_KEY, *measures]), measures)
 
 
 def with_batch_id(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

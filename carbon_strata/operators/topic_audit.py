@@ -18,7 +18,7 @@ _SKETCH_BITS = 14
 def topic_delivery_audit(panel: DataFrame, messages: DataFrame) -> DataFrame:
     """Per country: which of its extracted years reached the topic, which did not, and how often."""
     sent = keyed_rows(filter_year_range(panel)).select(*PANEL_KEY, F.lit(True).alias("in_source"))
-    received = country_messages(messages).select(*PANEL_KEY, F.lit(False).alias("in_source"))
+    received = country_messages(messages, measures=[]).select(*PANEL_KEY, F.lit(False).alias("in_source"))
     in_source, arrived = F.col("in_source"), F.col("copies") > 0
     years = sent.union(received).groupBy(*PANEL_KEY).agg(
         F.bool_or(in_source).alias("in_source"), F.count_if(~in_source).alias("copies")
@@ -38,7 +38,7 @@ def batch_split_bias(messages: DataFrame, min_rows: int = DEFAULT_RULES.min_rows
     Messages in a batch that holds too few of their country to profile it are wasted.
     """
     co2 = finite_or_null(F.col("co2"))
-    pieces = with_batch_id(country_messages(messages)).groupBy(*COUNTRY_KEY, "batch_id").agg(
+    pieces = with_batch_id(country_messages(messages, ["co2"])).groupBy(*COUNTRY_KEY, "batch_id").agg(
         F.count("*").alias("messages"), F.sum(co2).alias("co2_sum"), F.count(co2).alias("co2_count")
     )
     profiled = F.col("messages") >= min_rows
@@ -60,7 +60,7 @@ def approx_distinct_countries(messages: DataFrame, batches_per_task: int = 1024)
     """
     keys = {"countries": COUNTRY_KEY, "country_years": PANEL_KEY}
     sketches = [F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in keys.items()]
-    rows = with_batch_id(country_messages(messages))
+    rows = with_batch_id(country_messages(messages, measures=[]))
     block = F.floor(F.col("batch_id") / batches_per_task).alias("block")
     batches = materialize(rows.groupBy("batch_id").agg(block, F.count("*").alias("messages"), *sketches))
 
@@ -87,6 +87,7 @@ def frequent_countries(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     Counts are exact: combining within tasks already shrinks a flood to one row per task, while a
     frequent-items sketch would have to be merged in a single place.
     """
-    names = require_keys(json_decode_rows(messages)).groupBy("country").agg(F.count("*").alias("estimated_messages"))
+    keyed = require_keys(json_decode_rows(messages, ["country", "year"]))
+    names = keyed.groupBy("country").agg(F.count("*").alias("estimated_messages"))
     counted = join_summary(names, names.agg(F.sum("estimated_messages").alias("total_messages")), [])
     return counted.where(F.col("estimated_messages") * one_in >= F.col("total_messages"))

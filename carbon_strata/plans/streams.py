@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.labels import tier_label
-from carbon_strata.operators.centres import TierModel, model_from_assignments
-from carbon_strata.operators.features import FEATURES
-from carbon_strata.operators.history import current_tiers
-from carbon_strata.schemas import COUNTRY_KEY
-from carbon_strata.session import materialize, scratch_folder
+from carbon_strata.operators.centres import TierModel, current_model
+from carbon_strata.session import scratch_folder
 from carbon_strata.sources import datasets
 from carbon_strata.sources.results import COUNTRIES, STATISTICS, ResultHistory
 from carbon_strata.sources.stores import FolderStore
@@ -36,9 +33,7 @@ def _catch_up(spark: SparkSession, data_dir: str, start_job: Callable[..., Strea
 
 
 def _stored_model(spark: SparkSession, data_dir: str) -> TierModel:
-    """The centres and scale of the countries' latest stored rows."""
-    rows = datasets.stored_clusters(spark, data_dir).select(*COUNTRY_KEY, "processing_time", "id", "cluster", *FEATURES)
-    return model_from_assignments(materialize(current_tiers(rows)))
+    return current_model(datasets.stored_clusters(spark, data_dir))
 
 
 def stream_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

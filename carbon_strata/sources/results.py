@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from carbon_strata.functions.periods import timestamp_literal
 from carbon_strata.operators.conform import reject_reason
 from carbon_strata.operators.groups import latest_per_key, salted_join
-from carbon_strata.operators.history import last_write_times, register_views
+from carbon_strata.operators.history import last_write_times, register_views, standard_reports
 from carbon_strata.schemas import (
     COUNTRY_KEY,
     STORED_CLUSTER_STATS,
@@ -33,7 +33,7 @@ from carbon_strata.schemas import (
     WRITE_KEY,
     schema_of,
 )
-from carbon_strata.session import run_concurrently, small_frame
+from carbon_strata.session import materialize, run_concurrently, small_frame
 from carbon_strata.sources.stores import Store, TableSpec
 
 FAILED = "failed"
@@ -183,6 +183,11 @@ class ResultHistory:
         marks = last_write_times(self.store.read(STATUS))
         return salted_join(self.store.read(table), marks, WRITE_KEY, "left_semi", spread_by=table.key)
 
+    def publish_reports(self) -> None:
+        """Write the two reports into the store, so that dashboards need not scan the history for them."""
+        for name, report in standard_reports(self.read(COUNTRIES.stored)).items():
+            self.store.publish_report(name, materialize(report))
+
     def register_views(self) -> None:
         """Offer the tables as they stand now, and the two report views, to the session's SQL by name."""
         for table in (COUNTRIES.stored, STATISTICS.stored):

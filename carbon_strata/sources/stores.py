@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from carbon_strata.session import small_frame
 from carbon_strata.sources.folders import exists
-from carbon_strata.sources.tables import read_parquet
+from carbon_strata.sources.tables import ParquetTable, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,9 @@ class Store(Protocol):
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
         """Take note that these batches are about to be written anew."""
 
+    def publish_report(self, name: str, rows: DataFrame) -> None:
+        """Make these rows the whole of a small table for dashboards."""
+
 
 @dataclass
 class FolderStore:
@@ -67,6 +70,10 @@ class FolderStore:
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
         """Files are never changed; the status table tells readers which write of a batch counts."""
 
+    def publish_report(self, name: str, rows: DataFrame) -> None:
+        """Write the next version of the report's folder."""
+        ParquetTable(self.spark, f"{self.path}/{name}", rows.schema).replace(rows)
+
 
 @dataclass
 class JdbcStore:
@@ -107,6 +114,10 @@ class JdbcStore:
             for table in tables:
                 connection.createStatement().executeUpdate(f"DELETE FROM {table.name} WHERE {column} IN ({listed})")
 
+    def publish_report(self, name: str, rows: DataFrame) -> None:
+        """Empty and refill the report's table, which keeps the rights granted on it."""
+        rows.write.format("jdbc").options(truncate=True, **self._options(name)).mode("overwrite").save()
+
     def _create(self, table: TableSpec) -> None:
         self.append(table, small_frame(self.spark, [], table.schema))
 

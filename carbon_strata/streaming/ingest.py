@@ -47,8 +47,8 @@ def start_drop_replays(messages: DataFrame, folder: str, interval: str | None =
 
 def current_messages(messages: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Per country and year, the message sent last. A null send time is oldest; ties go to the greatest id."""
-    rows = country_messages(messages).select("country", "year", "iso_code", *measures, "message_id", "sent_at")
-    return latest_per_key(rows, PANEL_KEY, ["sent_at", "message_id"])
+    columns = ["country", "year", "iso_code", *measures, "message_id", "sent_at"]
+    return latest_per_key(country_messages(messages, measures).select(*columns), PANEL_KEY, ["sent_at", "message_id"])
 
 
 def start_latest_values(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:

@@ -18,7 +18,7 @@ def start_traffic_windows(
 
     There is no watermark, so a message hours late still counts in its own window.
     """
-    timed = json_decode_rows(messages).withColumn("time", F.coalesce("sent_at", "arrived_at"))
+    timed = json_decode_rows(messages, ["country", "year"]).withColumn("time", F.coalesce("sent_at", "arrived_at"))
     windows = timed.withColumn("period", F.window("time", f"{window_seconds} seconds"))
     traffic = windows.groupBy(F.col("period.start").alias("window_start")).agg(
         F.count("*").alias("messages"),
@@ -36,8 +36,9 @@ def start_producer_sessions(
 
     A message read late can still join two sessions into one, so the table is replaced as a whole.
     """
+    arrivals = json_decode_rows(messages, ["year"]).select("producer", "arrived_at", "year")
     session = F.session_window("arrived_at", f"{pause_seconds} seconds")
-    sessions = json_decode_rows(messages).select("producer", "arrived_at", "year").groupBy("producer", session).agg(
+    sessions = arrivals.groupBy("producer", session).agg(
         F.min("arrived_at").alias("first_at"),
         F.max("arrived_at").alias("last_at"),
         F.count("*").alias("messages"),

@@ -1,7 +1,5 @@
 """A recovery drill: stop the consumer at its most delicate moment, resume it, and see what the store holds."""
 
-from collections.abc import Sequence
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -18,7 +16,6 @@ class StoppingStore:
     """A store that lets some writes finish, then stops the job between country rows and statistics."""
 
     def __init__(self, store: Store, finished_writes: int):
-        self.spark = store.spark
         self.stopped = False
         self._store = store
         self._writes_left = finished_writes
@@ -32,13 +29,8 @@ class StoppingStore:
         if table == STATUS:
             self._writes_left -= 1
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """Read from the real store."""
-        return self._store.read(table)
-
-    def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
-        """Pass the notice on to the real store."""
-        self._store.retire_batches(tables, batch_ids)
+    def __getattr__(self, name: str):
+        return getattr(self._store, name)
 
 
 def stop_and_resume(

@@ -24,7 +24,7 @@ def _measures_of(model: TierModel) -> list[str]:
 
 
 def _points(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
-    rows = country_messages(messages)
+    rows = country_messages(messages, measures)
     for name in measures:
         rows = rows.where(is_finite(name))
     return rows

@@ -28,6 +28,9 @@ def test_the_stages_run_one_after_another(spark, command, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), SMALL_WORLD_TIERS)
 
     assert "2012" in command("stream", "@topic", "@totals", "--table", "yearly-totals")
+    assert "distance" in command("score-stream", "@topic", "@results", "@scored")
+    command("publish-reports", "@results")
+    assert spark.read.parquet(f"{tmp_path}/results/top_emitters_by_cluster/*.full").count() == 6
     two_tiers = command("cluster-backlog", "@topic", "@two", "--k", "2", "--features", "avg_gdp")
     assert "[H2, H1]" in two_tiers and "High" not in two_tiers
 
@@ -42,6 +45,13 @@ def test_csv_can_be_audited_loaded_and_merged(command):
     assert "inserted" in command("merge-delivery", "@wide.csv", "@merged", "@quarantine")
 
 
+def test_a_trained_model_places_countries(spark, command, tmp_path):
+    command("train", "@wide.csv", "@model")
+    command("--save", "@placed", "score", "@wide.csv", "@model")
+    placed = spark.read.parquet(str(tmp_path / "placed")).select("country", "cluster")
+    assert_rows(placed, [*SMALL_WORLD_TIERS, ("NoGdp", 0), ("Old", 0)])
+
+
 def test_a_named_query_runs_over_a_data_folder(command, sample_dir):
     assert "country_count" in command("query", "cluster_analysis", sample_dir)
     with pytest.raises(SystemExit):

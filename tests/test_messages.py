@@ -3,6 +3,7 @@
 import math
 from datetime import datetime, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -61,6 +62,13 @@ def test_each_payload_decodes_field_by_field(spark):
     assert_rows(decoded.select("message_id", *PANEL_COLUMNS, rejection_reason()), expected)
 
 
+@pytest.mark.parametrize("columns", [PANEL_COLUMNS, ["country", "year"]])
+def test_a_payload_cut_off_anywhere_gives_only_nulls(spark, columns):
+    whole = message(row("Caf\u00e9", gdp=math.nan, co2="1.5") | {"note": {"tags": ["a"]}})["payload"]
+    cut_off = message_frame(spark, [message(whole[:length]) for length in range(len(whole))])
+    assert_rows(json_decode_rows(cut_off, columns).select(*columns).distinct(), [[None] * len(columns)])
+
+
 def test_exactly_the_messages_without_a_reason_are_country_messages(spark):
     kept = country_messages(message_frame(spark, [message(sent) for sent, _, _ in CASES]))
     assert_rows(kept.select("message_id"), [(number,) for number, case in enumerate(CASES, 1) if case[2] is None])

@@ -126,6 +126,16 @@ def test_a_batch_written_again_replaces_all_its_rows_and_no_others(store):
         assert_rows(store.read(COUNTRIES.stored).groupBy("batch_id").count(), expected)
 
 
+@pytest.mark.parametrize("store", ["database"], indirect=True)
+def test_published_reports_replace_the_earlier_ones(spark, store):
+    ResultHistory(store).publish_reports()
+    results = analyse(store, SMALL_WORLD)
+    for _ in range(2):
+        results.publish_reports()
+    assert_rows(spark.read.jdbc(store.url, "cluster_analysis").select("cluster"), [(0,), (1,), (2,)])
+    assert_rows(spark.read.jdbc(store.url, "top_emitters_by_cluster").select("country", "cluster"), SMALL_WORLD_TIERS)
+
+
 def test_a_failed_batch_is_recorded_and_stops_the_job(spark, tmp_path):
     store = FullDiskStore(spark, str(tmp_path))
     with pytest.raises(OSError, match="disk full"):

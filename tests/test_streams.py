@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from carbon_strata.operators.centres import model_from_assignments
-from carbon_strata.operators.history import current_tiers
+from carbon_strata.operators.centres import current_model
 from carbon_strata.plans import streams, streams_sql
 from carbon_strata.plans.shared_sql import CURRENT_TIERS, MESSAGES, TOPIC_PROFILES
 from carbon_strata.sources import datasets
@@ -58,7 +57,7 @@ def with_a_crash(spark, odd_dir, tmp_path: Path) -> Callable[[Callable[[DataFram
 
 @pytest.fixture(scope="module")
 def stored_model(spark, odd_dir):
-    return model_from_assignments(current_tiers(datasets.stored_clusters(spark, odd_dir)))
+    return current_model(datasets.stored_clusters(spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
