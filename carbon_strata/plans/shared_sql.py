@@ -66,7 +66,7 @@ def csv_records(table: str) -> str:
         [CASE WHEN c LIKE '"%' THEN replace(c[2:-2], '""', '"') ELSE c END
          FOR c IN regexp_extract_all(line_text || ',', '{cell}', 1)] AS texts
     FROM {table}
-), judged_lines AS (
+), classified_lines AS (
     SELECT *, [CASE WHEN c NOT IN ({markers}) THEN c END FOR c IN texts] AS cells,
         CASE WHEN line_no = 1 THEN 'header'
              WHEN line_text = '' THEN 'empty_line'
@@ -77,7 +77,7 @@ def csv_records(table: str) -> str:
     SELECT *, cells[1] AS country,
         CASE WHEN regexp_full_match(cells[2], '{INTEGER_PATTERN}') THEN TRY_CAST(cells[2] AS INT) END AS year,
         cells[3] AS iso_code, {numbers}
-    FROM judged_lines
+    FROM classified_lines
 ), records AS (SELECT * FROM csv_lines WHERE fault IS NULL)"""
 
 

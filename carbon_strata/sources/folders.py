@@ -29,6 +29,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` out over idle cores if the files are too small for Spark to split.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carbon_strata.sources.folders import entry_names
+from carbon_strata.sources.folders import entry_names, exists, make_folder, matching_paths
 from carbon_strata.sources.tables import read_parquet
 
 # A backlog is worked off in groups of this many batches, which bounds the models held at a time.
@@ -26,15 +26,23 @@ class BatchBuffer:
         self.schema = schema
 
     def add(self, rows: DataFrame, trigger: int) -> list[int]:
-        """Keep the rows of a trigger, and return the batches that they belong to in ascending order."""
+        """Keep the rows of a trigger, and return the batches that they belong to in ascending order.
+
+        If the trigger is a repeat of one that got this far, its rows are not computed again.
+        """
+        kept_mark = f"{self.path}/_kept/{trigger}"
+        if exists(self.spark, kept_mark):
+            attempts = matching_paths(self.spark, f"{self.path}/batch=*/attempt={trigger}_*")
+            return sorted({int(path.split("/")[-2].removeprefix("batch=")) for path in attempts})
         seen = Observation()
         observed = rows.observe(seen, F.collect_set("batch_id").alias("batches"))
         labelled = observed.withColumns({"batch": F.col("batch_id"), "attempt": F.lit(f"{trigger}_{time.time_ns()}")})
         labelled.write.mode("append").partitionBy("batch", "attempt").parquet(self.path)
+        make_folder(self.spark, kept_mark)
         return sorted(seen.get["batches"])
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
-        """All rows of these batches so far. Of a trigger that was repeated, only the last attempt counts."""
+        """All rows of these batches so far. Of a trigger that broke off, only the last attempt counts."""
         paths = []
         for batch_id in batch_ids:
             folder = f"{self.path}/batch={batch_id}"

@@ -20,7 +20,7 @@ def start_ingest(messages: DataFrame, folder: str, interval: str | None = None)
 
 def start_quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Append every message that is no country message, with the reason and its raw payload."""
-    judged = json_decode_rows(messages).select(
+    classified = json_decode_rows(messages).select(
         "message_id",
         "producer",
         "arrived_at",
@@ -28,7 +28,7 @@ def start_quarantine(messages: DataFrame, folder: str, interval: str | None = No
         payload_bytes().alias("payload_bytes"),
         "payload",
     )
-    return append_to_table(judged.where(F.col("reason").isNotNull()), folder, interval)
+    return append_to_table(classified.where(F.col("reason").isNotNull()), folder, interval)
 
 
 def start_drop_replays(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:

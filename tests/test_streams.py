@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from carbon_strata.operators.centres import current_model
 from carbon_strata.plans import streams, streams_sql
 from carbon_strata.plans.shared_sql import CURRENT_TIERS, MESSAGES, TOPIC_PROFILES
+from carbon_strata.session import small_frame
 from carbon_strata.sources import datasets
 from carbon_strata.sources.topics import FolderTopic
 from carbon_strata.streaming import ingest, monitoring, running, scoring
+from carbon_strata.streaming.buffer import BatchBuffer
 from carbon_strata.streaming.sinks import StreamJob
 from tests.brute_force import FEATURES, assert_settled_tiers, deviations, distances, scaled
 from tests.builders import at, message, numbered, row
@@ -120,6 +122,21 @@ def test_incremental_centres_resume_from_the_stored_ones_and_their_first_scale(s
     assert_rows(table, centres_batch_by_batch(odd_dir))
 
 
+def test_a_buffer_holds_each_trigger_once_however_far_its_first_attempt_got(spark, tmp_path):
+    def rows(*batch_ids: int) -> DataFrame:
+        return small_frame(spark, [{"batch_id": batch_id} for batch_id in batch_ids], "batch_id bigint")
+
+    buffer = BatchBuffer(spark, str(tmp_path), rows().schema)
+    assert buffer.add(rows(), 0) == buffer.add(rows(), 0) == []
+    assert buffer.add(rows(7, -1, 7), 1) == [-1, 7]
+    assert buffer.add(rows(7).where("raise_error('must not be computed') IS NULL"), 1) == [-1, 7]
+
+    buffer.add(rows(7), 10)
+    (tmp_path / "_kept" / "10").rmdir()
+    assert buffer.add(rows(7, 8), 10) == [7, 8]
+    assert_rows(buffer.read([7, 8]), [(7,), (7,), (7,), (8,)])
+
+
 def test_a_message_read_late_joins_two_sessions_across_a_restart(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "log"))
 
