@@ -115,7 +115,7 @@ def _consume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _cluster_backlog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster all that a topic holds as one batch and store the results."""
-    return cluster_digest(cluster_backlog(_topic(args), _store(spark, args), _analysis(args)))
+    return cluster_digest(cluster_backlog(_topic(args), _store(spark, args), _analysis(args))).orderBy("cluster")
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -91,7 +91,7 @@ def message_totals(messages: DataFrame, rules: ProfileRules = DEFAULT_RULES) ->
 
 
 def _log_clusters(tiers: DataFrame) -> None:
-    for cluster in cluster_digest(tiers).collect():
+    for cluster in sorted(cluster_digest(tiers).collect()):
         log.info(_CLUSTER_LINE, cluster.asDict())
 
 

@@ -58,7 +58,7 @@ def cluster_digest(rows: DataFrame, count: int = 5) -> DataFrame:
     leaders = top_per_group(rows, cluster, [F.desc_nulls_last("avg_co2"), *COUNTRY_KEY], count)
     names = F.sort_array(F.collect_list(F.struct("place", "country")))["country"]
     listed = leaders.groupBy(*cluster).agg(names.alias("top_countries"))
-    return cluster_overview(rows, ["batch_id"]).join(listed, cluster).orderBy(*cluster)
+    return cluster_overview(rows, ["batch_id"]).join(listed, cluster)
 
 
 def cluster_analysis(history: DataFrame) -> DataFrame:

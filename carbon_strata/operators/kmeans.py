@@ -16,6 +16,9 @@ from carbon_strata.operators.features import Scale, assemble_features, scale_fea
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.session import materialize, run_concurrently
 
+# One huge outlier squeezes all other scaled points together, and MLlib's usual 1e-4 would then stop at once.
+_TOLERANCE = 1e-12
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -78,10 +81,10 @@ def _mllib_centres(points: DataFrame, scale: Scale, settings: KMeansSettings) ->
     assembler = VectorAssembler(inputCols=list(scale.features), outputCol="features")
     vectors = assembler.transform(materialize(scale_features(laid_out, scale).select(*scale.features)))
     # Naming the solver saves the pass in which MLlib would choose one.
-    fitted = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, solver="row").fit(vectors)
+    kmeans = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, tol=_TOLERANCE, solver="row")
     return tuple(
         Centre(cluster, tuple(float(at) / factor if factor else 0.0 for at, factor in zip(centre, scale.factors)))
-        for cluster, centre in enumerate(fitted.clusterCenters())
+        for cluster, centre in enumerate(kmeans.fit(vectors).clusterCenters())
     )
 
 

@@ -87,9 +87,8 @@ class _PlainFiles(CsvLines):
         """Every header and malformed line with its number, and with a null ``fault`` each file's first other line."""
         line = F.struct("line_id", "line_text", self.fault().alias("fault"))
         marked = self.lines.withColumn("line", F.when(self.fault().isin("header", "malformed"), line))
-        return self.tally(marked, "line").select(
-            "file_name", F.col("first_line_no").alias("line_no"), "line.line_text", "line.fault"
-        )
+        numbered = self.tally(marked, "line").withColumnRenamed("first_line_no", "line_no")
+        return materialize(numbered.select("file_name", "line_no", "line.line_text", "line.fault"))
 
 
 def quarantine_malformed(csv: CsvLines, path: str) -> str:

@@ -44,10 +44,9 @@ class FolderTopic:
     def publish(self, payloads: DataFrame, producer: str) -> None:
         """Add the payloads to the log, all with the same time and with ids above those held."""
         spark = payloads.sparkSession
-        last_id = self.backlog(spark).agg(F.max("message_id")).first()[0] if exists(spark, self.path) else None
         now = timestamp_literal(utc_now())
         messages = payloads.select(
-            (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("message_id"),
+            (F.monotonically_increasing_id() + self._last_id(spark) + 1).alias("message_id"),
             F.lit(producer).alias("producer"),
             now.alias("sent_at"),
             now.alias("arrived_at"),
@@ -67,7 +66,21 @@ class FolderTopic:
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """Read the whole log."""
-        return spread_for_parsing(spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True), self.path)
+        return spread_for_parsing(_read_log(spark, self.path), self.path)
+
+    def _last_id(self, spark: SparkSession) -> int:
+        """The greatest id held. The whole log is read for it only if the last publication does not tell."""
+        if not exists(spark, self.path):
+            return 0
+        for path in [*VersionedFolder(spark, self.path).current_paths()[-1:], self.path]:
+            (last,) = _read_log(spark, path).agg(F.max("message_id")).first()
+            if last is not None:
+                return last
+        return 0
+
+
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,11 @@ def profiles_with_co2(spark, values):
     return complete_profiles(profile_panel(panel(spark, rows)))
 
 
+def profiles_at(spark, points):
+    rows = [{"country": str(n), "iso_code": "", **dict(zip(FEATURES, point))} for n, point in enumerate(points)]
+    return small_frame(spark, rows, "country string, iso_code string, " + " double, ".join(FEATURES) + " double")
+
+
 def test_small_world_falls_into_its_planted_tiers(spark):
     found = tiers.country_tiers(complete_profiles(profile_panel(panel(spark, SMALL_WORLD)))).collect()
     assert sorted((country.country, country.cluster) for country in found) == sorted(SMALL_WORLD_TIERS)
@@ -63,10 +68,14 @@ def test_scaling_and_silhouette_agree_with_mllib(spark, sample_dir):
     assert vectors.first().silhouette == pytest.approx(ClusteringEvaluator(predictionCol="cluster").evaluate(vectors))
 
 
+def test_the_rest_still_settle_when_one_outlier_dwarfs_them_all(spark):
+    points = np.vstack([np.random.default_rng(2).random((400, 3)), [1e7] * 3])
+    found = tiers.kmeans_cluster(profiles_at(spark, points)).toPandas()
+    assert_settled_tiers(scaled(found), found.cluster, found.avg_co2)
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_partitioned(spark):
-    points = np.random.default_rng(1).random((2500, 3))
-    rows = [{"country": str(n), "iso_code": "", **dict(zip(FEATURES, point))} for n, point in enumerate(points)]
-    frame = small_frame(spark, rows, "country string, iso_code string, " + " double, ".join(FEATURES) + " double")
+    frame = profiles_at(spark, np.random.default_rng(1).random((2500, 3)))
     one, many = (tiers.kmeans_cluster(frame.repartition(tasks)).select("country", "cluster") for tasks in (1, 7))
     assert_rows(one, many.collect())
 
