@@ -47,8 +47,11 @@ class _PlainFiles(CsvLines):
     def open(cls, spark: SparkSession, paths: list[str]) -> "_PlainFiles":
         file_name, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
         line_id = F.struct(file_name, block.alias("block"), F.monotonically_increasing_id().alias("place"))
-        lines = spark.read.text(paths).select(
-            line_id.alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line_text")
+        # Only a line feed ends a line. A carriage return just before it goes too, but one in a cell stays.
+        value = F.col("value")
+        text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        lines = spark.read.text(paths, lineSep="\n").select(
+            line_id.alias("line_id"), file_name.alias("file_name"), text.alias("line_text")
         )
         first = lines.where(F.col("line_id.block") == 0).first()
         if first is None:

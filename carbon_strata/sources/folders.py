@@ -3,7 +3,8 @@
 import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,17 +50,24 @@ def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return rows
-    files, size, splits = file_system.listFiles(location, True), 0, 0
-    while splits < cores and files.hasNext():
-        length = files.next().getLen()
-        size, splits = size + length, splits + math.ceil(length / _SMALLEST_SPLIT_BYTES)
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    sizes = list(islice(_data_file_sizes(spark, path), cores)) if exists(spark, path) else []
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _PARSING_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
+def _data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes of the files that Spark would read, which leaves out writes still under way."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from _data_file_sizes(spark, status.getPath().toString())
+        else:
+            yield status.getLen()
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)

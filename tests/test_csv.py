@@ -62,6 +62,13 @@ def test_extraction_finds_columns_by_name_and_quarantines_malformed_lines(spark,
     assert_rows(run.summary(), [(6, 8, 3, 7, 1900, 2022, 2, sum(file.stat().st_size for file in files))])
 
 
+def test_a_carriage_return_in_a_cell_survives_being_written_and_read_again(spark, tmp_path):
+    source = csv_file(tmp_path / "wide.csv", [PANEL_HEADER, '"A\rB",2000,AAA,1,1,1,1'], "\r\n")
+    extract_panel(spark, source, str(tmp_path / "out"))
+    records = read_csv(spark, str(tmp_path / "out")).records(PANEL).drop("line_id")
+    assert_rows(records, [("A\rB", 2000, "AAA", 1.0, 1.0, 1.0, 1.0)])
+
+
 def test_extraction_can_keep_roll_ups_and_other_years(spark, tmp_path):
     source = csv_file(tmp_path / "wide.csv", WIDE_LINES)
     run = extract_panel(spark, source, str(tmp_path / "out"), first_year=None, last_year=2000, keep_roll_ups=True)

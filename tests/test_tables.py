@@ -10,7 +10,7 @@ from carbon_strata.plans.reporting_sql import CURRENT_TIER_UPSERT
 from carbon_strata.schemas import PANEL
 from carbon_strata.session import CHECKPOINT_SETTING, default_settings, shared_folder
 from carbon_strata.sources import datasets
-from carbon_strata.sources.folders import VersionedFolder
+from carbon_strata.sources.folders import VersionedFolder, spread_for_parsing
 from carbon_strata.sources.tables import BatchTable, KeyedTable
 from tests.builders import history, panel, row, stored
 from tests.compare import assert_matches_sql, assert_rows
@@ -75,6 +75,17 @@ def test_a_later_write_replaces_its_batch_and_a_repeated_load_stores_nothing(spa
         assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
 
 
+@pytest.mark.parametrize(("kilobytes", "is_spread"), [(10, False), (3_000, True)])
+def test_a_lone_file_is_spread_only_if_it_is_slow_to_parse(spark, tmp_path, kilobytes, is_spread):
+    for name, size in {"log/part": kilobytes, "_staging/part": 3_000}.items():
+        (tmp_path / name).parent.mkdir()
+        with open(tmp_path / name, "wb") as sparse:
+            sparse.truncate(size * 1024)
+    rows = spark.range(1)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    assert (spread_for_parsing(rows, str(tmp_path)) is not rows) == (is_spread and has_idle_cores)
+
+
 def session_on(master: str, settings: dict[str, str]):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -96,7 +96,7 @@ def test_there_are_as_many_tiers_as_the_points_allow(spark, co2, clusters):
 
 
 def test_a_feature_that_differs_only_by_summation_noise_counts_as_constant(spark):
-    rows = [fields for n in range(6) for fields in series(f"C{n}", range(2005 - n, 2011), co2_per_capita=0.1)]
+    rows = [fields for n in range(6) for fields in series(f"C{n}", range(2006 - n, 2011), co2_per_capita=0.1)]
     points = complete_profiles(profile_panel(panel(spark, rows).coalesce(1)))
     assert points.select("avg_co2_per_capita").distinct().count() > 1
     assert measure_scale(points).factors == (0, 0, 0)
