@@ -137,6 +137,12 @@ def test_a_live_consumer_picks_up_messages_until_it_is_stopped(store, tmp_path):
     assert_rows(tiers_in(store), THREE_BATCHES_TIERS)
 
 
+def test_the_live_service_accounts_for_the_whole_topic_before_it_is_stopped(spark, odd_dir):
+    status = streams.live_trigger_service(spark, odd_dir).collect()
+    assert_rows([batch[:6] for batch in status], sql_rows(odd_dir, BATCH_COUNTS))
+    assert not spark.streams.active
+
+
 def test_stopping_the_query_in_mid_batch_is_not_taken_for_a_failure_to_skip(spark, store, tmp_path):
     topic, checkpoint = FolderTopic(str(tmp_path / "log")), str(tmp_path / "checkpoint")
     write_log_file(tmp_path / "log", 0, numbered(map(message, SMALL_WORLD)))
