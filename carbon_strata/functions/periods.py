@@ -35,11 +35,6 @@ def batch_of(moment: Column, seconds: int = BATCH_SECONDS) -> Column:
     return F.floor(elapsed / seconds)
 
 
-def batch_start(batch: Column, seconds: int = BATCH_SECONDS) -> Column:
-    """The first moment of a period numbered by :func:`batch_of`."""
-    return timestamp_literal(_EPOCH) + batch * seconds * F.expr("INTERVAL '1' SECOND")
-
-
 def decade_of(year: Column) -> Column:
     """The greatest multiple of ten that is not above the year."""
     return year - F.pmod(year, F.lit(10))
