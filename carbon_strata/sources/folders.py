@@ -4,10 +4,13 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbon_strata.session import scratch_folder
+
 _VERSION_NAME = re.compile(r"\d{12}\.(full|delta)")
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _PARSING_TASK_BYTES = 256 * 1024
@@ -37,6 +40,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. One that exists already is an error."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one for the length of the block, after which it is removed."""
+    path = scratch_folder(spark, purpose)
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a pattern with wildcards matches."""
     file_system, location = _locate(spark, pattern)
