@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.missing import column_named, is_finite, null_if_nan
 from carbon_strata.operators.cleaning import nan_to_null, require_keys
-from carbon_strata.operators.groups import join_summary, salted_join, top_rows
+from carbon_strata.operators.groups import broadcast_if_small, join_summary, salted_join, top_rows
 from carbon_strata.schemas import COUNTRY_KEY, PANEL_COLUMNS
 from carbon_strata.session import materialize
 
@@ -43,16 +43,19 @@ def top_countries_by_mean(panel: DataFrame, count: int = 10) -> DataFrame:
 
 
 def duplicate_row_count(table: DataFrame) -> DataFrame:
-    """How many rows there are, how many differ, and how many repeat another. Null and NaN are equal."""
+    """How many rows there are, how many differ, and how many repeat another. Null and NaN are equal.
+
+    Rows are counted by hash, and only those whose hash repeats are compared in full.
+    """
     numeric = [name for name, kind in table.dtypes if kind in ("double", "float")]
     others = [column_named(name) for name in table.columns if name not in numeric]
     # As one array, the numbers keep the generated grouping code short enough for the JVM to compile it.
     numbers = F.array(*[F.coalesce(column_named(name), F.lit(math.nan)) for name in numeric])
-    versions = table.groupBy(*others, numbers).agg(F.count("*").alias("_copies"))
-    rows = F.coalesce(F.sum("_copies"), F.lit(0))
-    return versions.agg(
-        rows.alias("row_count"), F.count("*").alias("distinct_rows"), (rows - F.count("*")).alias("duplicate_rows")
-    )
+    hashed = table.select(F.struct(*others, numbers).alias("row")).withColumn("hash", F.xxhash64("row"))
+    repeated = broadcast_if_small(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    versions = hashed.join(repeated, "hash", "left_semi").groupBy("row").count()
+    rows, repeats = F.lit(table.count()).cast("long"), F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
+    return versions.agg(rows, rows - repeats, repeats).toDF("row_count", "distinct_rows", "duplicate_rows")
 
 
 def panel_key_conflicts(panel: DataFrame) -> DataFrame:

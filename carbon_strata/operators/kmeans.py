@@ -37,15 +37,19 @@ class KMeansSettings:
 DEFAULT_KMEANS = KMeansSettings()
 
 
-def fit_tiers(points: DataFrame, scale: Scale, settings: KMeansSettings = DEFAULT_KMEANS) -> TierModel:
+def fit_tiers(
+    points: DataFrame, scale: Scale, settings: KMeansSettings = DEFAULT_KMEANS, vectors: DataFrame | None = None
+) -> TierModel:
     """Fit K-means to countries with finite features. ``points`` is read several times, so materialize it.
 
     The model has k non-empty clusters, or one per distinct point if there are fewer, and no centres
-    at all for fewer than k rows. Ties in the numbering go by smallest member name.
+    at all for fewer than k rows. Ties in the numbering go by smallest member name. Fits of the same
+    points can share their ``vectors``.
     """
     if scale.points < settings.k:
         return TierModel(scale, ())
-    model = _numbered(TierModel(scale, _mllib_centres(points, scale, settings)), points, settings)
+    centres = _mllib_centres(_vectors(points, scale) if vectors is None else vectors, scale, settings)
+    model = _numbered(TierModel(scale, centres), points, settings)
     # MLlib may start from fewer than k centres or let one run empty, and a refill may empty another.
     for _ in range(2 * settings.k):
         outlier = _farthest_point(model, points) if len(model.centres) < settings.k else None
@@ -68,18 +72,22 @@ def fit_tiers_by_group(
 def fit_variants(
     points: DataFrame, scale: Scale, variants: Mapping[Hashable, KMeansSettings]
 ) -> dict[Hashable, TierModel]:
-    """Fit the same points under several settings, side by side."""
-    fits = [partial(fit_tiers, points, scale, settings) for settings in variants.values()]
+    """Fit the same points under several settings, side by side. They are laid out once for all."""
+    vectors = _vectors(points, scale)
+    fits = [partial(fit_tiers, points, scale, settings, vectors) for settings in variants.values()]
     return dict(zip(variants, run_concurrently(points.sparkSession, fits)))
 
 
-def _mllib_centres(points: DataFrame, scale: Scale, settings: KMeansSettings) -> tuple[Centre, ...]:
+def _vectors(points: DataFrame, scale: Scale) -> DataFrame:
     # The seed fixes a fit only together with the layout of the rows, so the layout follows from the
     # data alone. The square root lets both the number and the size of tasks grow with the input.
-    partitions = math.ceil(math.sqrt(scale.points / 1000))
+    partitions = max(1, math.ceil(math.sqrt(scale.points / 1000)))
     laid_out = points.repartition(partitions, *COUNTRY_KEY).sortWithinPartitions(*COUNTRY_KEY)
     assembler = VectorAssembler(inputCols=list(scale.features), outputCol="features")
-    vectors = assembler.transform(materialize(scale_features(laid_out, scale).select(*scale.features)))
+    return assembler.transform(materialize(scale_features(laid_out, scale).select(*scale.features)))
+
+
+def _mllib_centres(vectors: DataFrame, scale: Scale, settings: KMeansSettings) -> tuple[Centre, ...]:
     # Naming the solver saves the pass in which MLlib would choose one.
     kmeans = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, tol=_TOLERANCE, solver="row")
     return tuple(

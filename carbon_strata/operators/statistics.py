@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from carbon_strata.functions.missing import column_named, is_finite
-from carbon_strata.functions.numeric import deviation, pearson, share_pct
+from carbon_strata.functions.numeric import deviation, pearson, share_pct, varies
 from carbon_strata.operators.groups import join_summary
 from carbon_strata.operators.quantiles import exact_quantiles
 from carbon_strata.session import small_frame
@@ -64,21 +64,16 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str], accuracy: int = 5
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of every ordered pair of columns, over the rows where both are finite."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    values = F.array(*[F.array(column_named(a), column_named(b)).cast("array<double>") for a, b in pairs])
-    x, y = F.col("values")[0], F.col("values")[1]
-    paired = table.select(F.posexplode(values).alias("pair", "values")).where(is_finite(x) & is_finite(y))
-    figures = paired.groupBy("pair").agg(F.count("*").alias("pair_count"), pearson(x, y).alias("correlation"))
-
-    cells = [
-        {"pair": number, "column_a": a, "column_b": b}
-        for number, pair in enumerate(pairs)
-        for a, b in sorted({pair, pair[::-1]})
-    ]
-    matrix = small_frame(table.sparkSession, cells, "pair int, column_a string, column_b string")
-    on_diagonal = (F.col("column_a") == F.col("column_b")) & F.col("correlation").isNotNull()
-    filled = matrix.join(figures, "pair", "left").drop("pair").fillna({"pair_count": 0})
-    return filled.withColumn("correlation", F.when(on_diagonal, 1.0).otherwise(F.col("correlation")))
+    figures, cells = [], []
+    for number, (a, b) in enumerate(combinations_with_replacement(columns, 2)):
+        x, y = (column_named(name).cast("double") for name in (a, b))
+        both = is_finite(x) & is_finite(y)
+        correlation = F.when(varies(F.when(both, x)), 1.0) if a == b else pearson(F.when(both, x), F.when(both, y))
+        figures += [F.count_if(both).alias(f"count_{number}"), correlation.alias(f"correlation_{number}")]
+        for pair in sorted({(a, b), (b, a)}):
+            cells += [*map(F.lit, pair), f"count_{number}", f"correlation_{number}"]
+    matrix = F.stack(F.lit(len(columns) ** 2), *cells).alias("column_a", "column_b", "pair_count", "correlation")
+    return table.agg(*figures).select(matrix)
 
 
 def correlation_screen(table: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

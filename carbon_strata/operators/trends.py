@@ -46,7 +46,7 @@ def country_yearly_trend(panel: DataFrame) -> DataFrame:
     """Per country and year: CO2, its growth, its running total and its share of all countries that year."""
     years = country_years(panel, ["co2"])
     totals = years.groupBy("year").agg(F.sum("co2").alias("world_co2"))
-    return join_summary(years, totals, ["year"]).select(
+    return join_summary(years, broadcast_if_small(totals), ["year"]).select(
         *PANEL_KEY,
         "co2",
         growth_pct(F.col("co2"), _year_before("co2", _country_series())).alias("growth_pct"),
