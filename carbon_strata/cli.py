@@ -16,14 +16,13 @@ from carbon_strata.jobs.scoring import score_profiles, train_model
 from carbon_strata.operators.centres import current_model
 from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR
 from carbon_strata.operators.features import FEATURES
-from carbon_strata.operators.history import cluster_digest
 from carbon_strata.operators.kmeans import DEFAULT_KMEANS, KMeansSettings
 from carbon_strata.operators.profiles import DEFAULT_RULES, PROFILE_MEANS, ProfileRules, profile_panel
 from carbon_strata.plans.catalog import named_queries
 from carbon_strata.schemas import PANEL
 from carbon_strata.session import build_session, materialize
 from carbon_strata.sources.csv_files import read_csv
-from carbon_strata.sources.results import COUNTRIES, ResultHistory
+from carbon_strata.sources.results import COUNTRIES, DIGEST, ResultHistory
 from carbon_strata.sources.stores import FolderStore, JdbcStore, Store
 from carbon_strata.sources.topics import FolderTopic, KafkaTopic, Topic
 from carbon_strata.streaming import ingest, monitoring, running, scoring
@@ -109,13 +108,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster every 15-second batch of a topic and store the results."""
-    job = start_consumer(_topic(args), _store(spark, args), args.checkpoint, _analysis(args), args.interval)
+    places = _topic(args), _store(spark, args), args.checkpoint
+    job = start_consumer(*places, _analysis(args), args.interval, keep_batches=args.keep_batches)
     return job.finish().orderBy("batch_id", ascending=False)
 
 
 def _cluster_backlog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster all that a topic holds as one batch and store the results."""
-    return cluster_digest(cluster_backlog(_topic(args), _store(spark, args), _analysis(args))).orderBy("cluster")
+    store = _store(spark, args)
+    cluster_backlog(_topic(args), store, _analysis(args), args.batch_id)
+    return store.read(DIGEST, [args.batch_id]).orderBy("cluster", "place")
+
+
+def _show_batch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the country rows of one batch without reading the rest of the history."""
+    return ResultHistory(_store(spark, args)).read(COUNTRIES.stored, args.batch_id)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,7 +153,7 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _publish_reports(spark: SparkSession, args: Namespace) -> None:
-    """Write the summary and the ranking of a store's history into it as small tables, for dashboards."""
+    """Rebuild the two report tables of a store, after rows were added by other means than these commands."""
     ResultHistory(_store(spark, args)).publish_reports()
 
 
@@ -200,7 +207,11 @@ def build_parser() -> ArgumentParser:
 
     consume = add("consume", _consume, "topic", "store", "checkpoint")
     _add_analysis_options(consume)
-    _add_analysis_options(add("cluster-backlog", _cluster_backlog, "topic", "store"))
+    consume.add_argument("--keep-batches", type=int, help="refuse messages so many batches late, and buffer no more")
+    backlog = add("cluster-backlog", _cluster_backlog, "topic", "store")
+    _add_analysis_options(backlog)
+    backlog.add_argument("--batch-id", type=int, default=0, help="the id to store the results under")
+    add("show-batch", _show_batch, "store").add_argument("batch_id", type=int)
     _add_analysis_options(add("run", _run, "input", "work", "store"))
     stream = add("stream", _stream, "topic", "output")
     stream.add_argument("--table", choices=TABLE_STREAMS, required=True)

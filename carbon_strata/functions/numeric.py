@@ -31,12 +31,12 @@ def half_even_pct(part: Column, whole: Column) -> Column:
     return _from_hundredths(hundredths + goes_up.cast("long"), 5)
 
 
-def mean_to_two_places(name: str, precision: int) -> Column:
-    """Aggregate: the mean of a four-place decimal column to two places, halves away from zero.
+def mean_to_two_places(total: Column, count: Column, precision: int) -> Column:
+    """The mean of four-place decimals with this total, to two places, halves away from zero.
 
     ``avg`` of a decimal is itself cut to eight places, which can tip a mean just short of a half.
     """
-    total, count = F.sum(F.col(name).cast("decimal(24,4)")), F.count(name)
+    total = total.cast("decimal(34,4)")
     hundredths = _quotient(F.abs(total) * 200 + count, count * 2)
     return _from_hundredths(F.when(total < 0, -hundredths).otherwise(hundredths), precision)
 

@@ -2,10 +2,13 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import groupby
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +29,18 @@ from carbon_strata.operators.profiles import (
     profile_totals,
     profiles_from_totals,
 )
-from carbon_strata.operators.silhouette import silhouette_score
+from carbon_strata.operators.silhouette import fitted_silhouettes
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.session import materialize, run_concurrently, small_frame
 from carbon_strata.sources.results import (
     COUNTRIES,
+    DIGEST,
     FAILED,
     PROFILES,
     SAVED,
     STATISTICS,
     BatchStatus,
+    CurrentReports,
     ResultHistory,
     write_results,
 )
@@ -45,10 +50,15 @@ from carbon_strata.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 _TOTALS_GROUPS = ("batch_id", "has_keys")
-_SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "InterruptedIOException", "ClosedByInterrupt")
+_CANCELLED = "SPARK_JOB_CANCELLED"
+_INTERRUPTIONS = (
+    "java.lang.InterruptedException",
+    "java.io.InterruptedIOException",
+    "java.nio.channels.ClosedByInterruptException",
+)
 _CLUSTER_LINE = (
     "batch %(batch_id)d, %(label)s emitters: %(countries)d countries, "
-    "mean CO2 %(avg_co2).2f Mt, led by %(top_countries)s"
+    "mean CO2 %(centre_co2).2f Mt, led by %(top_countries)s"
 )
 
 
@@ -71,7 +81,15 @@ class JobStopped(Exception):
 
 def _is_stop(error: Exception) -> bool:
     """Whether the job was told to stop. Skipping the batch for that would lose it for good."""
-    return isinstance(error, JobStopped) or any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
+    if isinstance(error, PySparkException) and error.getCondition() == _CANCELLED:
+        return True
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        kind = cause.getClass().getName()
+        if kind in _INTERRUPTIONS or kind == "org.apache.spark.SparkException" and cause.getCondition() == _CANCELLED:
+            return True
+        cause = cause.getCause()
+    return isinstance(error, JobStopped)
 
 
 def _describe(error: Exception) -> str:
@@ -87,29 +105,40 @@ def message_totals(messages: DataFrame, rules: ProfileRules = DEFAULT_RULES) ->
     is_country = has_keys & is_country_code(F.col("iso_code"))
     country = {name: F.when(is_country, F.col(name)) for name in COUNTRY_KEY}
     rows = nan_to_null(json_decode_rows(messages)).withColumns({"has_keys": has_keys, **country})
-    return profile_totals(rows, _TOTALS_GROUPS, rules)
+    return profile_totals(rows, _TOTALS_GROUPS, rules, fingerprint=F.bit_xor(F.xxhash64("message_id", "payload")))
 
 
-def _log_clusters(tiers: DataFrame) -> None:
-    for cluster in sorted(cluster_digest(tiers).collect()):
-        log.info(_CLUSTER_LINE, cluster.asDict())
+def _store_digest(store: Store, tiers: DataFrame) -> None:
+    """Keep and log the few rows that describe each cluster."""
+    digest = sorted(cluster_digest(tiers).collect())
+    store.append(DIGEST, small_frame(store.spark, [leader.asDict() for leader in digest], DIGEST.schema))
+    for _, members in groupby(digest, lambda leader: (leader.batch_id, leader.cluster)):
+        leaders = list(members)
+        log.info(_CLUSTER_LINE, {**leaders[0].asDict(), "top_countries": [leader.country for leader in leaders]})
 
 
-@dataclass(frozen=True)
 class BatchAnalysis:
-    """Clusters each batch on its own. Batches handed over together share their scans and writes."""
+    """Clusters each batch of a ``source`` on its own. Batches handed over together share their scans and writes."""
+
+    def __init__(self, history: ResultHistory, source: str, settings: AnalysisSettings = DEFAULT_ANALYSIS):
+        self.history = history
+        self.source = source
+        self.settings = settings
+        self._reports = CurrentReports(history.store)
 
-    history: ResultHistory
-    settings: AnalysisSettings = DEFAULT_ANALYSIS
+    def run(self, totals: DataFrame, otherwise: Sequence[BatchStatus] = ()) -> list[BatchStatus]:
+        """Analyse those batches in :func:`message_totals` that are not done, and bring the reports up to date.
 
-    def run(self, totals: DataFrame, messages_done: Mapping[int, int] | None = None) -> list[BatchStatus]:
-        """Analyse the batches in :func:`message_totals`, except those with no more messages than are done."""
+        The batches ``otherwise`` are recorded if there are no messages at all.
+        """
         started = time.monotonic()
-        profiles = materialize(profiles_from_totals(totals, _TOTALS_GROUPS))
-        done = messages_done or {}
-        pending = [batch for batch in self._count_steps(profiles) if batch.messages > done.get(batch.batch_id, 0)]
+        profiles = materialize(profiles_from_totals(totals, _TOTALS_GROUPS, fingerprint=F.bit_xor("fingerprint")))
+        due, begun = self.history.sort_out(self._count_steps(profiles) or otherwise, self.source)
+        self.history.claim([batch.batch_id for batch in due if batch.batch_id not in begun], self.source)
         points = complete_profiles(profiles.where(F.col("country").isNotNull()), self.settings.rules)
-        return self._attempt(points, pending, started) if pending else []
+        outcomes = self._attempt(points, due, sorted(begun), started) if due else []
+        self._reports.refresh(None if begun else [batch.batch_id for batch in outcomes if batch.status == SAVED])
+        return outcomes
 
     def _count_steps(self, profiles: DataFrame) -> list[BatchStatus]:
         is_country, rules = F.col("country").isNotNull(), self.settings.rules
@@ -119,21 +148,24 @@ class BatchAnalysis:
             F.sum(F.when(is_country, F.col("data_points")).otherwise(0)).alias("country_rows"),
             F.count_if(is_country & rules.is_eligible()).alias("eligible"),
             F.count_if(is_country & rules.is_complete()).alias("complete"),
+            F.bit_xor("fingerprint").alias("fingerprint"),
         )
         return [BatchStatus(**row.asDict()) for row in sorted(counts.collect())]
 
-    def _attempt(self, points: DataFrame, batches: Sequence[BatchStatus], started: float) -> list[BatchStatus]:
+    def _attempt(
+        self, points: DataFrame, batches: Sequence[BatchStatus], begun: Sequence[int], started: float
+    ) -> list[BatchStatus]:
         """Store and mark the batches. If that fails, take them one by one to find the batch at fault."""
         processing_time = utc_now()
         try:
-            outcomes = self._cluster_and_store(points, batches, processing_time)
+            outcomes = self._cluster_and_store(points, batches, begun, processing_time)
         except Exception as error:
             if _is_stop(error):
                 raise
+            self.history.reopen([batch.batch_id for batch in batches])
             if len(batches) > 1:
-                return [outcome for batch in batches for outcome in self._attempt(points, [batch], time.monotonic())]
+                return [ended for batch in batches for ended in self._attempt(points, [batch], [], time.monotonic())]
             log.exception("batch %d failed", batches[0].batch_id)
-            # A time of its own keeps whatever the failed attempt wrote from counting.
             failed = self._mark([replace(batches[0], status=FAILED, error=_describe(error))], utc_now(), started)
             if self.settings.skip_failed_batches:
                 return failed
@@ -141,10 +173,10 @@ class BatchAnalysis:
         return self._mark(outcomes, processing_time, started)
 
     def _cluster_and_store(
-        self, points: DataFrame, batches: Sequence[BatchStatus], processing_time: datetime
+        self, points: DataFrame, batches: Sequence[BatchStatus], begun: Sequence[int], processing_time: datetime
     ) -> list[BatchStatus]:
         models = self._fit(points, [batch.batch_id for batch in batches if not self._skip_reason(batch)])
-        self.history.reopen([batch.batch_id for batch in batches])
+        self.history.reopen(begun)
         skipped = [
             replace(batch, status=self._skip_reason(batch) or "one_cluster")
             for batch in batches
@@ -153,7 +185,8 @@ class BatchAnalysis:
         if not models:
             return skipped
         tiers = materialize(assign_by_group(points, "batch_id", models))
-        return skipped + self._store(tiers, [batch for batch in batches if batch.batch_id in models], processing_time)
+        fitted = {batch: models[batch.batch_id] for batch in batches if batch.batch_id in models}
+        return skipped + self._store(tiers, fitted, processing_time)
 
     def _fit(self, points: DataFrame, batch_ids: list[int]) -> dict[int, TierModel]:
         """The models of those of the batches whose profiles can be told apart."""
@@ -162,21 +195,18 @@ class BatchAnalysis:
         models = fit_tiers_by_group(points, "batch_id", varied, self.settings.kmeans)
         return {batch_id: model for batch_id, model in models.items() if len(model.centres) > 1}
 
-    def _store(self, tiers: DataFrame, batches: Sequence[BatchStatus], processing_time: datetime) -> list[BatchStatus]:
+    def _store(
+        self, tiers: DataFrame, batches: dict[BatchStatus, TierModel], processing_time: datetime
+    ) -> list[BatchStatus]:
         """Write the country rows while their clusters are being measured, and then the statistics."""
-        store = self.history.store
-
-        def silhouettes() -> dict[int, float]:
-            per_batch = silhouette_score(tiers, ["batch_id"], self.settings.features, few_groups=True)
-            return dict(per_batch.select("batch_id", "silhouette").collect())
-
+        store, scales = self.history.store, {batch.batch_id: model.scale for batch, model in batches.items()}
         countries_saved, clusters, scores, _ = run_concurrently(
             store.spark,
             [
                 lambda: write_results(store, COUNTRIES, tiers, processing_time),
                 lambda: cluster_stats(tiers, ["batch_id"]).collect(),
-                silhouettes,
-                lambda: _log_clusters(tiers),
+                lambda: fitted_silhouettes(tiers, "batch_id", scales),
+                lambda: _store_digest(store, tiers),
             ],
         )
         scored = [{**cluster.asDict(), "silhouette_score": scores[cluster.batch_id]} for cluster in clusters]
@@ -215,14 +245,15 @@ class BatchAnalysis:
 def cluster_backlog(
     topic: Topic, store: Store, settings: AnalysisSettings = DEFAULT_ANALYSIS, batch_id: int = 0
 ) -> DataFrame:
-    """Analyse everything a topic holds as one batch, and return its unrounded country rows."""
+    """Analyse everything a topic holds as one batch, and return its unrounded country rows.
+
+    Once the topic has grown, doing so again replaces that batch. Another topic needs another ``batch_id``.
+    """
     history = ResultHistory(store)
     messages = topic.backlog(store.spark).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    outcomes = BatchAnalysis(history, settings).run(message_totals(messages, settings.rules))
-    if not outcomes:
-        history.reopen([batch_id])
-        history.mark([BatchStatus(batch_id, status="no_data")], utc_now())
-    return history.read(COUNTRIES.unrounded).where(F.col("batch_id") == batch_id).drop("processing_time")
+    analysis = BatchAnalysis(history, f"the backlog of {topic.address(store.spark)}", settings)
+    analysis.run(message_totals(messages, settings.rules), otherwise=[BatchStatus(batch_id)])
+    return history.read(COUNTRIES.unrounded, batch_id).drop("id", "processing_time")
 
 
 def store_profiles(topic: Topic, store: Store, rules: ProfileRules = DEFAULT_RULES, batch_id: int = 0) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from carbon_strata.jobs.analysis import DEFAULT_ANALYSIS, AnalysisSettings
 from carbon_strata.jobs.extract import extract_panel
-from carbon_strata.jobs.publish import publish_csv
+from carbon_strata.jobs.publish import publish_delivery
 from carbon_strata.sources.results import ResultHistory
 from carbon_strata.sources.stores import FolderStore, Store
 from carbon_strata.sources.topics import FolderTopic
@@ -22,11 +22,12 @@ def run_application(
 
     The extract, the topic and the checkpoint lie under ``work_path``, as do the results unless a
     ``store`` is given. One publication arrives at one moment, so the delivery is one batch.
+    Running the same delivery again, as after a crash, finishes what is left and repeats nothing.
     """
     store = store or FolderStore(spark, f"{work_path}/results")
     topic = FolderTopic(f"{work_path}/topic")
     extraction = extract_panel(spark, input_path, f"{work_path}/panel")
-    publish_csv(spark, extraction.output.path, topic, f"{work_path}/unpublished")
+    publish_delivery(extraction.output.read(), topic)
     start_consumer(topic, store, f"{work_path}/checkpoint", settings).finish()
     history = ResultHistory(store)
     history.register_views()

@@ -1,12 +1,28 @@
 """Loading an existing result history into this library's tables."""
 
+from dataclasses import replace
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from carbon_strata.functions.periods import timestamp_literal
-from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS
+from carbon_strata.functions.periods import batch_of, timestamp_literal
+from carbon_strata.operators.groups import latest_per_key, salted_join
+from carbon_strata.operators.history import last_write_times
+from carbon_strata.operators.history_audit import numbered_runs
+from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS, WRITE_KEY
+from carbon_strata.session import materialize
+from carbon_strata.sources.results import COUNTRIES, STATISTICS
 from carbon_strata.sources.stores import AppendReceipt, Store, TableSpec, append_with_receipt
-from carbon_strata.sources.tables import BatchTable, KeyedTable
+from carbon_strata.sources.tables import KeyedTable
+
+_BATCHES_PER_CALL = 1_000
+
+MIGRATED_COUNTRIES, MIGRATED_STATISTICS = (
+    replace(table, schema=StructType([*table.schema, StructField("old_batch_id", LongType())]))
+    for table in (COUNTRIES.stored, STATISTICS.stored)
+)
 
 
 def time_slices(history: DataFrame, count: int = 2) -> list[DataFrame]:
@@ -32,11 +48,59 @@ def copy_history(history: DataFrame, store: Store, table: TableSpec, appends: in
     return receipts
 
 
-def load_by_batch(history: DataFrame, table: BatchTable) -> None:
+def apply_writes(rows: DataFrame, store: Store, writes: DataFrame | None = None) -> None:
+    """Let the last write of each batch in ``rows`` replace that batch's country rows, if it is later than they are.
+
+    ``writes`` narrows the choice to the batch ids and times that it lists. Within a write, a repeated
+    country keeps the row with the greatest id. A call that broke off is mended by repeating it.
+    """
+    offered = last_write_times(rows if writes is None else writes)
+    held = last_write_times(store.read(COUNTRIES.stored)).withColumnRenamed("processing_time", "held_time")
+    later = materialize(offered.join(held, "batch_id", "left").where("nvl(processing_time > held_time, true)"))
+    replaced = (batch_id for (batch_id,) in later.where("held_time IS NOT NULL").select("batch_id").toLocalIterator())
+    while batch_ids := list(islice(replaced, _BATCHES_PER_CALL)):
+        store.retire_batches([COUNTRIES.stored], batch_ids)
+    accepted = salted_join(rows, later.select(*WRITE_KEY), WRITE_KEY, "left_semi", spread_by=["id"])
+    store.append(COUNTRIES.stored, latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]))
+
+
+def load_by_batch(history: DataFrame, store: Store) -> None:
     """Load the first write of every batch, then apply its retries and rewrites on top."""
-    firsts = history.groupBy("batch_id").agg(F.min("processing_time").alias("processing_time"))
-    table.apply(history, firsts)
-    table.apply(history)
+    apply_writes(history, store, history.groupBy("batch_id").agg(F.min("processing_time").alias("processing_time")))
+    apply_writes(history, store)
+
+
+def migrate_history(countries: DataFrame, statistics: DataFrame, store: Store) -> None:
+    """Store every run of an old history once, under a ``batch_id`` of its own and with its ``old_batch_id``.
+
+    Of a run's retries, the last row of each country and cluster stays. Rows that the store holds
+    already are not added again, so a migration that broke off is finished by repeating it.
+    """
+    runs = materialize(numbered_runs(countries.select(*WRITE_KEY).union(statistics.select(*WRITE_KEY))))
+    for table, rows in ((MIGRATED_COUNTRIES, countries), (MIGRATED_STATISTICS, statistics)):
+        slotted = rows.withColumn("slot", batch_of(F.col("processing_time")))
+        in_runs = salted_join(slotted, runs, ["batch_id", "slot"], spread_by=["id"])
+        kept = latest_per_key(in_runs, ["run", *table.key], ["processing_time", "id"])
+        renumbered = kept.withColumns({"old_batch_id": F.col("batch_id"), "batch_id": F.col("run")})
+        store.append(table, renumbered.join(store.read(table).select("id"), "id", "left_anti"))
+
+
+def migrated_countries(store: Store) -> DataFrame:
+    """Every migrated country row beside its cluster's statistics, and whether those count the rows that there are."""
+    countries, cluster = store.read(MIGRATED_COUNTRIES), ["batch_id", "cluster"]
+    stated = store.read(MIGRATED_STATISTICS).select(*cluster, "num_countries", "silhouette_score")
+    checked = countries.groupBy(*cluster).count().join(stated, cluster, "left")
+    return salted_join(countries, checked, cluster, spread_by=["id"]).select(
+        "id",
+        F.col("batch_id").alias("new_batch_id"),
+        F.col("old_batch_id").alias("batch_id"),
+        *COUNTRY_KEY,
+        "avg_co2",
+        "cluster",
+        "num_countries",
+        "silhouette_score",
+        F.col("num_countries").eqNullSafe(F.col("count")).alias("complete"),
+    )
 
 
 def current_tier_table(spark: SparkSession, path: str) -> KeyedTable:

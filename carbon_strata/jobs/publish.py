@@ -1,11 +1,13 @@
 """Publishing panel rows as messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbon_strata.operators.messages import json_encode_rows
 from carbon_strata.schemas import PANEL
 from carbon_strata.sources.csv_files import quarantine_malformed, read_csv
-from carbon_strata.sources.topics import Topic
+from carbon_strata.sources.folders import exists
+from carbon_strata.sources.topics import FolderTopic, Topic
 
 PRODUCER = "carbon-strata"
 
@@ -15,6 +17,20 @@ def publish_rows(panel: DataFrame, topic: Topic, producer: str = PRODUCER) -> No
     topic.publish(json_encode_rows(panel), producer)
 
 
+def publish_delivery(panel: DataFrame, topic: FolderTopic) -> bool:
+    """Publish the rows unless the topic holds this very delivery already, and tell whether they were sent.
+
+    A delivery is known by the sum of its payloads' hashes, which its messages carry in the producer's name.
+    """
+    spark, payloads = panel.sparkSession, json_encode_rows(panel)
+    checksum = payloads.agg(F.sum(F.xxhash64("payload").cast("decimal(20,0)"))).first()[0] or 0
+    producer = f"{PRODUCER}/{int(checksum) % 2**64:016x}"
+    if exists(spark, topic.path) and not topic.backlog(spark).where(F.col("producer") == producer).isEmpty():
+        return False
+    topic.publish(payloads, producer)
+    return True
+
+
 def publish_csv(spark: SparkSession, input_path: str, topic: Topic, quarantine_path: str) -> None:
     """Publish every record of CSV input, unfiltered.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.labels import tier_label
 from carbon_strata.functions.numeric import exact_mean_order, mean_to_two_places
+from carbon_strata.operators.features import FEATURES
 from carbon_strata.operators.groups import latest_per_key, salted_join, top_per_group
 from carbon_strata.operators.profiles import MEASURE_MEANS, PROFILE_COLUMNS
 from carbon_strata.schemas import COUNTRY_KEY, WRITE_KEY
@@ -29,11 +30,6 @@ def last_write_times(history: DataFrame) -> DataFrame:
     return history.groupBy("batch_id").agg(F.max("processing_time").alias("processing_time"))
 
 
-def latest_writes(history: DataFrame) -> DataFrame:
-    """The rows of the last write of every batch id."""
-    return salted_join(history, last_write_times(history), WRITE_KEY, "left_semi", spread_by=["id"])
-
-
 def cluster_stats(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and cluster: the number of countries and the unweighted means of their means."""
     return rows.groupBy(*groups, "cluster").agg(
@@ -53,18 +49,49 @@ def cluster_overview(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def cluster_digest(rows: DataFrame, count: int = 5) -> DataFrame:
-    """The :func:`cluster_overview` of each batch, with the names of every cluster's highest emitters."""
+    """The highest emitters of each batch's clusters, beside the cluster's label, size and unscaled centre."""
     cluster = ["batch_id", "cluster"]
+    centre = [_unrounded_mean(name).alias(name.replace("avg_", "centre_")) for name in FEATURES]
+    clusters = rows.groupBy(*cluster).agg(
+        tier_label(F.col("cluster")).alias("label"),
+        F.count("*").alias("countries"),
+        F.sum(F.count("*")).over(Window.partitionBy("batch_id")).alias("batch_countries"),
+        *centre,
+    )
     leaders = top_per_group(rows, cluster, [F.desc_nulls_last("avg_co2"), *COUNTRY_KEY], count)
-    names = F.sort_array(F.collect_list(F.struct("place", "country")))["country"]
-    listed = leaders.groupBy(*cluster).agg(names.alias("top_countries"))
-    return cluster_overview(rows, ["batch_id"]).join(listed, cluster)
+    shown = leaders.select(*cluster, "place", *COUNTRY_KEY, "avg_co2", "avg_co2_per_capita", "avg_gdp")
+    return clusters.join(shown, cluster)
+
+
+def cluster_totals(history: DataFrame) -> DataFrame:
+    """Per cluster, the exact sums and counts behind :func:`cluster_analysis`."""
+    sums = [F.sum(F.col(name).cast("decimal(28,4)")).alias(f"{name}_sum") for name in _VIEW_PRECISION]
+    counts = [F.count(name).alias(f"{name}_count") for name in _VIEW_PRECISION]
+    return history.groupBy("cluster").agg(F.count("*").alias("country_count"), *sums, *counts)
+
+
+def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The :func:`cluster_totals` of two parts of a history together."""
+    return first.union(second).groupBy("cluster").agg(*[F.sum(name).alias(name) for name in first.columns[1:]])
+
+
+def analysis_from_totals(totals: DataFrame) -> DataFrame:
+    """The :func:`cluster_analysis` of the rows behind these :func:`cluster_totals`."""
+    means = [
+        mean_to_two_places(F.col(f"{name}_sum"), F.col(f"{name}_count"), precision).alias(name)
+        for name, precision in _VIEW_PRECISION.items()
+    ]
+    return totals.select("cluster", "country_count", *means).orderBy("cluster")
 
 
 def cluster_analysis(history: DataFrame) -> DataFrame:
     """Per cluster over all stored rows: their number and their mean figures to two places."""
-    means = [mean_to_two_places(name, precision).alias(name) for name, precision in _VIEW_PRECISION.items()]
-    return history.groupBy("cluster").agg(F.count("*").alias("country_count"), *means).orderBy("cluster")
+    return analysis_from_totals(cluster_totals(history))
+
+
+def leading_rows(history: DataFrame, count: int = 10) -> DataFrame:
+    """The highest-emitting stored rows of each cluster as they are, with their ``place``."""
+    return top_per_group(history, ["cluster"], [F.desc_nulls_last("avg_co2"), "country", "batch_id", "id"], count)
 
 
 def top_emitters_by_cluster(history: DataFrame, count: int = 10) -> DataFrame:
@@ -73,8 +100,7 @@ def top_emitters_by_cluster(history: DataFrame, count: int = 10) -> DataFrame:
     def two_places(name: str) -> Column:
         return F.col(name).cast(f"decimal({_VIEW_PRECISION[name]},2)")
 
-    leaders = top_per_group(history, ["cluster"], [F.desc_nulls_last("avg_co2"), "country", "batch_id", "id"], count)
-    return leaders.select(
+    return leading_rows(history, count).select(
         "cluster",
         "place",
         "country",
@@ -84,15 +110,10 @@ def top_emitters_by_cluster(history: DataFrame, count: int = 10) -> DataFrame:
     ).orderBy("cluster", "place")
 
 
-def standard_reports(history: DataFrame) -> dict[str, DataFrame]:
-    """The two reports that dashboards show, by name."""
-    return {"cluster_analysis": cluster_analysis(history), "top_emitters_by_cluster": top_emitters_by_cluster(history)}
-
-
 def register_views(history: DataFrame) -> None:
-    """Offer the :func:`standard_reports` to the session's SQL as named views."""
-    for name, report in standard_reports(history).items():
-        report.createOrReplaceTempView(name)
+    """Offer the two reports that dashboards show to the session's SQL as named views."""
+    cluster_analysis(history).createOrReplaceTempView("cluster_analysis")
+    top_emitters_by_cluster(history).createOrReplaceTempView("top_emitters_by_cluster")
 
 
 def top_countries_per_cluster(history: DataFrame, count: int = 5) -> DataFrame:

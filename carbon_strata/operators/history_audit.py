@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.periods import BATCH_SECONDS, batch_of, seconds_between
-from carbon_strata.operators.groups import latest_per_key
+from carbon_strata.operators.groups import latest_per_key, rank_within
 from carbon_strata.operators.history import cluster_stats
 from carbon_strata.operators.profiles import MEASURE_MEANS
 from carbon_strata.operators.quantiles import exact_quantiles
 from carbon_strata.operators.silhouette import silhouette_score
 from carbon_strata.schemas import COUNTRY_KEY, WRITE_KEY
 from carbon_strata.session import materialize
+from carbon_strata.session import materialize
 
 
 def result_table_audit(clusters: DataFrame, stats: DataFrame) -> DataFrame:
@@ -92,3 +93,20 @@ def batch_totals(rows: DataFrame, co2_column: str) -> DataFrame:
         F.sum(co2_column).alias("co2_total"),
         F.max("processing_time").alias("last_time"),
     )
+
+
+def numbered_runs(writes: DataFrame) -> DataFrame:
+    """The ``run`` that each batch id's writes within a 15-second ``slot`` belong to.
+
+    A pause longer than a slot starts a new run of that id, so retries share one and reuses do not.
+    Runs are numbered from 0 by their first time, then by batch id.
+    """
+    slots = writes.groupBy("batch_id", batch_of(F.col("processing_time")).alias("slot")).agg(
+        F.min("processing_time").alias("first_time"), F.max("processing_time").alias("last_time")
+    )
+    in_time = Window.partitionBy("batch_id").orderBy("slot")
+    paused = slots.withColumn("pause", seconds_between(F.lag("last_time").over(in_time), F.col("first_time")))
+    begins = F.when(F.col("pause").isNull() | (F.col("pause") > BATCH_SECONDS), F.col("first_time"))
+    in_runs = materialize(paused.select("batch_id", "slot", F.max(begins).over(in_time).alias("began")))
+    numbers = rank_within(in_runs.select("began", "batch_id").distinct(), [], ["began", "batch_id"])
+    return in_runs.join(numbers, ["began", "batch_id"]).select("batch_id", "slot", (F.col("place") - 1).alias("run"))

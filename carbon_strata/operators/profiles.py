@@ -51,6 +51,10 @@ class ProfileRules:
 DEFAULT_RULES = ProfileRules()
 
 
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _row_extent() -> list[Column]:
     return [F.count("*").alias("data_points"), F.min("year").alias("first_year"), F.max("year").alias("last_year")]
 
@@ -66,25 +70,26 @@ def profile_panel(panel: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> Data
     return country_profiles(country_rows(filter_year_range(panel)), rules=rules)
 
 
-def profile_totals(rows: DataFrame, groups: Sequence[str] = (), rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """The sums and counts behind :func:`country_profiles`, which unlike means can be added up later."""
+def profile_totals(rows: DataFrame, groups: Sequence[str], rules: ProfileRules, **more: Column) -> DataFrame:
+    """The sums and counts behind :func:`country_profiles`, which can be added up later, and ``more`` aggregates."""
     totals = [
         total
         for name, value in rules.averaged_values().items()
         for total in (F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count"))
     ]
-    return rows.groupBy(*groups, *COUNTRY_KEY).agg(*totals, *_row_extent())
+    return rows.groupBy(*groups, *COUNTRY_KEY).agg(*totals, *_row_extent(), *_named(more))
 
 
-def profiles_from_totals(totals: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The profiles of all rows behind any number of :func:`profile_totals`."""
+def profiles_from_totals(totals: DataFrame, groups: Sequence[str], **more: Column) -> DataFrame:
+    """The profiles of all rows behind any number of :func:`profile_totals`, and ``more`` aggregates."""
     merged = totals.groupBy(*groups, *COUNTRY_KEY).agg(
         *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in PROFILE_MEANS],
         F.sum("data_points").alias("data_points"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),
+        *_named(more),
     )
-    return merged.select(*groups, *PROFILE_COLUMNS)
+    return merged.select(*groups, *PROFILE_COLUMNS, *more)
 
 
 def filter_eligible_countries(profiles: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:

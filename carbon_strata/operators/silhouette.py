@@ -4,32 +4,43 @@ The mean squared distance from a point to a cluster is its squared distance to t
 plus the cluster's variance. So one pass gathers these moments and a second scores every point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbon_strata.functions.numeric import steady_mean, varies
-from carbon_strata.operators.features import FEATURES
+from carbon_strata.operators.features import FEATURES, Scale
 from carbon_strata.operators.groups import salted_join
 
 
-def silhouette_score(
-    rows: DataFrame, groups: Sequence[str] = (), features: Sequence[str] = FEATURES, few_groups: bool = False
-) -> DataFrame:
-    """Per group: its ``points``, its ``clusters`` and their mean ``silhouette``, null for one cluster.
+def silhouette_score(rows: DataFrame, groups: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per group of stored rows: its ``points``, its ``clusters`` and their mean ``silhouette``, null for one cluster.
 
     Points are the rows that have all features, each scaled to unit deviation within the group. A
     point alone in its cluster scores 0, as does one at distance 0 from its own and another cluster.
-    A caller that holds the fitted model of every group knows that there are ``few_groups``; their
-    moments are then broadcast.
     """
     axes = [f"x{number}" for number in range(len(features))]
     coordinates = [F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
     points = rows.dropna(subset=list(features)).select(*groups, "cluster", *coordinates)
-    cluster, moments = [*groups, "cluster"], _cluster_moments(points, groups, axes)
-    placed = points.join(F.broadcast(moments), cluster) if few_groups else salted_join(points, moments, cluster)
+    moments = _cluster_moments(points, groups, axes)
+    return _mean_score(salted_join(points, moments, [*groups, "cluster"]), groups, axes)
+
+
+def fitted_silhouettes(rows: DataFrame, group: str, scales: Mapping[int, Scale]) -> dict[int, float | None]:
+    """The silhouette of each of a few fitted groups, measured under the very scale of its fit."""
+    if not scales:
+        return {}
+    features = next(iter(scales.values())).features
+    axes = [f"x{number}" for number in range(len(features))]
+    points = rows.select(group, "cluster", *[F.col(name).cast("double").alias(x) for name, x in zip(features, axes)])
+    listed = F.create_map(*[F.lit(part) for key, scale in scales.items() for part in (key, list(scale.factors))])
+    factors = listed.cast("map<bigint, array<double>>")[F.col(group)]
+    placed = points.join(F.broadcast(_cluster_moments(points, [group], axes, factors)), [group, "cluster"])
+    return dict(_mean_score(placed, [group], axes).select(group, "silhouette").collect())
 
+
+def _mean_score(placed: DataFrame, groups: Sequence[str], axes: Sequence[str]) -> DataFrame:
     def mean_distance(to: Column) -> Column:
         gaps = [F.pow((F.col(axis) - to[axis]) * F.col(f"{axis}_factor"), 2) for axis in axes]
         return sum(gaps, to["spread"])
@@ -48,8 +59,13 @@ def silhouette_score(
     )
 
 
-def _cluster_moments(points: DataFrame, groups: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """Per cluster: its size, its group's scale, and mean and scaled spread of its ``own`` and the ``others``."""
+def _cluster_moments(
+    points: DataFrame, groups: Sequence[str], axes: Sequence[str], given: Column | None = None
+) -> DataFrame:
+    """Per cluster: its size, its group's scale, and mean and scaled spread of its ``own`` and the ``others``.
+
+    The scale is an array of ``given`` factors, or else measured over the group.
+    """
     clusters = points.groupBy(*groups, "cluster").agg(
         F.count("*").alias("size"),
         *[steady_mean(axis).alias(axis) for axis in axes],
@@ -61,6 +77,8 @@ def _cluster_moments(points: DataFrame, groups: Sequence[str], axes: Sequence[st
         return F.sum(value * F.col("size")).over(group) / F.sum("size").over(group)
 
     def factor(axis: str) -> Column:
+        if given is not None:
+            return given[axes.index(axis)]
         # Measured from the lowest cluster mean, a constant feature has a variance of exactly 0.
         offset = F.col(axis) - F.min(axis).over(group)
         variance = over_points(F.col(f"{axis}_variance") + F.pow(offset - over_points(offset), 2))

@@ -12,10 +12,9 @@ from carbon_strata.functions.periods import decade_of
 from carbon_strata.operators.centres import TierModel, assign_by_group, cluster_centres, settle
 from carbon_strata.operators.cleaning import filter_year_range, keyed_rows, nan_to_null, positive_country_years
 from carbon_strata.operators.features import FEATURES, Scale, measure_scale, measure_scales
-from carbon_strata.operators.groups import join_summary
 from carbon_strata.operators.kmeans import DEFAULT_KMEANS, KMeansSettings, fit_tiers, fit_tiers_by_group, fit_variants
 from carbon_strata.operators.profiles import MEASURE_MEANS, ProfileRules, complete_profiles, country_profiles
-from carbon_strata.operators.silhouette import silhouette_score
+from carbon_strata.operators.silhouette import fitted_silhouettes
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.session import materialize, run_concurrently, small_frame
 
@@ -33,9 +32,30 @@ def kmeans_cluster(
 
 def country_tiers(profiles: DataFrame, settings: KMeansSettings = DEFAULT_KMEANS) -> DataFrame:
     """Every complete profile's features, tier and label, with the silhouette of the whole grouping."""
-    tiers = kmeans_cluster(profiles.select(*COUNTRY_KEY, *FEATURES), settings=settings).drop("distance")
-    labelled = tiers.withColumn("label", tier_label(F.col("cluster")))
-    return join_summary(labelled, silhouette_score(tiers, few_groups=True).select("silhouette"), [])
+    points = materialize(profiles.select(*COUNTRY_KEY, *FEATURES))
+    model = fit_tiers(points, measure_scale(points), settings).at_least(2)
+    tiers = model.assign(points).drop("distance")
+    score = fitted_silhouettes(tiers.withColumn("fit", F.lit(0)), "fit", {0: model.scale}).get(0)
+    return tiers.withColumns({"label": tier_label(F.col("cluster")), "silhouette": F.lit(score).cast("double")})
+
+
+def borderline_countries(
+    profiles: DataFrame, nearness: float = 0.8, settings: KMeansSettings = DEFAULT_KMEANS
+) -> DataFrame:
+    """Every complete profile's scaled distance to the mean of its own tier and to that of the nearest other.
+
+    It is ``borderline`` if the first is at least ``nearness`` times the second.
+    """
+    points = materialize(profiles.select(*COUNTRY_KEY, *FEATURES))
+    fitted = fit_tiers(points, measure_scale(points), settings).at_least(2)
+    tiers = fitted.assign(points)
+    means = cluster_centres(tiers, FEATURES)
+    own = {mean.cluster: replace(fitted, centres=(mean,)) for mean in means}
+    others = {mean.cluster: replace(fitted, centres=tuple(c for c in means if c is not mean)) for mean in means}
+    placed = assign_by_group(tiers, "cluster", own).withColumnsRenamed({"cluster": "tier", "distance": "to_own"})
+    both = assign_by_group(placed, "tier", others)
+    named = both.toDF(*points.columns, "cluster", "distance", "second_cluster", "second_distance")
+    return named.withColumn("borderline", F.col("distance") >= nearness * F.col("second_distance"))
 
 
 def tiers_with_gdp(profiles: DataFrame, settings: KMeansSettings = DEFAULT_KMEANS) -> DataFrame:
@@ -59,7 +79,7 @@ def choose_cluster_count(
     models = {k: model for k, model in fitted.items() if len(model.centres) == k}
     once_per_k = points.select(*FEATURES, F.explode(F.lit(list(models)).cast("array<int>")).alias("k"))
     under_each = materialize(assign_by_group(once_per_k, "k", models))
-    scores = {row.k: row.silhouette for row in silhouette_score(under_each, ["k"], few_groups=True).collect()}
+    scores = fitted_silhouettes(under_each, "k", dict.fromkeys(models, scale))
     best = min(scores, key=lambda k: (-scores[k], k), default=None)
 
     axes = [name.replace("avg_", "centre_") for name in FEATURES]

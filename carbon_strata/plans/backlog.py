@@ -8,7 +8,7 @@ from carbon_strata.operators.profiles import PROFILE_COLUMNS
 from carbon_strata.schemas import PANEL_COLUMNS
 from carbon_strata.session import scratch_folder
 from carbon_strata.sources import datasets
-from carbon_strata.sources.results import PROFILES
+from carbon_strata.sources.results import DIGEST, PROFILES
 from carbon_strata.sources.stores import FolderStore
 
 
@@ -22,6 +22,13 @@ def cluster_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.cluster_backlog(datasets.topic(data_dir), FolderStore(spark, scratch_folder(spark, "results")))
 
 
+def cluster_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse and store the whole topic as one batch, and return each cluster's size, centre and top emitters."""
+    store = FolderStore(spark, scratch_folder(spark, "results"))
+    analysis.cluster_backlog(datasets.topic(data_dir), store)
+    return store.read(DIGEST)
+
+
 def result_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's eligible profiles, and return them in the stored types, quarantined ones with their reason."""
     store = FolderStore(spark, scratch_folder(spark, "profiles"))

@@ -10,7 +10,6 @@ from carbon_strata.session import run_concurrently, scratch_folder
 from carbon_strata.sources import datasets
 from carbon_strata.sources.results import COUNTRIES, STATISTICS
 from carbon_strata.sources.stores import FolderStore, TableSpec
-from carbon_strata.sources.tables import BatchTable
 
 
 def cluster_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +110,30 @@ def result_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a table in which a batch written again replaces its earlier rows."""
-    table = BatchTable(spark, scratch_folder(spark, "history"))
-    migration.load_by_batch(datasets.stored_clusters(spark, data_dir), table)
-    return table.read()
+    store = FolderStore(spark, scratch_folder(spark, "history"))
+    migration.load_by_batch(datasets.stored_clusters(spark, data_dir), store)
+    return store.read(COUNTRIES.stored)
+
+
+def batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the history into a new store, and fetch just its latest and its largest batch from there."""
+    rows, store = datasets.stored_clusters(spark, data_dir), FolderStore(spark, scratch_folder(spark, "history"))
+    migration.copy_history(rows, store, COUNTRIES.stored)
+
+    def fetch(lookup: str, ranked: DataFrame) -> DataFrame:
+        batch_ids = [batch_id for (batch_id,) in ranked.select("batch_id").take(1)]
+        return store.read(COUNTRIES.stored, batch_ids).select(F.lit(lookup).alias("lookup"), "*")
+
+    latest = fetch("latest", rows.orderBy(F.desc("processing_time"), F.desc("id")))
+    return latest.union(fetch("largest", rows.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id")))
+
+
+def migrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move both history tables into a clean store, every run under its own id, and check the cluster sizes."""
+    store = FolderStore(spark, scratch_folder(spark, "history"))
+    old_tables = datasets.stored_clusters(spark, data_dir), datasets.stored_cluster_stats(spark, data_dir)
+    migration.migrate_history(*old_tables, store)
+    return migration.migrated_countries(store)
 
 
 def current_tier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,37 @@ QUALIFY processing_time = max(processing_time) OVER (PARTITION BY batch_id)
 """
 
 CURRENT_TIER_UPSERT = f"WITH {CURRENT_TIERS} SELECT * FROM current_tiers"
+
+BATCH_LOOKUP = """
+WITH lookups AS (
+    (SELECT 'latest' AS lookup, batch_id FROM stored_clusters ORDER BY processing_time DESC, id DESC LIMIT 1)
+    UNION ALL
+    (SELECT 'largest', batch_id FROM stored_clusters GROUP BY batch_id ORDER BY count(*) DESC, batch_id LIMIT 1)
+)
+SELECT lookup, stored_clusters.* FROM stored_clusters JOIN lookups USING (batch_id)
+"""
+
+MIGRATE_HISTORY = """
+WITH times AS (
+    SELECT batch_id, processing_time FROM stored_clusters
+    UNION SELECT batch_id, processing_time FROM stored_cluster_stats
+), paused AS (
+    SELECT *, processing_time - lag(processing_time) OVER (PARTITION BY batch_id ORDER BY processing_time) AS pause
+    FROM times
+), begun AS (
+    SELECT *, max(processing_time) FILTER (coalesce(pause > INTERVAL 15 SECOND, true))
+        OVER (PARTITION BY batch_id ORDER BY processing_time) AS began
+    FROM paused
+), runs AS (
+    SELECT batch_id, processing_time, dense_rank() OVER (ORDER BY began, batch_id) - 1 AS new_batch_id FROM begun
+), countries AS (
+    FROM stored_clusters JOIN runs USING (batch_id, processing_time)
+    QUALIFY row_number() OVER (PARTITION BY new_batch_id, country, iso_code ORDER BY processing_time DESC, id DESC) = 1
+), stats AS (
+    FROM stored_cluster_stats JOIN runs USING (batch_id, processing_time)
+    QUALIFY row_number() OVER (PARTITION BY new_batch_id, cluster ORDER BY processing_time DESC, id DESC) = 1
+)
+SELECT c.id, new_batch_id, c.batch_id, country, iso_code, avg_co2, cluster, num_countries, silhouette_score,
+    coalesce(num_countries = count(*) OVER (PARTITION BY new_batch_id, cluster), false) AS complete
+FROM countries c LEFT JOIN stats USING (new_batch_id, cluster)
+"""

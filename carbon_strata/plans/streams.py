@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.labels import tier_label
 from carbon_strata.operators.centres import TierModel, current_model
+from carbon_strata.operators.profiles import MEASURE_MEANS
 from carbon_strata.session import scratch_folder
 from carbon_strata.sources import datasets
 from carbon_strata.sources.results import COUNTRIES, STATISTICS, ResultHistory
@@ -38,7 +39,7 @@ def _stored_model(spark: SparkSession, data_dir: str) -> TierModel:
 
 def stream_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete profiles of every 15-second batch, each batch clustered on its own."""
-    return _consume(spark, data_dir).read(COUNTRIES.unrounded).drop("processing_time")
+    return _consume(spark, data_dir).read(COUNTRIES.unrounded).drop("id", "processing_time")
 
 
 def stream_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +59,29 @@ def stream_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch received, how many countries qualified, and whether it was saved or why it was skipped."""
-    return _consume(spark, data_dir).status().drop("country_rows_saved", "stats_rows_saved", "error", "processing_time")
+    status = _consume(spark, data_dir).status()
+    return status.drop("country_rows_saved", "stats_rows_saved", "error", "fingerprint", "processing_time")
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store holds after the consumer was stopped between the two writes of a batch and resumed."""
-    # A topic too short for a second write is stopped in its first instead.
-    for finished_writes in (1, 0):
-        store, checkpoint = _new_store(spark)
-        if recovery.stop_and_resume(datasets.topic(data_dir), store, checkpoint, finished_writes):
-            break
+    store, checkpoint = _new_store(spark)
+    recovery.stop_and_resume(datasets.topic(data_dir), store, checkpoint)
     return recovery.countries_with_stated_sizes(ResultHistory(store))
 
 
+def stream_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer on top of the stored history, and read the two reports that it keeps current in the store."""
+    store, checkpoint = _new_store(spark)
+    store.append(COUNTRIES.stored, datasets.stored_clusters(spark, data_dir))
+    ResultHistory(store).publish_reports()
+    start_consumer(datasets.topic(data_dir), store, checkpoint).finish()
+    means = {name: f"cluster_{name}" for name in MEASURE_MEANS}
+    clusters = store.read_report("cluster_analysis").withColumnsRenamed(means)
+    history_rows = clusters.select(F.sum("country_count")).scalar().alias("history_rows")
+    return store.read_report("top_emitters_by_cluster").join(clusters, "cluster").select("*", history_rows)
+
+
 def live_trigger_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer on its 15-second clock until its status table accounts for every message of the topic."""
     topic, (store, checkpoint) = datasets.topic(data_dir), _new_store(spark)

@@ -39,6 +39,11 @@ def country_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.country_tiers(_complete_profiles(spark, data_dir))
 
 
+def borderline_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries lie almost as near to a second tier's centre as to their own."""
+    return tiers.borderline_countries(_complete_profiles(spark, data_dir))
+
+
 def tiers_with_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries change tier when GDP becomes a fourth feature."""
     return tiers.tiers_with_gdp(_complete_profiles(spark, data_dir))

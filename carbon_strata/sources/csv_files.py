@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from carbon_strata.functions.missing import column_named, present_value
 from carbon_strata.operators.csv_records import CsvLines, header_names
 from carbon_strata.session import materialize
-from carbon_strata.sources.folders import VersionedFolder, spread_for_parsing
+from carbon_strata.sources.folders import OutputFolder, VersionedFolder
 
 ROWS_PER_FILE = 2_000_000
 
@@ -32,8 +32,9 @@ def read_csv(spark: SparkSession, path: str) -> CsvLines:
     or, if it ends in ``.parquet``, a table of lines (line_id, file_name, line_no, line_text).
     """
     if path.rstrip("/").endswith(".parquet"):
-        return CsvLines.from_lines(spread_for_parsing(spark.read.parquet(path), path))
-    return _PlainFiles.open(spark, VersionedFolder(spark, path).current_paths() or [path])
+        return CsvLines.from_lines(spark.read.parquet(path))
+    output = OutputFolder(spark, path)
+    return _PlainFiles.open(spark, [output.pattern if output.names() else path])
 
 
 class _PlainFiles(CsvLines):
@@ -101,7 +102,7 @@ def quarantine_malformed(csv: CsvLines, path: str) -> str:
 
 @dataclass(frozen=True)
 class WrittenCsv:
-    """The files of one CSV write."""
+    """The CSV output in a folder."""
 
     spark: SparkSession
     path: str
@@ -110,11 +111,12 @@ class WrittenCsv:
     def read(self) -> DataFrame:
         """The rows as written. Empty cells, and only they, are null."""
         reader = self.spark.read.schema(self.schema).options(**_DIALECT)
-        return reader.csv(self.path, multiLine=True, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
+        files = OutputFolder(self.spark, self.path).pattern
+        return reader.csv(files, multiLine=True, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
 
     def size(self) -> DataFrame:
         """One row with the total ``bytes`` of the files, from their listing alone."""
-        files = self.spark.read.format("binaryFile").load(self.path)
+        files = self.spark.read.format("binaryFile").load(OutputFolder(self.spark, self.path).pattern)
         return files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
 
 
@@ -122,8 +124,9 @@ def write_csv(table: DataFrame, path: str) -> WrittenCsv:
     """Write a table as headered CSV files that replace the folder's earlier output."""
     cells = table.select(*[_cell(field).alias(field.name) for field in table.schema])
     writer = cells.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
-    written = VersionedFolder(table.sparkSession, path).replace(writer.csv)
-    return WrittenCsv(table.sparkSession, written, table.schema)
+    output = OutputFolder(table.sparkSession, path)
+    output.replace(writer.csv)
+    return WrittenCsv(table.sparkSession, output.path, table.schema)
 
 
 def _cell(field: StructField) -> Column:

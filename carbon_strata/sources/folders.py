@@ -1,19 +1,16 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes to them."""
 
-import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from carbon_strata.session import scratch_folder
 
-_VERSION_NAME = re.compile(r"\d{12}\.(full|delta)")
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_PARSING_TASK_BYTES = 256 * 1024
+_VERSION_NAME = re.compile(r"\d{12}\.(full|merged|delta)")
+SUPERSEDED = "_superseded"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _locate(spark, path)
@@ -50,47 +53,55 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared one for the length of the block, after which it is removed."""
-    path = scratch_folder(spark, purpose)
+    path, own = scratch_folder(spark, purpose), OwnFiles(spark)
     make_folder(spark, path)
+    own.paths.add(path)
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        own.remove(path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that a pattern with wildcards matches."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from ``path`` out over idle cores if the files are too small for Spark to split.
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not in use, creating the folders above it."""
+    file_system, location = _locate(spark, path)
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
 
-    A few compressed megabytes are one split but seconds of parsing. Larger input is left as it is.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(_data_file_sizes(spark, path), cores)) if exists(spark, path) else []
-    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-    tasks = min(cores, sum(sizes) // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
+class OwnFiles:
+    """The paths that this run has created. They are the only ones that the library ever deletes."""
 
-def _data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The sizes of the files that Spark would read, which leaves out writes still under way."""
-    file_system, location = _locate(spark, path)
-    for status in file_system.listStatus(location):
-        if status.getPath().getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from _data_file_sizes(spark, status.getPath().toString())
-        else:
-            yield status.getLen()
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.paths: set[str] = set()
+
+    def remove(self, path: str) -> None:
+        """Delete one of the ``paths``; any other is an error."""
+        self.paths.remove(path)
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
@@ -101,18 +112,55 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+class OutputFolder:
+    """A folder whose files any tool can read as they lie, and which each write replaces.
+
+    The library knows its own files by the start of their names, and touches no others. Those of an
+    earlier run are not deleted but kept under ``_superseded``, which readers skip.
+    """
+
+    _PREFIX = "strata-"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.pattern = f"{self.path}/{self._PREFIX}part-*"
+        self._own = OwnFiles(spark)
+
+    def names(self) -> list[str]:
+        """The files of the present output."""
+        return [name for name in entry_names(self.spark, self.path) if name.startswith(f"{self._PREFIX}part-")]
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Make what ``write`` puts at the path it is given the output. If it fails, the old output stays."""
+        attempt = uuid.uuid4().hex
+        staging = f"{self.path}/_staging-{attempt}"
+        write(staging)
+        self._own.paths.add(staging)
+        for name in self.names():
+            if f"{self.path}/{name}" in self._own.paths:
+                self._own.remove(f"{self.path}/{name}")
+            else:
+                move(self.spark, f"{self.path}/{name}", f"{self.path}/{SUPERSEDED}/{attempt}/{name}")
+        for name in entry_names(self.spark, staging):
+            if name.startswith("part-"):
+                move(self.spark, f"{staging}/{name}", f"{self.path}/{self._PREFIX}{name}")
+                self._own.paths.add(f"{self.path}/{self._PREFIX}{name}")
+        self._own.remove(staging)
+
+
 class VersionedFolder:
     """A folder in which each Spark write becomes a numbered subfolder, visible only once it is whole.
 
-    A ``full`` version replaces everything before it and a ``delta`` adds to it. So a failed job
-    leaves the previous content readable, and replacing output never deletes what others put
-    there. One writer at a time is assumed.
+    A ``full`` version replaces everything before it, a ``delta`` adds to it, and a ``merged`` one
+    replaces the deltas so far. So a failed job leaves the previous content readable, and replacing
+    output never deletes what others put there. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written_here: set[str] = set()
+        self._own = OwnFiles(spark)
 
     def current_paths(self) -> list[str]:
         """The subfolders that make up the present content: the last full version and all after it."""
@@ -127,38 +175,34 @@ class VersionedFolder:
         """Add what ``write`` puts at the path it is given. Repeating a ``version`` changes nothing."""
         self._publish(write, f"{self.next_version() if version is None else version:012d}.delta")
 
-    def replace(self, write: Callable[[str], None]) -> str:
+    def replace(self, write: Callable[[str], None], keep_base: bool = False) -> str:
         """Make what ``write`` puts at the path it is given the whole content, and return where it lies.
 
-        The content just replaced stays for readers still at it; older versions that this very
-        object wrote are removed, which keeps a long-running job's folder small.
+        With ``keep_base`` it replaces only what came after the last full version. The content just
+        replaced stays for readers still at it; older versions that this very object wrote are
+        removed, which keeps a long-running job's folder small.
         """
-        outdated = self._written_here - set(self._current_names())
-        path = self._publish(write, f"{self.next_version():012d}.full")
-        for name in outdated:
-            self._remove_own(name)
+        outdated = self._own.paths - set(self.current_paths())
+        path = self._publish(write, f"{self.next_version():012d}.{'merged' if keep_base else 'full'}")
+        for version in outdated:
+            self._own.remove(version)
         return path
 
     def _current_names(self) -> list[str]:
-        names = [name for name in entry_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
-        last_full = max((name for name in names if name.endswith(".full")), default="")
-        return [name for name in names if name >= last_full]
+        current = []
+        for name in filter(_VERSION_NAME.fullmatch, entry_names(self.spark, self.path)):
+            if not name.endswith(".delta"):
+                current = [base for base in current[:1] if base.endswith(".full") and name.endswith(".merged")]
+            current.append(name)
+        return current
 
     def _publish(self, write: Callable[[str], None], name: str) -> str:
-        staging, target = f"_staging-{uuid.uuid4().hex}", f"{self.path}/{name}"
-        write(f"{self.path}/{staging}")
-        self._written_here.add(staging)
+        staging, target = f"{self.path}/_staging-{uuid.uuid4().hex}", f"{self.path}/{name}"
+        write(staging)
         if exists(self.spark, target):
-            self._remove_own(staging)
-            return target
-        file_system, staged = _locate(self.spark, f"{self.path}/{staging}")
-        if not file_system.rename(staged, _locate(self.spark, target)[1]):
-            raise OSError(f"could not publish {target}")
-        self._written_here.remove(staging)
-        self._written_here.add(name)
+            self._own.paths.add(staging)
+            self._own.remove(staging)
+        else:
+            move(self.spark, staging, target)
+            self._own.paths.add(target)
         return target
-
-    def _remove_own(self, name: str) -> None:
-        self._written_here.remove(name)
-        file_system, location = _locate(self.spark, f"{self.path}/{name}")
-        file_system.delete(location, True)

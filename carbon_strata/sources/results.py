@@ -1,12 +1,14 @@
 """The history of clustering results in a store, safe against replays and half-finished writes.
 
-All rows of one write carry the same ``processing_time``. A batch's status row is written last and
-names that time, so readers see exactly one write per batch, and only once both tables hold it.
+The tables hold each batch once, for any reader. A batch is claimed for its source before anything of
+it is written, and its status row comes last. One that was claimed before is taken out of all tables
+before it is written again, so a write that broke off is repaired rather than doubled.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -23,8 +26,14 @@ from pyspark.sql.types import (
 
 from carbon_strata.functions.periods import timestamp_literal
 from carbon_strata.operators.conform import reject_reason
-from carbon_strata.operators.groups import latest_per_key, salted_join
-from carbon_strata.operators.history import last_write_times, register_views, standard_reports
+from carbon_strata.operators.history import (
+    add_totals,
+    analysis_from_totals,
+    cluster_totals,
+    leading_rows,
+    register_views,
+    top_emitters_by_cluster,
+)
 from carbon_strata.schemas import (
     COUNTRY_KEY,
     STORED_CLUSTER_STATS,
@@ -61,7 +70,7 @@ class ResultTables:
     @classmethod
     def named(cls, name: str, stored: StructType, key: tuple[str, ...]) -> "ResultTables":
         """The three tables that go with a stored schema."""
-        computed = {column.name: _computed_type(column) for column in stored if column.name != "id"}
+        computed = {column.name: _computed_type(column) for column in stored}
         lengths = {column: length for column, length in STORED_TEXT_LENGTHS.items() if column in stored.names}
         return cls(
             TableSpec(name, stored, key, lengths),
@@ -97,15 +106,45 @@ STATUS = TableSpec(
         country_rows_saved=LongType(),
         stats_rows_saved=LongType(),
         error=StringType(),
+        fingerprint=LongType(),
         processing_time=TimestampNTZType(),
     ),
     text_lengths={"status": 20},
 )
 
+CLAIMS = TableSpec("batch_claims", schema_of(batch_id=LongType(), source=StringType()))
+
+DIGEST = TableSpec(
+    "cluster_digest",
+    schema_of(
+        batch_id=LongType(),
+        cluster=IntegerType(),
+        label=StringType(),
+        countries=LongType(),
+        batch_countries=LongType(),
+        centre_co2=DoubleType(),
+        centre_co2_per_capita=DoubleType(),
+        centre_population=DoubleType(),
+        place=IntegerType(),
+        country=StringType(),
+        iso_code=StringType(),
+        avg_co2=DoubleType(),
+        avg_co2_per_capita=DoubleType(),
+        avg_gdp=DoubleType(),
+    ),
+)
+
+
+class BatchConflict(Exception):
+    """Writing a batch would displace results that came from other messages."""
+
 
 @dataclass(frozen=True)
 class BatchStatus:
-    """How many messages, rows and profiles of a batch got through each step, and how it ended."""
+    """How many messages, rows and profiles of a batch got through each step, and how it ended.
+
+    The ``fingerprint`` is a hash of the ids and payloads of its messages, whatever their order.
+    """
 
     batch_id: int
     messages: int = 0
@@ -120,6 +159,7 @@ class BatchStatus:
     country_rows_saved: int = 0
     stats_rows_saved: int = 0
     error: str | None = None
+    fingerprint: int = 0
 
 
 def write_results(store: Store, tables: ResultTables, rows: DataFrame, processing_time: datetime) -> dict[int, int]:
@@ -152,45 +192,94 @@ def write_results(store: Store, tables: ResultTables, rows: DataFrame, processin
 
 @dataclass(frozen=True)
 class ResultHistory:
-    """The finished batches in a store."""
+    """The batches in a store, be they analysed here or appended from elsewhere."""
 
     store: Store
 
+    def sort_out(self, batches: Sequence[BatchStatus], source: str) -> tuple[list[BatchStatus], set[int]]:
+        """Those of the batches that have to be written, and the ids among them that were begun before.
+
+        A batch is done if its very messages ended well. It may be written again if the same source has
+        more messages for it, or its write broke off or failed. Anything else is a :class:`BatchConflict`.
+        """
+        batch_ids = [batch.batch_id for batch in batches]
+        owners = dict(self.store.read(CLAIMS, batch_ids).collect())
+        ended = {status.batch_id: status for status in self.store.read(STATUS, list(owners)).collect()}
+        unclaimed = [batch_id for batch_id in batch_ids if batch_id not in owners]
+        if appended := self.store.read(COUNTRIES.stored, unclaimed).select("batch_id").first():
+            raise BatchConflict(f"batch {appended.batch_id} holds rows that were appended from elsewhere")
+        due = []
+        for batch in batches:
+            before, owner = ended.get(batch.batch_id), owners.get(batch.batch_id, source)
+            same_messages = before and (before.messages, before.fingerprint) == (batch.messages, batch.fingerprint)
+            if same_messages and before.status != FAILED:
+                continue
+            if owner != source or before and not same_messages and batch.messages <= before.messages:
+                raise BatchConflict(f"batch {batch.batch_id} holds the results of other messages, from {owner}")
+            due.append(batch)
+        return due, {batch.batch_id for batch in due} & set(owners)
+
+    def claim(self, batch_ids: Sequence[int], source: str) -> None:
+        """Record whose batches these are, before anything of them is written."""
+        if batch_ids:
+            claims = [{"batch_id": batch_id, "source": source} for batch_id in batch_ids]
+            self.store.append(CLAIMS, small_frame(self.store.spark, claims, CLAIMS.schema))
+
     def reopen(self, batch_ids: Sequence[int]) -> None:
-        """Prepare for writing these batches, whether or not they were written before."""
-        self.store.retire_batches([STATUS, *COUNTRIES.all, *STATISTICS.all], batch_ids)
+        """Take out whatever was written of these batches, their status first."""
+        self.store.retire_batches([STATUS, DIGEST, *COUNTRIES.all, *STATISTICS.all], batch_ids)
 
     def mark(self, statuses: Sequence[BatchStatus], processing_time: datetime) -> None:
-        """Record how batches ended, which makes their results of that time the ones that count."""
+        """Record how batches ended, once all tables hold them."""
         rows = [{**asdict(status), "processing_time": processing_time} for status in statuses]
-        self.store.append(STATUS, small_frame(self.store.spark, rows, STATUS.schema).coalesce(1))
+        self.store.append(STATUS, small_frame(self.store.spark, rows, STATUS.schema))
 
     def status(self) -> DataFrame:
-        """The latest status row of every batch."""
-        return latest_per_key(self.store.read(STATUS), ["batch_id"], ["processing_time"])
-
-    def last_batch_id(self) -> int | None:
-        """The greatest batch id with a status, if there is one."""
-        return self.store.read(STATUS).agg(F.max("batch_id")).first()[0]
+        """The status row of every batch that has ended."""
+        return self.store.read(STATUS)
 
-    def messages_done(self, batch_ids: Sequence[int]) -> dict[int, int]:
-        """For those of the batches that ended well, the number of messages that they covered."""
-        ended_well = self.status().where(F.col("batch_id").isin(list(batch_ids)) & (F.col("status") != FAILED))
-        return dict(ended_well.select("batch_id", "messages").collect())
-
-    def read(self, table: TableSpec) -> DataFrame:
-        """The rows of a result table that belong to the write that counts for their batch."""
-        marks = last_write_times(self.store.read(STATUS))
-        return salted_join(self.store.read(table), marks, WRITE_KEY, "left_semi", spread_by=table.key)
+    def read(self, table: TableSpec, batch_id: int | None = None) -> DataFrame:
+        """The rows of a result table, or just those of one batch."""
+        return self.store.read(table, None if batch_id is None else [batch_id])
 
     def publish_reports(self) -> None:
-        """Write the two reports into the store, so that dashboards need not scan the history for them."""
-        for name, report in standard_reports(self.read(COUNTRIES.stored)).items():
-            self.store.publish_report(name, materialize(report))
+        """Write the two reports into the store, from a scan of the whole history."""
+        CurrentReports(self.store).refresh()
 
     def register_views(self) -> None:
         """Offer the tables as they stand now, and the two report views, to the session's SQL by name."""
-        for table in (COUNTRIES.stored, STATISTICS.stored):
+        for table in (COUNTRIES.stored, STATISTICS.stored, DIGEST, STATUS):
             self.read(table).createOrReplaceTempView(table.name)
-        self.status().createOrReplaceTempView(STATUS.name)
         register_views(self.store.spark.table(COUNTRIES.stored.name))
+
+
+class CurrentReports:
+    """Keeps the two reports in a store up to date for its one writer, at the cost of the new batches alone.
+
+    It remembers each cluster's exact totals and leading rows, from which both reports follow.
+    """
+
+    def __init__(self, store: Store):
+        self.store = store
+        self._known: list[DataFrame] | None = None
+
+    def refresh(self, added: Sequence[int] | None = None) -> None:
+        """Publish the reports. Given the batches ``added`` since the last call, no others are read again."""
+        spark, is_increment = self.store.spark, self._known is not None and added is not None
+        if is_increment and not added:
+            return
+        rows = self.store.read(COUNTRIES.stored, added if is_increment else None)
+        totals = cluster_totals(rows)
+        if is_increment:
+            totals, rows = add_totals(self._known[0], totals), rows.union(self._known[1])
+
+        def held(summary: DataFrame) -> DataFrame:
+            return spark.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
+
+        summaries = [partial(held, totals), partial(held, leading_rows(rows).drop("place"))]
+        totals, leaders = self._known = run_concurrently(spark, summaries)
+        reports = {
+            "cluster_analysis": analysis_from_totals(totals),
+            "top_emitters_by_cluster": top_emitters_by_cluster(leaders),
+        }
+        run_concurrently(spark, [partial(self.store.publish_report, *report) for report in reports.items()])

@@ -1,23 +1,26 @@
-"""Places that hold named, append-only result tables: a folder of Parquet, or a SQL database."""
+"""Places that hold named result tables by batch: a folder of Parquet, or a SQL database."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carbon_strata.session import small_frame
-from carbon_strata.sources.folders import exists
-from carbon_strata.sources.tables import ParquetTable, read_parquet
+from carbon_strata.session import materialize, small_frame
+from carbon_strata.sources.folders import SUPERSEDED, OutputFolder, exists, move
 
 log = logging.getLogger(__name__)
 
+# The error conditions under which Spark reports a table that exists already.
+_TABLE_EXISTS = ("TABLE_OR_VIEW_ALREADY_EXISTS", "_LEGACY_ERROR_TEMP_1288")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -38,41 +41,62 @@ class Store(Protocol):
 
     spark: SparkSession
 
-    def append(self, table: TableSpec, rows: DataFrame) -> None:
-        """Add rows, leaving earlier ones alone."""
+    def append(self, table: TableSpec, rows: DataFrame) -> int:
+        """Add rows, leaving earlier ones alone, and return their number."""
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """All rows of a table."""
+    def read(self, table: TableSpec, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """All rows of a table, or those of a few batches without reading the others."""
 
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
-        """Take note that these batches are about to be written anew."""
+        """Take these batches out of the tables, in the tables' order, so that they can be written anew."""
 
     def publish_report(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole of a small table for dashboards."""
 
+    def read_report(self, name: str) -> DataFrame:
+        """A report as last published."""
+
 
 @dataclass
 class FolderStore:
-    """One Parquet folder per table under ``path``."""
+    """One Parquet folder per table under ``path``, partitioned by ``batch_id``. Any Parquet reader can use them."""
 
     spark: SparkSession
     path: str
+    _reports: dict[str, OutputFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def append(self, table: TableSpec, rows: DataFrame) -> None:
-        """Add Parquet files to the table's folder."""
-        table.typed(rows).write.mode("append").parquet(f"{self.path}/{table.name}")
+    def append(self, table: TableSpec, rows: DataFrame) -> int:
+        """Add Parquet files: one for each small batch, and several, from as many tasks, for a large one."""
+        written = Observation()
+        by_batch = table.typed(rows).hint("rebalance", "batch_id").observe(written, F.count("*").alias("rows"))
+        by_batch.write.mode("append").partitionBy("batch_id").parquet(f"{self.path}/{table.name}")
+        return written.get["rows"]
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """Read the table's folder, if there is one yet."""
+    def read(self, table: TableSpec, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """Read the table's folder, if there is one yet. Of named batches, no other partition is even listed."""
         folder = f"{self.path}/{table.name}"
-        return read_parquet(self.spark, [folder] if exists(self.spark, folder) else [], table.schema)
+        wanted = [folder] if batch_ids is None else [f"{folder}/batch_id={batch_id}" for batch_id in set(batch_ids)]
+        found = [path for path in wanted if exists(self.spark, path)] if exists(self.spark, folder) else []
+        if not found:
+            return small_frame(self.spark, [], table.schema)
+        rows = self.spark.read.schema(table.schema).option("basePath", folder).parquet(*found)
+        return _of_batches(rows, batch_ids).select(*table.schema.names)
 
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
-        """Files are never changed; the status table tells readers which write of a batch counts."""
+        """Nothing is deleted: the batches' partitions are kept under ``_superseded`` beside the tables."""
+        archive = f"{self.path}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        for partition in (f"{table.name}/batch_id={batch_id}" for table in tables for batch_id in batch_ids):
+            if exists(self.spark, f"{self.path}/{partition}"):
+                move(self.spark, f"{self.path}/{partition}", f"{archive}/{partition}")
 
     def publish_report(self, name: str, rows: DataFrame) -> None:
-        """Write the next version of the report's folder."""
-        ParquetTable(self.spark, f"{self.path}/{name}", rows.schema).replace(rows)
+        """Replace the one file in the report's folder."""
+        folder = self._reports.setdefault(name, OutputFolder(self.spark, f"{self.path}/{name}"))
+        folder.replace(rows.coalesce(1).write.parquet)
+
+    def read_report(self, name: str) -> DataFrame:
+        """Read the report's folder."""
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
 
 @dataclass
@@ -83,49 +107,88 @@ class JdbcStore:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
+    _existing: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def append(self, table: TableSpec, rows: DataFrame) -> None:
-        """Insert rows over at most ``max_connections`` connections."""
-        writer = table.typed(rows).write.format("jdbc").options(**self._options(table.name))
-        if table.text_lengths:
-            types = ", ".join(f"{name} VARCHAR({length})" for name, length in table.text_lengths.items())
-            writer = writer.option("createTableColumnTypes", types)
-        writer.mode("append").save()
+    def append(self, table: TableSpec, rows: DataFrame) -> int:
+        """Insert rows over at most ``max_connections`` connections.
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """Read a table in parallel, by ranges of ``batch_id``."""
+        They are computed first, by all executors, so a row that does not fit fails before any is inserted.
+        """
+        ready = materialize(table.typed(rows))
         self._create(table)
-        reader = self.spark.read.format("jdbc").options(**self._options(table.name))
-        lowest, highest = reader.load().agg(F.min("batch_id"), F.max("batch_id")).first()
-        if lowest is not None:
-            reader = reader.options(partitionColumn="batch_id", lowerBound=lowest, upperBound=highest)
-        return table.typed(reader.load())
+        self._insert(table, ready)
+        return ready.count()
+
+    def read(self, table: TableSpec, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """Read in parallel by remainders of ``id``, which also divides one large batch. The database picks batches."""
+        self._create(table)
+        column = self._quoted("id" if "id" in table.schema.names else "batch_id")
+        parts = [f"ABS(MOD(COALESCE({column}, 0), {self.max_connections})) = {n}" for n in range(self.max_connections)]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=parts, properties=self._options(table.name))
+        return table.typed(_of_batches(rows, batch_ids))
 
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
-        """Delete the rows of these batches, so that dashboards on the plain tables see each batch once."""
+        """Delete the rows of these batches from all the tables in one transaction."""
+        if not batch_ids:
+            return
         for table in tables:
             self._create(table)
-        jvm = self.spark._jvm
-        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("batch_id")
-        listed = ", ".join(str(int(batch_id)) for batch_id in batch_ids)
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.options))
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            for table in tables:
-                connection.createStatement().executeUpdate(f"DELETE FROM {table.name} WHERE {column} IN ({listed})")
+        chosen = f"{self._quoted('batch_id')} IN ({', '.join(str(int(batch_id)) for batch_id in batch_ids)})"
+        self._execute(f"DELETE FROM {table.name} WHERE {chosen}" for table in tables)
 
     def publish_report(self, name: str, rows: DataFrame) -> None:
         """Empty and refill the report's table, which keeps the rights granted on it."""
         rows.write.format("jdbc").options(truncate=True, **self._options(name)).mode("overwrite").save()
 
+    def read_report(self, name: str) -> DataFrame:
+        """Read the report's table."""
+        return self.spark.read.format("jdbc").options(**self._options(name)).load()
+
+    def _insert(self, table: TableSpec, rows: DataFrame, mode: str = "append") -> None:
+        writer = table.typed(rows).write.format("jdbc").options(**self._options(table.name))
+        if table.text_lengths:
+            types = ", ".join(f"{name} VARCHAR({length})" for name, length in table.text_lengths.items())
+            writer = writer.option("createTableColumnTypes", types)
+        writer.mode(mode).save()
+
     def _create(self, table: TableSpec) -> None:
-        self.append(table, small_frame(self.spark, [], table.schema))
+        """Create a table that is absent, with an index on ``batch_id``."""
+        if table.name in self._existing:
+            return
+        try:
+            self._insert(table, small_frame(self.spark, [], table.schema), mode="errorifexists")
+        except PySparkException as error:
+            if error.getCondition() not in _TABLE_EXISTS:
+                raise
+        else:
+            self._execute([f"CREATE INDEX {table.name}_batch ON {table.name} ({self._quoted('batch_id')})"])
+        self._existing.add(table.name)
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def _options(self, table_name: str) -> dict[str, str]:
         defaults = {"numPartitions": str(self.max_connections), "preferTimestampNTZ": "true"}
         return {**defaults, **self.options, "url": self.url, "dbtable": table_name}
 
 
+def _of_batches(rows: DataFrame, batch_ids: Sequence[int] | None) -> DataFrame:
+    return rows if batch_ids is None else rows.where(F.col("batch_id").isin(list(batch_ids)))
+
+
 @dataclass(frozen=True)
 class AppendReceipt:
     """What became of one append: the rows saved, or the error that stopped it."""
@@ -143,8 +206,7 @@ class AppendReceipt:
 def append_with_receipt(store: Store, table: TableSpec, rows: DataFrame) -> AppendReceipt:
     """Append rows and report their number, or report the failure instead of raising it."""
     try:
-        count = rows.count()
-        store.append(table, rows)
+        count = store.append(table, rows)
     except (PySparkException, Py4JJavaError) as error:
         log.error("could not append to %s: %s", table.name, error)
         return AppendReceipt(table.name, None, error)

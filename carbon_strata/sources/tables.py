@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from carbon_strata.functions.missing import column_named
-from carbon_strata.operators.groups import latest_per_key, salted_join
-from carbon_strata.operators.history import last_write_times, latest_writes
-from carbon_strata.schemas import COUNTRY_KEY, STORED_CLUSTERS, WRITE_KEY
+from carbon_strata.operators.groups import latest_per_key
 from carbon_strata.session import small_frame
-from carbon_strata.sources.folders import VersionedFolder
+from carbon_strata.sources.folders import VersionedFolder, total_bytes
+
+# A keyed table is rewritten once its increments have grown to this share of the rest.
+FOLD_AT_SHARE = 0.25
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -34,9 +35,9 @@ class ParquetTable:
         """Add rows. A stream passes its trigger number as ``version``, so that a repeat adds nothing."""
         self.folder.add(self._writer(rows), version)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self.folder.replace(self._writer(rows))
+    def replace(self, rows: DataFrame, keep_base: bool = False) -> None:
+        """Make these rows the whole table, or with ``keep_base`` all that was appended since it was last replaced."""
+        self.folder.replace(self._writer(rows), keep_base)
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
         return rows.select(*map(column_named, self.schema.names)).write.parquet
@@ -45,8 +46,9 @@ class ParquetTable:
 class KeyedTable:
     """A table with one row per key, where an upsert costs as much as its own rows, not the table.
 
-    Increments are stored as they come and merged on reading; once ``max_increments`` have piled up
-    they are folded into one. The row with the greatest ``order`` wins, then the later upsert.
+    Increments are stored as they come and merged on reading. Once ``max_increments`` have piled up
+    they are folded into one, and into the rest only if they are a fair share of it. The row with the
+    greatest ``order`` wins, then the later upsert. Files are sorted by key, so a filter skips most of them.
     """
 
     def __init__(
@@ -63,10 +65,12 @@ class KeyedTable:
         self.order = order
         self.max_increments = max_increments
 
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The winning row of every key, or of those that the condition ``only`` on the keys selects."""
         paths = self._stored.folder.current_paths()
         rows = read_parquet(self._stored.folder.spark, paths, self._stored.schema)
+        if only is not None:
+            rows = rows.where(only)
         if len(paths) > 1:
             rows = latest_per_key(rows, self.keys, [*self.order, "_version"])
         return rows.drop("_version")
@@ -76,7 +80,15 @@ class KeyedTable:
         if self.order:
             rows = latest_per_key(rows, self.keys, self.order)
         self._stored.append(self._versioned(rows))
-        if len(self._stored.folder.current_paths()) > self.max_increments:
+        spark, (base, *increments) = self._stored.folder.spark, self._stored.folder.current_paths()
+        if len(increments) < self.max_increments:
+            return
+        added = sum(total_bytes(spark, path) for path in increments)
+        if base.endswith(".full") and added < FOLD_AT_SHARE * total_bytes(spark, base):
+            recent = read_parquet(spark, increments, self._stored.schema)
+            winners = latest_per_key(recent, self.keys, [*self.order, "_version"])
+            self._stored.replace(self._versioned(winners), keep_base=True)
+        else:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
@@ -84,28 +96,5 @@ class KeyedTable:
         self._stored.replace(self._versioned(rows))
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_version", F.lit(self._stored.folder.next_version()).cast("long"))
-
-
-class BatchTable:
-    """Stored country rows keyed by batch: a later write of a batch stands in for all its earlier rows."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._stored = ParquetTable(spark, path, STORED_CLUSTERS)
-
-    def read(self) -> DataFrame:
-        """The rows of the latest write of every batch."""
-        return latest_writes(self._stored.read())
-
-    def apply(self, rows: DataFrame, writes: DataFrame | None = None) -> None:
-        """Store those writes in ``rows`` that are later than what is held for their batch.
-
-        ``writes`` narrows the choice to the batch ids and times that it lists. Within a write, a
-        repeated country keeps the row with the greatest id.
-        """
-        offered = last_write_times(rows if writes is None else writes)
-        held = last_write_times(self._stored.read()).withColumnRenamed("processing_time", "held_time")
-        is_later = F.col("held_time").isNull() | (F.col("processing_time") > F.col("held_time"))
-        later = offered.join(held, "batch_id", "left").where(is_later).select(*WRITE_KEY)
-        accepted = salted_join(rows, later, WRITE_KEY, "left_semi", spread_by=["id"])
-        self._stored.append(latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]))
+        version = F.lit(self._stored.folder.next_version()).cast("long")
+        return rows.withColumn("_version", version).sortWithinPartitions(*self.keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.functions.periods import instant_in_utc, timestamp_literal, utc_now
 from carbon_strata.schemas import MESSAGE
-from carbon_strata.sources.folders import VersionedFolder, exists, is_file, spread_for_parsing
+from carbon_strata.sources.folders import VersionedFolder, exists, is_file, qualified
 
 _OFFSET_BITS = 47
 
@@ -30,6 +30,9 @@ class Topic(Protocol):
     def backlog(self, spark: SparkSession) -> DataFrame:
         """All messages held right now."""
 
+    def address(self, spark: SparkSession) -> str:
+        """What tells this topic from others."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -62,11 +65,15 @@ class FolderTopic:
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = self.path.rpartition("/")
         files = f"{folder}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
-        return spread_for_parsing(reader.options(**self.options).parquet(files), self.path)
+        return reader.options(**self.options).parquet(files)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """Read the whole log."""
-        return spread_for_parsing(_read_log(spark, self.path), self.path)
+        return _read_log(spark, self.path)
+
+    def address(self, spark: SparkSession) -> str:
+        """The log's full path."""
+        return qualified(spark, self.path)
 
     def _last_id(self, spark: SparkSession) -> int:
         """The greatest id held. The whole log is read for it only if the last publication does not tell."""
@@ -104,6 +111,10 @@ class KafkaTopic:
         """Read the topic from its earliest to its latest offsets."""
         return from_kafka_records(spark.read.format("kafka").options(**self._read_options(spark)).load())
 
+    def address(self, spark: SparkSession) -> str:
+        """The topic's name. The list of brokers is left out, since it may change."""
+        return f"kafka:{self.name}"
+
     def _read_options(self, spark: SparkSession) -> dict[str, str]:
         # A topic with few partitions is still read, and so decoded, by a task per core.
         cores = spark.sparkContext.defaultParallelism

@@ -1,45 +1,63 @@
 """Reassembling 15-second batches from however the stream happened to be cut into triggers."""
 
+import json
+import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carbon_strata.sources.folders import entry_names, exists, make_folder, matching_paths
+from carbon_strata.functions.periods import BATCH_SECONDS
+from carbon_strata.sources.folders import OwnFiles, VersionedFolder, entry_names, read_bytes, write_bytes
 from carbon_strata.sources.tables import read_parquet
+from carbon_strata.streaming.sinks import StreamJob, start
 
 # A backlog is worked off in groups of this many batches, which bounds the models held at a time.
 BATCHES_PER_WRITE = 16
 
 
 class BatchBuffer:
-    """Rows kept by ``batch_id``, so that a batch spread over several triggers can be read as a whole.
+    """Rows kept by ``batch_id``, and a durable list of the batches that are ``pending``: changed but not handled.
 
     It belongs to one checkpoint, because it tells a repeated trigger from a new one by its number.
+    With ``keep_batches``, the rows that this run kept go once a batch so many later is handled, and a
+    row that comes later still is an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep_batches: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keep_batches = keep_batches
+        self._log = VersionedFolder(spark, f"{path}/_progress")
+        self._own = OwnFiles(spark)
+        saved = [json.loads(read_bytes(spark, f"{version}/state.json")) for version in self._log.current_paths()]
+        self._state = saved[0] if saved else {"trigger": -1, "touched": [], "pending": [], "expired": None}
+
+    @property
+    def pending(self) -> list[int]:
+        """The batches that have gained rows since they were last handled, in ascending order."""
+        return self._state["pending"]
 
     def add(self, rows: DataFrame, trigger: int) -> list[int]:
         """Keep the rows of a trigger, and return the batches that they belong to in ascending order.
 
         If the trigger is a repeat of one that got this far, its rows are not computed again.
         """
-        kept_mark = f"{self.path}/_kept/{trigger}"
-        if exists(self.spark, kept_mark):
-            attempts = matching_paths(self.spark, f"{self.path}/batch=*/attempt={trigger}_*")
-            return sorted({int(path.split("/")[-2].removeprefix("batch=")) for path in attempts})
-        seen = Observation()
-        observed = rows.observe(seen, F.collect_set("batch_id").alias("batches"))
-        labelled = observed.withColumns({"batch": F.col("batch_id"), "attempt": F.lit(f"{trigger}_{time.time_ns()}")})
-        labelled.write.mode("append").partitionBy("batch", "attempt").parquet(self.path)
-        make_folder(self.spark, kept_mark)
-        return sorted(seen.get["batches"])
+        if trigger != self._state["trigger"]:
+            seen, attempt = Observation(), f"{trigger}_{time.time_ns()}"
+            observed = rows.observe(seen, F.collect_set("batch_id").alias("batches"))
+            labelled = observed.withColumns({"batch": F.col("batch_id"), "attempt": F.lit(attempt)})
+            labelled.write.mode("append").partitionBy("batch", "attempt").parquet(self.path)
+            touched, expired = sorted(seen.get["batches"]), self._state["expired"]
+            if touched and expired is not None and touched[0] <= expired:
+                raise ValueError(f"rows came for batch {touched[0]}, but those up to batch {expired} have expired")
+            if self.keep_batches is not None:
+                self._own.paths.update(f"{self.path}/batch={batch_id}/attempt={attempt}" for batch_id in touched)
+            self._save(trigger=trigger, touched=touched, pending=sorted({*self.pending, *touched}))
+        return self._state["touched"]
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """All rows of these batches so far. Of a trigger that broke off, only the last attempt counts."""
@@ -50,6 +68,59 @@ class BatchBuffer:
             paths += [f"{folder}/{name}" for name in last_attempts.values()]
         return read_parquet(self.spark, paths, self.schema).select(*self.schema.names)
 
+    def mark_handled(self, batch_ids: Sequence[int]) -> None:
+        """Take batches off the pending list."""
+        pending = sorted(set(self.pending) - set(batch_ids))
+        if self.keep_batches is None:
+            self._save(pending=pending)
+            return
+        expired = min([max(batch_ids) - self.keep_batches, *(first - 1 for first in pending[:1])])
+        if self._state["expired"] is not None:
+            expired = max(expired, self._state["expired"])
+        self._save(pending=pending, expired=expired)
+        for path in [path for path in self._own.paths if int(path.split("/")[-2].removeprefix("batch=")) <= expired]:
+            self._own.remove(path)
+
+    def _save(self, **changes) -> None:
+        state = {**self._state, **changes}
+        self._log.replace(lambda folder: write_bytes(self.spark, f"{folder}/state.json", json.dumps(state).encode()))
+        self._state = state
+
+
+def start_by_batch(
+    rows: DataFrame,
+    buffer: BatchBuffer,
+    handle: Callable[[list[int]], None],
+    read: Callable[[], DataFrame],
+    checkpoint: str,
+    interval: str | None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda arrived: arrived,
+) -> StreamJob:
+    """Buffer what ``reduce`` makes of each trigger, and ``handle`` every batch once, when it is whole.
+
+    Without an ``interval`` that is after the last trigger. Live, it is when the batch's window has
+    closed and a trigger has brought nothing more for it. Only rows that come later still have a batch
+    handled again. ``handle`` must bear being repeated, as it is if the job dies just after it.
+    """
+    busy = threading.Lock()
+
+    def handle_whole_batches(growing: Sequence[int] = ()) -> bool:
+        still_open = {*growing, int(time.time()) // BATCH_SECONDS} if interval else set()
+        with busy:
+            if whole := [batch_id for batch_id in buffer.pending if batch_id not in still_open]:
+                handle(whole)
+                buffer.mark_handled(whole)
+        return bool(whole)
+
+    def on_trigger(arrived: DataFrame, trigger: int) -> None:
+        with busy:
+            touched = buffer.add(reduce(arrived), trigger)
+        if interval:
+            handle_whole_batches(growing=touched)
+
+    query = start(rows.sparkSession, rows.writeStream.foreachBatch(on_trigger), checkpoint, interval)
+    return StreamJob(query, read, handle_whole_batches)
+
 
 def in_groups(batch_ids: Sequence[int], size: int) -> Iterator[Sequence[int]]:
     """The batch ids in consecutive groups of at most ``size``."""

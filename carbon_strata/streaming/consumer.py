@@ -1,6 +1,6 @@
 """The main streaming job: cluster the countries of every 15-second batch and add them to the history."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
 from carbon_strata.functions.periods import BATCH_SECONDS
 from carbon_strata.jobs.analysis import DEFAULT_ANALYSIS, AnalysisSettings, BatchAnalysis, message_totals
@@ -8,8 +8,8 @@ from carbon_strata.operators.messages import with_batch_id
 from carbon_strata.sources.results import ResultHistory
 from carbon_strata.sources.stores import Store
 from carbon_strata.sources.topics import Topic
-from carbon_strata.streaming.buffer import BATCHES_PER_WRITE, BatchBuffer, in_groups
-from carbon_strata.streaming.sinks import StreamJob, start
+from carbon_strata.streaming.buffer import BATCHES_PER_WRITE, BatchBuffer, in_groups, start_by_batch
+from carbon_strata.streaming.sinks import StreamJob
 
 LIVE_INTERVAL = f"{BATCH_SECONDS} seconds"
 
@@ -21,24 +21,25 @@ def start_consumer(
     settings: AnalysisSettings = DEFAULT_ANALYSIS,
     interval: str | None = None,
     batches_per_write: int = BATCHES_PER_WRITE,
+    keep_batches: int | None = None,
 ) -> StreamJob:
     """Consume a topic from its start, or from the checkpoint; the job's table is the batch status.
 
     A message belongs to the batch of its arrival time, not to the trigger that happens to read it.
     So results are the same live, after an outage and in a replay, and batch ids are never reused.
-    A batch that gains messages in a later trigger is analysed anew and replaces its earlier result;
-    one whose messages are all done already, even under another checkpoint, is left alone.
+    Triggers only buffer sums; each batch is fitted and stored once, when it is whole, and the store's
+    reports follow. A batch that gains late messages replaces its earlier result, and one whose very
+    messages are done already, even under another checkpoint, is left alone. ``keep_batches`` bounds
+    how late a message may be, and so the buffer. Wait for the job with ``finish`` or ``stop_when``.
     """
     history = ResultHistory(store)
-    analysis = BatchAnalysis(history, settings)
-    messages = with_batch_id(topic.subscribe(store.spark)).select("batch_id", "payload")
-    buffer = BatchBuffer(store.spark, f"{checkpoint}/batch_totals", message_totals(messages).schema)
-    last_stored = history.last_batch_id()
-
-    def on_trigger(arrived: DataFrame, trigger: int) -> None:
-        for batch_ids in in_groups(buffer.add(message_totals(arrived, settings.rules), trigger), batches_per_write):
-            may_be_done = last_stored is not None and batch_ids[0] <= last_stored
-            analysis.run(buffer.read(batch_ids), history.messages_done(batch_ids) if may_be_done else None)
-
-    query = start(store.spark, messages.writeStream.foreachBatch(on_trigger), checkpoint, interval)
-    return StreamJob(query, history.status)
+    analysis = BatchAnalysis(history, topic.address(store.spark), settings)
+    messages = with_batch_id(topic.subscribe(store.spark)).select("batch_id", "message_id", "payload")
+    totals_of = partial(message_totals, rules=settings.rules)
+    buffer = BatchBuffer(store.spark, f"{checkpoint}/batch_totals", totals_of(messages).schema, keep_batches)
+
+    def analyse(whole: list[int]) -> None:
+        for batch_ids in in_groups(whole, batches_per_write):
+            analysis.run(buffer.read(batch_ids))
+
+    return start_by_batch(messages, buffer, analyse, history.status, checkpoint, interval, totals_of)

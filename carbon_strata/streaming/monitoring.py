@@ -1,11 +1,11 @@
 """Watching the traffic itself: volume and lateness over time, and the passes of each producer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbon_strata.functions.periods import BATCH_SECONDS, seconds_between
+from carbon_strata.functions.periods import BATCH_SECONDS, batch_of, seconds_between
 from carbon_strata.operators.messages import json_decode_rows
-from carbon_strata.streaming.sinks import StreamJob, replace_table, upsert_into_table
+from carbon_strata.streaming.sinks import StreamJob, upsert_into_table
 
 # A producer rests this long between two passes over its data.
 PAUSE_SECONDS = 10
@@ -34,15 +34,22 @@ def start_producer_sessions(
 ) -> StreamJob:
     """Keep each producer's sessions: stretches of arrivals with no gap longer than the pause.
 
-    A message read late can still join two sessions into one, so the table is replaced as a whole.
+    No gap within a slot as long as the pause ends a session. So the stream keeps a row per producer
+    and slot, a trigger writes only the slots that it touched, and reading stitches them together. A
+    message read late can thus still join two sessions into one.
     """
-    arrivals = json_decode_rows(messages, ["year"]).select("producer", "arrived_at", "year")
-    session = F.session_window("arrived_at", f"{pause_seconds} seconds")
-    sessions = arrivals.groupBy("producer", session).agg(
-        F.min("arrived_at").alias("first_at"),
-        F.max("arrived_at").alias("last_at"),
-        F.count("*").alias("messages"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
+    arrivals = json_decode_rows(messages, ["year"]).selectExpr(
+        "producer", "arrived_at first_at", "arrived_at last_at", "1 messages", "year min_year", "year max_year"
     )
-    return replace_table(sessions.drop("session_window"), folder, interval)
+    merges = {"first_at": F.min, "last_at": F.max, "messages": F.sum, "min_year": F.min, "max_year": F.max}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    slots = arrivals.groupBy("producer", batch_of(F.col("first_at"), pause_seconds).alias("slot")).agg(*merged)
+    job = upsert_into_table(slots, ["producer", "slot"], folder, interval)
+
+    def sessions() -> DataFrame:
+        in_time = Window.partitionBy("producer").orderBy("slot")
+        gaps = job.read().withColumn("gap", seconds_between(F.lag("last_at").over(in_time), F.col("first_at")))
+        numbered = gaps.withColumn("session", F.count_if(F.col("gap") > pause_seconds).over(in_time))
+        return numbered.groupBy("producer", "session").agg(*merged).drop("session")
+
+    return StreamJob(job.query, sessions)

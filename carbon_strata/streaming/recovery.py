@@ -1,6 +1,7 @@
 """A recovery drill: stop the consumer at its most delicate moment, resume it, and see what the store holds."""
 
-from pyspark.errors import StreamingQueryException
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 
 from carbon_strata.jobs.analysis import JobStopped
@@ -16,40 +17,29 @@ class StoppingStore:
     """A store that lets some writes finish, then stops the job between country rows and statistics."""
 
     def __init__(self, store: Store, finished_writes: int):
-        self.stopped = False
         self._store = store
         self._writes_left = finished_writes
 
-    def append(self, table: TableSpec, rows: DataFrame) -> None:
+    def append(self, table: TableSpec, rows: DataFrame) -> int:
         """Append to the real store, unless it is time to stop."""
         if table in STATISTICS.all and self._writes_left <= 0:
-            self.stopped = True
             raise JobStopped("recovery drill")
-        self._store.append(table, rows)
-        if table == STATUS:
-            self._writes_left -= 1
+        self._writes_left -= table == STATUS
+        return self._store.append(table, rows)
 
     def __getattr__(self, name: str):
         return getattr(self._store, name)
 
 
-def stop_and_resume(
-    topic: Topic, store: Store, checkpoint: str, finished_writes: int = 1, batches_per_write: int = 8
-) -> bool:
-    """Consume the topic, stopping once after the country rows of a write; then restart twice.
+def stop_and_resume(topic: Topic, store: Store, checkpoint: str) -> None:
+    """Consume the topic, stopping at the first statistics that are to be written; then restart twice.
 
     The first restart repairs that write and goes on, and the second must find nothing left to do.
-    Returns whether the topic was long enough for the stop to happen.
     """
-    stopping = StoppingStore(store, finished_writes)
-    try:
-        start_consumer(topic, stopping, checkpoint, batches_per_write=batches_per_write).finish()
-    except StreamingQueryException:
-        if not stopping.stopped:
-            raise
+    with suppress(JobStopped):
+        start_consumer(topic, StoppingStore(store, finished_writes=0), checkpoint).finish()
     for _ in range(2):
         start_consumer(topic, store, checkpoint).finish()
-    return stopping.stopped
 
 
 def countries_with_stated_sizes(history: ResultHistory) -> DataFrame:

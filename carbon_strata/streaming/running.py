@@ -1,6 +1,6 @@
 """Figures over everything that the stream has carried so far, independent of batch timing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -18,8 +18,11 @@ from carbon_strata.operators.profiles import (
 )
 from carbon_strata.operators.tiers import kmeans_cluster
 from carbon_strata.schemas import COUNTRY_KEY
+from carbon_strata.sources.tables import KeyedTable
 from carbon_strata.streaming.ingest import current_messages
-from carbon_strata.streaming.sinks import StreamJob, replace_table, upsert_into_table
+from carbon_strata.streaming.sinks import StreamJob, replace_table, start, upsert_into_table
+
+COUNTRY_BUCKETS = 1024
 
 
 def start_cumulative_profiles(
@@ -48,17 +51,36 @@ def start_cumulative_clustering(
 def start_yearly_totals(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep yearly CO2 totals and coverage over the current message of every country and year.
 
-    The totals are summed afresh from the state, where it lies, after each trigger. Subtracting
-    withdrawn figures instead would let floating-point error pile up for as long as the job runs.
+    Countries fall into buckets. A trigger stores the country-years that it changed, sums up afresh just
+    their buckets and years, and rewrites just those years. Subtracting withdrawn figures instead would
+    let floating-point error pile up for as long as the job runs.
     """
+    spark, cell = messages.sparkSession, ["bucket", "year"]
+    bucket = F.pmod(F.hash(*COUNTRY_KEY), F.lit(COUNTRY_BUCKETS)).alias("bucket")
+    figures = [finite_or_null(F.col(name)).alias(name) for name in ("co2", "gdp")]
+    updates = current_messages(messages, ("gdp", "co2")).select(bucket, "year", *COUNTRY_KEY, *figures)
 
-    def yearly(current: DataFrame) -> DataFrame:
-        co2, gdp = finite_or_null(F.col("co2")), finite_or_null(F.col("gdp"))
-        return current.groupBy("year").agg(
+    def by_cell(current: DataFrame) -> DataFrame:
+        return current.groupBy(*cell).agg(
             F.count("*").alias("countries"),
-            F.count(co2).alias("known_co2"),
-            F.count(gdp).alias("known_gdp"),
-            F.sum(co2).alias("total_co2"),
+            F.count("co2").alias("known_co2"),
+            F.count("gdp").alias("known_gdp"),
+            F.sum("co2").alias("total_co2"),
         )
 
-    return replace_table(current_messages(messages, ("gdp", "co2")), folder, interval, yearly)
+    def by_year(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("year").agg(*[F.sum(name).alias(name) for name in sums.drop(*cell).columns])
+
+    country_years = KeyedTable(spark, f"{folder}/country_years", updates.schema, [*cell, *COUNTRY_KEY])
+    cells = KeyedTable(spark, f"{folder}/buckets", by_cell(updates).schema, cell[::-1])
+    years = KeyedTable(spark, f"{folder}/table", by_year(by_cell(updates)).schema, ["year"])
+
+    def on_trigger(changed: DataFrame, _: int) -> None:
+        touched = Observation()
+        country_years.upsert(changed.observe(touched, *[F.collect_set(name).alias(name) for name in cell]))
+        in_buckets, in_years = (F.col(name).isin(list(touched.get[name])) for name in cell)
+        cells.upsert(by_cell(country_years.read(in_buckets & in_years)))
+        years.upsert(by_year(cells.read(in_years)))
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(on_trigger)
+    return StreamJob(start(spark, writer, f"{folder}/checkpoint", interval), years.read)

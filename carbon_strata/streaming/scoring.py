@@ -14,8 +14,8 @@ from carbon_strata.schemas import schema_of
 from carbon_strata.session import small_frame
 from carbon_strata.sources.models import load_model, save_model
 from carbon_strata.sources.tables import KeyedTable
-from carbon_strata.streaming.buffer import BATCHES_PER_WRITE, BatchBuffer, in_groups
-from carbon_strata.streaming.sinks import StreamJob, append_to_table, start
+from carbon_strata.streaming.buffer import BATCHES_PER_WRITE, BatchBuffer, in_groups, start_by_batch
+from carbon_strata.streaming.sinks import StreamJob, append_to_table
 
 
 def _measures_of(model: TierModel) -> list[str]:
@@ -52,21 +52,25 @@ class CentreTable:
             **dict.fromkeys(self._axes, DoubleType()),
         )
         self._table = KeyedTable(spark, path, self._schema, ["batch_id", "cluster"])
+        self._last: tuple[int, TierModel] | None = None
 
     def read(self) -> DataFrame:
         """One row per batch and cluster."""
         return self._table.read()
 
-    def batches_from(self, batch_id: int) -> set[int]:
-        """The stored batches from this one on."""
-        return set(self.read().where(F.col("batch_id") >= batch_id).agg(F.collect_set("batch_id")).first()[0])
+    def start_at(self, batch_id: int) -> tuple[TierModel, list[int]]:
+        """The centres that a batch starts from, and the stored batches from it on, which have to be applied anew.
 
-    def model_before(self, batch_id: int) -> TierModel:
-        """The centres that a batch starts from: those after the last batch before it, or the initial ones."""
-        state = F.max_by(F.struct(F.array(*self._axes), "weight"), "batch_id")
-        stored = self.read().where(F.col("batch_id") < batch_id).groupBy("cluster").agg(state).collect()
-        centres = tuple(Centre(cluster, tuple(position), weight) for cluster, (position, weight) in sorted(stored))
-        return replace(self.initial, centres=centres) if centres else self.initial
+        The table is read only after a restart or for a late batch; otherwise the last centres are at hand.
+        """
+        if self._last is not None and self._last[0] < batch_id:
+            return self._last[1], []
+        is_earlier = F.col("batch_id") < batch_id
+        state = F.max_by(F.struct(F.array(*self._axes), "weight"), F.when(is_earlier, F.col("batch_id")))
+        later = F.collect_set(F.when(~is_earlier, F.col("batch_id")))
+        stored = sorted(self.read().groupBy("cluster").agg(state.alias("state"), later.alias("later")).collect())
+        centres = tuple(Centre(row.cluster, tuple(row.state[0]), row.state[1]) for row in stored if row.state)
+        return replace(self.initial, centres=centres) if centres else self.initial, stored[0].later if stored else []
 
     def store(self, before: TierModel, after_each: dict[int, TierModel]) -> None:
         """Record the centres after consecutive batches, the first of which started from ``before``."""
@@ -82,16 +86,18 @@ class CentreTable:
             for earlier, centre in zip(previous.centres, model.centres)
         ]
         self._table.upsert(small_frame(self.spark, rows, self._schema).coalesce(1))
+        *_, self._last = after_each.items()
 
 
 def start_incremental_centres(
-    messages: DataFrame, initial: TierModel, folder: str, interval: str | None = None
+    messages: DataFrame, initial: TierModel, folder: str, interval: str | None = None, keep_batches: int | None = None
 ) -> StreamJob:
     """Carry the centres from batch to batch, moving each towards the points that it is given.
 
-    Batches apply in order of arrival time. When a trigger adds to a batch that was applied before,
-    the job goes back to the centres stored before that batch, so no point ever counts twice. A
-    resumed job keeps the model that it first started from.
+    Batches apply once they are whole, in order of arrival time. When late points add to a batch that
+    was applied before, the job goes back to the centres stored before that batch, so no point ever
+    counts twice. ``keep_batches`` bounds how far back that may be, and lets older points go. A resumed
+    job keeps the model that it first started from.
     """
     spark = messages.sparkSession
     try:
@@ -100,19 +106,15 @@ def start_incremental_centres(
         save_model(spark, initial, f"{folder}/initial_model")
     measures = _measures_of(initial)
     points = with_batch_id(_points(messages, measures)).select("batch_id", *measures)
-    buffer = BatchBuffer(spark, f"{folder}/points", points.schema)
+    buffer = BatchBuffer(spark, f"{folder}/points", points.schema, keep_batches)
     centres = CentreTable(spark, f"{folder}/table", initial)
 
-    def on_trigger(arrived: DataFrame, trigger: int) -> None:
-        touched = buffer.add(arrived, trigger)
-        if not touched:
-            return
-        model = centres.model_before(touched[0])
-        for batch_ids in in_groups(sorted(centres.batches_from(touched[0]).union(touched)), BATCHES_PER_WRITE):
+    def apply(whole: list[int]) -> None:
+        model, applied_since = centres.start_at(whole[0])
+        for batch_ids in in_groups(sorted({*whole, *applied_since}), BATCHES_PER_WRITE):
             before, after_each = model, {}
             for batch_id in batch_ids:
                 model = after_each[batch_id] = absorb(model, buffer.read([batch_id]), measures)
             centres.store(before, after_each)
 
-    query = start(spark, points.writeStream.foreachBatch(on_trigger), f"{folder}/checkpoint", interval)
-    return StreamJob(query, centres.read)
+    return start_by_batch(points, buffer, apply, centres.read, f"{folder}/checkpoint", interval)

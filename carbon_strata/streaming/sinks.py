@@ -5,7 +5,7 @@ resumes it. With an ``interval`` it runs until stopped, and without one it ends
 """
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,37 +21,54 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged within tasks first, so a busy producer's messages are not shuffled to one of them.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_POLL_SECONDS = 0.2
+
 # A stream copies the session's settings as it starts, so the defaults are lent to one start at a time.
 _starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started stream, and a way to read its table at any time."""
+    """A started stream, a way to read its table at any time, and what is left to do whenever it has caught up.
+
+    A stream without new data runs no trigger, so ``when_idle`` is called by whoever waits for the job.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    when_idle: Callable[[], bool] = lambda: False
 
     def finish(self) -> DataFrame:
         """Wait for the stream to end and return its table. Raises if the stream failed."""
-        self.query.awaitTermination()
+        for _ in self._changes():
+            pass
+        self.when_idle()
         return self.read()
 
-    def stop_when(self, is_done: Callable[[DataFrame], bool], poll_seconds: float = 0.1) -> DataFrame:
-        """Look at the table after every trigger, and stop the stream as soon as the table is as wanted."""
-        checked = None
-        while not self.query.awaitTermination(poll_seconds):
-            progress = self.query.lastProgress
-            if progress is not None and progress.timestamp != checked:
-                checked = progress.timestamp
-                if is_done(self.read()):
-                    self.query.stop()
+    def stop_when(self, is_done: Callable[[DataFrame], bool]) -> DataFrame:
+        """Look at the table whenever it may have changed, and stop the stream as soon as it is as wanted."""
+        for _ in self._changes():
+            if is_done(self.read()):
+                self.query.stop()
         return self.read()
 
+    def _changes(self) -> Iterator[None]:
+        """Yields after every trigger and every piece of idle work, until the stream ends."""
+        seen = None
+        try:
+            while not self.query.awaitTermination(_POLL_SECONDS):
+                progress, status = self.query.lastProgress, self.query.status
+                if progress is None:
+                    continue
+                worked = not (status["isTriggerActive"] or status["isDataAvailable"]) and self.when_idle()
+                if worked or progress.timestamp != seen:
+                    seen = progress.timestamp
+                    yield
+        finally:
+            self.query.stop()
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a stream on a durable checkpoint."""
@@ -82,16 +99,9 @@ def upsert_into_table(updates: DataFrame, keys: Sequence[str], folder: str, inte
 
 
 def replace_table(
-    state: DataFrame,
-    folder: str,
-    interval: str | None,
-    derive: Callable[[DataFrame], DataFrame] = lambda groups: groups,
-    schema: StructType | None = None,
+    state: DataFrame, folder: str, interval: str | None, derive: Callable[[DataFrame], DataFrame], schema: StructType
 ) -> StreamJob:
-    """After each trigger, replace the table by what ``derive`` makes of all groups of an aggregate.
-
-    ``schema`` is that of the table; it is needed only if ``derive`` cannot be planned on a stream.
-    """
-    table = ParquetTable(state.sparkSession, f"{folder}/table", schema or derive(state).schema)
+    """After each trigger, replace the table of this ``schema`` by what ``derive`` makes of an aggregate's groups."""
+    table = ParquetTable(state.sparkSession, f"{folder}/table", schema)
     writer = state.writeStream.outputMode("complete").foreachBatch(lambda groups, _: table.replace(derive(groups)))
     return StreamJob(start(state.sparkSession, writer, f"{folder}/checkpoint", interval), table.read)

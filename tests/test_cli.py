@@ -30,13 +30,17 @@ def test_the_stages_run_one_after_another(spark, command, tmp_path):
     assert "2012" in command("stream", "@topic", "@totals", "--table", "yearly-totals")
     assert "distance" in command("score-stream", "@topic", "@results", "@scored")
     command("publish-reports", "@results")
-    assert spark.read.parquet(f"{tmp_path}/results/top_emitters_by_cluster/*.full").count() == 6
+    assert spark.read.parquet(f"{tmp_path}/results/top_emitters_by_cluster").count() == 6
     two_tiers = command("cluster-backlog", "@topic", "@two", "--k", "2", "--features", "avg_gdp")
-    assert "[H2, H1]" in two_tiers and "High" not in two_tiers
+    assert two_tiers.index("H2") < two_tiers.index("H1") and "High" not in two_tiers
+    assert "High" in command("cluster-backlog", "@topic", "@two", "--batch-id", "1")
+    assert all("1100.0000" in command("show-batch", "@two", batch_id) for batch_id in "01")
 
 
-def test_one_command_runs_every_stage(command):
-    assert "1050.00" in command("run", "@wide.csv", "@work", "@results")
+def test_one_command_runs_every_stage_and_running_it_again_changes_nothing(spark, command, tmp_path):
+    report = command("run", "@wide.csv", "@work", "@results")
+    assert "1050.00" in report and command("run", "@wide.csv", "@work", "@results") == report
+    assert spark.read.parquet(str(tmp_path / "work" / "topic"), recursiveFileLookup=True).count() == 49
 
 
 def test_csv_can_be_audited_loaded_and_merged(command):

@@ -6,19 +6,20 @@ import time
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from carbon_strata.jobs.analysis import AnalysisSettings
+from carbon_strata.jobs.analysis import AnalysisSettings, JobStopped
+from carbon_strata.operators.profiles import complete_profiles, profile_panel
+from carbon_strata.operators.tiers import choose_cluster_count, country_tiers
 from carbon_strata.plans import backlog, extraction, steps, streams
 from carbon_strata.plans.shared_sql import BATCH_PROFILES, IS_COUNTRY, TOPIC_PROFILES, csv_records, profiles_of
-from carbon_strata.sources.results import COUNTRIES, STATISTICS, STATUS, ResultHistory
+from carbon_strata.sources.results import COUNTRIES, STATISTICS, STATUS, BatchConflict, ResultHistory
 from carbon_strata.sources.stores import FolderStore
 from carbon_strata.sources.topics import FolderTopic
 from carbon_strata.streaming.consumer import start_consumer
 from carbon_strata.streaming.recovery import StoppingStore
 from tests import brute_force
 from tests.brute_force import assert_settled_tiers, scaled
-from tests.builders import FIRST_BATCH, SMALL_WORLD, SMALL_WORLD_TIERS, message, numbered
+from tests.builders import FIRST_BATCH, SMALL_WORLD, SMALL_WORLD_TIERS, message, numbered, panel, series
 from tests.compare import assert_rows, sql_rows
 from tests.odd_tables import write_log_file
 
@@ -99,26 +100,86 @@ def test_batches_scattered_over_triggers_and_restarts_come_out_whole(store, tmp_
     assert_rows(status.select("messages"), [(len(SMALL_WORLD),)] * 3)
 
 
+def test_a_backlog_of_interleaved_files_is_fitted_and_written_once_even_after_a_crash(store, tmp_path):
+    topic, checkpoint = FolderTopic(str(tmp_path / "log"), {"maxFilesPerTrigger": "1"}), str(tmp_path / "checkpoint")
+    for number in range(4):
+        write_log_file(tmp_path / "log", number, THREE_BATCHES[number::4])
+    dies_before_fitting = start_consumer(topic, store, checkpoint)
+    dies_before_fitting.query.awaitTermination()
+    assert len(dies_before_fitting.query.recentProgress) == 4 and tiers_in(store).isEmpty()
+
+    assert start_consumer(topic, store, checkpoint).finish().count() == 3
+    assert_rows(tiers_in(store), THREE_BATCHES_TIERS)
+    assert not (tmp_path / "results" / "_superseded").exists()
+
+
+def test_a_second_topic_cannot_take_over_a_batch_with_more_messages(store, tmp_path):
+    def consume(name: str, rows: list[dict]) -> None:
+        write_log_file(tmp_path / name, 0, numbered(map(message, rows)))
+        start_consumer(FolderTopic(str(tmp_path / name)), store, str(tmp_path / f"{name}-checkpoint")).finish()
+
+    consume("first", SMALL_WORLD)
+    with pytest.raises(BatchConflict, match="first"):
+        consume("second", SMALL_WORLD + series("New"))
+    assert tiers_in(store).count() == 6
+
+
+def test_the_silhouette_ignores_a_constant_feature_as_the_fit_does(spark, store, tmp_path):
+    rows = []
+    for number, co2 in enumerate([1.0, 2.0, 100.0, 110.0, 1000.0, 1100.0]):
+        rows += series(f"C{number}", range(2010, 2015 + number), co2=co2, co2_per_capita=0.1)
+    profiles = complete_profiles(profile_panel(panel(spark, rows).coalesce(1)))
+    assert profiles.select("avg_co2_per_capita").distinct().count() > 1
+    write_log_file(tmp_path / "log", 0, numbered(map(message, rows)))
+    status = start_consumer(FolderTopic(str(tmp_path / "log")), store, str(tmp_path / "checkpoint")).finish()
+    scores = [country_tiers(profiles).first().silhouette, status.first().silhouette_score]
+    assert scores == pytest.approx([0.993071] * 2, abs=1e-6)
+    assert choose_cluster_count(profiles, range(2, 5)).where("chosen").first().k == 3
+
+
+def test_the_digest_describes_the_clusters_of_the_backlog(spark, data_dir):
+    tiers, expected = backlog.cluster_batch(spark, data_dir).toPandas(), []
+    for cluster, members in tiers.groupby("cluster"):
+        centre = members[["avg_co2", "avg_co2_per_capita", "avg_population"]].mean()
+        about = (0, cluster, ["Low", "Mid", "High"][cluster], len(members), len(tiers), *centre)
+        leaders = members.sort_values(["avg_co2", "country", "iso_code"], ascending=[False, True, True])[:5]
+        shown = leaders[["country", "iso_code", "avg_co2", "avg_co2_per_capita", "avg_gdp"]].values.tolist()
+        expected += [(*about, place, *leader) for place, leader in enumerate(shown, 1)]
+    assert_rows(backlog.cluster_digest(spark, data_dir), expected)
+
+
+def test_current_reports_cover_the_earlier_history_and_the_new_rows_that_fit(spark, data_dir, clustered):
+    small = clustered[["avg_co2", "avg_co2_per_capita", "avg_co2_recent"]].abs().max(axis=1) < 1e11
+    large = clustered[["avg_gdp", "avg_population"]].abs().max(axis=1) < 1e16
+    fitting = clustered[small & large & (clustered.country.str.len() <= 100) & (clustered.iso_code.str.len() <= 10)]
+    earlier = [cluster for (cluster,) in sql_rows(data_dir, "SELECT cluster FROM stored_clusters")]
+    sizes = pd.Series([*earlier, *fitting.cluster]).value_counts()
+    expected = [(tier, n + 1, size, sizes.sum()) for tier, size in sizes.items() for n in range(min(size, 10))]
+    reports = streams.stream_current_reports(spark, data_dir)
+    assert_rows(reports.select("cluster", "place", "country_count", "history_rows"), np.array(expected).tolist())
+
+
 def test_a_stop_between_the_two_writes_is_repaired_without_redoing_finished_batches(store, tmp_path):
     topic, checkpoint = FolderTopic(str(tmp_path / "log")), str(tmp_path / "checkpoint")
     write_log_file(tmp_path / "log", 0, THREE_BATCHES)
 
     def rows_written() -> list[int]:
-        return [store.read(table).count() for table in (COUNTRIES.stored, STATISTICS.stored, STATUS)]
+        tables = (COUNTRIES.stored, STATISTICS.stored, STATUS)
+        return [store.spark.read.parquet(f"{store.path}/{table.name}").count() for table in tables]
 
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(JobStopped):
         start_consumer(topic, StoppingStore(store, finished_writes=1), checkpoint, batches_per_write=1).finish()
     assert rows_written() == [12, 3, 1]
-    assert_rows(tiers_in(store).select("batch_id").distinct(), [(FIRST_BATCH,)])
+    assert_rows(store.read(STATUS).select("batch_id"), [(FIRST_BATCH,)])
 
     start_consumer(topic, store, checkpoint).finish()
     assert_rows(tiers_in(store), THREE_BATCHES_TIERS)
     assert_rows(ResultHistory(store).read(COUNTRIES.stored).select("data_points").distinct(), [(5,)])
-    assert rows_written() == [24, 9, 3]
+    assert rows_written() == [18, 9, 3]
 
     for same_or_lost in (checkpoint, str(tmp_path / "new-checkpoint")):
         start_consumer(topic, store, same_or_lost).finish()
-        assert rows_written() == [24, 9, 3]
+        assert rows_written() == [18, 9, 3]
 
 
 def test_a_live_consumer_picks_up_messages_until_it_is_stopped(store, tmp_path):
@@ -144,8 +205,9 @@ def test_the_live_service_accounts_for_the_whole_topic_before_it_is_stopped(spar
 
 
 def test_stopping_the_query_in_mid_batch_is_not_taken_for_a_failure_to_skip(spark, store, tmp_path):
-    topic, checkpoint = FolderTopic(str(tmp_path / "log")), str(tmp_path / "checkpoint")
+    topic, checkpoint = FolderTopic(str(tmp_path / "log"), {"maxFilesPerTrigger": "1"}), str(tmp_path / "checkpoint")
     write_log_file(tmp_path / "log", 0, numbered(map(message, SMALL_WORLD)))
+    write_log_file(tmp_path / "log", 1, numbered([message(None, 15)], 100))
     waiting = threading.Event()
 
     class SlowStore(FolderStore):
@@ -153,12 +215,13 @@ def test_stopping_the_query_in_mid_batch_is_not_taken_for_a_failure_to_skip(spar
             waiting.set()
             spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 60000L)").collect()
 
-    job = start_consumer(topic, SlowStore(spark, store.path), checkpoint, AnalysisSettings(skip_failed_batches=True))
+    skipping = AnalysisSettings(skip_failed_batches=True)
+    job = start_consumer(topic, SlowStore(spark, store.path), checkpoint, skipping, interval="1 second")
     assert waiting.wait(120)
     time.sleep(2)
     job.query.stop()
     assert job.read().isEmpty()
-    assert_rows(start_consumer(topic, store, checkpoint).finish().select("status"), [("saved",)])
+    assert_rows(start_consumer(topic, store, checkpoint).finish().select("status"), [("saved",), ("no_data",)])
 
 
 def test_the_backlog_as_one_batch_is_settled_and_its_statistics_stamped(spark, data_dir):

@@ -85,6 +85,14 @@ def test_a_second_extraction_replaces_the_first_and_spares_foreign_files(spark,
     assert (output / "notes.txt").exists()
 
 
+def test_any_csv_reader_finds_one_copy_after_three_runs_and_none_is_deleted(spark, tmp_path):
+    source, output = csv_file(tmp_path / "wide.csv", WIDE_LINES), tmp_path / "out"
+    for _ in range(3):
+        extract_panel(spark, source, str(output))
+    assert spark.read.csv(str(output), header=True, escape='"', multiLine=True).count() == len(EXTRACTED)
+    assert len(list((output / "_superseded").iterdir())) == 2
+
+
 def test_extraction_fails_before_writing_when_input_is_unusable(spark, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(AnalysisException):

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from carbon_strata.plans import backlog, exploration, reporting, tiering, trends
+from carbon_strata.session import default_settings
 from carbon_strata.sources import datasets
+from carbon_strata.sources.results import COUNTRIES, ResultHistory
+from carbon_strata.sources.stores import FolderStore
 from carbon_strata.streaming import ingest, monitoring
+from tests.builders import history, stored
 
 
 @pytest.fixture
@@ -40,8 +44,34 @@ def test_a_payload_is_parsed_once(plan_of):
     assert plan_of(backlog.batch_split_bias).count("from_json") == 1
 
 
-def test_yearly_totals_reuse_the_shuffle_of_the_country_years(plan_of):
-    assert "ReusedExchange" in plan_of(trends.country_yearly_trend)
+def test_country_years_are_never_shuffled_by_year(spark, plan_of):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(trends.country_yearly_trend)
+    assert plan.count("Exchange hashpartitioning") == 2 and "hashpartitioning(year" not in plan
+
+
+def test_only_rows_whose_hash_repeats_are_shuffled_whole(plan_of):
+    plan = plan_of(exploration.duplicate_row_count)
+    assert plan.count("Exchange hashpartitioning") == 1 and re.search("BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_all_correlations_come_from_one_aggregate_over_unexploded_rows(plan_of):
+    plan = plan_of(exploration.correlation_matrix)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "Generate" not in plan.partition("Exchange")[2]
+
+
+def test_messages_are_decoded_where_they_are_read_whatever_the_size_of_the_topic(spark, data_root, capsys):
+    topic = datasets.topic(str(data_root / "sf0.1"))
+    for messages in (topic.subscribe(spark), topic.backlog(spark)):
+        messages.explain(extended=True)
+        assert "Repartition" not in capsys.readouterr().out
+
+
+def test_one_batch_is_one_pruned_scan(spark, plan_of, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.append(COUNTRIES.stored, history(spark, [stored(batch_id=batch_id) for batch_id in range(3)]))
+    plan = plan_of(lambda *_: ResultHistory(store).read(COUNTRIES.stored, 1))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*batch_id", plan)
 
 
 def test_rankings_are_cut_in_every_task_before_the_shuffle(plan_of):
@@ -50,7 +80,7 @@ def test_rankings_are_cut_in_every_task_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     ("start_job", "reduction"),
-    [(monitoring.start_producer_sessions, "MergingSessions"), (ingest.start_drop_replays, "partial_min")],
+    [(monitoring.start_producer_sessions, "partial_min"), (ingest.start_drop_replays, "partial_min")],
 )
 def test_streams_reduce_hot_keys_before_their_shuffle(spark, sample_dir, tmp_path, capsys, start_job, reduction):
     job = start_job(datasets.topic(sample_dir).subscribe(spark), str(tmp_path))

@@ -10,16 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from carbon_strata.jobs.analysis import AnalysisSettings, BatchAnalysis, cluster_backlog, message_totals
-from carbon_strata.jobs.migration import copy_history
+from carbon_strata.jobs.migration import copy_history, migrate_history, migrated_countries
 from carbon_strata.jobs.publish import publish_rows
 from carbon_strata.operators.conform import result_schema_conform
-from carbon_strata.operators.history import cluster_analysis, relabel_clusters
+from carbon_strata.operators.history import cluster_analysis, relabel_clusters, top_emitters_by_cluster
 from carbon_strata.operators.messages import with_batch_id
 from carbon_strata.operators.silhouette import silhouette_score
+from carbon_strata.plans.reporting_sql import MIGRATE_HISTORY
 from carbon_strata.schemas import STORED_CLUSTERS
 from carbon_strata.session import small_frame
 from carbon_strata.sources import datasets
-from carbon_strata.sources.results import COUNTRIES, STATISTICS, ResultHistory
+from carbon_strata.sources.results import COUNTRIES, DIGEST, STATISTICS, BatchConflict, ResultHistory
 from carbon_strata.sources.stores import FolderStore, JdbcStore, append_with_receipt
 from carbon_strata.sources.topics import FolderTopic
 from tests.builders import (
@@ -31,11 +32,12 @@ from tests.builders import (
     history,
     message,
     message_frame,
+    numbered,
     panel,
     series,
     stored,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -52,14 +54,15 @@ class FullDiskStore(FolderStore):
     def append(self, table, rows):
         if table == STATISTICS.stored and not rows.where(F.col("batch_id") == FIRST_BATCH + 1).isEmpty():
             raise OSError("disk full")
-        super().append(table, rows)
+        return super().append(table, rows)
 
 
 def analyse(store, *batches, **settings) -> ResultHistory:
     """Analyse lists of payloads as consecutive batches."""
-    messages = [message(payload, 15 * number) for number, payloads in enumerate(batches) for payload in payloads]
+    parts = [numbered((message(payload, 15 * n) for payload in batch), 1000 * n) for n, batch in enumerate(batches)]
+    messages = [fields for part in parts for fields in part]
     totals = message_totals(with_batch_id(message_frame(store.spark, messages)))
-    BatchAnalysis(ResultHistory(store), AnalysisSettings(**settings)).run(totals)
+    BatchAnalysis(ResultHistory(store), "test", AnalysisSettings(**settings)).run(totals)
     return ResultHistory(store)
 
 
@@ -118,12 +121,43 @@ def test_rows_that_do_not_fit_are_quarantined_whole_and_the_others_stored(store)
 
 def test_a_batch_written_again_replaces_all_its_rows_and_no_others(store):
     analyse(store, SMALL_WORLD + series("n" * 101), SMALL_WORLD)
-    results = analyse(store, TIERED["L1"] + TIERED["M1"] + TIERED["H1"])
+    results = analyse(store, 5 * (TIERED["L1"] + TIERED["M1"] + TIERED["H1"]), SMALL_WORLD)
     expected = [(FIRST_BATCH, 3), (FIRST_BATCH + 1, 6)]
-    assert_rows(results.read(COUNTRIES.stored).groupBy("batch_id").count(), expected)
-    assert results.read(COUNTRIES.quarantine).isEmpty()
-    if isinstance(store, JdbcStore):
-        assert_rows(store.read(COUNTRIES.stored).groupBy("batch_id").count(), expected)
+    for table in (COUNTRIES.stored, DIGEST):
+        assert_rows(store.read(table).groupBy("batch_id").count(), expected)
+    assert results.read(COUNTRIES.quarantine).isEmpty() and results.status().count() == 2
+    assert_rows(store.read_report("cluster_analysis").select("country_count"), [(3,)] * 3)
+
+
+@pytest.mark.parametrize("store", ["folder"], indirect=True)
+def test_other_messages_never_vanish_into_a_batch_or_displace_it(spark, store):
+    analyse(store, SMALL_WORLD)
+    store.append(COUNTRIES.stored, history(spark, [stored("Earlier", batch_id=FIRST_BATCH + 1)]))
+    as_many = [*SMALL_WORLD[1:], *TIERED["H1"][:1]]
+    for batches in ([as_many], [SMALL_WORLD[:15]], [SMALL_WORLD, SMALL_WORLD]):
+        with pytest.raises(BatchConflict):
+            analyse(store, *batches)
+    assert_rows(store.read(COUNTRIES.stored).select("country", "cluster"), [*SMALL_WORLD_TIERS, ("Earlier", 0)])
+
+
+def test_reports_follow_each_new_batch_without_reading_the_history_again(spark, store, monkeypatch):
+    store.append(COUNTRIES.stored, history(spark, [stored(co2=co2) for co2 in ["1.5"] * 9 + [None]]))
+    analysis, read, asked = BatchAnalysis(ResultHistory(store), "test"), store.read, []
+    for number in range(2):
+        messages = message_frame(spark, [message(payload, 15 * number) for payload in SMALL_WORLD])
+        analysis.run(message_totals(with_batch_id(messages)))
+        for report in (cluster_analysis, top_emitters_by_cluster):
+            assert_rows(store.read_report(report.__name__), report(read(COUNTRIES.stored)).collect())
+        monkeypatch.setattr(store, "read", lambda table, ids=None: asked.append(ids) or read(table, ids))
+    assert asked and None not in asked
+
+
+def test_a_history_migrated_twice_is_stored_once(spark, store, data_root):
+    folder = str(data_root / "sf0.001")
+    old_tables = datasets.stored_clusters(spark, folder), datasets.stored_cluster_stats(spark, folder)
+    for _ in range(2):
+        migrate_history(*old_tables, store)
+    assert_matches_sql(migrated_countries(store), folder, MIGRATE_HISTORY)
 
 
 @pytest.mark.parametrize("store", ["database"], indirect=True)
@@ -147,7 +181,9 @@ def test_a_failed_batch_can_be_skipped_and_its_half_written_rows_do_not_count(sp
     results = analyse(FullDiskStore(spark, str(tmp_path)), *[SMALL_WORLD] * 3, skip_failed_batches=True)
     assert statuses(results, "status") == [("saved",), ("failed",), ("saved",)]
     assert_rows(results.read(COUNTRIES.stored).groupBy("batch_id").count(), [(FIRST_BATCH, 6), (FIRST_BATCH + 2, 6)])
-    assert results.messages_done([FIRST_BATCH, FIRST_BATCH + 1]) == {FIRST_BATCH: len(SMALL_WORLD)}
+    before = statuses(results, "processing_time")
+    retried = statuses(analyse(FolderStore(spark, str(tmp_path)), *[SMALL_WORLD] * 3), "status", "processing_time")
+    assert [(status, (time,) in before) for status, time in retried] == [("saved", same) for same in (True, False, True)]
 
 
 def test_appends_keep_earlier_rows_and_exact_values(spark, store, sample_dir):
@@ -156,6 +192,8 @@ def test_appends_keep_earlier_rows_and_exact_values(spark, store, sample_dir):
     assert all(receipt.succeeded and receipt.rows > 0 for receipt in receipts)
     assert sum(receipt.rows for receipt in receipts) == rows.count()
     assert_rows(store.read(COUNTRIES.stored), rows.collect())
+    ResultHistory(store).register_views()
+    assert_rows(spark.table("cluster_analysis"), cluster_analysis(rows).collect())
 
 
 def test_a_failed_append_is_reported_on_its_receipt(spark, store):

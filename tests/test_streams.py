@@ -132,11 +132,37 @@ def test_a_buffer_holds_each_trigger_once_however_far_its_first_attempt_got(spar
     assert buffer.add(rows(7).where("raise_error('must not be computed') IS NULL"), 1) == [-1, 7]
 
     buffer.add(rows(7), 10)
-    (tmp_path / "_kept" / "10").rmdir()
+    last_record = max((tmp_path / "_progress").glob("*.full"))
+    last_record.rename(last_record.with_name("_unfinished"))
+    buffer = BatchBuffer(spark, str(tmp_path), rows().schema)
+    assert buffer.pending == [-1, 7]
     assert buffer.add(rows(7, 8), 10) == [7, 8]
     assert_rows(buffer.read([7, 8]), [(7,), (7,), (7,), (8,)])
 
 
+def test_a_buffer_lets_old_batches_go_only_if_told_to_and_then_refuses_their_rows(spark, tmp_path):
+    rows = spark.range(5).toDF("batch_id")
+    buffer = BatchBuffer(spark, str(tmp_path), rows.schema, keep_batches=2)
+    buffer.mark_handled(buffer.add(rows, 0))
+    assert_rows(buffer.read(range(5)), [(3,), (4,)])
+    assert buffer.add(rows.where("batch_id = 3"), 1) == buffer.pending == [3]
+    with pytest.raises(ValueError, match="expired"):
+        BatchBuffer(spark, str(tmp_path), rows.schema).add(rows.where("batch_id = 2"), 2)
+
+
+@pytest.mark.parametrize("name", ["yearly_totals", "sessions", "latest_values"])
+def test_a_trigger_of_one_message_writes_one_row_to_each_table(spark, tmp_path, name):
+    many = [message(row(f"C{n % 50}", 1900 + n // 50), arrived=n, producer=f"P{n % 40}") for n in range(2000)]
+    write_log_file(tmp_path / "log", 0, numbered(many))
+    write_log_file(tmp_path / "log", 1, numbered([message(row("C0", 1900, co2=5.0), producer="P0")], 5000))
+    topic = FolderTopic(str(tmp_path / "log"), {"maxFilesPerTrigger": "1"})
+    job = JOBS[name][0](topic.subscribe(spark), str(tmp_path / "job"))
+    job.finish()
+    assert job.query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    written = [spark.read.parquet(str(version)).count() for version in tmp_path.glob("job/*/000000000001.*")]
+    assert written and set(written) == {1}
+
+
 def test_a_message_read_late_joins_two_sessions_across_a_restart(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "log"))
 

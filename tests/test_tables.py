@@ -10,8 +10,10 @@ from carbon_strata.plans.reporting_sql import CURRENT_TIER_UPSERT
 from carbon_strata.schemas import PANEL
 from carbon_strata.session import CHECKPOINT_SETTING, default_settings, shared_folder
 from carbon_strata.sources import datasets
-from carbon_strata.sources.folders import VersionedFolder, spread_for_parsing
-from carbon_strata.sources.tables import BatchTable, KeyedTable
+from carbon_strata.sources.folders import VersionedFolder, workspace
+from carbon_strata.sources.results import COUNTRIES
+from carbon_strata.sources.stores import FolderStore
+from carbon_strata.sources.tables import KeyedTable
 from tests.builders import history, panel, row, stored
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -68,22 +70,30 @@ def test_current_tiers_do_not_depend_on_the_order_or_repeats_of_increments(spark
 
 def test_a_later_write_replaces_its_batch_and_a_repeated_load_stores_nothing(spark, tmp_path):
     rows = history(spark, [stored("A"), stored("B"), stored("A", time=5), stored("A", time=5), stored("B", batch_id=1)])
-    table = BatchTable(spark, str(tmp_path))
+    store = FolderStore(spark, str(tmp_path))
     for _ in range(2):
-        load_by_batch(rows, table)
-        assert_rows(table.read().select("id"), [(4,), (5,)])
-        assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
-
-
-@pytest.mark.parametrize(("kilobytes", "is_spread"), [(10, False), (3_000, True)])
-def test_a_lone_file_is_spread_only_if_it_is_slow_to_parse(spark, tmp_path, kilobytes, is_spread):
-    for name, size in {"log/part": kilobytes, "_staging/part": 3_000}.items():
-        (tmp_path / name).parent.mkdir()
-        with open(tmp_path / name, "wb") as sparse:
-            sparse.truncate(size * 1024)
-    rows = spark.range(1)
-    has_idle_cores = spark.sparkContext.defaultParallelism > 2
-    assert (spread_for_parsing(rows, str(tmp_path)) is not rows) == (is_spread and has_idle_cores)
+        load_by_batch(rows, store)
+        assert_rows(store.read(COUNTRIES.stored).select("id"), [(4,), (5,)])
+        assert_rows(spark.read.parquet(str(tmp_path / "co2_clusters")).select("id"), [(4,), (5,)])
+    assert len(list(tmp_path.glob("_superseded/*/co2_clusters/batch_id=0"))) == 1
+
+
+def test_small_increments_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    base = spark.range(50_000).selectExpr("id", "xxhash64(id) AS value")
+    table = KeyedTable(spark, str(tmp_path), base.schema, ["id"], max_increments=2)
+    table.replace(base)
+    for value in range(4):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{value % 3}L AS id", f"{value}L AS value"))
+    assert_rows(table.read().where("value BETWEEN 0 AND 3"), [(0, 3), (1, 1), (2, 2)])
+    assert table.read().count() == 50_000
+    assert len(list(tmp_path.glob("*.full"))) == 1 and len(VersionedFolder(spark, str(tmp_path)).current_paths()) == 2
+
+
+def test_a_workspace_is_gone_after_its_block_even_if_that_fails(spark):
+    with pytest.raises(OSError), workspace(spark, "test") as path:
+        folder = Path(path.removeprefix("file:"))
+        writing("a", then_fail=True)(str(folder / "table"))
+    assert not folder.exists() and folder.parent.exists()
 
 
 def session_on(master: str, settings: dict[str, str]):

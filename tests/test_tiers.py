@@ -225,3 +225,16 @@ def test_trajectories_are_shapes_clustered_from_falling_to_rising(spark, data_di
     found = result.toPandas()
     shapes = found[[f"shape_{decade}" for decade in decades]].to_numpy()
     assert_settled_tiers(shapes, found.cluster, found.shape_2020 - found.shape_1990)
+
+
+def test_borderline_countries_are_measured_against_the_means_of_the_tiers(spark, data_dir):
+    found = tiering.borderline_countries(spark, data_dir).toPandas()
+    points, rows = scaled(found), np.arange(len(found))
+    assert_settled_tiers(points, found.cluster, found.avg_co2)
+    centres = np.array([points[found.cluster == cluster].mean(axis=0) for cluster in range(3)])
+    gaps = np.linalg.norm(points[:, None] - centres, axis=2)
+    np.testing.assert_allclose(found.distance, gaps[rows, found.cluster], atol=1e-9)
+    gaps[rows, found.cluster] = np.inf
+    np.testing.assert_allclose(found.second_distance, gaps.min(axis=1))
+    assert list(found.second_cluster) == list(gaps.argmin(axis=1))
+    assert list(found.borderline) == list(found.distance >= 0.8 * found.second_distance)
