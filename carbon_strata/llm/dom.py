@@ -46,6 +46,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Names such as has-sidebar or tag-social say nothing of the element that bears them.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +88,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
     """An element's role and classes, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {tag, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
+    words = {tag, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _ABOUT_OTHERS.sub("", names)))}
     role = next((role for role, signs in _ROLES.items() if signs & words), "")
     hidden = tag in _NEVER_READ or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return role, values.get("class", ""), hidden

@@ -67,7 +67,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> R
     pages = labelled.select("html", "main_text").fillna("")
     sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).toArrow()
     forest = Forest(sample["html"].to_pylist())
-    return fit_field(forest.graph, forest.labels_of(sample["main_text"].to_pylist()), (2, 2), tree_beliefs)
+    labels = forest.labels_of(sample["main_text"].to_pylist())
+    return fit_field(forest.graph, labels, (2, 2), tree_beliefs, steps=120, ridge=0.3)
 
 
 def extract_main_text(pages: DataFrame, extractor: RandomField) -> DataFrame:

@@ -8,53 +8,58 @@ import xxhash
 
 from carbon_strata.llm.dom import TEXT, Node
 
-N_FEATURES = 10
+N_FEATURES = 9
 _PROSE_TAGS = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _PLAIN_ROLES = ("", "content")
 
 
 def node_features(nodes: list[Node]) -> list[tuple[int, ...]]:
-    """``N_FEATURES`` hashes for every node of a page."""
+    """``N_FEATURES`` hashes for every node of a page.
+
+    A node inherits from its parent its *place* relative to the densest part, the *zone* of the nearest
+    role such as menu or advert, and its *scope*: whether it is inside the element named as the article.
+    """
     _clear_wrappers(nodes)
     core, prose_tag = _densest(nodes)
     spine = list(_ancestry(nodes, core))
     marks = _landmarks(nodes, spine)
-    scope = next((at for at in spine if nodes[at].tag == "article"), None)
-    scope = scope or next((at for at in spine if nodes[at].role == "content"), core)
-    places, zones, in_scope = ["spine"], [""], [False]
-    features = []
+    named = [at for at in spine if nodes[at].tag == "article"] + [at for at in spine if nodes[at].role == "content"]
+    article = named[0] if named else core
+    settings, features = [], []
     for at, node in enumerate(nodes):
-        place = marks.get(at) or places[node.parent]
-        if at not in marks and place in ("spine", "above_headline"):
-            place = "before" if at < core else "after"
+        place, zone, scope = settings[node.parent] if at else ("", "", "outside" if named else "unnamed")
+        if at in marks or place in ("spine", "above_headline"):
+            place = marks.get(at, "before" if at < core else "after")
         on_spine = place == "spine" or at == core
-        zone = "" if on_spine else zones[node.parent] if node.role in _PLAIN_ROLES else node.role
-        places[at:], zones[at:], in_scope[at:] = [place], [zone], [at == scope or in_scope[node.parent]]
+        zone = "" if on_spine else zone if node.role in _PLAIN_ROLES else node.role
+        scope = "inside" if at == article else scope
+        settings.append((place, zone, scope))
+
         is_text = node.tag == TEXT
         tag = nodes[node.parent].tag if is_text else node.tag
         links = -(-3 * node.link_chars // max(node.chars, 1))
         looks = (min(node.chars.bit_length(), 10) // 2, links, node.text.endswith((".", "!", "?")), tag == prose_tag)
-        features.append(_hashes(is_text, tag, "spine" if on_spine else place, zone, in_scope[at], *looks))
+        features.append(_hashes(is_text, tag, "spine" if on_spine else place, zone, scope, *looks))
     return features
 
 
 @lru_cache(1 << 16)
 def _hashes(
-    is_text: bool, tag: str, place: str, zone: str, in_scope: bool, size: int, links: int, finished: bool, usual: bool
+    is_text: bool, tag: str, place: str, zone: str, scope: str, size: int, links: int, finished: bool, usual: bool
 ) -> tuple[int, ...]:
+    """Text and elements, within a zone and outside any, each have weights of their own."""
     templates = [
         (tag,),
         (zone,),
-        (bool(zone), place == "headline"),
-        (place, in_scope),
-        (place, bool(zone), in_scope),
-        (place, bool(zone), tag in _PROSE_TAGS, usual),
-        (place, bool(zone), links),
+        (scope,),
+        (place,),
+        (place, scope),
+        (place, tag in _PROSE_TAGS, usual),
+        (place, links),
         (links, usual),
         (size, finished, place == "core"),
-        (),
     ]
-    return tuple(xxhash.xxh3_64_intdigest(repr((is_text, *item)).encode()) for item in enumerate(templates))
+    return tuple(xxhash.xxh3_64_intdigest(repr((is_text, not zone, *item)).encode()) for item in enumerate(templates))
 
 
 def _ancestry(nodes: list[Node], at: int) -> Iterator[int]:
@@ -65,12 +70,21 @@ def _ancestry(nodes: list[Node], at: int) -> Iterator[int]:
 
 
 def _clear_wrappers(nodes: list[Node]) -> None:
-    """A form or a ``with-sidebar`` around the headline or the content, and much of the page, is only layout."""
-    holds_content = [node.tag == "h1" or node.role == "content" for node in nodes]
+    """Correct the roles of elements whose names speak of the page's layout, not of what they hold.
+
+    Such are an ``article`` with a headline and the class ``comments-open``, a form around the content,
+    and a ``sidebar-layout`` around the headline, or around content and half of the page.
+    """
+    holds_headline, holds_content = [False] * len(nodes), [False] * len(nodes)
     for at, node in reversed(list(enumerate(nodes))):
-        holds_content[node.parent] |= holds_content[at] and node.role != "comment"
-        if holds_content[at] and node.tag in ("div", "form", "main", "article") and 3 * node.chars > nodes[0].chars:
-            node.role = "content" if node.tag == "main" else node.role if node.role in ("content", "comment") else ""
+        if holds_headline[at] and node.tag in ("article", "main"):
+            node.role = "content"
+        elif node.tag in ("div", "form") and node.role not in ("content", "comment"):
+            around_headline = holds_headline[at] and (holds_content[at] or node.role in ("form", "aside"))
+            if around_headline or holds_content[at] and (node.tag == "form" or 2 * node.chars > nodes[0].chars):
+                node.role = ""
+        holds_headline[node.parent] |= holds_headline[at] or node.tag == "h1"
+        holds_content[node.parent] |= node.role == "content" or holds_content[at] and not node.role
 
 
 def _densest(nodes: list[Node]) -> tuple[int, str]:
