@@ -201,7 +201,8 @@ def _combine(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[Colum
     numbers = count(TaskContext.get().partitionId() << 32)
     for chunk in chunks(batches, limit=_COMBINING_BYTES):
         groups = defaultdict(list)
-        rows = zip(*(cells.to_pylist() for cells in (pc.utf8_length(chunk["text"]), chunk["doc_id"], chunk["text_hash"])))
+        details = pc.utf8_length(chunk["text"]), chunk["doc_id"], chunk["text_hash"]
+        rows = zip(*(cells.to_pylist() for cells in details))
         for text, row in zip(objects(chunk["text"].cast(pa.binary())), rows):
             groups[text.translate(None, WHITE_SPACE)].append(row)
         records, digests = [], [hashlib.sha256(content).hexdigest() for content in groups]

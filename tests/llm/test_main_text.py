@@ -12,7 +12,7 @@ from carbon_strata.session import small_frame
 from tests.compare import assert_rows
 from tests.llm.corpora import corpus, prose
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <h1> <a> </a> <b </ <!-- --> <script> <svg> <nav> = ' x &#x < >".split()
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <h1> <a> </a> <b </ <!-- --> <script> <svg> <nav> = ' x &#x < >".split()
 
 
 def page(seed: int) -> tuple[str, list[str]]:

@@ -54,7 +54,8 @@ def test_sequences_hold_every_id_of_every_row_exactly_once(spark, rows):
     held, sequences = Counter(), defaultdict(list)
     for piece in sorted(packed.collect(), key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
-        assert (piece.offset, piece.length, piece.ids_crc32) == (len(sequences[piece.sequence_id]), len(ids), checksum(ids))
+        assert (piece.length, piece.ids_crc32) == (len(ids), checksum(ids))
+        assert piece.offset == len(sequences[piece.sequence_id])
         sequences[piece.sequence_id] += ids
         held.update((piece.doc_id, piece.doc_tokens, *placed) for placed in enumerate(ids, piece.start))
     documents = [(doc_id, token_ids(text, 1)) for doc_id, text, _ in rows]

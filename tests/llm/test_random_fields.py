@@ -12,7 +12,8 @@ LOOP = [*TREE, Edges(0, np.array([3]), np.array([5]))]
 
 
 @pytest.mark.parametrize(
-    ("infer", "edges", "error"), [(tree_beliefs, TREE, 1e-12), (loopy_beliefs, TREE, 1e-12), (loopy_beliefs, LOOP, 0.01)]
+    ("infer", "edges", "error"),
+    [(tree_beliefs, TREE, 1e-12), (loopy_beliefs, TREE, 1e-12), (loopy_beliefs, LOOP, 0.01)],
 )
 def test_marginals_are_those_of_enumeration(infer, edges, error):
     draw = np.random.default_rng(1)

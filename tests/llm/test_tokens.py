@@ -61,7 +61,7 @@ def test_counts_are_those_of_a_unigram_tokenizer(spark, rows):
 
 @pytest.mark.parametrize("more", [{}, {"a▁b": -1}], ids=["within words", "across words"])
 def test_ties_and_unknown_characters_are_counted_as_sentencepiece_does(tmp_path, more):
-    scores = {"a": -1, "b": -1, "▁": -1, "ab": -2, "ba": -2, "aab": -3, "bab": -3, "▁a": -2, "▁▁": -2, "ax": -30, **more}
+    scores = {piece: -len(piece) for piece in "a b ▁ ab ba aab bab ▁a ▁▁".split()} | {"ax": -30} | more
     model = ModelProto(trainer_spec=TrainerSpec(model_type=TrainerSpec.UNIGRAM))
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     for piece, score in scores.items():
