@@ -15,6 +15,7 @@ from carbon_strata.operators.centres import Centre, TierModel, settle
 from carbon_strata.operators.features import Scale, assemble_features, scale_features
 from carbon_strata.schemas import COUNTRY_KEY
 from carbon_strata.session import materialize, run_concurrently
+from carbon_strata.sources.folders import workspace
 
 # One huge outlier squeezes all other scaled points together, and MLlib's usual 1e-4 would then stop at once.
 _TOLERANCE = 1e-12
@@ -64,9 +65,18 @@ def fit_tiers(
 def fit_tiers_by_group(
     points: DataFrame, group: str, scales: Mapping[Hashable, Scale], settings: KMeansSettings = DEFAULT_KMEANS
 ) -> dict[Hashable, TierModel]:
-    """Fit every group on its own. Each fit is distributed, so a group may be of any size."""
-    fits = [partial(fit_tiers, points.where(F.col(group) == key), scale, settings) for key, scale in scales.items()]
-    return dict(zip(scales, run_concurrently(points.sparkSession, fits)))
+    """Fit every group on its own. Each fit is distributed, so a group may be of any size.
+
+    Several groups are first written apart, so that the passes of a fit read no other group's points.
+    """
+    if len(scales) < 2:
+        return {key: fit_tiers(points.where(F.col(group) == key), scale, settings) for key, scale in scales.items()}
+    spark = points.sparkSession
+    with workspace(spark, "points") as folder:
+        points.where(F.col(group).isin(list(scales))).write.partitionBy(group).parquet(f"{folder}/by-group")
+        apart = spark.read.schema(points.schema).parquet(f"{folder}/by-group")
+        fits = [partial(fit_tiers, apart.where(F.col(group) == key), scale, settings) for key, scale in scales.items()]
+        return dict(zip(scales, run_concurrently(spark, fits)))
 
 
 def fit_variants(

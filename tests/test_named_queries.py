@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from carbon_strata.plans.backlog_sql import PROFILES_IN_STORED_TYPES
 from carbon_strata.plans.catalog import equivalent_sql, named_queries
@@ -14,6 +15,23 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(frame: DataFrame) -> DataFrame:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return frame
+
+
+@pytest.fixture(scope="module", autouse=True)
+def intermediate_plans_are_checked_too(spark):
+    """The final plan of a job may be a mere read, so whatever is checkpointed or written on the way is checked."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda frame: checkpoint(assert_scalable(frame)))
+        patch.setattr(frames, "write", property(lambda frame: write(assert_scalable(frame))))
+        yield
+
+
 @pytest.fixture(scope="module")
 def outcome_of(spark, request):
     """Gives a query's frame and rows. The queries of the selected tests run ahead, several at a time."""
@@ -36,12 +54,10 @@ def outcome_of(spark, request):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_does(outcome_of, request, data_dir, name, capsys):
+def test_query_returns_what_its_sql_does(outcome_of, request, data_dir, name):
     result, rows = outcome_of(request.node, data_dir)
     assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]), rows=rows)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -183,7 +183,8 @@ def test_a_failed_batch_can_be_skipped_and_its_half_written_rows_do_not_count(sp
     assert_rows(results.read(COUNTRIES.stored).groupBy("batch_id").count(), [(FIRST_BATCH, 6), (FIRST_BATCH + 2, 6)])
     before = statuses(results, "processing_time")
     retried = statuses(analyse(FolderStore(spark, str(tmp_path)), *[SMALL_WORLD] * 3), "status", "processing_time")
-    assert [(status, (time,) in before) for status, time in retried] == [("saved", same) for same in (True, False, True)]
+    assert [status for status, _ in retried] == ["saved"] * 3
+    assert [(time,) in before for _, time in retried] == [True, False, True]
 
 
 def test_appends_keep_earlier_rows_and_exact_values(spark, store, sample_dir):
