@@ -64,7 +64,7 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _score(sample: int) -> str:
-    """The logarithm of a term's score in one sample; null if a bound without logarithms shows that it cannot win.
+    """A term's score in one sample; null if a bound without logarithms shows that it cannot win.
 
     The score is at least ``c * exp(-r) / weight``, and ``c`` is at least ``1 - exp(-c)``.
     """
@@ -77,4 +77,4 @@ def _score(sample: int) -> str:
     r, c = f"(-ln({exp_minus_r}))", f"(-ln({exp_minus_c}))"
     beta = f"(shiftrightunsigned(xxhash64({3 * sample + 2}, term), 11) * {2.0**-53!r}D)"
     step = f"if(log_weight = 0, 0, floor(log_weight / {r} + {beta}))"
-    return f"if((1 - {exp_minus_c}) * {exp_minus_r} < reach, ln({c}) - {r} * ({step} - {beta} + 1), NULL)"
+    return f"if((1 - {exp_minus_c}) * {exp_minus_r} < reach, float({c} * exp({r} * ({beta} - {step} - 1))), NULL)"
