@@ -8,7 +8,9 @@ so it is verified once, and a tile returns a row per linked set rather than a ro
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from carbon_strata.llm.components import connected_components
 from carbon_strata.llm.selection import apply_decisions
 from carbon_strata.llm.shingles import TEXT_BYTES_PER_RANGE, least_overlap, shingle_sets
 from carbon_strata.llm.tasks import Columns, map_chunks, map_groups, stage
-from carbon_strata.operators.groups import join_summary, running_total
+from carbon_strata.operators.groups import broadcast_if_small, join_summary, running_total
 from carbon_strata.session import materialize
 from carbon_strata.sources.folders import workspace
 
@@ -28,12 +30,15 @@ BLOCK_TOKENS = 1 << 18
 # What a set weighs besides its tokens, which bounds the number of sets in a block.
 _SET_WEIGHT = 256
 _SUFFIX_PARTS = 4
+# A prefix shingle that more blocks than this hold marks a large family.
+CROWDED_BLOCKS = 16
 
 
 def jaccard_groups(
     docs: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    count_links: bool = True,
     block_tokens: int = BLOCK_TOKENS,
     range_bytes: int = TEXT_BYTES_PER_RANGE,
 ) -> DataFrame:
@@ -48,8 +53,9 @@ def jaccard_groups(
     link with each other. Rows that share an id are compared each on its own, and a null id names a
     component only if it has no other. An empty corpus gives no rows.
 
-    Copies cost nothing extra. A family of m different but similar texts has m * m / 2 links to verify,
-    which are spread over tiles.
+    Copies cost nothing extra. A family of m different but similar texts has m * m / 2 links, and counting
+    them is spread over as many tiles as it takes. Without ``count_links`` there is no ``n_links``, and
+    the same components are found in time that grows with m alone.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
@@ -59,25 +65,22 @@ def jaccard_groups(
         # An empty set, or one with a shingle of its own, is a copy of no other.
         identity = F.expr("unhex(if(n_shared = greatest(n_shingles, 1), sha2(tokens, 256), hex(row)))")
         rows = stage(sets.withColumn("set", identity), scratch)
-        distinct = stage(_distinct_sets(rows, block_tokens), scratch)
-        members = stage(distinct.drop("set", "first").join(rows.select("row", "n_shingles", "tokens"), "row"), scratch)
-        links = stage(_verify(members, _visits(members, share, scratch), share), scratch)
-        return materialize(_label_rows(rows, distinct, links))
+        distinct = stage(_distinct_sets(rows), scratch)
+        join = _BlockJoin(rows, share, block_tokens, scratch)
+        labelled = _label_rows(rows, distinct, join.all_links(distinct) if count_links else join.enough_links(distinct))
+        return materialize(labelled if count_links else labelled.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """One row of each component of :func:`jaccard_groups`, with all its columns."""
-    return apply_decisions(docs, jaccard_groups(docs, threshold, width), F.col("kept"))
+    return apply_decisions(docs, jaccard_groups(docs, threshold, width, count_links=False), F.col("kept"))
 
 
-def _distinct_sets(rows: DataFrame, block_tokens: int) -> DataFrame:
-    """For each set that may have links: a ``row`` that stands for it, its ``copies``, and its ``block``."""
-    first = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", "row")
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """For each set that may have links: its ``copies``, and the ``first`` of them, whose ``row`` stands for it."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", "row"))
     distinct = rows.where("n_shared > 0").groupBy("set", "anchor", (F.col("n_shared") + _SET_WEIGHT).alias("weight"))
-    distinct = distinct.agg(F.min(first).alias("first"), F.count("*").alias("copies"))
-    lined_up = running_total(distinct.withColumn("row", F.col("first.row")), [], ["anchor", "row"], "weight")
-    block = F.expr(f"(running_total - weight) DIV {block_tokens}")
-    return lined_up.select("set", "row", "first", "copies", block.alias("block"))
+    return distinct.agg(first.alias("first"), first["row"].alias("row"), F.count("*").alias("copies"))
 
 
 def _prefix_lengths(sizes: np.ndarray, shared: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -85,33 +88,78 @@ def _prefix_lengths(sizes: np.ndarray, shared: np.ndarray, threshold: Fraction)
     return shared - least_overlap(sizes, threshold) + 1
 
 
-def _visits(members: DataFrame, threshold: Fraction, scratch: str) -> DataFrame:
-    """The ``other`` blocks in which a set's prefix meets one that the length and positional filters allow."""
+@dataclass(frozen=True)
+class _BlockJoin:
+    """Joins distinct sets, whose tokens are in ``rows``. Links come as ``row``, a ``root`` it reaches and ``links``."""
 
-    def list_prefixes(chunk: pa.RecordBatch) -> Columns:
-        tokens, offsets = unpack(chunk["tokens"], np.int64)
-        lengths = _prefix_lengths(chunk["n_shingles"].to_numpy(), np.diff(offsets), threshold)
-        places, owners = ranges(offsets[:-1], lengths), owners_of(lengths)
-        details = {name: chunk[name].take(owners) for name in ("row", "block", "n_shingles")}
-        return {**details, "token": tokens[places], "ahead": offsets[1:][owners] - places}
+    rows: DataFrame
+    threshold: Fraction
+    block_tokens: int
+    scratch: str
 
-    schema = "token long, row long, block long, n_shingles long, ahead long"
-    prefixes = stage(map_chunks(members, list_prefixes, schema, by="tokens"), scratch)
-    offers = prefixes.groupBy("token", F.col("block").alias("other")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.max("ahead").alias("most_ahead")
-    )
-    part, whole = threshold.as_integer_ratio()
-    lengths_fit = f"smallest * {part} <= n_shingles * {whole} AND n_shingles * {part} <= largest * {whole}"
-    enough_ahead = f"least(ahead, most_ahead) * {part + whole} >= (n_shingles + smallest) * {part}"
-    meetings = prefixes.join(offers, "token").where(f"block != other AND {lengths_fit} AND {enough_ahead}")
-    return meetings.select("row", "other").distinct()
+    def all_links(self, distinct: DataFrame) -> DataFrame:
+        """Verify every candidate pair."""
+        members, prefixes = self._in_blocks(distinct, "anchor")
+        return self._verify(members, self._visits(prefixes, prefixes))
 
+    def enough_links(self, distinct: DataFrame) -> DataFrame:
+        """Leave out only pairs that are known to be connected.
 
-def _verify(members: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
-    at_home = members.withColumn("other", F.col("block"))
-    seated = at_home.unionByName(members.join(visits, "row"))
-    tiles = seated.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return map_groups(tiles, ["low", "high"], lambda sets: _link(sets, threshold), "row long, root long, links long")
+        Under a crowded shingle, blocks first meet just its first block, which connects most of a family.
+        Its holders are then regrouped by component, and those outside its largest meet all the others.
+        """
+        members, prefixes = self._in_blocks(distinct, "anchor")
+        spread = prefixes.groupBy("token").agg(F.min("block").alias("hub"), F.count_distinct("block").alias("blocks"))
+        crowded = broadcast_if_small(spread.where(F.col("blocks") > CROWDED_BLOCKS))
+        links = self._verify_around(members, prefixes.join(crowded, "token", "left"), "block = nvl(hub, block)")
+        if crowded.isEmpty():
+            return links
+
+        holders = distinct.join(prefixes.join(crowded, "token").select("row").distinct(), "row")
+        members, prefixes = self._in_blocks(_with_roots(holders, links), "root")
+        sizes = prefixes.join(crowded, "token").groupBy("token", "kin").count()
+        largest = broadcast_if_small(sizes.groupBy("token").agg(F.max_by("kin", "count").alias("largest_kin")))
+        return links.union(self._verify_around(members, prefixes.join(largest, "token"), "kin != largest_kin"))
+
+    def _in_blocks(self, distinct: DataFrame, kin: str) -> tuple[DataFrame, DataFrame]:
+        """The sets with their ``block``, those of equal ``kin`` side by side, and a row for each prefix token."""
+        weighed = distinct.select("row", "copies", "weight", F.col(kin).alias("kin"))
+        lined_up = running_total(weighed, [], ["kin", "row"], "weight")
+        placed = lined_up.withColumn("block", F.expr(f"(running_total - weight) DIV {self.block_tokens}"))
+        members = stage(placed.join(self.rows.select("row", "n_shingles", "tokens"), "row"), self.scratch)
+        threshold = self.threshold
+
+        def list_prefixes(chunk: pa.RecordBatch) -> Columns:
+            tokens, offsets = unpack(chunk["tokens"], np.int64)
+            lengths = _prefix_lengths(chunk["n_shingles"].to_numpy(), np.diff(offsets), threshold)
+            places, owners = ranges(offsets[:-1], lengths), owners_of(lengths)
+            details = {name: chunk[name].take(owners) for name in ("row", "block", "kin", "n_shingles")}
+            return {**details, "token": tokens[places], "ahead": offsets[1:][owners] - places}
+
+        schema = "token long, row long, block long, kin long, n_shingles long, ahead long"
+        return members, stage(map_chunks(members, list_prefixes, schema, by="tokens"), self.scratch)
+
+    def _visits(self, guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The ``other`` blocks in which a guest's prefix meets a host's that length and positional filters allow."""
+        offers = hosts.groupBy("token", F.col("block").alias("other")).agg(
+            F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.max("ahead").alias("room")
+        )
+        part, whole = self.threshold.as_integer_ratio()
+        lengths_fit = f"smallest * {part} <= n_shingles * {whole} AND n_shingles * {part} <= largest * {whole}"
+        enough_ahead = f"least(ahead, room) * {part + whole} >= (n_shingles + smallest) * {part}"
+        meetings = guests.join(offers, "token").where(f"block != other AND {lengths_fit} AND {enough_ahead}")
+        return meetings.select("row", "other")
+
+    def _verify_around(self, members: DataFrame, prefixes: DataFrame, chosen: str) -> DataFrame:
+        """Verify the pairs within blocks, and across them those that meet in a ``chosen`` prefix token."""
+        picked, rest = prefixes.where(chosen), prefixes.where(f"NOT ({chosen})")
+        return self._verify(members, self._visits(picked, prefixes).union(self._visits(rest, picked)))
+
+    def _verify(self, members: DataFrame, visits: DataFrame) -> DataFrame:
+        seated = members.withColumn("other", F.col("block")).unionByName(members.join(visits.distinct(), "row"))
+        tiles = seated.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        link = partial(_link, threshold=self.threshold)
+        return stage(map_groups(tiles, ["low", "high"], link, "row long, root long, links long"), self.scratch)
 
 
 def _link(sets: pa.Table, threshold: Fraction) -> Columns:
@@ -200,11 +248,15 @@ class Tile:
         return np.diff(common[offsets_of(lengths)])
 
 
-def _label_rows(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+def _with_roots(distinct: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.selectExpr("row AS node", "root")).withColumnRenamed("node", "row")
+    return distinct.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
+
+
+def _label_rows(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.groupBy("row").agg(F.sum("links").alias("links"))
-    linked = distinct.join(degrees, "row", "left").join(roots, "row", "left")
-    linked = linked.selectExpr("set", "first", "coalesce(root, row) AS root", "copies - 1 + nvl(links, 0) AS n_links")
+    linked = _with_roots(distinct, links).join(degrees, "row", "left")
+    linked = linked.selectExpr("set", "first", "root", "copies - 1 + nvl(links, 0) AS n_links")
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
     labels = join_summary(linked, leaders, ["root"]).select("set", "leader", "n_links")
     return join_summary(rows, labels, ["set"], "left").selectExpr(

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from carbon_strata.llm import jaccard_join
 from carbon_strata.llm.components import connected_components
 from carbon_strata.llm.exact_dedup import Directory, TextIndex, drop_copies, find_copies
 from carbon_strata.llm.jaccard_join import drop_near_copies, jaccard_groups
@@ -108,6 +109,14 @@ def test_no_link_is_lost_or_counted_twice_across_many_blocks_and_ranges(spark, t
     assert found.where("kept != (doc_id = component_id)").isEmpty()
 
 
+@pytest.mark.parametrize("block_tokens", [300, 3_000])
+def test_leaving_out_connected_pairs_of_large_families_gives_the_same_components(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(jaccard_join, "CROWDED_BLOCKS", 2)
+    rows = families(11)
+    found = jaccard_groups(corpus(spark, rows), count_links=False, block_tokens=block_tokens)
+    assert_rows(found.drop("kept", "text_hash"), [verdict[:3] for verdict in near_verdicts(rows)])
+
+
 def test_a_similarity_of_exactly_three_quarters_links(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f"), (4, "É"), (5, "é")]
     found = jaccard_groups(corpus(spark, rows)).select("doc_id", "component_id")
