@@ -126,14 +126,14 @@ class BatchAnalysis:
         self.settings = settings
         self._reports = CurrentReports(history.store)
 
-    def run(self, totals: DataFrame, otherwise: Sequence[BatchStatus] = ()) -> list[BatchStatus]:
+    def run(self, totals: DataFrame, otherwise: Sequence[BatchStatus] = (), redo: bool = False) -> list[BatchStatus]:
         """Analyse those batches in :func:`message_totals` that are not done, and bring the reports up to date.
 
-        The batches ``otherwise`` are recorded if there are no messages at all.
+        The batches ``otherwise`` are recorded if there are no messages at all. With ``redo``, none counts as done.
         """
         started = time.monotonic()
         profiles = materialize(profiles_from_totals(totals, _TOTALS_GROUPS, fingerprint=F.bit_xor("fingerprint")))
-        due, begun = self.history.sort_out(self._count_steps(profiles) or otherwise, self.source)
+        due, begun = self.history.sort_out(self._count_steps(profiles) or otherwise, self.source, redo)
         self.history.claim([batch.batch_id for batch in due if batch.batch_id not in begun], self.source)
         points = complete_profiles(profiles.where(F.col("country").isNotNull()), self.settings.rules)
         outcomes = self._attempt(points, due, sorted(begun), started) if due else []
@@ -247,12 +247,12 @@ def cluster_backlog(
 ) -> DataFrame:
     """Analyse everything a topic holds as one batch, and return its unrounded country rows.
 
-    Once the topic has grown, doing so again replaces that batch. Another topic needs another ``batch_id``.
+    Doing so again, with more messages or other settings, replaces that batch. Another topic needs another id.
     """
     history = ResultHistory(store)
     messages = topic.backlog(store.spark).withColumn("batch_id", F.lit(batch_id).cast("long"))
     analysis = BatchAnalysis(history, f"the backlog of {topic.address(store.spark)}", settings)
-    analysis.run(message_totals(messages, settings.rules), otherwise=[BatchStatus(batch_id)])
+    analysis.run(message_totals(messages, settings.rules), otherwise=[BatchStatus(batch_id)], redo=True)
     return history.read(COUNTRIES.unrounded, batch_id).drop("id", "processing_time")
 
 

@@ -196,11 +196,14 @@ class ResultHistory:
 
     store: Store
 
-    def sort_out(self, batches: Sequence[BatchStatus], source: str) -> tuple[list[BatchStatus], set[int]]:
+    def sort_out(
+        self, batches: Sequence[BatchStatus], source: str, redo: bool = False
+    ) -> tuple[list[BatchStatus], set[int]]:
         """Those of the batches that have to be written, and the ids among them that were begun before.
 
-        A batch is done if its very messages ended well. It may be written again if the same source has
-        more messages for it, or its write broke off or failed. Anything else is a :class:`BatchConflict`.
+        A batch is done if its very messages ended well, unless its source asks to ``redo`` it. It may be
+        written again if that source has more messages for it, or its write broke off or failed. Anything
+        else is a :class:`BatchConflict`.
         """
         batch_ids = [batch.batch_id for batch in batches]
         owners = dict(self.store.read(CLAIMS, batch_ids).collect())
@@ -212,7 +215,7 @@ class ResultHistory:
         for batch in batches:
             before, owner = ended.get(batch.batch_id), owners.get(batch.batch_id, source)
             same_messages = before and (before.messages, before.fingerprint) == (batch.messages, batch.fingerprint)
-            if same_messages and before.status != FAILED:
+            if same_messages and before.status != FAILED and not redo:
                 continue
             if owner != source or before and not same_messages and batch.messages <= before.messages:
                 raise BatchConflict(f"batch {batch.batch_id} holds the results of other messages, from {owner}")

@@ -35,6 +35,7 @@ def test_the_stages_run_one_after_another(spark, command, tmp_path):
     assert two_tiers.index("H2") < two_tiers.index("H1") and "High" not in two_tiers
     assert "High" in command("cluster-backlog", "@topic", "@two", "--batch-id", "1")
     assert all("1100.0000" in command("show-batch", "@two", batch_id) for batch_id in "01")
+    assert command("cluster-backlog", "@topic", "@two").count("High") == 2
 
 
 def test_one_command_runs_every_stage_and_running_it_again_changes_nothing(spark, command, tmp_path):
