@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.llm.arrays import objects, offsets_of, run_starts
 from carbon_strata.llm.dom import TEXT, parse
+from carbon_strata.llm.ordering import hash_sample
 from carbon_strata.llm.page_features import N_FEATURES, node_features
 from carbon_strata.llm.random_fields import Edges, Graph, RandomField, fit_field, tree_beliefs
 from carbon_strata.llm.tasks import Columns, map_chunks
@@ -65,7 +66,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> R
     At most ``max_pages`` of them, chosen by hash, are fitted in this process.
     """
     pages = labelled.select("html", "main_text").fillna("")
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).toArrow()
+    sample = hash_sample(pages, F.xxhash64("html", "main_text"), max_pages).toArrow()
     forest = Forest(sample["html"].to_pylist())
     labels = forest.labels_of(sample["main_text"].to_pylist())
     return fit_field(forest.graph, labels, (2, 2), tree_beliefs, steps=120, ridge=0.3)

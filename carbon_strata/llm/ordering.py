@@ -1,4 +1,4 @@
-"""Running totals within groups of any size, in one shuffle of the rows."""
+"""Rows in the order of a hash: bounded samples, and running totals within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 SLICES_PER_PARTITION = 8
 
 
+def hash_sample(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """At most ``count`` rows, those whose 64-bit ``draw`` is lowest.
+
+    A bare top-k would send that many from every partition to one task, so rows whose draw is far too
+    high for a table of this size are dropped where they are read.
+    """
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    return rows.where(draw <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(draw).limit(count)
+
+
 def total_before(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, name: str, bits: int = 64
 ) -> DataFrame:

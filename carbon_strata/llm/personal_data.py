@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbon_strata.llm.arrays import find, hash_cells, objects, run_starts, scramble
+from carbon_strata.llm.ordering import hash_sample
 from carbon_strata.llm.personal_patterns import PATTERN_KINDS, PATTERN_SIGN, Span, pattern_spans
 from carbon_strata.llm.random_fields import Edges, Graph, RandomField, fit_field, loopy_beliefs
 from carbon_strata.llm.tasks import Columns, map_chunks, texts_of
@@ -140,7 +141,7 @@ def fit_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Random
     ``LABELS`` counts as an identifier, and null as no span. Without passages the field adds nothing.
     """
     passages = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "spans")
-    sample = passages.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
+    sample = hash_sample(passages, F.xxhash64("text", "spans"), max_rows).toArrow()
     mentions = Mentions(sample["text"].combine_chunks())
     listed = (filter(None, row or []) for row in sample["spans"].to_pylist())
     spans = [[Span(**span) for span in row if None not in span.values()] for row in listed]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_strata.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from carbon_strata.llm.arrays import pack, unpack
+from carbon_strata.llm.ordering import hash_sample
 from carbon_strata.llm.tasks import Columns, chunks, map_chunks, ship_package, texts_of
 from carbon_strata.llm.text_statistics import FEATURES, text_features
 
@@ -30,7 +31,7 @@ def fit_quality_model(
     """
     known = labels.where(F.col("quality").cast("int").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     present = known.agg(F.min("quality").cast("int").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = hash_sample(present, F.xxhash64("doc_id"), max_rows)
 
     def measure(chunk: pa.RecordBatch) -> Columns:
         features = pack(text_features(chunk["text"]).ravel(), len(FEATURES) * np.arange(len(chunk) + 1))

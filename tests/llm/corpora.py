@@ -38,7 +38,7 @@ ODD_ROWS = [
     (None, prose(8), "c"),
     (-(2**63), "Two  WORDS", "é"),
     (2**63 - 1, "two\nwords ", "é"),
-    (9, "😀   中文　 x\u0085 \x00 ▁ <|endoftext|> it's  \n\n Ünï", "a"),
+    (9, "😀 \u00a0 中文\u3000 x\u0085 \x00 ▁ <|endoftext|> it's  \n\n Ünï", "a"),
 ]
 
 

@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carbon_strata.llm import queries
 from carbon_strata.llm.additive_model import Boosting, fit_additive_model
+from carbon_strata.llm.ordering import hash_sample
 from carbon_strata.llm.quality import drop_low_quality, fit_quality_model, is_held_out, score_documents
 from carbon_strata.llm.text_statistics import FEATURES, text_features
 from carbon_strata.session import small_frame
@@ -42,6 +44,12 @@ def test_features_are_those_worked_out_by_hand_whatever_texts_lie_beside():
     assert not features[2].any()
 
 
+@pytest.mark.parametrize("size", [0, 30, 100_000])
+def test_a_training_sample_is_the_rows_of_lowest_hash(spark, size):
+    rows, draw = spark.range(size), F.xxhash64("id")
+    assert_rows(hash_sample(rows, draw, 50), rows.orderBy(draw).take(50))
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir, tmp_path):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     scores = queries.quality_scores(spark, sample_dir)

@@ -21,7 +21,7 @@ from carbon_strata.llm.words import Memo
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, checksum, corpus, token_ids
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0    　aé1.😀à", "'s", " the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé1.😀à", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
