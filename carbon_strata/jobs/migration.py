@@ -57,11 +57,12 @@ def apply_writes(rows: DataFrame, store: Store, writes: DataFrame | None = None)
     offered = last_write_times(rows if writes is None else writes)
     held = last_write_times(store.read(COUNTRIES.stored)).withColumnRenamed("processing_time", "held_time")
     later = materialize(offered.join(held, "batch_id", "left").where("nvl(processing_time > held_time, true)"))
-    replaced = (batch_id for (batch_id,) in later.where("held_time IS NOT NULL").select("batch_id").toLocalIterator())
+    outdated = later.where("held_time IS NOT NULL").select("batch_id").orderBy("batch_id")
+    replaced = (batch_id for (batch_id,) in outdated.toLocalIterator())
     while batch_ids := list(islice(replaced, _BATCHES_PER_CALL)):
         store.retire_batches([COUNTRIES.stored], batch_ids)
     accepted = salted_join(rows, later.select(*WRITE_KEY), WRITE_KEY, "left_semi", spread_by=["id"])
-    store.append(COUNTRIES.stored, latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]))
+    store.append(COUNTRIES.stored, latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]), bulk=True)
 
 
 def load_by_batch(history: DataFrame, store: Store) -> None:
@@ -82,7 +83,7 @@ def migrate_history(countries: DataFrame, statistics: DataFrame, store: Store) -
         in_runs = salted_join(slotted, runs, ["batch_id", "slot"], spread_by=["id"])
         kept = latest_per_key(in_runs, ["run", *table.key], ["processing_time", "id"])
         renumbered = kept.withColumns({"old_batch_id": F.col("batch_id"), "batch_id": F.col("run")})
-        store.append(table, renumbered.join(store.read(table).select("id"), "id", "left_anti"))
+        store.append(table, renumbered.join(store.read(table).select("id"), "id", "left_anti"), bulk=True)
 
 
 def migrated_countries(store: Store) -> DataFrame:

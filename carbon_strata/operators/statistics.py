@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from carbon_strata.functions.missing import column_named, is_finite
+from carbon_strata.functions.missing import column_named, finite_or_null, is_finite
 from carbon_strata.functions.numeric import deviation, pearson, share_pct, varies
 from carbon_strata.operators.groups import join_summary
 from carbon_strata.operators.quantiles import exact_quantiles
@@ -64,16 +64,17 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str], accuracy: int = 5
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of every ordered pair of columns, over the rows where both are finite."""
+    finite = [finite_or_null(column_named(name).cast("double")) for name in columns]
+    values = table.select(finite).toDF(*[f"value_{number}" for number in range(len(columns))])
     figures, cells = [], []
-    for number, (a, b) in enumerate(combinations_with_replacement(columns, 2)):
-        x, y = (column_named(name).cast("double") for name in (a, b))
-        both = is_finite(x) & is_finite(y)
-        correlation = F.when(varies(F.when(both, x)), 1.0) if a == b else pearson(F.when(both, x), F.when(both, y))
-        figures += [F.count_if(both).alias(f"count_{number}"), correlation.alias(f"correlation_{number}")]
+    for (a, x), (b, y) in combinations_with_replacement(zip(columns, values.columns), 2):
+        paired = [F.expr(f"if({other} IS NULL, NULL, {own})") for own, other in ((x, y), (y, x))]
+        correlation = F.when(varies(x), 1.0) if a == b else pearson(*paired)
+        figures += [F.count(paired[0]).alias(f"count_{x}_{y}"), correlation.alias(f"correlation_{x}_{y}")]
         for pair in sorted({(a, b), (b, a)}):
-            cells += [*map(F.lit, pair), f"count_{number}", f"correlation_{number}"]
+            cells += [*map(F.lit, pair), f"count_{x}_{y}", f"correlation_{x}_{y}"]
     matrix = F.stack(F.lit(len(columns) ** 2), *cells).alias("column_a", "column_b", "pair_count", "correlation")
-    return table.agg(*figures).select(matrix)
+    return values.agg(*figures).select(matrix)
 
 
 def correlation_screen(table: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer on top of the stored history, and read the two reports that it keeps current in the store."""
     store, checkpoint = _new_store(spark)
-    store.append(COUNTRIES.stored, datasets.stored_clusters(spark, data_dir))
+    store.append(COUNTRIES.stored, datasets.stored_clusters(spark, data_dir), bulk=True)
     ResultHistory(store).publish_reports()
     start_consumer(datasets.topic(data_dir), store, checkpoint).finish()
     means = {name: f"cluster_{name}" for name in MEASURE_MEANS}

@@ -18,6 +18,8 @@ from carbon_strata.sources.folders import SUPERSEDED, OutputFolder, exists, move
 
 log = logging.getLogger(__name__)
 
+BULK_RANGE = 256
+_RANGE = "batch_range"
 # The error conditions under which Spark reports a table that exists already.
 _TABLE_EXISTS = ("TABLE_OR_VIEW_ALREADY_EXISTS", "_LEGACY_ERROR_TEMP_1288")
 
@@ -41,8 +43,8 @@ class Store(Protocol):
 
     spark: SparkSession
 
-    def append(self, table: TableSpec, rows: DataFrame) -> int:
-        """Add rows, leaving earlier ones alone, and return their number."""
+    def append(self, table: TableSpec, rows: DataFrame, bulk: bool = False) -> int:
+        """Add rows, leaving earlier ones alone, and return their number. ``bulk`` rows span very many batches."""
 
     def read(self, table: TableSpec, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """All rows of a table, or those of a few batches without reading the others."""
@@ -59,35 +61,58 @@ class Store(Protocol):
 
 @dataclass
 class FolderStore:
-    """One Parquet folder per table under ``path``, partitioned by ``batch_id``. Any Parquet reader can use them."""
+    """One Parquet folder per table under ``path``, which any Parquet reader can use.
+
+    Tables are partitioned by ``batch_range``, a first and a last batch id. A range is one batch, except
+    that bulk rows share ranges of ``BULK_RANGE`` batches, which spares a long history a file per batch.
+    """
 
     spark: SparkSession
     path: str
     _reports: dict[str, OutputFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def append(self, table: TableSpec, rows: DataFrame) -> int:
-        """Add Parquet files: one for each small batch, and several, from as many tasks, for a large one."""
-        written = Observation()
-        by_batch = table.typed(rows).hint("rebalance", "batch_id").observe(written, F.count("*").alias("rows"))
-        by_batch.write.mode("append").partitionBy("batch_id").parquet(f"{self.path}/{table.name}")
-        return written.get["rows"]
+    def append(self, table: TableSpec, rows: DataFrame, bulk: bool = False) -> int:
+        """Add Parquet files: one for each small range, and several, from as many tasks, for a large one."""
+        return _write_ranges(table.typed(rows), f"{self.path}/{table.name}", BULK_RANGE if bulk else 1)
 
     def read(self, table: TableSpec, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Read the table's folder, if there is one yet. Of named batches, no other partition is even listed."""
-        folder = f"{self.path}/{table.name}"
-        wanted = [folder] if batch_ids is None else [f"{folder}/batch_id={batch_id}" for batch_id in set(batch_ids)]
-        found = [path for path in wanted if exists(self.spark, path)] if exists(self.spark, folder) else []
-        if not found:
-            return small_frame(self.spark, [], table.schema)
-        rows = self.spark.read.schema(table.schema).option("basePath", folder).parquet(*found)
-        return _of_batches(rows, batch_ids).select(*table.schema.names)
+        """Read the table's folder, if there is one yet. For named batches, no other partition is even listed."""
+        if batch_ids is None:
+            return self._scan(table, [""] if exists(self.spark, f"{self.path}/{table.name}") else []).drop(_RANGE)
+        ranges = [*self._ranges(table, batch_ids, 1), *self._ranges(table, batch_ids, BULK_RANGE)]
+        rows = self._scan(table, [f"{_RANGE}={name}" for name in ranges]).where(F.col(_RANGE).isin(ranges))
+        return _of_batches(rows, batch_ids).drop(_RANGE)
 
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
-        """Nothing is deleted: the batches' partitions are kept under ``_superseded`` beside the tables."""
+        """Nothing is deleted: the batches' partitions are kept under ``_superseded`` beside the tables.
+
+        A range that they share with others gives way to a copy without them.
+        """
         archive = f"{self.path}/{SUPERSEDED}/{uuid.uuid4().hex}"
-        for partition in (f"{table.name}/batch_id={batch_id}" for table in tables for batch_id in batch_ids):
-            if exists(self.spark, f"{self.path}/{partition}"):
-                move(self.spark, f"{self.path}/{partition}", f"{archive}/{partition}")
+        for table in tables if batch_ids else ():
+            folder, copies = f"{self.path}/{table.name}", f"{archive}/_copies/{table.name}"
+            own, shared = ([f"{_RANGE}={name}" for name in self._ranges(table, batch_ids, n)] for n in (1, BULK_RANGE))
+            if shared:
+                others = self._scan(table, shared).where(~F.col("batch_id").isin(list(batch_ids)))
+                _write_ranges(others, copies, BULK_RANGE)
+            for partition in own + shared:
+                has_copy = exists(self.spark, f"{copies}/{partition}")
+                move(self.spark, f"{folder}/{partition}", f"{archive}/{table.name}/{partition}")
+                if has_copy:
+                    move(self.spark, f"{copies}/{partition}", f"{folder}/{partition}")
+
+    def _ranges(self, table: TableSpec, batch_ids: Sequence[int], width: int) -> list[str]:
+        """The table's ranges of one width that may hold any of the batches."""
+        firsts = sorted({batch_id - batch_id % width for batch_id in batch_ids})
+        names = [f"{first}to{first + width - 1}" for first in firsts]
+        return [name for name in names if exists(self.spark, f"{self.path}/{table.name}/{_RANGE}={name}")]
+
+    def _scan(self, table: TableSpec, partitions: Sequence[str]) -> DataFrame:
+        folder, schema = f"{self.path}/{table.name}", StructType([*table.schema]).add(_RANGE, "string")
+        if not partitions:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{partition}" for partition in partitions])
 
     def publish_report(self, name: str, rows: DataFrame) -> None:
         """Replace the one file in the report's folder."""
@@ -109,7 +134,7 @@ class JdbcStore:
     max_connections: int = 16
     _existing: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def append(self, table: TableSpec, rows: DataFrame) -> int:
+    def append(self, table: TableSpec, rows: DataFrame, bulk: bool = False) -> int:
         """Insert rows over at most ``max_connections`` connections.
 
         They are computed first, by all executors, so a row that does not fit fails before any is inserted.
@@ -185,6 +210,14 @@ class JdbcStore:
         return {**defaults, **self.options, "url": self.url, "dbtable": table_name}
 
 
+def _write_ranges(rows: DataFrame, folder: str, width: int) -> int:
+    first, written = F.col("batch_id") - F.pmod("batch_id", F.lit(width)), Observation()
+    ranged = rows.withColumn(_RANGE, F.concat_ws("to", first, first + (width - 1))).hint("rebalance", _RANGE)
+    in_order = ranged.observe(written, F.count("*").alias("rows")).sortWithinPartitions(_RANGE, "batch_id")
+    in_order.write.mode("append").partitionBy(_RANGE).parquet(folder)
+    return written.get["rows"]
+
+
 def _of_batches(rows: DataFrame, batch_ids: Sequence[int] | None) -> DataFrame:
     return rows if batch_ids is None else rows.where(F.col("batch_id").isin(list(batch_ids)))
 
@@ -204,9 +237,9 @@ class AppendReceipt:
 
 
 def append_with_receipt(store: Store, table: TableSpec, rows: DataFrame) -> AppendReceipt:
-    """Append rows and report their number, or report the failure instead of raising it."""
+    """Append bulk rows and report their number, or report the failure instead of raising it."""
     try:
-        count = store.append(table, rows)
+        count = store.append(table, rows, bulk=True)
     except (PySparkException, Py4JJavaError) as error:
         log.error("could not append to %s: %s", table.name, error)
         return AppendReceipt(table.name, None, error)

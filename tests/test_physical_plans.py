@@ -67,11 +67,14 @@ def test_messages_are_decoded_where_they_are_read_whatever_the_size_of_the_topic
         assert "Repartition" not in capsys.readouterr().out
 
 
-def test_one_batch_is_one_pruned_scan(spark, plan_of, tmp_path):
+@pytest.mark.parametrize(("bulk", "files"), [(False, 4), (True, 3)])
+def test_one_batch_is_one_pruned_scan(spark, plan_of, tmp_path, bulk, files):
     store = FolderStore(spark, str(tmp_path))
-    store.append(COUNTRIES.stored, history(spark, [stored(batch_id=batch_id) for batch_id in range(3)]))
+    store.append(COUNTRIES.stored, history(spark, [stored(batch_id=batch_id) for batch_id in (-1, 1, 255, 256)]), bulk)
+    assert len(store.read(COUNTRIES.stored).inputFiles()) == files
+    assert [row.id for row in store.read(COUNTRIES.stored, [-1, 255]).orderBy("id").collect()] == [1, 3]
     plan = plan_of(lambda *_: ResultHistory(store).read(COUNTRIES.stored, 1))
-    assert plan.count("FileScan") == 1 and "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*batch_id", plan)
+    assert plan.count("FileScan") == 1 and "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*batch_", plan)
 
 
 def test_rankings_are_cut_in_every_task_before_the_shuffle(plan_of):

@@ -75,7 +75,7 @@ def test_a_later_write_replaces_its_batch_and_a_repeated_load_stores_nothing(spa
         load_by_batch(rows, store)
         assert_rows(store.read(COUNTRIES.stored).select("id"), [(4,), (5,)])
         assert_rows(spark.read.parquet(str(tmp_path / "co2_clusters")).select("id"), [(4,), (5,)])
-    assert len(list(tmp_path.glob("_superseded/*/co2_clusters/batch_id=0"))) == 1
+    assert len(list(tmp_path.glob("_superseded/*/co2_clusters/batch_range=0to255"))) == 1
 
 
 def test_small_increments_are_folded_without_rewriting_a_large_table(spark, tmp_path):
