@@ -57,7 +57,7 @@ def _mix(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _count_tokens(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Count every document's tokens under a SentencePiece unigram vocabulary."""
+    """Count every document's tokens under a SentencePiece tokenizer, unigram or BPE."""
     return count_tokens(docs, args.tokenizer)
 
 

@@ -39,7 +39,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many unigram tokens has each document?"""
+    """How many tokens has each document, as the tokenizer encodes it and on the best-scoring unigram path?"""
     return count_tokens(documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY))
 
 

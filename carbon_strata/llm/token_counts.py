@@ -1,8 +1,16 @@
-"""Token counts under a unigram tokenizer, by a Viterbi search that never builds the tokens."""
+"""Token counts under a SentencePiece tokenizer, by a Viterbi search that never builds the tokens.
+
+An Aho-Corasick automaton lists the vocabulary's matches, and dynamic programming carries the best score
+and the number of pieces from character to character. That is all that a unigram tokenizer does. The
+same search counts for a BPE tokenizer if it admits only neighbours that merging would leave apart,
+because just one segmentation consists of such pairs (Berglund and van der Merwe, 2023).
+"""
 
 import math
 import re
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -11,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from carbon_strata.llm.arrays import objects, offsets_of
 from carbon_strata.llm.tasks import Columns, map_chunks, texts_of
@@ -20,42 +29,48 @@ SPACE_MARK = "▁"
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 _FUSES = 0
+_REMEMBERED_PAIRS = 1 << 18
+_COUNTS = pa.struct({"n_tokens": pa.int64(), "n_unigram_tokens": pa.int64()})
 
+# The place of a match's last character; then its length, its score and the tokens that it costs.
+Match = tuple[int, tuple[int, float, int]]
 
-class UnigramCounter:
-    """Counts the pieces of the best-scoring segmentation over the vocabulary of a SentencePiece file.
 
-    The rules are those of unigram tokenizers. Of equally good paths, the one whose last piece is
-    longest wins. A character that is no piece costs its UTF-8 bytes if the vocabulary has byte
-    pieces; otherwise a run of them is one unknown token. Scores add up in double precision.
+class TokenCounter:
+    """Counts tokens over the vocabulary of a SentencePiece file of the unigram or the BPE kind.
 
-    The file's pieces and scores are read as a unigram vocabulary whatever it was trained as. For a
-    file trained as BPE the counts are therefore not those of its merge rules.
+    Of equally good unigram paths, the one whose last piece is longest wins, and scores add up in double
+    precision. Of equally good merges, the leftmost comes first. A character that is no piece costs its
+    UTF-8 bytes if the vocabulary has byte pieces; otherwise a run of them is one unknown token.
     """
 
     def __init__(self, path: str):
         self._model = Path(path).read_bytes()
-        model = SentencePieceProcessor(model_proto=self._model)
-        ids = range(model.get_piece_size())
-        unusable = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        model, types = ModelProto.FromString(self._model), ModelProto.SentencePiece
+        kind, present = model.trainer_spec.model_type, {entry.type for entry in model.pieces}
+        self._merges = kind == TrainerSpec.BPE and present.isdisjoint({types.USER_DEFINED, types.UNUSED})
+        if kind != TrainerSpec.UNIGRAM and not self._merges:
+            raise ValueError(f"{path} is neither a unigram model nor BPE without user-defined and unused pieces")
         self.scores = {
-            model.id_to_piece(piece).replace(SPACE_MARK, " "): model.get_score(piece)
-            for piece in ids
-            if not any(test(piece) for test in unusable)
+            entry.piece.replace(SPACE_MARK, " "): entry.score
+            for entry in model.pieces
+            if entry.type in (types.NORMAL, types.USER_DEFINED)
         }
-        self._byte_fallback = any(map(model.is_byte, ids))
+        self._byte_fallback = types.BYTE in present
         self._alphabet = frozenset(piece for piece in self.scores if len(piece) == 1)
         self._unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self._pieces_span_words = any(re.search("[^ ] ", piece) for piece in self.scores)
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of every text."""
+    def count(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """Every text's ``n_tokens`` by the file's own kind, and the ``n_unigram_tokens`` of its best-scoring path."""
         normal = pa.array(map(self._normalizer.normalize, objects(texts)), pa.string())
         normal = pc.replace_substring(normal, SPACE_MARK, " ")
         if self._pieces_span_words:
-            return self._count_each(normal).to_numpy()
-        words, first_words = split_at(normal, _word_ends)
-        return np.diff(offsets_of(self._memo(words).to_numpy())[first_words])
+            counts, first_words = self._count_each(normal), np.arange(len(normal) + 1)
+        else:
+            words, first_words = split_at(normal, _word_ends)
+            counts = self._memo(words)
+        return {name: np.diff(offsets_of(counts.field(name).to_numpy())[first_words]) for name in _COUNTS.names}
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
@@ -73,28 +88,21 @@ class UnigramCounter:
     def _memo(self) -> Memo:
         return Memo(self._count_each)
 
+    @cached_property
+    def _merged_tail(self) -> Callable[[str], int]:
+        return lru_cache(_REMEMBERED_PAIRS)(partial(_tail_after_merging, self.scores))
+
     def _count_each(self, words: pa.Array) -> pa.Array:
-        return pa.array(map(self._viterbi, objects(words)), pa.int64())
+        return pa.array(map(self._count_word, objects(words)), _COUNTS)
 
-    def _viterbi(self, word: str) -> int:
-        """Matches come by their last character, longest first, so only a strictly better one replaces a path."""
-        matches = self._automaton.iter(word)
+    def _count_word(self, word: str) -> tuple[int, int]:
+        matches = list(self._automaton.iter(word))
         if not self._alphabet.issuperset(word):
             matches = sorted([*matches, *self._unknown_characters(word)], key=lambda match: match[0])
-        # One cell per character, and a last one that index -1 finds for the empty prefix.
-        best = [-math.inf] * len(word) + [0.0]
-        pieces = [0] * len(best)
-        last_cost = [1] * len(best)
-        for end, (size, score, cost) in matches:
-            start = end - size
-            score += best[start]
-            if score > best[end]:
-                best[end] = score
-                pieces[end] = pieces[start] + (cost or last_cost[start] != _FUSES)
-                last_cost[end] = cost
-        return pieces[len(word) - 1]
-
-    def _unknown_characters(self, word: str) -> list[tuple[int, tuple[int, float, int]]]:
+        likeliest = _viterbi(word, matches)
+        return _viterbi(word, matches, self._merged_tail) if self._merges else likeliest, likeliest
+
+    def _unknown_characters(self, word: str) -> list[Match]:
         return [
             (place, (1, self._unknown_score, len(spelling.encode()) if self._byte_fallback else _FUSES))
             for place, (character, spelling) in enumerate(zip(word, word.replace(" ", SPACE_MARK)))
@@ -102,6 +110,34 @@ class UnigramCounter:
         ]
 
 
+def _viterbi(word: str, matches: list[Match], merged_tail: Callable[[str], int] | None = None) -> int:
+    """The tokens on the best path. With ``merged_tail``, a piece must survive merging with the one before it.
+
+    Matches come by their last character, longest first, so only a strictly better one replaces a path.
+    """
+    # One cell per character, and a last one that index -1 finds for the empty prefix.
+    best = [-math.inf] * len(word) + [0.0]
+    pieces, last_start, last_cost = [0] * len(best), [0] * len(best), [1] * len(best)
+    for end, (size, score, cost) in matches:
+        before = end - size
+        score += best[before]
+        if score > best[end] and (merged_tail is None or merged_tail(word[last_start[before] : end + 1]) == size):
+            pieces[end] = pieces[before] + (cost or last_cost[before] != _FUSES)
+            best[end], last_start[end], last_cost[end] = score, before + 1, cost
+    return pieces[len(word) - 1]
+
+
+def _tail_after_merging(scores: dict[str, float], text: str) -> int:
+    """The length of a short text's last piece, once the best-scoring neighbours are merged as long as any can be."""
+    parts = list(text)
+    while True:
+        gains = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+        if (top := max(gains, default=-math.inf)) == -math.inf:
+            return len(parts[-1])
+        at = gains.index(top)
+        parts[at] += parts.pop(at + 1)
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     marks = content == ord(" ")
     marks[1:] &= content[:-1] != ord(" ")
@@ -109,15 +145,18 @@ def _word_ends(content: np.ndarray) -> np.ndarray:
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``n_chars`` and ``n_tokens`` of every row, in one pass with no shuffle.
+    """``doc_id``, ``n_chars``, ``n_tokens`` and ``n_unigram_tokens`` of every row, in one pass with no shuffle.
+
+    ``n_tokens`` is the length of the tokenizer's own encoding. ``n_unigram_tokens`` is that of the
+    best-scoring segmentation, which differs only for a BPE file.
 
-    Null and empty texts have no tokens, long ones are counted whole, and a row with a null or
-    repeated id is counted like any other. An empty corpus gives no rows.
+    Null and empty texts have no tokens, long ones are counted whole, and a row with a null or repeated
+    id is counted like any other. Other columns are ignored, and an empty corpus gives no rows.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(UnigramCounter(model_path))
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model_path))
 
     def count(chunk: pa.RecordBatch) -> Columns:
         texts = chunk["text"]
-        return {"doc_id": chunk["doc_id"], "n_chars": pc.utf8_length(texts), "n_tokens": counter.value.count(texts)}
+        return {"doc_id": chunk["doc_id"], "n_chars": pc.utf8_length(texts), **counter.value.count(texts)}
 
-    return map_chunks(texts_of(docs), count, "doc_id long, n_chars long, n_tokens long")
+    return map_chunks(texts_of(docs), count, "doc_id long, n_chars long, n_tokens long, n_unigram_tokens long")

@@ -15,7 +15,7 @@ from carbon_strata.llm import perfect_hash, queries
 from carbon_strata.llm.arrays import scramble
 from carbon_strata.llm.encoding import Encoder, tokenizer_file
 from carbon_strata.llm.queries import BYTE_TOKENIZER, PIECE_VOCABULARY
-from carbon_strata.llm.token_counts import UnigramCounter, count_tokens
+from carbon_strata.llm.token_counts import TokenCounter, count_tokens
 from carbon_strata.llm.token_store import TokenStore, write_token_store
 from carbon_strata.llm.words import Memo
 from tests.compare import assert_rows
@@ -50,27 +50,48 @@ def test_a_full_memo_still_answers_for_every_word():
     assert [memo(pa.array(list(word))).to_pylist() for word in ("abca", "dcb")] == [list("ABCA"), list("DCB")]
 
 
-def test_counts_are_those_of_a_unigram_tokenizer(spark, rows):
+def test_counts_are_those_of_the_tokenizer_and_of_a_unigram_model_with_its_vocabulary(spark, rows):
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_VOCABULARY))
     vocabulary = [(model.id_to_piece(piece), model.get_score(piece)) for piece in range(len(model))]
     unigram = Unigram(vocabulary, model.unk_id(), byte_fallback=True)
-    texts = [(doc_id, text or "") for doc_id, text, _ in rows]
-    expected = [(doc_id, len(text), len(unigram.tokenize(model.normalize(text)))) for doc_id, text in texts]
+    expected = [
+        (doc_id, len(text), len(model.encode(text)), len(unigram.tokenize(model.normalize(text))))
+        for doc_id, text in ((doc_id, text or "") for doc_id, text, _ in rows)
+    ]
     assert_rows(count_tokens(corpus(spark, rows), tokenizer_file(PIECE_VOCABULARY)), expected)
 
 
+def test_runs_of_one_character_and_odd_white_space_are_counted_as_they_are_encoded():
+    path, draw = tokenizer_file(PIECE_VOCABULARY), np.random.default_rng(0)
+    runs = [part * length for part in [*TRICKY, *"=-*_▁o", "<s>", "<0x41>"] for length in (1, 2, 3, 7, 17, 40)]
+    texts = ["".join(draw.choice(runs, draw.integers(8))) for _ in range(3000)]
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert TokenCounter(path).count(pa.array(texts))["n_tokens"].tolist() == list(map(len, expected))
+
+
+def piece_model(folder: Path, kind: str, scores: dict[str, float], piece_type: str = "NORMAL") -> str:
+    model = ModelProto(trainer_spec=TrainerSpec(model_type=kind))
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score, type=piece_type)
+    (folder / "pieces.model").write_bytes(model.SerializeToString())
+    return str(folder / "pieces.model")
+
+
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
 @pytest.mark.parametrize("more", [{}, {"a▁b": -1}], ids=["within words", "across words"])
-def test_ties_and_unknown_characters_are_counted_as_sentencepiece_does(tmp_path, more):
+def test_ties_and_unknown_characters_are_counted_as_sentencepiece_does(tmp_path, more, kind):
     scores = {piece: -len(piece) for piece in "a b ▁ ab ba aab bab ▁a ▁▁".split()} | {"ax": -30} | more
-    model = ModelProto(trainer_spec=TrainerSpec(model_type=TrainerSpec.UNIGRAM))
-    model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    for piece, score in scores.items():
-        model.pieces.add(piece=piece, score=score)
-    (tmp_path / "ties.model").write_bytes(model.SerializeToString())
-    draw = np.random.default_rng(0)
+    path, draw = piece_model(tmp_path, kind, scores), np.random.default_rng(0)
     texts = ["".join(draw.choice(list("aabb xé"), draw.integers(14))) for _ in range(2000)]
-    expected = SentencePieceProcessor(model_proto=model.SerializeToString()).encode(texts)
-    assert UnigramCounter(str(tmp_path / "ties.model")).count(pa.array(texts)).tolist() == list(map(len, expected))
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert TokenCounter(path).count(pa.array(texts))["n_tokens"].tolist() == list(map(len, expected))
+
+
+@pytest.mark.parametrize(("kind", "piece_type"), [("WORD", "NORMAL"), ("BPE", "USER_DEFINED"), ("BPE", "UNUSED")])
+def test_a_model_with_other_rules_is_refused(tmp_path, kind, piece_type):
+    with pytest.raises(ValueError, match="neither"):
+        TokenCounter(piece_model(tmp_path, kind, {"a": -1}, piece_type))
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 3, 17, 50_000])
