@@ -31,7 +31,7 @@ def merge_delivery(spark: SparkSession, table: KeyedTable, input_path: str, quar
     csv = read_csv(spark, input_path)
     last_values = F.struct(*[F.max_by(name, "line_id").alias(name) for name in MEASURES])
     delivered = keyed_rows(csv.records(PANEL)).groupBy(*PANEL_KEY).agg(last_values.alias("new"))
-    quarantine_malformed(csv, quarantine_path)
+    quarantine_malformed(csv.malformed(), quarantine_path)
 
     held = table.read().select(*PANEL_KEY, F.struct(*MEASURES).alias("held"))
     outcome = (

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR, filter_year_range, in_years, select_panel_columns
+from carbon_strata.operators.cleaning import FIRST_YEAR, LAST_YEAR, in_years, select_panel_columns
 from carbon_strata.schemas import PANEL
 from carbon_strata.session import run_concurrently, small_frame
 from carbon_strata.sources.csv_files import WrittenCsv, quarantine_malformed, read_csv, write_csv
+from carbon_strata.sources.folders import workspace
 from carbon_strata.sources.tables import ParquetTable
 
 
@@ -49,17 +50,18 @@ def extract_panel(
     Fails before writing anything if the input or one of the panel columns is missing.
     """
     csv = read_csv(spark, input_path)
-    seen = Observation()
-    panel = filter_year_range(csv.records(PANEL).observe(seen, F.count("*").alias("records")), first_year, last_year)
+    seen, wanted = Observation(), in_years(first_year, last_year)
     if not keep_roll_ups:
-        panel = panel.where(F.col("iso_code").isNotNull())
-    output, quarantine_path = run_concurrently(
-        spark,
-        [
-            lambda: write_csv(select_panel_columns(panel), output_path),
-            lambda: quarantine_malformed(csv, f"{output_path}/quarantine"),
-        ],
-    )
+        wanted &= F.col("iso_code").isNotNull()
+    with workspace(spark, "extract") as scratch:
+        panel, malformed = csv.sift(PANEL, wanted, seen, scratch)
+        output, quarantine_path = run_concurrently(
+            spark,
+            [
+                lambda: write_csv(select_panel_columns(panel), output_path),
+                lambda: quarantine_malformed(malformed, f"{output_path}/quarantine"),
+            ],
+        )
     return Extraction(seen.get["records"], len(csv.columns), output, quarantine_path)
 
 
@@ -73,7 +75,7 @@ def audit_lines(
     """Per file: how many lines :func:`extract_panel` keeps, and how many it leaves out for which reason."""
     csv = read_csv(spark, input_path)
     lines = csv.read_every_line(StructType([PANEL["year"], PANEL["iso_code"]]))
-    quarantine_malformed(csv, quarantine_path)
+    quarantine_malformed(csv.malformed(), quarantine_path)
     outcome = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.col("year").isNull(), "no_year")
@@ -96,9 +98,9 @@ class LoadedCsv:
 def load_csv(spark: SparkSession, input_path: str, output_path: str) -> LoadedCsv:
     """Load CSV input of unknown shape into a Parquet table, inferring each type from every record."""
     csv = read_csv(spark, input_path)
-    inferred, quarantine_path = run_concurrently(
-        spark, [csv.infer_columns, lambda: quarantine_malformed(csv, f"{output_path}/quarantine")]
-    )
+    with workspace(spark, "load") as scratch:
+        inferred, malformed = csv.infer_columns(scratch)
+        quarantine_path = quarantine_malformed(malformed, f"{output_path}/quarantine")
     records = csv.inferred_records(inferred)
     table = ParquetTable(spark, output_path, records.schema)
     if inferred:

@@ -39,5 +39,5 @@ def publish_csv(spark: SparkSession, input_path: str, topic: Topic, quarantine_p
     """
     csv = read_csv(spark, input_path)
     records = csv.records(PANEL)
-    quarantine_malformed(csv, quarantine_path)
+    quarantine_malformed(csv.malformed(), quarantine_path)
     publish_rows(records, topic)

@@ -4,13 +4,14 @@ import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbon_strata.functions import csv_cells
 
 _BYTE_ORDER_MARK = "\ufeff"
+_MALFORMED_COLUMNS = ("file_name", "line_no", "line_text")
 
 
 def header_names(header: str) -> tuple[str, ...]:
@@ -62,7 +63,7 @@ class CsvLines:
 
     def malformed(self) -> DataFrame:
         """File name, line number and text of the malformed lines."""
-        return self.lines.where(self.fault() == "malformed").select("file_name", "line_no", "line_text")
+        return self.lines.where(self.fault() == "malformed").select(*_MALFORMED_COLUMNS)
 
     def tally(self, lines: DataFrame, kind: str) -> DataFrame:
         """Per file and value of the column ``kind``, added to all the lines: ``line_count`` and ``first_line_no``."""
@@ -78,22 +79,40 @@ class CsvLines:
         """Every line with its ``fault`` and the schema's columns; these mean something only in records."""
         return self._read(self.lines.withColumn("fault", self.fault()), [*self.lines.columns, "fault"], schema)
 
-    def infer_columns(self) -> list[InferredColumn]:
-        """The narrowest type that holds all present cells of each column; double if it has none."""
+    def sift(self, schema: StructType, wanted: Column, seen: Observation, scratch: str) -> tuple[DataFrame, DataFrame]:
+        """The ``wanted`` records and the malformed lines, which cost no scan of their own.
+
+        ``seen`` counts all ``records``. Both frames can be read as long as the folder ``scratch`` is there.
+        """
+        is_record = F.isnull("malformed")
+        rows = self._read(self._lines_to_sift(), ["malformed"], schema)
+        counted = rows.observe(seen, F.count_if(is_record).alias("records"))
+        return self._set_malformed_apart(counted.where(wanted | ~is_record), scratch)
+
+    def infer_columns(self, scratch: str) -> tuple[list[InferredColumn], DataFrame]:
+        """The narrowest type that holds all present cells of each column, double if it has none.
+
+        The malformed lines come with them, as from :meth:`sift`.
+        """
         if not self.columns:
-            return []
-        cells = self._record_cells().select(F.posexplode(F.array("*")).alias("position", "text"))
-        # Keeping every record's first cell, even when it is empty, counts the records in the same pass.
+            return [], self.malformed()
+        width = len(self.columns)
+        split = self._lines_to_sift().select("malformed", csv_cells.split_cells(F.col("line_text"), width))
+        cells = split.select("malformed", F.posexplode(F.array(csv_cells.cell_names(width))).alias("position", "text"))
+        # Keeping every line's first cell, even when it is empty, counts the records in the same pass.
         filled = cells.where(F.col("text").isNotNull() | (F.col("position") == 0))
-        kinds = filled.select("position", csv_cells.narrowest_type(F.col("text")).alias("kind"))
-        seen = kinds.groupBy("position").agg(F.max("kind"), F.count("kind"), F.count("*")).collect()
+        kinds = filled.withColumn("kind", csv_cells.narrowest_type(F.col("text"))).groupBy("position", "malformed")
+        totals = kinds.agg(F.max("kind").alias("kind"), F.count("kind").alias("present"), F.count("*").alias("cells"))
+        totals, malformed = self._set_malformed_apart(totals, scratch)
 
+        seen = totals.collect()
         found = {position: (csv_cells.INFERRED_TYPES[kind], present) for position, kind, present, _ in seen if present}
         records = sum(count for position, _, _, count in seen if position == 0)
-        return [
+        inferred = [
             InferredColumn(position + 1, name, *found.get(position, ("double", 0)), records)
             for position, name in enumerate(self.columns)
         ]
+        return inferred, malformed
 
     def inferred_records(self, inferred: Sequence[InferredColumn]) -> DataFrame:
         """All records in the types from :meth:`infer_columns`. A repeated name gets its column number added."""
@@ -104,6 +123,23 @@ class CsvLines:
         ]
         return cells.select(*typed).toDF(*_distinct_names(self.columns))
 
+    def _lines_to_sift(self) -> DataFrame:
+        """The ``line_text`` of every record, and with an empty one each ``malformed`` line."""
+        is_record = F.isnull("fault")
+        # Behind a generator, the fault is worked out once rather than wherever it is named.
+        lines = self.lines.withColumn("fault", F.explode(F.array(self.fault())))
+        return lines.where(is_record | (F.col("fault") == "malformed")).select(
+            F.when(~is_record, F.struct("line_id", *_MALFORMED_COLUMNS)).alias("malformed"),
+            F.when(is_record, F.col("line_text")).otherwise("").alias("line_text"),
+        )
+
+    def _set_malformed_apart(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+        """Split what came of :meth:`_lines_to_sift`. It is stored by column, so neither part reads the other's."""
+        rows.write.parquet(f"{scratch}/sifted")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{scratch}/sifted")
+        malformed = stored.where(F.isnotnull("malformed")).select("malformed.*").select(*_MALFORMED_COLUMNS)
+        return stored.where(F.isnull("malformed")).drop("malformed"), malformed
+
     def _record_lines(self) -> DataFrame:
         return self.lines.where(self.fault().isNull())
 

@@ -86,6 +86,13 @@ class _PlainFiles(CsvLines):
             F.sum("line_count").alias("line_count"), F.min(F.col("place") + F.col("shift")).alias("first_line_no")
         )
 
+    def _lines_to_sift(self) -> DataFrame:
+        # The malformed lines are known from the pass that compared the headers.
+        return self._record_lines().select(F.lit(None).cast("string").alias("malformed"), "line_text")
+
+    def _set_malformed_apart(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+        return rows.drop("malformed"), self.malformed()
+
     @cached_property
     def _irregular_lines(self) -> DataFrame:
         """Every header and malformed line with its number, and with a null ``fault`` each file's first other line."""
@@ -95,9 +102,9 @@ class _PlainFiles(CsvLines):
         return materialize(numbered.select("file_name", "line_no", "line.line_text", "line.fault"))
 
 
-def quarantine_malformed(csv: CsvLines, path: str) -> str:
+def quarantine_malformed(malformed: DataFrame, path: str) -> str:
     """Keep the malformed lines, with file name and line number, as Parquet; return where they lie."""
-    return VersionedFolder(csv.lines.sparkSession, path).replace(csv.malformed().write.parquet)
+    return VersionedFolder(malformed.sparkSession, path).replace(malformed.write.parquet)
 
 
 @dataclass(frozen=True)

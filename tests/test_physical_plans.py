@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from carbon_strata.jobs.extract import extract_panel, load_csv
 from carbon_strata.plans import backlog, exploration, reporting, tiering, trends
 from carbon_strata.session import default_settings
 from carbon_strata.sources import datasets
@@ -40,6 +41,24 @@ def test_all_stages_of_the_missing_ranking_share_one_scan(plan_of):
     assert plan_of(exploration.missing_ranking).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(("job", "scans"), [(extract_panel, 1), (load_csv, 2)])
+def test_malformed_lines_cost_no_scan_of_their_own(spark, sample_dir, tmp_path, monkeypatch, job, scans):
+    frames, plans = type(spark.range(0)), []
+    collect, write = frames.collect, frames.write.fget
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return frame
+
+    monkeypatch.setattr(frames, "collect", lambda frame: collect(noted(frame)))
+    monkeypatch.setattr(frames, "write", property(lambda frame: write(noted(frame))))
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        outcome = job(spark, f"{sample_dir}/raw_csv_lines.parquet", str(tmp_path))
+    header, *whole = re.findall("FileScan .*raw_csv_lines.*", "".join(plans))
+    assert "EqualTo(line_no,1)" in header and len(whole) == scans
+    assert not spark.read.parquet(outcome.quarantine_path).isEmpty()
+
+
 def test_a_payload_is_parsed_once(plan_of):
     assert plan_of(backlog.batch_split_bias).count("from_json") == 1
 
