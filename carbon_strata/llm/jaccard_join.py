@@ -61,7 +61,7 @@ def jaccard_groups(
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     with workspace(docs.sparkSession, "jaccard-join") as scratch:
-        sets = shingle_sets(docs, width, share, range_bytes)
+        sets = shingle_sets(docs, width, share, scratch, range_bytes)
         # An empty set, or one with a shingle of its own, is a copy of no other.
         identity = F.expr("unhex(if(n_shared = greatest(n_shingles, 1), sha2(tokens, 256), hex(row)))")
         rows = stage(sets.withColumn("set", identity), scratch)

@@ -3,7 +3,8 @@
 Document frequencies are exact and cover the whole corpus. They are counted without a Spark row per
 shingle: a chunk of documents sends each hash range one packed list of its distinct shingles, and gets
 back only those that occur in more than one document. A shingle of a hot passage thus travels once per
-chunk. Shingles that occur once can match nothing, so a document keeps only their number.
+chunk, and :mod:`~carbon_strata.llm.relay` bounds how many chunks meet in one place. Shingles that occur
+once can match nothing, so a document keeps only their number.
 
 A shingle is its 56-bit hash. Two of a pair of thousand-word texts collide about once in 10^10 pairs.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_strata.llm.arrays import find, hash_cells, offsets_of, owners_of, pack, ranges, run_starts, scramble, unpack
+from carbon_strata.llm.relay import FAN_OUT, GROUP, with_counts_elsewhere
 from carbon_strata.llm.selection import text_hash
 from carbon_strata.llm.tasks import CHUNK_ROWS, Columns, chunks, map_groups, map_partitions, texts_of
 from carbon_strata.llm.words import split_words
@@ -33,13 +35,18 @@ _STEPS_PER_DOUBLING = 6
 # A chunk's one row with a roster passes through the counting untouched. It lists the chunk's documents,
 # and every holder of a shingle but the first.
 _ROSTER = "roster array<struct<doc_id: long, text_hash: long, n_shingles: long>>"
-_LISTS = f"range int, chunk long, shingles binary, holders binary, counts binary, {_ROSTER}"
+_LISTS = f"range long, chunk long, shingles binary, holders binary, counts binary, {_ROSTER}"
 _REPLIES = f"chunk long, shingles binary, holders binary, {_ROSTER}"
 _SETS = "row long, doc_id long, text_hash long, n_shingles long, n_shared long, anchor long, tokens binary"
 
 
 def shingle_sets(
-    docs: DataFrame, width: int, threshold: Fraction, range_bytes: int = TEXT_BYTES_PER_RANGE
+    docs: DataFrame,
+    width: int,
+    threshold: Fraction,
+    scratch: str,
+    range_bytes: int = TEXT_BYTES_PER_RANGE,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """A row for each row of ``docs``, with a unique ``row`` number, ``doc_id``, ``text_hash`` and ``n_shingles``.
 
@@ -47,11 +54,15 @@ def shingle_sets(
     and ``anchor`` is their smallest hash. A document that shares too few to reach ``threshold`` has none.
     """
     texts = texts_of(docs, text_hash())
-    n_ranges = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / range_bytes))
+    n_groups = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / range_bytes))
+    n_bundles = math.ceil(n_groups / fan_out)
+    n_ranges = math.ceil(n_groups / n_bundles)
     # Sorted, a task that is run again cuts the same chunks, whatever order its rows arrive in.
     in_order = texts.sortWithinPartitions("doc_id", "text_hash")
     lists = map_partitions(in_order, lambda batches: _list_shingles(batches, width, n_ranges), _LISTS)
-    replies = map_groups(lists, ["range"], _count_range, _REPLIES)
+    bundled = lists.withColumn("bundle", F.pmod(F.xxhash64("chunk"), F.lit(n_bundles)))
+    complete = with_counts_elsewhere(bundled, np.uint16, n_ranges, n_bundles, fan_out, scratch)
+    replies = map_groups(complete, GROUP, _count_range, _REPLIES)
     return map_groups(replies, ["chunk"], lambda group: _assemble_sets(group, threshold), _SETS)
 
 
@@ -84,7 +95,7 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, n_ranges: int)
         details = [chunk["doc_id"], chunk["text_hash"], pa.array(np.bincount(holders, minlength=len(chunk)))]
         roster = pa.StructArray.from_arrays(details, ["doc_id", "text_hash", "n_shingles"])
         yield {
-            "range": (scramble(np.array([number])) % np.uint64(n_ranges)).astype(np.int32),
+            "range": (scramble(np.array([number])) % np.uint64(n_ranges)).astype(np.int64),
             "chunk": [number],
             "shingles": [hashes[~first].tobytes()],
             "holders": [holders[~first].tobytes()],
@@ -106,16 +117,18 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, n_ranges: int)
         }
 
 
-def _split_off_rosters(group: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return group.filter(group["roster"].is_valid()), group.filter(group["roster"].is_null())
+def _with_and_without(group: pa.Table, column: str) -> tuple[pa.Table, pa.Table]:
+    return group.filter(group[column].is_valid()), group.filter(group[column].is_null())
 
 
 def _count_range(group: pa.Table) -> Columns:
     """Add up the chunks' counts, and tell each chunk the frequency of its shared shingles."""
-    rosters, lists = _split_off_rosters(group)
+    rosters, counted = _with_and_without(group, "roster")
+    lists, elsewhere = _with_and_without(counted, "chunk")
     hashes, offsets = unpack(lists["shingles"], np.uint64)
-    codes = np.unique(hashes, return_inverse=True)[1]
-    frequencies = np.bincount(codes, unpack(lists["counts"], np.uint16)[0])[codes]
+    codes = np.unique(np.append(hashes, unpack(elsewhere["shingles"], np.uint64)[0]), return_inverse=True)[1]
+    counts = np.append(unpack(lists["counts"], np.uint16)[0], unpack(elsewhere["counts"], np.int64)[0])
+    frequencies = np.bincount(codes, counts)[codes[: len(hashes)]]
     shared = np.flatnonzero(frequencies > 1)
     rarity = (_STEPS_PER_DOUBLING * np.log2(frequencies[shared])).astype(np.uint64) << np.uint64(HASH_BITS)
     bounds = np.searchsorted(shared, offsets)
@@ -133,7 +146,7 @@ def _count_range(group: pa.Table) -> Columns:
 
 
 def _assemble_sets(group: pa.Table, threshold: Fraction) -> Columns:
-    header, replies = _split_off_rosters(group)
+    header, replies = _with_and_without(group, "roster")
     roster = pc.list_flatten(header["roster"]).combine_chunks()
     sizes = roster.field("n_shingles").to_numpy()
     tokens = unpack(replies["shingles"], np.uint64)[0]
