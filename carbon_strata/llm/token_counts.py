@@ -30,10 +30,7 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 _FUSES = 0
 _REMEMBERED_PAIRS = 1 << 18
-_COUNTS = pa.struct({"n_tokens": pa.int64(), "n_unigram_tokens": pa.int64()})
-
-# The place of a match's last character; then its length, its score and the tokens that it costs.
-Match = tuple[int, tuple[int, float, int]]
+_COUNTS = ("n_tokens", "n_unigram_tokens")
 
 
 class TokenCounter:
@@ -57,7 +54,6 @@ class TokenCounter:
             if entry.type in (types.NORMAL, types.USER_DEFINED)
         }
         self._byte_fallback = types.BYTE in present
-        self._alphabet = frozenset(piece for piece in self.scores if len(piece) == 1)
         self._unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self._pieces_span_words = any(re.search("[^ ] ", piece) for piece in self.scores)
 
@@ -70,7 +66,7 @@ class TokenCounter:
         else:
             words, first_words = split_at(normal, _word_ends)
             counts = self._memo(words)
-        return {name: np.diff(offsets_of(counts.field(name).to_numpy())[first_words]) for name in _COUNTS.names}
+        return {name: np.diff(offsets_of(counts.field(name).to_numpy())[first_words]) for name in _COUNTS}
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
@@ -93,38 +89,38 @@ class TokenCounter:
         return lru_cache(_REMEMBERED_PAIRS)(partial(_tail_after_merging, self.scores))
 
     def _count_each(self, words: pa.Array) -> pa.Array:
-        return pa.array(map(self._count_word, objects(words)), _COUNTS)
-
-    def _count_word(self, word: str) -> tuple[int, int]:
-        matches = list(self._automaton.iter(word))
-        if not self._alphabet.issuperset(word):
-            matches = sorted([*matches, *self._unknown_characters(word)], key=lambda match: match[0])
-        likeliest = _viterbi(word, matches)
-        return _viterbi(word, matches, self._merged_tail) if self._merges else likeliest, likeliest
-
-    def _unknown_characters(self, word: str) -> list[Match]:
-        return [
-            (place, (1, self._unknown_score, len(spelling.encode()) if self._byte_fallback else _FUSES))
-            for place, (character, spelling) in enumerate(zip(word, word.replace(" ", SPACE_MARK)))
-            if character not in self._alphabet
-        ]
-
-
-def _viterbi(word: str, matches: list[Match], merged_tail: Callable[[str], int] | None = None) -> int:
-    """The tokens on the best path. With ``merged_tail``, a piece must survive merging with the one before it.
-
-    Matches come by their last character, longest first, so only a strictly better one replaces a path.
-    """
-    # One cell per character, and a last one that index -1 finds for the empty prefix.
-    best = [-math.inf] * len(word) + [0.0]
-    pieces, last_start, last_cost = [0] * len(best), [0] * len(best), [1] * len(best)
-    for end, (size, score, cost) in matches:
-        before = end - size
-        score += best[before]
-        if score > best[end] and (merged_tail is None or merged_tail(word[last_start[before] : end + 1]) == size):
+        words = objects(words)
+        self._add_unknown(set("".join(words)))
+        likeliest = [self._viterbi(word) for word in words]
+        own = [self._viterbi(word, self._merged_tail) for word in words] if self._merges else likeliest
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()) for counts in (own, likeliest)], _COUNTS)
+
+    def _add_unknown(self, characters: set[str]) -> None:
+        """Let those of the characters that are no pieces match too."""
+        for character in characters:
+            if character not in self._automaton:
+                cost = len(character.replace(" ", SPACE_MARK).encode()) if self._byte_fallback else _FUSES
+                self._automaton.add_word(character, (1, self._unknown_score, cost))
+        self._automaton.make_automaton()
+
+    def _viterbi(self, word: str, merged_tail: Callable[[str], int] | None = None) -> int:
+        """The tokens on the best path. With ``merged_tail``, a piece must survive merging with the one before it.
+
+        Matches come by their last character, longest first, so only a strictly better one replaces a path.
+        """
+        # One cell per character, and a last one that index -1 finds for the empty prefix.
+        best = [-math.inf] * len(word) + [0.0]
+        pieces, last_size, last_cost = [0] * len(best), [0] * len(best), [1] * len(best)
+        for end, (size, score, cost) in self._automaton.iter(word):
+            before = end - size
+            score += best[before]
+            if score <= best[end]:
+                continue
+            if merged_tail and merged_tail(word[before + 1 - last_size[before] : end + 1]) != size:
+                continue
             pieces[end] = pieces[before] + (cost or last_cost[before] != _FUSES)
-            best[end], last_start[end], last_cost[end] = score, before + 1, cost
-    return pieces[len(word) - 1]
+            best[end], last_size[end], last_cost[end] = score, size, cost
+        return pieces[len(word) - 1]
 
 
 def _tail_after_merging(scores: dict[str, float], text: str) -> int:

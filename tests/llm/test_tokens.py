@@ -1,5 +1,6 @@
 """Encoding, counting and storing tokens, against the tokenizer libraries themselves."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -69,6 +70,18 @@ def test_runs_of_one_character_and_odd_white_space_are_counted_as_they_are_encod
     assert TokenCounter(path).count(pa.array(texts))["n_tokens"].tolist() == list(map(len, expected))
 
 
+def test_a_text_without_spaces_is_counted_without_holding_its_matches():
+    path, text = tokenizer_file(PIECE_VOCABULARY), "thereand\n🦀" * 3000
+    counter = TokenCounter(path)
+    counter.count(pa.array(["other characters first"]))
+    tracemalloc.start()
+    counts = counter.count(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts["n_tokens"].tolist() == [len(SentencePieceProcessor(model_file=path).encode(text))]
+    assert peak < 150 * len(text)
+
+
 def piece_model(folder: Path, kind: str, scores: dict[str, float], piece_type: str = "NORMAL") -> str:
     model = ModelProto(trainer_spec=TrainerSpec(model_type=kind))
     model.pieces.add(piece="<unk>", type="UNKNOWN")
