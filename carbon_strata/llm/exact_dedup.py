@@ -30,6 +30,8 @@ from carbon_strata.sources.folders import VersionedFolder, workspace
 BUCKET_BYTES = 32 << 20
 # Bounds the directory. Buckets at this depth grow on, which their owners, who stream them, can bear.
 MAX_DEPTH = 22
+# Bounds the width of the shuffle. With more buckets than this, an owner works through several.
+MAX_OWNERS = 1 << 16
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _COMBINING_BYTES = 16 << 20
@@ -109,8 +111,8 @@ class TextIndex:
             records = self._with_stored_entries(runs.select(_RECORD_COLUMNS), directory, writes)
             slots_before, depth_before = directory.slots.copy(), directory.depth
             filled, rewritten = self._split_overfull(directory, records)
-            owned = self._with_owners(records, directory, filled).repartitionById(max(1, len(filled)), "owner")
-            filed = map_partitions(owned.drop("owner").sortWithinPartitions("key"), _file, _FILED)
+            owned = self._send_to_owners(records, directory, filled)
+            filed = map_partitions(owned.sortWithinPartitions("key"), _file, _FILED)
             filed.write.partitionBy("bucket").parquet(f"{self.path}/{write}", compression="zstd")
             verdicts = materialize(_verdicts(runs, self.spark.read.schema(_FILED).parquet(f"{self.path}/{write}")))
 
@@ -159,14 +161,18 @@ class TextIndex:
             if depth == deepest or not overfull.any():
                 return buckets, slots
 
-    def _with_owners(self, records: DataFrame, directory: Directory, filled: np.ndarray) -> DataFrame:
+    def _send_to_owners(self, records: DataFrame, directory: Directory, filled: np.ndarray) -> DataFrame:
+        """The records with their ``bucket``, in a partition for each owner."""
+        n_buckets = max(1, len(filled))
+        n_owners = min(n_buckets, MAX_OWNERS)
         routes = {
             "slot": np.arange(len(directory.slots)),
             "bucket": directory.slots.astype(np.int32),
-            "owner": np.searchsorted(filled, directory.slots).astype(np.int32),
+            "owner": (np.searchsorted(filled, directory.slots) * n_owners // n_buckets).astype(np.int32),
         }
         slotted = records.select("*", self._top_bits(directory.depth))
-        return slotted.join(F.broadcast(self.spark.createDataFrame(pa.table(routes))), "slot").drop("slot")
+        routed = slotted.join(F.broadcast(self.spark.createDataFrame(pa.table(routes))), "slot")
+        return routed.repartitionById(n_owners, "owner").drop("slot", "owner")
 
 
 def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -65,6 +65,14 @@ def test_copies_are_those_of_brute_force(spark, rows):
     assert_rows(find_copies(corpus(spark, rows), bucket_bytes=200_000).drop("text_hash"), exact_verdicts(rows))
 
 
+def test_an_owner_may_work_through_several_buckets(spark, sample_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("carbon_strata.llm.exact_dedup.MAX_OWNERS", 3)
+    index = TextIndex(spark, str(tmp_path), bucket_bytes=200_000)
+    assert_rows(index.add(corpus(spark, sample_rows)).drop("text_hash"), exact_verdicts(sample_rows))
+    owners = [file.name.split("-")[1] for file in tmp_path.glob("write-*/bucket=*/part-*")]
+    assert len(owners) == len(index.buckets()) > len(set(owners)) == 3
+
+
 def test_texts_with_one_key_are_told_apart_by_their_bytes(spark, tmp_path):
     rows = [(number, f"text {number % 40}" + " " * (number % 3)) for number in range(150)]
     index = TextIndex(spark, str(tmp_path), bucket_bytes=1, key_bits=2)
