@@ -70,7 +70,7 @@ def mix_sources(
 
 def resample(docs: DataFrame, mix: Mix) -> DataFrame:
     """Every row of ``docs`` as often as the mix takes it. The one that ends a source counts if half is taken."""
-    return apply_decisions(docs, mix.documents, F.round(F.col("taken") / F.greatest("size", F.lit(1))))
+    return apply_decisions(docs, mix.documents, F.round(F.col("taken") / F.greatest("size", F.lit(1))), by=["source"])
 
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:

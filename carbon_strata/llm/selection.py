@@ -1,5 +1,7 @@
 """Carrying out an operator's decisions on the corpus: rows go, stay or are repeated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,17 @@ def text_hash() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
-def apply_decisions(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+def apply_decisions(docs: DataFrame, decisions: DataFrame, copies: Column, by: Sequence[str] = ()) -> DataFrame:
     """Every row of ``docs``, with all its columns, as often as ``copies`` says.
 
-    ``decisions`` has a row, with ``doc_id`` and ``text_hash``, for each row of ``docs``. Rows alike
-    in id and text stand in for each other. Only decisions that change something are joined, so no
-    text is shuffled if counting shows them to be few.
+    ``decisions`` has a row for each row of ``docs``, with ``doc_id``, ``text_hash`` and any further columns
+    ``by`` which it was decided. Rows alike in all of these stand in for each other, the same one in every
+    run. Only decisions that change something are joined, so no text is shuffled if counting shows them to be few.
     """
+
     def key(text: Column) -> Column:
-        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text).alias("key")
+        further = [F.col(name).cast("string").alias(name) for name in by]
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text, *further).alias("key")
 
     totals = decisions.groupBy(key(F.col("text_hash"))).agg(
         F.count("*").alias("rows"), F.sum(copies.cast("int")).cast("int").alias("copies")
@@ -29,6 +33,7 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame, copies: Column) -> Da
     result = packed.join(changes, "key", "left").where("rows IS NULL OR rows = 1").select("row", "copies")
     repeated = changes.where("rows > 1 AND copies > 0")
     if not repeated.isEmpty():
-        stand_ins = packed.join(repeated, "key").groupBy("key", "copies").agg(F.any_value("row").alias("row"))
+        chosen = F.min_by("row", F.xxhash64(F.to_json("row")))
+        stand_ins = packed.join(repeated, "key").groupBy("key", "copies").agg(chosen.alias("row"))
         result = result.unionByName(stand_ins.drop("key"))
     return result.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")

@@ -50,6 +50,13 @@ def test_what_small_sources_cannot_supply_goes_to_the_others_evenly_along_the_mi
     assert_rows(again.schedule, mix.schedule.collect())
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_several_sources_hold_is_taken_from_each_by_its_weight(spark, doc_id):
+    docs = corpus(spark, [(doc_id, prose(1, 10), source) for source in ("a", "b", None) for _ in range(4)])
+    resampled = resample(docs, mix_sources(docs, cyclic_weights(docs)))
+    assert dict(resampled.groupBy("source").count().collect()) == {"a": 2, "b": 4, None: 6}
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_others_run_dry(spark):
     weights = small_frame(spark, [{"source": "a", "weight": 0.5}, {"source": "c"}], "source string, weight double")
     taken = mix_sources(corpus(spark, UNEVEN), weights).documents.groupBy("source").sum("taken")
