@@ -49,6 +49,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Names such as has-sidebar or tag-social say nothing of the element that bears them.
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and eight are beyond the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -105,7 +107,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1][2]:
-            self._run.append(unescape(text))
+            self._run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._run_link_chars += len(self._run[-1]) if self._open_tags["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:

@@ -56,6 +56,12 @@ def test_blocks_are_the_text_that_a_browser_shows(html, blocks):
     assert [node.text for node in parse(html) if node.text] == blocks
 
 
+@pytest.mark.parametrize("digits", [9, 5000])
+def test_a_character_reference_of_any_length_is_decoded(digits):
+    nodes = parse(f"<p>&#{'0' * digits}65;b &#{'9' * digits}; &#{'0' * digits}c")
+    assert nodes[-1].text == "Ab \ufffd \ufffdc"
+
+
 def test_endless_nesting_loses_no_text():
     nodes = parse("<div>x" * 5000)
     assert sum(bool(node.text) for node in nodes) == 5000 and max(node.depth for node in nodes) == MAX_DEPTH + 1
