@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbon_strata.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from carbon_strata.llm.arrays import pack, unpack
 from carbon_strata.llm.ordering import hash_sample
-from carbon_strata.llm.tasks import Columns, chunks, map_chunks, ship_package, texts_of
+from carbon_strata.llm.tasks import Columns, chunks, map_chunks, prepare_workers, texts_of
 from carbon_strata.llm.text_statistics import FEATURES, text_features
 
 MAX_TRAINING_ROWS = 40_000
@@ -60,7 +60,7 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, accept_at: float = A
 
 
 def _score(docs: DataFrame, model: AdditiveModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,8 @@
 """Running Python over a corpus in bounded chunks, and keeping intermediate tables in the shared folder."""
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -24,9 +26,13 @@ Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 10_000
+# Arrow's buffers grow by doubling, and a batch ends with the row that fills it, so this is short of a power of two.
+BATCH_BYTES = 7 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _contexts_with_package = weakref.WeakSet()
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -56,11 +62,23 @@ def spans_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand what this process has freed back to the operating system.
+
+    Arrow's allocator and the C library's, which serves NumPy, each keep freed memory for themselves. A worker
+    outlives its task, so it would go on holding the peaks of both, on top of the executor's heap.
+    """
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], by: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of one column, so that working memory does not follow Spark's batch size."""
     for batch in batches:
         for rows in spans_within(pc.binary_length(batch[by]).to_numpy(), limit):
             yield batch[rows]
+        release_memory()
 
 
 def map_partitions(
@@ -70,8 +88,8 @@ def map_partitions(
     spark_schema, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield from pa.table(dict(columns), arrow_schema).to_batches()
+        yield from (batch for columns in work(batches) for batch in pa.table(dict(columns), arrow_schema).to_batches())
+        release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -88,17 +106,29 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
     spark_schema, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(dict(work(group)), arrow_schema)
+        result = pa.table(dict(work(group)), arrow_schema)
+        release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, spark_schema)
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
-    ship_package(spark)
+    prepare_workers(spark)
     spark_schema = StructType.fromDDL(schema)
     return spark_schema, to_arrow_schema(spark_schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send workers this package, and bound the batches they get unless the session has a bound of its own.
+
+    Outside the executor's heap a batch is held three times: as vectors, as a message and in the worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package. One that was loaded from an archive came by ``--py-files`` already."""
     context = spark.sparkContext
