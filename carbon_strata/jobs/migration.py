@@ -1,7 +1,6 @@
 """Loading an existing result history into this library's tables."""
 
 from dataclasses import replace
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,6 @@ from carbon_strata.sources.results import COUNTRIES, STATISTICS
 from carbon_strata.sources.stores import AppendReceipt, Store, TableSpec, append_with_receipt
 from carbon_strata.sources.tables import KeyedTable
 
-_BATCHES_PER_CALL = 1_000
-
 MIGRATED_COUNTRIES, MIGRATED_STATISTICS = (
     replace(table, schema=StructType([*table.schema, StructField("old_batch_id", LongType())]))
     for table in (COUNTRIES.stored, STATISTICS.stored)
@@ -57,10 +54,7 @@ def apply_writes(rows: DataFrame, store: Store, writes: DataFrame | None = None)
     offered = last_write_times(rows if writes is None else writes)
     held = last_write_times(store.read(COUNTRIES.stored)).withColumnRenamed("processing_time", "held_time")
     later = materialize(offered.join(held, "batch_id", "left").where("nvl(processing_time > held_time, true)"))
-    outdated = later.where("held_time IS NOT NULL").select("batch_id").orderBy("batch_id")
-    replaced = (batch_id for (batch_id,) in outdated.toLocalIterator())
-    while batch_ids := list(islice(replaced, _BATCHES_PER_CALL)):
-        store.retire_batches([COUNTRIES.stored], batch_ids)
+    store.retire_in_bulk(COUNTRIES.stored, later.where("held_time IS NOT NULL").select("batch_id"))
     accepted = salted_join(rows, later.select(*WRITE_KEY), WRITE_KEY, "left_semi", spread_by=["id"])
     store.append(COUNTRIES.stored, latest_per_key(accepted, ["batch_id", *COUNTRY_KEY], ["id"]), bulk=True)
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -90,6 +90,22 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+def supersede(spark: SparkSession, folder: str, names: Iterable[str], successors: str, archive: str) -> None:
+    """Move entries of a folder to a new ``archive``, each giving way to its namesake in ``successors``, if any."""
+    file_system, location_of = _locate(spark, folder)[0], spark._jvm.org.apache.hadoop.fs.Path
+    followed = set(entry_names(spark, successors))
+    make_folder(spark, archive)
+
+    def rename(name: str, source: str, target: str) -> None:
+        if not file_system.rename(location_of(f"{source}/{name}"), location_of(f"{target}/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+    for name in names:
+        rename(name, folder, archive)
+        if name in followed:
+            rename(name, successors, folder)
+
+
 class OwnFiles:
     """The paths that this run has created. They are the only ones that the library ever deletes."""
 

@@ -5,21 +5,23 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbon_strata.session import materialize, small_frame
-from carbon_strata.sources.folders import SUPERSEDED, OutputFolder, exists, move
+from carbon_strata.sources.folders import SUPERSEDED, OutputFolder, entry_names, exists, supersede
 
 log = logging.getLogger(__name__)
 
 BULK_RANGE = 256
 _RANGE = "batch_range"
+_BATCHES_PER_DELETE = 1_000
 # The error conditions under which Spark reports a table that exists already.
 _TABLE_EXISTS = ("TABLE_OR_VIEW_ALREADY_EXISTS", "_LEGACY_ERROR_TEMP_1288")
 
@@ -52,6 +54,9 @@ class Store(Protocol):
     def retire_batches(self, tables: Sequence[TableSpec], batch_ids: Sequence[int]) -> None:
         """Take these batches out of the tables, in the tables' order, so that they can be written anew."""
 
+    def retire_in_bulk(self, table: TableSpec, batches: DataFrame) -> None:
+        """Take every ``batch_id`` of a frame out of the table. The frame must not depend on the table's rows."""
+
     def publish_report(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole of a small table for dashboards."""
 
@@ -88,18 +93,35 @@ class FolderStore:
 
         A range that they share with others gives way to a copy without them.
         """
-        archive = f"{self.path}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        archive = self._new_archive()
         for table in tables if batch_ids else ():
-            folder, copies = f"{self.path}/{table.name}", f"{archive}/_copies/{table.name}"
             own, shared = ([f"{_RANGE}={name}" for name in self._ranges(table, batch_ids, n)] for n in (1, BULK_RANGE))
-            if shared:
-                others = self._scan(table, shared).where(~F.col("batch_id").isin(list(batch_ids)))
-                _write_ranges(others, copies, BULK_RANGE)
-            for partition in own + shared:
-                has_copy = exists(self.spark, f"{copies}/{partition}")
-                move(self.spark, f"{folder}/{partition}", f"{archive}/{table.name}/{partition}")
-                if has_copy:
-                    move(self.spark, f"{copies}/{partition}", f"{folder}/{partition}")
+            others = self._scan(table, shared).where(~F.col("batch_id").isin(list(batch_ids))) if shared else None
+            self._replace_partitions(table, own + shared, others, archive)
+
+    def retire_in_bulk(self, table: TableSpec, batches: DataFrame) -> None:
+        """As :meth:`retire_batches`, but one join copies all shared ranges, and only folder names are collected."""
+        names = entry_names(self.spark, f"{self.path}/{table.name}")
+        present = small_frame(self.spark, [{"name": name} for name in names], "name string")
+
+        def touched(width: int) -> list[str]:
+            wanted = batches.select(F.concat(F.lit(f"{_RANGE}="), _range_name(width)).alias("name")).distinct()
+            return [name for (name,) in wanted.join(present, "name", "left_semi").collect()]
+
+        own, shared = touched(1), touched(BULK_RANGE)
+        others = self._scan(table, shared).join(batches, "batch_id", "left_anti") if shared else None
+        self._replace_partitions(table, own + shared, others, self._new_archive())
+
+    def _new_archive(self) -> str:
+        return f"{self.path}/{SUPERSEDED}/{uuid.uuid4().hex}"
+
+    def _replace_partitions(self, table: TableSpec, names: Sequence[str], rows: DataFrame | None, archive: str) -> None:
+        """Move partitions to the archive, and put the bulk ``rows`` that remain of them in their place."""
+        copies = f"{archive}/_copies/{table.name}"
+        if rows is not None:
+            _write_ranges(rows.select(*table.schema.names), copies, BULK_RANGE)
+        if names:
+            supersede(self.spark, f"{self.path}/{table.name}", names, copies, f"{archive}/{table.name}")
 
     def _ranges(self, table: TableSpec, batch_ids: Sequence[int], width: int) -> list[str]:
         """The table's ranges of one width that may hold any of the batches."""
@@ -161,6 +183,12 @@ class JdbcStore:
         chosen = f"{self._quoted('batch_id')} IN ({', '.join(str(int(batch_id)) for batch_id in batch_ids)})"
         self._execute(f"DELETE FROM {table.name} WHERE {chosen}" for table in tables)
 
+    def retire_in_bulk(self, table: TableSpec, batches: DataFrame) -> None:
+        """Delete the batches in statements of bounded length, each a transaction of its own."""
+        remaining = (batch_id for (batch_id,) in batches.select("batch_id").orderBy("batch_id").toLocalIterator())
+        while batch_ids := list(islice(remaining, _BATCHES_PER_DELETE)):
+            self.retire_batches([table], batch_ids)
+
     def publish_report(self, name: str, rows: DataFrame) -> None:
         """Empty and refill the report's table, which keeps the rights granted on it."""
         rows.write.format("jdbc").options(truncate=True, **self._options(name)).mode("overwrite").save()
@@ -210,9 +238,13 @@ class JdbcStore:
         return {**defaults, **self.options, "url": self.url, "dbtable": table_name}
 
 
+def _range_name(width: int) -> Column:
+    first = F.col("batch_id") - F.pmod("batch_id", F.lit(width))
+    return F.concat_ws("to", first, first + (width - 1))
+
+
 def _write_ranges(rows: DataFrame, folder: str, width: int) -> int:
-    first, written = F.col("batch_id") - F.pmod("batch_id", F.lit(width)), Observation()
-    ranged = rows.withColumn(_RANGE, F.concat_ws("to", first, first + (width - 1))).hint("rebalance", _RANGE)
+    ranged, written = rows.withColumn(_RANGE, _range_name(width)).hint("rebalance", _RANGE), Observation()
     in_order = ranged.observe(written, F.count("*").alias("rows")).sortWithinPartitions(_RANGE, "batch_id")
     in_order.write.mode("append").partitionBy(_RANGE).parquet(folder)
     return written.get["rows"]

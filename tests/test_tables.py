@@ -78,6 +78,21 @@ def test_a_later_write_replaces_its_batch_and_a_repeated_load_stores_nothing(spa
     assert len(list(tmp_path.glob("_superseded/*/co2_clusters/batch_range=0to255"))) == 1
 
 
+def test_thousands_of_batches_are_replaced_in_one_pass_over_just_their_ranges(spark, tmp_path):
+    rewritten, untouched = range(-300, 2_300), [2_300, 5_000]
+    rows = [stored("A", batch_id=batch_id) for batch_id in (*rewritten, *untouched)]
+    rows += [stored("B", batch_id=batch_id, time=5) for batch_id in rewritten]
+    store = FolderStore(spark, str(tmp_path))
+    store.append(COUNTRIES.stored, history(spark, [stored("Own", batch_id=7), stored("Own", batch_id=9_000)]))
+    load_by_batch(history(spark, rows), store)
+
+    expected = [*((batch_id, "B") for batch_id in rewritten), (2_300, "A"), (5_000, "A"), (9_000, "Own")]
+    assert_rows(store.read(COUNTRIES.stored).select("batch_id", "country"), expected)
+    archived = [path.name.partition("=")[2] for path in tmp_path.glob("_superseded/*/co2_clusters/*")]
+    assert sorted(archived) == sorted(["7to7", *(f"{first}to{first + 255}" for first in range(-512, 2_300, 256))])
+    assert len(list(tmp_path.glob("_superseded/*"))) == 1
+
+
 def test_small_increments_are_folded_without_rewriting_a_large_table(spark, tmp_path):
     base = spark.range(50_000).selectExpr("id", "xxhash64(id) AS value")
     table = KeyedTable(spark, str(tmp_path), base.schema, ["id"], max_increments=2)
